@@ -1,0 +1,282 @@
+"""The command line: one command per job. Locations are anything that Spark can address."""
+
+from __future__ import annotations
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardcast import files
+from wardcast.jobs import exploration, history, ingest, modelling, scoring, study
+from wardcast.models.store import ModelStore
+from wardcast.operators.sampling import DEFAULT_SEED
+from wardcast.operators.series import CASE_AND_DEATH_DATES
+from wardcast.plans.catalogue import named_queries
+from wardcast.schema import HOSPITALISED, conform
+from wardcast.sinks.history import HistoryTable
+from wardcast.sinks.report import write_report
+from wardcast.sources import api, case_csv
+from wardcast.sources.tables import TABLE_SCHEMAS, stream_landed
+from wardcast.spec import HOSPITALISATION_FORMULA, StudySpec
+from wardcast.streaming import ingest as appending
+from wardcast.streaming import tracking
+
+SHOWN_ROWS = 60
+
+# Each stream's input table and job. Scoring needs a model too, and has a command of its own.
+STREAMS = {
+    "history": ("case_updates", appending.ingest_history),
+    "csv-lines": ("case_csv_lines", appending.ingest_csv_lines),
+    "api-pages": ("api_pages", appending.ingest_api_pages),
+    "current-cases": ("case_updates", tracking.track_current_cases),
+    "state-series": ("case_records", tracking.track_state_series),
+    "condition-rates": ("case_updates", tracking.track_condition_rates),
+    "daily-confusion": ("triage_scores", tracking.track_daily_confusion),
+}
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Option = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
+
+
+def option(flag: str, help: str, **settings) -> Option:
+    """An option that is required unless it has a default."""
+    return flag, {"help": help, "required": "default" not in settings, **settings}
+
+
+def command(*options: Option) -> Callable[[Command], Command]:
+    """Offer a function as a command. If it returns a table, the first rows of that are printed."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[run.__name__.replace("_", "-")] = (run, options)
+        return run
+
+    return register
+
+
+CASES = (
+    option("--input", "the cases: a file, folder or object-store address"),
+    option("--format", "how the cases are stored (default: %(default)s)", choices=("csv", "parquet"), default="csv"),
+)
+OUTPUT = option("--output", "a new folder for the report")
+SEED = option("--seed", "seed of the random 70/30 split", type=int, default=DEFAULT_SEED)
+UPDATES = option("--updates", "the daily feed, as Parquet")
+RUN_DATE = option("--run-date", "the day of this run, as yyyy-mm-dd", type=date.fromisoformat)
+TABLE = (option("--warehouse", "the folder that holds the tables"), option("--table", "the table's name"))
+STORE = option("--store", "the folder of the saved models")
+VERSION = option("--version", "the model version (default: the newest)", type=int, default=None)
+STREAM = (
+    option("--landing", "the folder in which Parquet files land"),
+    option("--location", "the stream's own folder, for its tables and checkpoints"),
+)
+
+
+def _read_parquet(spark: SparkSession, location: str, table: str) -> DataFrame:
+    return conform(spark.read.parquet(location), TABLE_SCHEMAS[table])
+
+
+def _read_cases(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "csv":
+        return case_csv.accepted(case_csv.read_case_csv(spark, args.input))
+    return _read_parquet(spark, args.input, "case_records")
+
+
+def _read_updates(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _read_parquet(spark, args.updates, "case_updates")
+
+
+def _open_history(spark: SparkSession, args: Namespace) -> HistoryTable:
+    return history.open_history(spark, files.join(args.warehouse, args.table))
+
+
+@command(option("--input", "the CSV: a file, folder or object-store address"), OUTPUT)
+def ingest_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load case CSV into a typed table, quarantining the lines that break the schema."""
+    report = ingest.load_case_csv(case_csv.read_case_csv(spark, args.input), args.output)
+    return report["quarantine"].groupBy("reason").count()
+
+
+@command(
+    option("--input", "the landed responses"),
+    option("--format", "a table of pages, or one JSON file per response", choices=("parquet", "json"), default="parquet"),
+    option("--fields", "the record members to keep", nargs="+", default=ingest.API_COHORT_FIELDS),
+    OUTPUT,
+)
+def api_cohort(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn landed open-data responses into the table of complete positives."""
+    if args.format == "json":
+        pages = api.read_response_files(spark, args.input)
+    else:
+        pages = _read_parquet(spark, args.input, "api_pages")
+    return ingest.build_api_cohort(pages, args.output, args.fields)["attrition"]
+
+
+@command(
+    UPDATES,
+    *TABLE,
+    RUN_DATE,
+    option("--mode", "start afresh, or add the run date only", choices=(history.OVERWRITE, history.APPEND)),
+)
+def daily_load(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily load of the date-partitioned history table."""
+    table = _open_history(spark, args)
+    history.daily_load(history.by_publication_day(_read_updates(spark, args)), table, args.run_date, args.mode)
+    table.register(args.table)
+
+
+@command(UPDATES, *TABLE, RUN_DATE, option("--day", "the day to replace, as yyyy-mm-dd", type=date.fromisoformat))
+def reload_day(spark: SparkSession, args: Namespace) -> None:
+    """Replace one day of the history table, leaving the others untouched."""
+    table = _open_history(spark, args)
+    history.reload_day(history.by_publication_day(_read_updates(spark, args)), table, args.day, args.run_date)
+    table.register(args.table)
+
+
+@command(UPDATES, *TABLE, RUN_DATE)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the updates that the history table lacks to the days they belong to."""
+    table = _open_history(spark, args)
+    history.backfill(_read_updates(spark, args), table, args.run_date)
+    table.register(args.table)
+
+
+@command(UPDATES, *TABLE, option("--cases", "the Parquet case file that a new table starts from", default=None))
+def merge_updates(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of updates into the table of current cases."""
+    table = history.open_current_cases(spark, files.join(args.warehouse, args.table))
+    if args.cases:
+        history.seed_current_cases(_read_parquet(spark, args.cases, "case_records"), table)
+    history.merge_updates(_read_updates(spark, args), table)
+
+
+@command(*CASES, OUTPUT)
+def profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on the positives' class balance, ages and conditions."""
+    return exploration.profile_cohort(_read_cases(spark, args), args.output)["summary"]
+
+
+@command(
+    *CASES,
+    OUTPUT,
+    option("--top", "how many states to chart (default: %(default)s)", type=int, default=10),
+    option("--date-columns", "the dates to chart (default: symptoms and deaths)", nargs="+", default=()),
+)
+def state_series(spark: SparkSession, args: Namespace) -> None:
+    """Write daily and cumulative series for the states with most positives."""
+    dates = {column: column for column in args.date_columns} or CASE_AND_DEATH_DATES
+    exploration.chart_state_series(_read_cases(spark, args), args.output, args.top, dates)
+
+
+@command(
+    *CASES,
+    OUTPUT,
+    SEED,
+    option("--alpha", "keep only features with a chi-square p-value below this", type=float, default=None),
+)
+def train_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the class-weighted hospitalisation model on all complete cases, and write its evaluation."""
+    report = modelling.train_and_report(_read_cases(spark, args), args.output, alpha=args.alpha, seed=args.seed)
+    return report["summary"]
+
+
+@command(*CASES, OUTPUT, SEED)
+def baseline_trial(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit and evaluate the model without class weights or scaling."""
+    return modelling.run_baseline_trial(_read_cases(spark, args), args.output, seed=args.seed)["summary"]
+
+
+@command(*CASES, OUTPUT, SEED)
+def compare_selection(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the model of positives with and without chi-square selection."""
+    return modelling.compare_selection(_read_cases(spark, args), args.output, seed=args.seed)["models"]
+
+
+@command(
+    *CASES,
+    OUTPUT,
+    SEED,
+    option("--trial", "a covariate set to try; repeatable", nargs=2, metavar=("NAME", "FORMULA"), action="append", default=[]),
+)
+def trials(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Try several covariate sets and name a winner."""
+    cases = _read_cases(spark, args)
+    specs = {name: StudySpec.from_formula(formula, cases.schema, HOSPITALISED) for name, formula in args.trial}
+    return modelling.run_trials(cases, args.output, specs or modelling.TRIALS, seed=args.seed)["trials"]
+
+
+@command(
+    *CASES,
+    OUTPUT,
+    option("--formula", "as in 'tipo_paciente ~ sexo + edad'", default=HOSPITALISATION_FORMULA),
+    option("--event", "the outcome value to model (default: %(default)s)", default=HOSPITALISED),
+)
+def inference(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a binomial model, with standard errors and significance per term."""
+    return modelling.report_inference(_read_cases(spark, args), args.output, args.formula, args.event)["terms"]
+
+
+@command(*CASES, OUTPUT)
+def full_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the profile, the state series and the model comparison, and gather their findings."""
+    return study.run_study(_read_cases(spark, args), args.output)["findings"]
+
+
+@command(*CASES, STORE)
+def publish_model(spark: SparkSession, args: Namespace) -> None:
+    """Fit the risk model on the whole cohort and save it as a new version."""
+    print(f"saved version {scoring.publish_model(_read_cases(spark, args), ModelStore(spark, args.store))}")
+
+
+@command(option("--subjects", "the subjects, as Parquet"), STORE, VERSION, OUTPUT)
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give each subject a probability of hospitalisation from a saved model."""
+    scores = scoring.score_subjects(spark.read.parquet(args.subjects), ModelStore(spark, args.store), args.version)
+    return write_report({"scores": scores}, args.output)["scores"].groupBy("status").count()
+
+
+@command(option("--job", "the stream to run", choices=tuple(STREAMS)), *STREAM)
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Take in the files that have landed since the last run, then stop."""
+    table, job = STREAMS[args.job]
+    job(stream_landed(spark, args.landing, table), args.location)
+
+
+@command(*STREAM, STORE, VERSION)
+def stream_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score the subjects that have landed since the last run, then stop."""
+    model = ModelStore(spark, args.store).load(args.version)
+    appending.score_requests(stream_landed(spark, args.landing, "test_subjects"), model, args.location)
+
+
+@command(
+    option("--name", "one of: %(choices)s", choices=tuple(named_queries()), metavar="NAME"),
+    option("--data-dir", "the folder that holds the case tables"),
+    option("--output", "a folder to write the whole result to", default=None),
+)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query over a folder of case tables."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    return write_report({args.name: result}, args.output)[args.name] if args.output else result
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wardcast", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        subparser.set_defaults(run=run)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. The master and all Spark settings come from ``spark-submit`` or Spark's defaults."""
+    args = build_parser().parse_args(argv)
+    spark = SparkSession.builder.appName(f"wardcast {args.command}").getOrCreate()
+    if (shown := args.run(spark, args)) is not None:
+        shown.show(SHOWN_ROWS, truncate=False)

@@ -52,8 +52,8 @@ def with_and_without_weights(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's cells twice: as counted, and ``weighted`` by the other label's share."""
     shares = counts.selectExpr(
         "*",
-        "(fp + tn) / (tp + fn + fp + tn) AS event_weight",
-        "(tp + fn) / (tp + fn + fp + tn) AS other_weight",
+        "try_divide(fp + tn, tp + fn + fp + tn) AS event_weight",
+        "try_divide(tp + fn, tp + fn + fp + tn) AS other_weight",
         "explode(array(false, true)) AS weighted",
     )
     weights = {"tp": "event_weight", "fn": "event_weight", "fp": "other_weight", "tn": "other_weight"}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType
 
@@ -26,6 +26,16 @@ _STRICT_JSON = {
 _FRAMED_PAGE = "pages array<struct<nhits: variant, records: array<string>>>, closed boolean, corrupt string"
 
 
+def read_response_files(spark: SparkSession, location: str) -> DataFrame:
+    """Responses that were saved as one JSON file each, as pages fetched when the file was written."""
+    return spark.read.text(location, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS page_id",
+        "cast(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        "200 AS status_code",
+        "value AS body",
+    )
+
+
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add ``nhits`` and ``records`` (each still JSON text); both are null for an unusable page.
 
