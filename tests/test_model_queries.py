@@ -113,7 +113,8 @@ def test_covariate_ablation(spark, data_dir):
     train, test = rows[is_training(rows)], rows[~is_training(rows)]
     specs = {"none": HOSPITALISATION} | {name: HOSPITALISATION.without(name) for name in HOSPITALISATION.covariates}
     risks = {name: Logit(train, spec).risk(test).round(12) for name, spec in specs.items()}
-    expected = [(name, len(test), auroc(labels(test), risk), log_loss(labels(test), risk)) for name, risk in risks.items()]
+    label = labels(test)
+    expected = [(name, len(test), auroc(label, risk), log_loss(label, risk)) for name, risk in risks.items()]
     assert_same_rows(modelling.covariate_ablation(spark, data_dir), expected, CLOSE)
 
 
@@ -175,7 +176,9 @@ def assert_summary_is_plausible(summary: list, rows: pd.DataFrame, model: Logit)
         assert flagged == pytest.approx((risk[label == row.label] > 0.5).mean(), abs=slack)
 
 
-@pytest.mark.parametrize(("query", "alpha"), [(modelling.train_report_job, None), (modelling.train_report_chisq_job, 0.05)])
+@pytest.mark.parametrize(
+    ("query", "alpha"), [(modelling.train_report_job, None), (modelling.train_report_chisq_job, 0.05)]
+)
 def test_training_report(spark, data_dir, query, alpha):
     rows = fetch(data_dir, f"({CSV_CASE_INGEST_SQL})", IS_COMPLETE)
     model, label, summary = Logit(rows, alpha=alpha), labels(rows), query(spark, data_dir).collect()

@@ -102,7 +102,7 @@ def ingest_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(
     option("--input", "the landed responses"),
-    option("--format", "a table of pages, or one JSON file per response", choices=("parquet", "json"), default="parquet"),
+    option("--format", "a table of pages, or a JSON file for each", choices=("parquet", "json"), default="parquet"),
     option("--fields", "the record members to keep", nargs="+", default=ingest.API_COHORT_FIELDS),
     OUTPUT,
 )
@@ -199,7 +199,7 @@ def compare_selection(spark: SparkSession, args: Namespace) -> DataFrame:
     *CASES,
     OUTPUT,
     SEED,
-    option("--trial", "a covariate set to try; repeatable", nargs=2, metavar=("NAME", "FORMULA"), action="append", default=[]),
+    option("--trial", "a covariate set; repeatable", nargs=2, metavar=("NAME", "FORMULA"), action="append", default=[]),
 )
 def trials(spark: SparkSession, args: Namespace) -> DataFrame:
     """Try several covariate sets and name a winner."""

@@ -33,6 +33,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, path = _open(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def create_temporary(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, path = _open(spark, location)

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r',((?:"(?:[^"]++|"")*+)?+[^,]*+)'
 # Within a quoted field: its opening quote, a doubled quote (one is kept) or its closing quote.
 _CSV_QUOTING = r'\A"|"("?)'
+# A line whose quotes only enclose whole fields, none of which holds a comma or a quote itself.
+_NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 
 
 def csv_fields(line: Column) -> Column:
     """All fields of one CSV line, unquoted. An unclosed quote runs to the end of the line.
 
     ``from_csv`` will not do: it cannot tell how many fields a line had, and it fails the whole task
-    on a line with very many of them.
+    on a line with very many of them. Most lines need no more than a split at every comma.
     """
 
     def unquote(field: Column) -> Column:
         return F.when(field.startswith('"'), F.regexp_replace(field, _CSV_QUOTING, "$1")).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_NEEDLESSLY_QUOTED), F.split(F.replace(line, F.lit('"')), ","))
+        .otherwise(F.transform(raw_fields, unquote))
+    )
 
 
 def matches_sql(text: str, pattern: str) -> str:

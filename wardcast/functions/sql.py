@@ -6,7 +6,7 @@ than to assemble call by call.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 
 
 def name(column: str) -> str:
@@ -34,9 +34,7 @@ def array(items: Iterable[str], element_type: str) -> str:
     return f"cast(array({', '.join(items)}) AS array<{element_type}>)"
 
 
-def total(terms: Sequence[str]) -> str:
-    """The sum of one or more terms, nested by halves so that thousands do not overflow the stack."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+def mapping(entries: Mapping[str, float], number_type: str = "double") -> str:
+    """A constant map from texts to numbers."""
+    keys, values = array(map(text, entries), "string"), numbers(entries.values())
+    return f"map_from_arrays({keys}, cast({values} AS array<{number_type}>))"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wardcast.functions.arithmetic import logistic
 from wardcast.models.experiment import Experiment
 from wardcast.models.inference import BinomialModel
-from wardcast.models.patterns import holdout_patterns
-from wardcast.models.risk import RiskModel
+from wardcast.models.patterns import holdout_patterns, on_side
+from wardcast.models.risk import log_odds_by_model
 from wardcast.models.training import Recipe
 from wardcast.operators.association import SIGNIFICANCE
 from wardcast.operators.cohort import positives, select_cohort, through_view
@@ -81,18 +81,13 @@ def compare_selection(
         "chisq": Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True),
     }
     experiment = Experiment.run(holdout_patterns(split, spec, F.col("side") == TRAIN), recipes)
-    predictions = _predictions(split.where(F.col("side") == TEST), spec, experiment.models)
+    p1 = logistic(F.col("score"))
+    predictions = log_odds_by_model(on_side(split, TEST), experiment.models).select(
+        CASE_ID, spec.label(), "model", p1.alias("p1"), prediction(p1).alias("prediction")
+    )
     return write_report({"predictions": predictions, **experiment.tables()}, output)
 
 
-def _predictions(rows: DataFrame, spec: StudySpec, models: Mapping[str, RiskModel]) -> DataFrame:
-    risks = [
-        F.struct(F.lit(name).alias("model"), logistic(model.log_odds()).alias("p1")) for name, model in models.items()
-    ]
-    scored = rows.select(CASE_ID, spec.label(), F.inline(F.array(*risks)))
-    return scored.withColumn("prediction", prediction(F.col("p1")))
-
-
 def run_trials(
     cases: DataFrame,
     output: str,

@@ -16,6 +16,8 @@ from wardcast.sinks.report import Report, write_report
 
 STAGES = {"profile": profile_cohort, "series": chart_state_series, "models": compare_selection}
 
+_MODEL_MEASURES = ("n_features", "auroc_train", "auroc_test", "accuracy_test")
+
 
 def run_study(cases: DataFrame, output: str) -> Report:
     """Run every stage into a folder of its own, and gather the headline figures as ``findings``.
@@ -33,7 +35,7 @@ def run_study(cases: DataFrame, output: str) -> Report:
         _findings("ages", profile["age_box_plots"], F.col("patient_group"), ["mean_edad", "median", "n_outliers"]),
         _findings("conditions", profile["condition_rates"], F.col("flag"), ["rate", "rate_rank"]),
         _findings("states", state_totals.fillna(0), F.col("entidad"), ["cases", "deaths"]),
-        _findings("models", models["models"], F.col("model"), ["n_features", "auroc_train", "auroc_test", "accuracy_test"]),
+        _findings("models", models["models"], F.col("model"), _MODEL_MEASURES),
     ]
     return write_report({"findings": reduce(DataFrame.unionByName, findings)}, output)
 

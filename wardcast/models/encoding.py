@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
-from wardcast.operators.tallies import by_value, melt
+from wardcast.operators.tallies import per_value
 from wardcast.runtime import collect_at_most
 from wardcast.spec import StudySpec
 
@@ -38,10 +38,8 @@ class Feature(NamedTuple):
 def category_index(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The dictionary as a table: each value's ``code``, commonest first with ties by code point."""
     order = Window.partitionBy("column_name").orderBy(F.desc("n"), "value")
-    return by_value(tally, columns).select(
-        "column_name",
-        "value",
-        "n",
+    return per_value(tally, columns, [F.sum("n").alias("n")]).select(
+        "*",
         (F.row_number().over(order) - 1).alias("code"),
         F.lead("n").over(order).isNull().alias("is_last"),
     )
@@ -72,19 +70,19 @@ class Encoding:
         """
         extremes = [F.struct(F.min(column), F.max(column)).alias(column) for column in spec.numeric]
         # The constant column yields one row for the whole table, which holds the overall extremes.
-        melted = melt(tally.withColumn("_all", F.lit("")), ("_all", *spec.categorical), ("n", *spec.numeric))
-        summary = melted.dropna(subset=["value"]).groupBy("column_name", "value").agg(F.sum("n"), *extremes)
+        summary = per_value(tally.withColumn("_all", F.lit("")), ("_all", *spec.categorical), [F.sum("n"), *extremes])
+        found = collect_at_most(summary.where("value IS NOT NULL"), MAX_LEVELS, "categories to encode")
 
         counts: dict[str, dict[str, int]] = {column: {} for column in spec.categorical}
         ranges: dict[str, tuple[float, float] | None] = dict.fromkeys(spec.numeric)
-        for column, value, n, *spans in collect_at_most(summary, MAX_LEVELS, "categories to encode"):
+        for column, value, n, *spans in found:
             if column in counts:
                 counts[column][value] = n
                 continue
             for name, (low, high) in zip(spec.numeric, spans, strict=True):
                 ranges[name] = None if low is None else (float(low), float(high))
 
-        levels = {column: _ordered(found, baseline) for column, found in counts.items()}
+        levels = {column: _ordered(values, baseline) for column, values in counts.items()}
         indicators = [
             Feature(column, value)
             for column, values in levels.items()
@@ -106,22 +104,18 @@ class Encoding:
 
     def is_known(self) -> Column:
         """Whether every categorical value of a row occurred when the encoding was learned."""
-        checks = (f"{_position_sql(column, values)} > 0" for column, values in self.levels.items())
-        return F.expr(" AND ".join(checks) or "true")
-
-    def codes(self) -> Column:
-        """The code of each categorical column; null and unseen values get the one after the last level."""
-        codes = (
-            f"pmod({_position_sql(column, values)} - 1, {len(values) + 1})"
-            for column, values in self.levels.items()
-        )
-        return F.expr(sql.array(codes, "int"))
+        return self.count_unknown() == 0
 
     def count_unknown(self) -> Column:
         """How many categorical values of a row are null or unseen."""
-        unknown = (f"int({_position_sql(column, values)} = 0)" for column, values in self.levels.items())
+        unknown = (f"int({_code_sql(column, values)} IS NULL)" for column, values in self.levels.items())
         return F.expr(" + ".join(unknown) or "0")
 
+    def codes(self) -> Column:
+        """The code of each categorical column; null and unseen values get the one after the last level."""
+        codes = (f"coalesce({_code_sql(column, values)}, {len(values)})" for column, values in self.levels.items())
+        return F.expr(sql.array(codes, "int"))
+
     def value_sql(self, feature: Feature) -> str:
         """SQL for one feature. Scaling maps the learned range to [0, 1] and never clips."""
         column = sql.name(feature.column)
@@ -150,12 +144,12 @@ class Encoding:
         for column, group in groupby(self.features, key=lambda feature: feature.column):
             features = list(group)
             if column in self.levels:
-                position = _position_sql(column, [feature.value for feature in features])
-                entry, slot = f"double({position} > 0)", f"{position} + {offset - 1}"
+                slot = _code_sql(column, [feature.value for feature in features], first=offset)
+                slots.append(f"coalesce({slot}, -1)")
+                entries.append(f"double({slot} IS NOT NULL)")
             else:
-                entry, slot = self.value_sql(features[0]), offset
-            slots.append(f"if({entry} = 0, -1, {slot})")
-            entries.append(entry)
+                entries.append(self.value_sql(features[0]))
+                slots.append(f"if({entries[-1]} = 0, -1, {offset})")
             offset += len(features)
         return [
             F.lit(len(self.features)).alias("n_features"),
@@ -170,6 +164,7 @@ def _ordered(counts: Mapping[str, int], baseline: str) -> tuple[str, ...]:
     return tuple(sorted(counts))
 
 
-def _position_sql(column: str, values: Iterable[str]) -> str:
-    """SQL: the place from 1 of a column's value among these values; 0 for any other value or null."""
-    return f"coalesce(array_position({sql.array(map(sql.text, values), 'string')}, {sql.name(column)}), 0)"
+def _code_sql(column: str, values: Iterable[str], first: int = 0) -> str:
+    """SQL: the number of a column's value among these values; null for any other value and for null."""
+    codes = {value: code for code, value in enumerate(values, first)}
+    return f"try_element_at({sql.mapping(codes, 'int')}, {sql.name(column)})"

@@ -11,9 +11,8 @@ from wardcast.functions.arithmetic import logistic, softplus
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import fit_logistic
 from wardcast.models.patterns import on_side
-from wardcast.models.risk import RiskModel
+from wardcast.models.risk import RiskModel, log_odds_by_model
 from wardcast.operators import confusion, curves
-from wardcast.operators.cohort import is_complete
 from wardcast.operators.sampling import TEST, TRAIN
 from wardcast.runtime import map_concurrently, small_frame
 from wardcast.spec import StudySpec
@@ -34,16 +33,11 @@ def coefficient_table(spark: SparkSession, models: Mapping[str, RiskModel]) -> D
 
 
 def operating_points(patterns: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
-    """The threshold counts of every model on every side, from one pass over the patterns.
+    """The threshold counts of every model on every side.
 
     Patterns are ranked by log-odds, which stay apart where probabilities have saturated at 0 or 1.
     """
-    scores = [
-        F.struct(F.lit(name).alias("model"), F.when(is_complete(model.encoding.columns), model.log_odds()).alias("score"))
-        for name, model in models.items()
-    ]
-    scored = patterns.select("side", "n", "events", F.inline(F.array(*scores))).where("score IS NOT NULL")
-    points = curves.threshold_counts(scored, MODEL_AND_SIDE)
+    points = curves.threshold_counts(log_odds_by_model(patterns, models), MODEL_AND_SIDE)
     return points.withColumns({"log_odds": F.col("threshold"), "threshold": logistic(F.col("threshold"))})
 
 

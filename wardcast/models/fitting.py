@@ -7,9 +7,11 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ MAX_IRLS_FEATURES = 500
 MAX_IRLS_ITERATIONS = 15
 MAX_LBFGS_ITERATIONS = 200
 
+_EQUATION_TOLERANCE = 1e-6
+
 log = logging.getLogger(__name__)
 
 
@@ -87,7 +91,7 @@ def _solve(design: DataFrame, width: int, events: int, others: int, weighted: bo
 
 
 def _reweighted_least_squares(shares: DataFrame, mass: float) -> _Solution | None:
-    """Newton's method; None if it does not settle, as when some value occurs with one label only."""
+    """Newton's method; None if it went astray."""
     proportions = shares.selectExpr(
         "features",
         "event_share + other_share AS weight",
@@ -96,16 +100,26 @@ def _reweighted_least_squares(shares: DataFrame, mass: float) -> _Solution | Non
     solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=MAX_IRLS_ITERATIONS)
     fitted = solver.fit(proportions)
     summary = fitted.summary
-    if summary.numIterations >= MAX_IRLS_ITERATIONS:
-        log.warning("the likelihood has no unique finite optimum; some coefficients are arbitrary")
-        return None
+    solution = _Solution(fitted.intercept, tuple(map(float, fitted.coefficients)), summary.numIterations)
+    if solution.iterations >= MAX_IRLS_ITERATIONS:
+        # A value that occurs with one label only has a coefficient that grows for ever, while the
+        # probabilities have long settled. Such a model is as good as any other.
+        log.warning("the coefficients do not settle; a value may occur with one label only")
+        return solution if _explains_the_events(fitted.transform(proportions)) else None
     try:
         *slopes, intercept = (error / math.sqrt(mass) for error in summary.coefficientStandardErrors)
-        std_errors = (intercept, *slopes)
     except UnsupportedOperationException:
         log.warning("some features are collinear; their coefficients are arbitrary")
-        std_errors = None
-    return _Solution(fitted.intercept, tuple(map(float, fitted.coefficients)), summary.numIterations, std_errors)
+        return solution
+    return solution._replace(std_errors=(intercept, *slopes))
+
+
+def _explains_the_events(predicted: DataFrame) -> bool:
+    """The likelihood equations: expected and observed events agree overall and along every feature."""
+    weights = [F.col("weight") * F.col(events) for events in ("label", "prediction")]
+    sums = [F.struct(F.sum(weight), Summarizer.sum(F.col("features"), weight)) for weight in weights]
+    observed, expected = (np.append(overall, by_feature) for overall, by_feature in predicted.agg(*sums).first())
+    return np.allclose(expected, observed, rtol=_EQUATION_TOLERANCE, atol=_EQUATION_TOLERANCE * observed[0])
 
 
 def _line_search(shares: DataFrame) -> _Solution:

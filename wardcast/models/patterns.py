@@ -22,11 +22,12 @@ def count_patterns(rows: DataFrame, spec: StudySpec, sides: Mapping[str, Column]
 
     ``sides`` names sets of rows by conditions, and the sets may overlap. By default all rows train.
     """
-    is_event = spec.label() == 1
-    counts = [
-        F.struct(F.lit(side).alias("side"), F.count_if(member).alias("n"), F.count_if(member & is_event).alias("events"))
-        for side, member in (sides or {TRAIN: F.lit(True)}).items()
-    ]
+
+    def count(side: str, member: Column) -> Column:
+        events = F.count_if(member & (spec.label() == 1))
+        return F.struct(F.lit(side).alias("side"), F.count_if(member).alias("n"), events.alias("events"))
+
+    counts = [count(side, member) for side, member in (sides or {TRAIN: F.lit(True)}).items()]
     patterns = rows.groupBy(*spec.covariates).agg(F.array(*counts).alias("_sides"))
     return materialise(patterns.select(*spec.covariates, F.inline("_sides")).where("n > 0"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import sql
 from wardcast.functions.arithmetic import logistic
-from wardcast.models.encoding import Encoding
+from wardcast.models.encoding import Encoding, Feature
 from wardcast.operators.cohort import is_complete
 from wardcast.operators.confusion import prediction
 
@@ -25,33 +26,64 @@ class RiskModel:
     intercept: float
     coefficients: tuple[float, ...]
 
+    @property
+    def slopes(self) -> dict[Feature, float]:
+        return dict(zip(self.encoding.features, self.coefficients, strict=True))
+
     @property
     def terms(self) -> list[tuple[str, float]]:
         """Each term's name and coefficient, the intercept first."""
-        names = (feature.name for feature in self.encoding.features)
-        return [(INTERCEPT, self.intercept), *zip(names, self.coefficients, strict=True)]
+        return [(INTERCEPT, self.intercept), *((feature.name, slope) for feature, slope in self.slopes.items())]
 
     def log_odds(self) -> Column:
-        """The linear predictor. An unseen value sets no indicator, and so counts as the baseline level."""
-        products = [
-            f"{sql.number(coefficient)} * {self.encoding.value_sql(feature)}"
-            for feature, coefficient in zip(self.encoding.features, self.coefficients, strict=True)
-        ]
-        return F.expr(sql.total([sql.number(self.intercept), *products]))
-
-    def status(self) -> Column:
-        """``scored``, unless the row is ``incomplete`` or holds a value that is ``unseen`` in training."""
-        return (
-            F.when(~is_complete(self.encoding.columns), INCOMPLETE)
-            .when(self.encoding.is_known(), SCORED)
-            .otherwise(UNSEEN)
-        )
+        """The linear predictor, at the cost of one look-up per column however many levels it has.
+
+        The model declines to guess: the result is null if a covariate is null or unseen in training.
+        """
+        effects = (f"try_element_at({self.effects_sql(column)}, {sql.name(column)})" for column in self.encoding.levels)
+        return F.expr(" + ".join((self.numeric_part_sql(), *effects)))
 
     def probability(self) -> Column:
-        """The probability of label 1. The model declines to guess: it is null unless the row is scored."""
-        return F.when(self.status() == SCORED, logistic(self.log_odds()))
+        """The probability of label 1; null where the log-odds are."""
+        return logistic(self.log_odds())
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``status``, the probability ``p1`` and the ``prediction``."""
-        scored = rows.withColumns({"status": self.status(), "p1": self.probability()})
-        return scored.withColumn("prediction", prediction(F.col("p1")))
+        """Add the probability ``p1``, the ``prediction``, and the ``status`` that says why they may be null."""
+        p1 = F.col("p1")
+        status = F.when(p1.isNotNull(), SCORED).when(is_complete(self.encoding.columns), UNSEEN).otherwise(INCOMPLETE)
+        return rows.withColumn("p1", self.probability()).withColumns({"status": status, "prediction": prediction(p1)})
+
+    def numeric_part_sql(self) -> str:
+        """SQL: the intercept plus what the numeric columns add to the log-odds."""
+        slopes, numeric = self.slopes, map(Feature, self.encoding.ranges)
+        products = (f"{sql.number(slopes.get(feature, 0))} * {self.encoding.value_sql(feature)}" for feature in numeric)
+        return " + ".join((sql.number(self.intercept), *products))
+
+    def effects_sql(self, column: str) -> str:
+        """SQL: a map from each level of a categorical column to what it adds to the log-odds."""
+        slopes, values = self.slopes, self.encoding.levels.get(column, ())
+        return sql.mapping({value: slopes.get(Feature(column, value), 0) for value in values})
+
+
+def log_odds_by_model(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
+    """Each row once per ``model`` whose covariates it has, with that model's log-odds as ``score``.
+
+    Here a value unseen in training counts as the baseline level, so that no hold-out row is lost. The
+    coefficients are data to one shared expression, which therefore does not grow with the models.
+    """
+    covariates = dict.fromkeys(column for model in models.values() for column in model.encoding.columns)
+    categorical = dict.fromkeys(column for model in models.values() for column in model.encoding.levels)
+    entries = (
+        f"""struct({sql.text(name)} AS model,
+            {sql.array(map(sql.text, model.encoding.columns), "string")} AS _needs,
+            {sql.array(map(model.effects_sql, categorical), "map<string, double>")} AS _effects,
+            {model.numeric_part_sql()} AS _start)"""
+        for name, model in models.items()
+    )
+    lacks = (f"({sql.name(column)} IS NULL AND array_contains(_needs, {sql.text(column)}))" for column in covariates)
+    effects = (f"nvl(try_element_at(_effects[{at}], {sql.name(column)}), 0)" for at, column in enumerate(categorical))
+    return (
+        rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
+        .where(f"NOT ({' OR '.join(('false', *lacks))})")
+        .selectExpr("* EXCEPT (_needs, _effects, _start)", f"{' + '.join(('_start', *effects))} AS score")
+    )

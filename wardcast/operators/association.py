@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.distributions import chi_square_tail, f_tail
 from wardcast.operators.series import keep_top
-from wardcast.operators.tallies import by_value
+from wardcast.operators.tallies import per_value, totals
 from wardcast.runtime import small_frame
 
 SIGNIFICANCE = 0.05
@@ -23,36 +23,35 @@ def value_statistics(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's chi-square against the outcome, without continuity correction, per column and value.
 
     ``contribution`` is the value's part in its column's statistic, and ``statistic`` tests the
-    value's own 0/1 indicator. ``is_rarest`` marks the value that an encoding leaves out, and
-    ``labels`` counts the labels that occur. A column may have any number of values.
+    value's own 0/1 indicator. ``is_encoded`` is false for null and for the rarest value, which an
+    encoding leaves out. ``labels`` counts the labels that occur. A column may have any number of values.
     """
-    values = by_value(tally, columns)
+    values = per_value(tally, columns, totals())
     rarest = F.expr("max(if(value IS NULL, NULL, struct(-n, value))).value")
-    totals = values.groupBy("column_name").agg(
+    margins = values.groupBy("column_name").agg(
         F.sum("n").cast("double").alias("all_n"),
         F.sum("events").cast("double").alias("all_events"),
         rarest.alias("rarest"),
     )
     deviation = "power(events * all_n - n * all_events, 2)"
     spread = "n * all_events * (all_n - all_events)"
-    # The totals have one row per tested column.
-    return values.join(F.broadcast(totals), "column_name").selectExpr(
+    # The margins have one row per tested column.
+    return values.join(F.broadcast(margins), "column_name").selectExpr(
         *values.columns,
-        "value = rarest AS is_rarest",
+        "coalesce(value, rarest) != rarest AS is_encoded",
         "if(all_events IN (0, all_n), 1, 2) AS labels",
         f"coalesce(try_divide({deviation}, {spread}), 0) AS contribution",
         f"coalesce(try_divide(all_n * {deviation}, (all_n - n) * {spread}), 0) AS statistic",
     )
 
 
-def column_statistic() -> list[Column]:
-    """Aggregates over a column's :func:`value_statistics`: its statistic and degrees of freedom."""
-    return [F.expr("sum(contribution) AS statistic"), F.expr("int((count(*) - 1) * (max(labels) - 1)) AS dof")]
-
-
 def chi_square_tests(tally: DataFrame, columns: Sequence[str], alpha: float = SIGNIFICANCE) -> DataFrame:
     """Test each column for independence from the outcome, every distinct value being a category."""
-    statistics = value_statistics(tally, columns).groupBy("column_name").agg(*column_statistic())
+    statistics = (
+        value_statistics(tally, columns)
+        .groupBy("column_name")
+        .agg(F.sum("contribution"), F.expr("(count(*) - 1) * (max(labels) - 1)"))
+    )
     tests = []
     for column, statistic, dof in statistics.collect():
         p_value = chi_square_tail(statistic, dof)
@@ -63,7 +62,7 @@ def chi_square_tests(tally: DataFrame, columns: Sequence[str], alpha: float = SI
 
 def top_indicators(tally: DataFrame, columns: Sequence[str], top: int = 50) -> DataFrame:
     """The ``column=value`` indicators most related to the outcome, out of however many there are."""
-    candidates = value_statistics(tally, columns).where("NOT is_rarest")
+    candidates = value_statistics(tally, columns).where("is_encoded")
     named = candidates.selectExpr("concat(column_name, '=', value) AS feature", "n AS n_with", "statistic")
     order = [F.round("statistic", 6).desc(), "feature"]
     return keep_top(named, order, top).select("feature", "place", "n_with", "statistic")

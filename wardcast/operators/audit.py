@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.functions import sql
 from wardcast.operators.cohort import is_positive
 from wardcast.operators.joins import look_up, prune_to_keys
-from wardcast.operators.tallies import melt, per_column
+from wardcast.operators.tallies import per_column, per_value
 from wardcast.runtime import materialise_as_table
 
 
@@ -30,7 +30,7 @@ def null_counts(cases: DataFrame) -> DataFrame:
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every exact value of the columns, null included, with the rows that hold it."""
-    return melt(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return per_value(rows, columns, [F.count("*").alias("n")])
 
 
 def reconcile(records: DataFrame, case_file: DataFrame, key: str) -> DataFrame:

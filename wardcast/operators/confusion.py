@@ -78,5 +78,5 @@ def label_metrics(counts: DataFrame, by: Sequence[str], beta: float = 1.0) -> Da
         "fpr": ("fp", "fp + tn"),
         "accuracy": ("tp + tn", "tp + fn + fp + tn"),
     }
-    metrics = [F.expr(f"coalesce(try_divide({top}, {bottom}), 0) AS {name}") for name, (top, bottom) in fractions.items()]
-    return targeted.select(*by, "label", *metrics)
+    metrics = (f"coalesce(try_divide({top}, {bottom}), 0) AS {name}" for name, (top, bottom) in fractions.items())
+    return targeted.select(*by, "label", *map(F.expr, metrics))

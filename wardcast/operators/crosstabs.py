@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import sum_where
-from wardcast.operators.tallies import mean, melt
+from wardcast.operators.tallies import mean, per_value
 from wardcast.schema import AGE, AMBULATORY, HOSPITALISED, OUTCOME
 
 MISSING_KEY = "null"
@@ -50,36 +50,23 @@ def class_tables(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col(OUTCOME) == outcome, F.col("n"))).alias(outcome.lower())
         for outcome in (HOSPITALISED, AMBULATORY)
     ]
-    return (
-        melt(tally, columns, keep=(OUTCOME, "n"))
-        .where("value IS NOT NULL")
-        .groupBy(F.col("column_name").alias("feature"), "value")
-        .agg(*cells)
-    )
+    return per_value(tally, columns, cells, label="feature").where("value IS NOT NULL")
 
 
 def value_profile(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Size, share, hospitalisation rate and mean age for every value of the columns, and for ``all``."""
-    melted = melt(tally.withColumn("all", F.lit("all")), ("all", *columns), keep=(OUTCOME, AGE, "n"))
-    return (
-        melted.groupBy(F.col("column_name").alias("feature"), "value")
-        .agg(*class_counts(), mean(AGE))
-        .selectExpr(
-            "* EXCEPT (mean_edad)",
-            "n / sum(n) OVER (PARTITION BY feature) AS share",
-            "n_hospitalised / n AS rate",
-            "mean_edad",
-        )
+    with_all = tally.withColumn("all", F.lit("all"))
+    return per_value(with_all, ("all", *columns), [*class_counts(), mean(AGE)], label="feature").selectExpr(
+        "* EXCEPT (mean_edad)",
+        "n / sum(n) OVER (PARTITION BY feature) AS share",
+        "n_hospitalised / n AS rate",
+        "mean_edad",
     )
 
 
 def class_shares(tally: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Bar-chart data: the percentage of each outcome class within every value of every flag."""
-    counts = (
-        melt(tally, flags, keep=(OUTCOME, "n"))
-        .groupBy(F.col("column_name").alias("flag"), "value", OUTCOME)
-        .agg(F.sum("n").alias("n"))
-    )
+    counts = per_value(tally, flags, [F.sum("n").alias("n")], by=[OUTCOME], label="flag")
     filled = fill_empty_cells(counts, ("flag", "value"), OUTCOME)
     return filled.withColumn("pct", F.expr("bround(100 * n / total, 1)"))
 

@@ -2,14 +2,15 @@
 
 An exact curve is a running sum in score order. One window per group would push all of a large
 scorer's scores through one task, so the score axis is cut into bands of about equal size instead:
-each band runs its own sums, starting from what the bands above it have counted.
+each band runs its own sums, starting from what the bands above it have counted. Only a table that
+was counted and found small is left in one band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
@@ -19,7 +20,9 @@ from wardcast.operators.tallies import collapse
 from wardcast.runtime import parallelism
 
 BANDS_PER_TASK = 4
+ONE_BAND_ROWS = 200_000
 
+_SAMPLED_ROWS_PER_BAND = 100
 _SKETCH_ACCURACY = 10_000
 _AREA_QUANTILES = 2_000
 
@@ -32,51 +35,67 @@ def threshold_counts(tally: DataFrame, by: Sequence[str], edges: Sequence[float]
     Pass ``edges`` if the scores are cheaper to reach than the tally, as they are before a join.
     """
     edges = band_edges(tally) if edges is None else edges
-    band = count_above(F.expr(sql.numbers(edges)), F.col("score"), len(edges))
-    levels = collapse(tally, *by, "score").withColumns({"band": band, "steps": F.lit(1).cast("long")})
+    levels = collapse(tally, *by, "score").withColumn("steps", F.lit(1).cast("long"))
+    if edges:
+        band = count_above(F.expr(sql.numbers(edges)), F.col("score"), len(edges))
+        levels = _with_openings(levels.withColumn("band", band), by)
+        order = Window.partitionBy(*by, "band").orderBy(F.desc_nulls_first("score"))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        label_totals = [F.first(total).over(so_far).alias(total) for total in ("n_pos", "n_neg")]
+    else:
+        order = Window.partitionBy(*by).orderBy(F.desc("score"))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        label_totals = _label_totals(order)
+    return levels.select(
+        *by,
+        F.sum("steps").over(so_far).alias("point_no"),
+        F.col("score").alias("threshold"),
+        "n",
+        "events",
+        F.sum("events").over(so_far).alias("tp"),
+        F.expr("sum(n - events)").over(so_far).alias("fp"),
+        *label_totals,
+    ).where("threshold IS NOT NULL")
+
+
+def _with_openings(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add a row per band with what the bands above it have counted, and with the group's totals.
 
+    An opening row has no score and sorts first, so its counts start the band's running sums.
+    """
     counts = ("n", "events", "steps")
-    group = Window.partitionBy(*by).orderBy("band")
-    above = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = Window.partitionBy(*by).orderBy("band")
+    above = bands.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         levels.groupBy(*by, "band")
         .agg(*(F.sum(count).alias(count) for count in counts))
-        .select(
-            *by,
-            "band",
-            *(F.sum(count).over(above).alias(count) for count in counts),
-            F.sum("events").over(whole).alias("n_pos"),
-            F.sum(F.col("n") - F.col("events")).over(whole).alias("n_neg"),
-        )
+        .select(*by, "band", *(F.sum(count).over(above).alias(count) for count in counts), *_label_totals(bands))
     )
+    return levels.unionByName(openings, allowMissingColumns=True)
 
-    # An opening row has no score and sorts first, so its counts start the band's running sums.
-    in_band = Window.partitionBy(*by, "band").orderBy(F.desc_nulls_first("score"))
-    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        levels.unionByName(openings, allowMissingColumns=True)
-        .select(
-            *by,
-            F.sum("steps").over(so_far).alias("point_no"),
-            F.col("score").alias("threshold"),
-            "n",
-            "events",
-            F.sum("events").over(so_far).alias("tp"),
-            F.sum(F.col("n") - F.col("events")).over(so_far).alias("fp"),
-            F.first("n_pos").over(so_far).alias("n_pos"),
-            F.first("n_neg").over(so_far).alias("n_neg"),
-        )
-        .where("threshold IS NOT NULL")
-    )
+
+def _label_totals(group: WindowSpec) -> list[Column]:
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return [F.sum("events").over(whole).alias("n_pos"), F.expr("sum(n - events)").over(whole).alias("n_neg")]
 
 
 def band_edges(scored: DataFrame) -> list[float]:
-    """Descending scores that cut the rows into about equal bands. They shape the work, not the result."""
+    """Descending scores that cut the rows into about equal bands. They shape the work, not the result.
+
+    As for a sort, they are read off a sample whose size follows the number of bands, not of rows.
+    """
     bands = BANDS_PER_TASK * parallelism(scored.sparkSession)
+    rows = scored.count()
+    if rows <= ONE_BAND_ROWS:
+        return []
+    sample = scored.select("score").sample(min(1.0, _SAMPLED_ROWS_PER_BAND * bands / rows), seed=0)
     shares = F.expr(sql.numbers(step / bands for step in range(1, bands)))
-    edges = scored.agg(F.percentile_approx("score", shares, 10 * bands)).first()[0]
-    return sorted(set(edges or ()), reverse=True)
+    return sorted(set(sample.agg(F.percentile("score", shares)).first()[0] or ()), reverse=True)
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, unshuffled. One task merges a group's sketches, so their number must not follow the data."""
+    return rows.coalesce(parallelism(rows.sparkSession))
 
 
 def _with_start(points: DataFrame) -> DataFrame:
@@ -146,7 +165,8 @@ def thinned_roc_curve(labelled: DataFrame, by: Sequence[str], points: int = 100)
     what each one flags. Neither sorts nor shuffles the scores.
     """
     shares = F.expr(sql.numbers(step / points for step in reversed(range(points))))
-    sketch = labelled.groupBy(*by).agg(F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("thresholds"))
+    thresholds = F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("thresholds")
+    sketch = _in_few_tasks(labelled).groupBy(*by).agg(thresholds)
     first_flagged_at = count_above(F.col("thresholds"), F.col("score"), points) + 1
     steps = (
         join_dimension(labelled.select(*by, "score", "label"), sketch, list(by))
@@ -163,8 +183,7 @@ def thinned_roc_curve(labelled: DataFrame, by: Sequence[str], points: int = 100)
         "threshold",
         F.sum("events").over(so_far).alias("tp"),
         F.sum(F.col("n") - F.col("events")).over(so_far).alias("fp"),
-        F.sum("events").over(group).alias("n_pos"),
-        F.sum(F.col("n") - F.col("events")).over(group).alias("n_neg"),
+        *_label_totals(group),
     ).select(*by, F.explode("points").alias("point_no"), "n", "threshold", *_roc_rates())
 
 
@@ -175,7 +194,7 @@ def estimated_auroc(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     by less than 0.0005 however the scores bunch or tie, and the area by no more than both together.
     """
     shares = F.expr(sql.numbers((step + 0.5) / _AREA_QUANTILES for step in range(_AREA_QUANTILES)))
-    sketches = labelled.groupBy(*by, "label").agg(
+    sketches = _in_few_tasks(labelled).groupBy(*by, "label").agg(
         F.count("*").alias("size"), F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("scores")
     )
     descending = Window.partitionBy(*by).orderBy(F.desc("score"))

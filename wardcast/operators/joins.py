@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.runtime import materialise
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 4_000_000
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -28,15 +28,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, dimension: DataFrame, keys: list[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Inner join with a table that is expected to be small, on keys that may be very uneven.
 
-    The table is counted first. If it is too large to broadcast, each key is spread over several
+    The table is measured first. If it is too large to broadcast, each key is spread over several
     tasks by a salt instead.
     """
     dimension = materialise(dimension)
-    if dimension.count() <= max_broadcast_rows:
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(dimension), keys)
     # The input partition is a salt that separates even identical rows and repeats on a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
@@ -58,13 +59,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT
     Hot keys bypass the shuffle: their table rows, one per key, are broadcast. Which keys count as
     hot affects only the route that rows take, never the result.
     """
+
+    def joined(wanted: Column, strategy: str) -> DataFrame:
+        return rows.where(wanted).join(first_per_key(table.where(wanted), [key]).hint(strategy), key, "left")
+
+    # Left to itself, Spark judges the table by its compressed files and may broadcast all of it.
     hot = hot_keys(rows, key, hot_key_rows)
     if not hot:
-        return rows.join(first_per_key(table, [key]), key, "left")
+        return joined(F.lit(True), "merge")
     is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
-    shuffled = rows.where(~is_hot).join(first_per_key(table.where(~is_hot), [key]), key, "left")
-    direct = rows.where(is_hot).join(F.broadcast(first_per_key(table.where(is_hot), [key])), key, "left")
-    return shuffled.unionByName(direct)
+    return joined(~is_hot, "merge").unionByName(joined(is_hot, "broadcast"))
 
 
 def prune_to_keys(

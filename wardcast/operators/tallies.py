@@ -21,9 +21,14 @@ def as_tally(rows: DataFrame, spec: StudySpec = HOSPITALISATION) -> DataFrame:
     return rows.withColumns({"n": F.lit(1).cast("long"), "events": spec.label().cast("long")})
 
 
+def totals() -> list[Column]:
+    """Aggregates: the ``n`` and ``events`` of a group of tally rows."""
+    return [F.expr("sum(n) AS n"), F.expr("sum(events) AS events")]
+
+
 def collapse(tally: DataFrame, *keys: str | Column) -> DataFrame:
     """One row per combination of the keys. Counts combine on the map side, so hot keys cost nothing."""
-    return tally.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
+    return tally.groupBy(*keys).agg(*totals())
 
 
 def mean(column: str) -> Column:
@@ -31,20 +36,28 @@ def mean(column: str) -> Column:
     return (F.sum(F.col(column) * F.col("n")) / F.sum("n")).alias(f"mean_{column}")
 
 
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(column_name, value)`` row per input row and column, so one scan serves all columns."""
+def per_value(
+    rows: DataFrame,
+    columns: Sequence[str],
+    aggregates: Sequence[Column],
+    by: Sequence[str] = (),
+    label: str = "column_name",
+) -> DataFrame:
+    """The same aggregates for every ``value`` of each of several columns, from one scan.
+
+    Values are compared as text, and null is a value of its own.
+    """
     names = sql.array(map(sql.text, columns), "string")
     values = sql.array((f"string({sql.name(column)})" for column in columns), "string")
-    return rows.select(*keep, F.expr(f"posexplode({values}) AS (_position, value)")).select(
-        *keep, F.expr(f"{names}[_position] AS column_name"), "value"
+    # A column's position is cheaper to hash than its name, so the name is looked up afterwards.
+    return (
+        rows.selectExpr("*", f"posexplode({values}) AS (_position, _value)")
+        .groupBy("_position", "_value", *by)
+        .agg(*aggregates)
+        .selectExpr(f"{names}[_position] AS {label}", "_value AS value", "* EXCEPT (_position, _value)")
     )
 
 
-def by_value(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The tally of every value of every column: ``column_name``, ``value``, ``n``, ``events``."""
-    return collapse(melt(tally, columns, keep=("n", "events")), "column_name", "value")
-
-
 def per_column(
     rows: DataFrame,
     columns: Sequence[str],
@@ -62,5 +75,5 @@ def per_column(
         fields = (f"{aggregate} AS {alias}" for alias, aggregate in measures(sql.name(column)).items())
         return f"struct({sql.text(column)} AS {label}, {', '.join(fields)})"
 
-    totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(entry, columns))})").alias("_entries"))
-    return totals.select(*by, F.inline("_entries"))
+    entries = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(entry, columns))})").alias("_entries"))
+    return entries.select(*by, F.inline("_entries"))

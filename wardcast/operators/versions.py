@@ -45,8 +45,9 @@ def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     """The updates cut into at most this many batches of about equal size, in order of arrival."""
     arrival = F.unix_date(received_on())
     shares = [step / batches for step in range(1, batches + 1)]
-    last_days = updates.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    edges = [-math.inf, *sorted(set(last_days))]
+    per_day = updates.groupBy(arrival.alias("day")).count()
+    last_days = per_day.agg(F.percentile("day", shares, F.col("count"))).first()[0] or []
+    edges = [-math.inf, *sorted(set(map(math.floor, last_days)))]
     return [updates.where((arrival > after) & (arrival <= last)) for after, last in pairwise(edges)]
 
 
@@ -71,13 +72,16 @@ def published_totals(cases: DataFrame, updates: DataFrame) -> DataFrame:
     died = F.col(DEATH_DATE).isNotNull().cast("long").alias("died")
     filed = cases.select(CASE_ID, counted_in, died).where("entidad IS NOT NULL")
     published = updates.select(CASE_ID, F.col(PUBLISHED_ON).alias("since"), UPDATE_ID, counted_in, died)
+    first_revisions = updates.groupBy(CASE_ID).agg(F.min(PUBLISHED_ON).alias("until"))
+    originals = first_per_key(filed, [CASE_ID]).join(first_revisions.hint("merge"), CASE_ID, "left")
     # Only a day's last version is ever in force, which bounds a case's timeline by the calendar.
-    timeline = first_per_key(
-        published.unionByName(filed, allowMissingColumns=True), [CASE_ID, "since"], [F.desc(UPDATE_ID)]
-    ).withColumn("until", F.lead("since").over(Window.partitionBy(CASE_ID).orderBy("since")))
+    revisions = first_per_key(published, [CASE_ID, "since"], [F.desc(UPDATE_ID)]).withColumn(
+        "until", F.lead("since").over(Window.partitionBy(CASE_ID).orderBy("since"))
+    )
 
     changes = (
-        timeline.where("entidad IS NOT NULL")
+        revisions.where("entidad IS NOT NULL")
+        .unionByName(originals, allowMissingColumns=True)
         .selectExpr("entidad", "died", "stack(2, since, 1, until, -1) AS (fecha, sign)")
         .where("sign = 1 OR fecha IS NOT NULL")
         .groupBy("entidad", "fecha")

@@ -42,7 +42,9 @@ checked AS (
              WHEN f[23] IS NOT NULL AND {_date("f[23]")} IS NULL THEN 'fecha_defuncion' END AS reason
     FROM split)"""
 
-_TYPED_MEMBERS = ", ".join(f"{_member(field.name, field.dataType.simpleString())} AS {field.name}" for field in CASE_SCHEMA)
+_TYPED_MEMBERS = ", ".join(
+    f"{_member(field.name, field.dataType.simpleString())} AS {field.name}" for field in CASE_SCHEMA
+)
 
 API_RECORDS = f"""valid AS (
     SELECT *, CASE WHEN status_code = 200 AND json_valid(body) THEN body END AS document FROM api_pages),

@@ -74,7 +74,8 @@ def evaluation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_cases(spark, data_dir).select(CASE_ID, F.col(STATE).alias("entidad"))
     points = curves.threshold_counts(look_up(scores, states, CASE_ID), groups, curves.band_edges(scores))
     measured = points.groupBy(groups).agg(*confusion.cells("threshold"), curves.area_under_roc())
-    return measured.select(*groups, F.expr("tp + fn AS n_pos"), F.expr("fp + tn AS n_neg"), confusion.accuracy(), "auroc")
+    label_counts = F.expr("tp + fn AS n_pos"), F.expr("fp + tn AS n_neg")
+    return measured.select(*groups, *label_counts, confusion.accuracy(), "auroc")
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

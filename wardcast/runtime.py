@@ -52,6 +52,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share out text that is costly to parse, if its files would leave most cores idle.
+
+    That is so for a few small or unsplittable files. A large input has splits enough and is not
+    shuffled. A stream cannot be asked for its splits; pass a batch ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 0 < 2 * splits <= cores else rows
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, so that reuse survives the loss of executors."""
     shared_folder(frame.sparkSession)

@@ -15,6 +15,7 @@ from wardcast.operators.joins import first_per_key
 from wardcast.sources.tables import read_or_empty
 
 PARTITION = "particion"
+SHARDS_PER_DAY = 4
 
 # What Spark itself puts into the folder of a partitioned table.
 _OWN_NAMES = (f"{PARTITION}=", "_SUCCESS", "_temporary", ".spark-staging-")
@@ -50,9 +51,14 @@ class HistoryTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
-        """Add one copy of each row whose key its day does not hold yet. Stored files are not touched."""
+        """Add one copy of each row whose key its day does not hold yet.
+
+        Stored files are not changed, and days that none of the rows belong to are not even read.
+        """
         keys = [PARTITION, key]
-        missing = first_per_key(rows, keys).join(self.read().select(keys).distinct(), keys, "left_anti")
+        days = rows.agg(F.collect_set(PARTITION)).first()[0]
+        stored = self.read().where(F.col(PARTITION).isin(days)).select(keys).distinct()
+        missing = first_per_key(rows, keys).join(stored.hint("merge"), keys, "left_anti")
         # An attempt number of its own keeps this write from adopting what a killed one left unfinished.
         attempt = secrets.randbelow(2**31 - 1) + 1
         writer = self._writer(missing).option("mapreduce.job.application.attempt.id", attempt)
@@ -69,5 +75,8 @@ class HistoryTable:
         self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small day into one file and splits a huge one over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        # Rebalancing gathers a small day into a few files and splits a huge one over many tasks. It goes by
+        # compressed bytes, by which a flood of copies looks small, so each day is also cut into shards.
+        sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS_PER_DAY)
+        balanced = sharded.hint("rebalance", PARTITION, "_shard").select(*self.schema.names)
+        return balanced.write.partitionBy(PARTITION)

@@ -12,14 +12,17 @@ from wardcast import files
 from wardcast.operators.joins import first_per_key
 from wardcast.sinks.versioned import VersionedTable
 
-COMPACT_AFTER = 16
+COMPACT_EVERY = 8
+MAX_PENDING_BATCHES = 256
+MAX_PENDING_SHARE = 0.5
 
 
 class KeyedTable:
     """A full snapshot plus the batches upserted since; a later batch's row replaces an earlier one's.
 
-    An upsert writes only its own rows, not the whole table. After ``compact_after`` batches they are
-    folded into a new snapshot, which keeps reads short. Keys must not be null.
+    An upsert writes only its own rows, not the whole table. Every ``compact_every`` batches they are
+    folded into a new snapshot if they have grown to half the old one, so reads stay short while a huge
+    table is not rewritten for a trickle of changes. Keys must not be null.
     """
 
     def __init__(
@@ -28,14 +31,14 @@ class KeyedTable:
         location: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         numbered = StructType([*schema, StructField("_batch", LongType())])
         self._snapshots = VersionedTable(spark, files.join(location, "snapshots"), schema)
         self._changes = VersionedTable(spark, files.join(location, "changes"), numbered)
         self._columns = schema.names
         self._keys = list(keys)
-        self._compact_after = compact_after
+        self._compact_every = compact_every
 
     def last_batch(self) -> int:
         """The number of the newest batch stored, -1 for a table that was never written."""
@@ -65,9 +68,16 @@ class KeyedTable:
             self._snapshots.write(rows, batch)
         elif batch > last:
             self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("long")), batch)
-            if len(self._parts()[1]) >= self._compact_after:
+            if self._is_due_for_compaction():
                 self._snapshots.write(self.read(), batch)
 
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, batches = self._parts()
+        if len(batches) % self._compact_every:
+            return False
+        has_grown = self._changes.size(batches) >= MAX_PENDING_SHARE * self._snapshots.size(snapshot)
+        return has_grown or len(batches) >= MAX_PENDING_BATCHES
+
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.versions(before)[-1:]
         return snapshot, [batch for batch in self._changes.versions(before) if batch > max(snapshot, default=-1)]

@@ -48,6 +48,11 @@ class VersionedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def size(self, versions: Iterable[int]) -> int:
+        """The bytes that these versions take up."""
+        folders = self._folders()
+        return sum(files.size(self.spark, folders[version]) for version in versions)
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one before a number; no rows if there is none."""
         return self.read(self.versions(before)[-1:])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.parsing import csv_fields, evaluated_once, iso_date_sql, matches_sql, strict_cast_sql
+from wardcast.runtime import spread
 from wardcast.schema import (
     AGE,
     CASE_COLUMNS,
@@ -21,10 +23,16 @@ from wardcast.schema import (
     SchemaMismatch,
 )
 
-SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
+STATUSES = SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
-_ID_PATTERN = "[0-9]{1,18}"
-_AGE_PATTERN = "-?[0-9]{1,9}"
+# How each column that is not text is read, in the order in which failures are reported.
+_READERS = {
+    CASE_ID: partial(strict_cast_sql, pattern="[0-9]{1,18}", sql_type="bigint"),
+    AGE: partial(strict_cast_sql, pattern="-?[0-9]{1,9}", sql_type="int"),
+    SYMPTOM_DATE: iso_date_sql,
+    VISIT_DATE: iso_date_sql,
+    DEATH_DATE: iso_date_sql,
+}
 _WHOLE_NUMBER = "-?[0-9]+"
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
@@ -33,7 +41,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``, ``status`` and the typed case columns to rows of ``line_no`` and ``line``.
 
     Headers and empty lines are skipped. A rejected line has the first check it failed as its reason.
-    The case columns are filled for accepted lines only.
+    The case columns can be relied on for accepted lines only.
     """
     return _check(lines, CASE_COLUMNS, skip=_is_header_or_empty())
 
@@ -59,7 +67,7 @@ def read_case_csv(spark: SparkSession, location: str, required: Sequence[str] =
         .when(F.array_sort(_header_names(line)) == F.lit(sorted(header)), reordered)
         .otherwise(False)
     )
-    return _check(lines, layout, skip)
+    return _check(spread(lines), layout, skip)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -86,6 +94,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return (
         _split(lines.where(~_is_header_or_empty()))
+        .select("file_id", evaluated_once(F.col("fields")).alias("fields"))
         .where(F.size("fields") == len(CASE_COLUMNS))
         .select("file_id", F.posexplode("fields").alias("position", "value"))
         .select("file_id", (F.col("position") + 1).alias("field_no"), _fitting_types("value").alias("fits"))
@@ -106,37 +115,39 @@ def _header_names(line: Column) -> Column:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
+    return lines.withColumn("fields", csv_fields(F.col("line")))
 
 
 def _check(lines: DataFrame, layout: Sequence[str], skip: Column) -> DataFrame:
-    texts = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(layout)}
-    typed = [
-        f"try_cast(if(status = '{ACCEPTED}', {texts.get(field.name, 'NULL')}, NULL)"
-        f" AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in CASE_SCHEMA
-    ]
+    positions = {name: position for position, name in enumerate(layout)}
+    typed = [f"{_READERS[name](f'get(fields, {positions[name]})')} AS {name}" for name in _READERS if name in layout]
+    parsed = F.expr(f"struct({', '.join(['fields', *typed])})")
     return (
         _split(lines)
-        .withColumn("reason", evaluated_once(F.when(~skip, _first_failure(texts, len(layout)))))
-        .withColumn("status", F.when(skip, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED))
-        .selectExpr("*", *typed)
-        .drop("fields")
+        .select(*lines.columns, skip.alias("skip"), evaluated_once(parsed).alias("parsed"))
+        .withColumn("reason", evaluated_once(_first_failure(positions, len(layout))))
+        .selectExpr(
+            "* EXCEPT (skip, parsed)",
+            f"CASE WHEN skip THEN '{SKIPPED}' WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END AS status",
+            *(f"{_value_sql(name, positions)} AS {name}" for name in CASE_COLUMNS),
+        )
     )
 
 
-def _first_failure(texts: dict[str, str], n_fields: int) -> Column:
-    """The name of the first check that a line fails, null if it passes them all."""
-    failures = {"field_count": f"size(fields) != {n_fields}"}
-    if case_id := texts.get(CASE_ID):
-        failures[CASE_ID] = f"{case_id} IS NULL OR NOT {matches_sql(case_id, _ID_PATTERN)}"
-    if age := texts.get(AGE):
-        failures[AGE] = f"NOT {matches_sql(age, _AGE_PATTERN)}"
-    for column in (SYMPTOM_DATE, VISIT_DATE, DEATH_DATE):
-        if day := texts.get(column):
-            failures[column] = f"{day} IS NOT NULL AND {iso_date_sql(day)} IS NULL"
-    branches = " ".join(f"WHEN {failed} THEN '{reason}'" for reason, failed in failures.items())
-    return F.expr(f"CASE {branches} END")
+def _value_sql(column: str, positions: Mapping[str, int]) -> str:
+    if column not in positions:
+        return f"cast(NULL AS {CASE_SCHEMA[column].dataType.simpleString()})"
+    return f"parsed.{column}" if column in _READERS else f"nullif(get(parsed.fields, {positions[column]}), '')"
+
+
+def _first_failure(positions: Mapping[str, int], n_fields: int) -> Column:
+    """The name of the first check that a line fails; null if it passes them all or is skipped."""
+    branches = ["WHEN skip THEN NULL", f"WHEN size(parsed.fields) != {n_fields} THEN 'field_count'"]
+    for column in _READERS:
+        if column in positions:
+            is_due = "true" if column == CASE_ID else f"get(parsed.fields, {positions[column]}) != ''"
+            branches.append(f"WHEN parsed.{column} IS NULL AND {is_due} THEN '{column}'")
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def _fitting_types(value: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast import files, schema
-from wardcast.runtime import small_frame
+from wardcast.runtime import small_frame, spread
 
 TABLE_SCHEMAS = {
     "case_records": schema.CASE_SCHEMA,
@@ -18,12 +18,16 @@ TABLE_SCHEMAS = {
     "state_lists": schema.STATE_LIST_SCHEMA,
 }
 
+# Tables of raw text, where parsing a row costs far more than reading it.
+RAW_TABLES = ("case_csv_lines", "api_pages")
+
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(files.join(data_dir, f"{table}.parquet"))
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(files.join(data_dir, f"{table}.parquet"))
+    return spread(rows) if table in RAW_TABLES else rows
 
 
 def read_or_empty(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
@@ -38,8 +42,7 @@ def stream_landed(
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the named table's schema.
 
-    A backlog is cut into batches sized to the cluster. That bounds both the work that a failure
-    repeats and the rows that one key can send to one task.
+    A backlog is cut into batches sized to the cluster, which bounds the work that a failure repeats.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if files_per_batch:
@@ -47,7 +50,8 @@ def stream_landed(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
-    return reader.parquet(landing)
+    stream = reader.parquet(landing)
+    return spread(stream, spark.read.schema(stream.schema).parquet(landing)) if table in RAW_TABLES else stream
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -43,7 +43,7 @@ def ingest_csv_lines(lines: DataFrame, location: str) -> Report:
     status = F.col("status")
     account = stored.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(status == name).alias(f"n_{name}") for name in (case_csv.SKIPPED, case_csv.ACCEPTED, case_csv.REJECTED)),
+        *(F.count_if(status == name).alias(f"n_{name}") for name in case_csv.STATUSES),
         F.count_if((status == case_csv.ACCEPTED) & ~is_complete(MODEL_COLUMNS)).alias("n_incomplete"),
     )
     return {"cases": case_csv.accepted(stored), "quarantine": case_csv.rejected(stored), "account": account}

@@ -19,6 +19,7 @@ from wardcast.operators.tallies import as_tally
 from wardcast.schema import CASE_COLUMNS, CASE_ID, MODEL_COLUMNS, OUTCOME, PUBLISHED_ON, RESULT, STATE, UPDATE_ID
 from wardcast.sinks.keyed import KeyedTable
 from wardcast.sinks.versioned import VersionedTable
+from wardcast.streaming.deliveries import first_deliveries
 from wardcast.streaming.runner import run_until_idle, upserting
 
 _RATES = "flag string, n_with bigint, n_hospitalised bigint, rate double"
@@ -42,8 +43,7 @@ def _newest(columns: Sequence[str]) -> Column:
 def track_current_cases(updates: DataFrame, location: str, columns: Sequence[str] = CASE_COLUMNS[1:]) -> DataFrame:
     """Each case's newest version, with the number of different versions that it has had."""
     current = (
-        updates.select(CASE_ID, PUBLISHED_ON, UPDATE_ID, *columns)
-        .dropDuplicates([UPDATE_ID])
+        first_deliveries(updates.select(CASE_ID, PUBLISHED_ON, UPDATE_ID, *columns), UPDATE_ID)
         .groupBy(CASE_ID)
         .agg(_newest(columns), F.count("*").alias("n_versions"))
         .select(CASE_ID, "newest.*", "n_versions")
@@ -67,7 +67,7 @@ def track_daily_confusion(scores: DataFrame, location: str) -> DataFrame:
         "score_id", "scorer", F.col("scored_at").cast("date").alias("fecha"), "score", OUTCOME
     )
     keys = ["scorer", "fecha"]
-    cells = confusion.confusion_cells(as_tally(usable.dropDuplicates(["score_id"])), keys)
+    cells = confusion.confusion_cells(as_tally(first_deliveries(usable, "score_id")), keys)
     return _keep_current(cells.select("*", confusion.accuracy()), keys, location, "daily_confusion", large_state=True)
 
 
