@@ -16,8 +16,12 @@ def labels(rows: pd.DataFrame) -> np.ndarray:
     return (rows["tipo_paciente"] == "HOSPITALIZADO").to_numpy(int)
 
 
+def key_buckets(rows: pd.DataFrame) -> np.ndarray:
+    return np.array([int(key) % 1000003 * 2654435761 % 1000 for key in rows["id_registro"]])
+
+
 def is_training(rows: pd.DataFrame) -> np.ndarray:
-    return np.array([int(key) % 1000003 * 2654435761 % 1000 < 700 for key in rows["id_registro"]])
+    return key_buckets(rows) < 700
 
 
 def auroc(label: np.ndarray, score: np.ndarray) -> float:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from wardcast.sources.tables import TABLE_SCHEMAS
 
-_SPARK_TYPES = {"integer": "int", "varchar": "string"}
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,6 +24,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stored_files(folder: Path) -> dict[str, int]:
+    """The data files below a folder, each with the time it was written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9) -> None:
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     left, right = (sorted(map(tuple, side), key=_order) for side in (rows, expected))

@@ -101,6 +101,11 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(as_arrow(table, rows), TABLE_SCHEMAS[table])
 
 
+def failing(rows: DataFrame, when: str) -> DataFrame:
+    """The same rows, except that computing one which meets the condition fails its task."""
+    return rows.where(f"assert_true(NOT ({when}), 'lost on purpose') IS NULL")
+
+
 def land(folder: Path, table: str, rows: list[dict]) -> None:
     """Add one more file to a landing folder."""
     folder.mkdir(exist_ok=True)

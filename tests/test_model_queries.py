@@ -8,11 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.brute_force import Logit, auroc, is_training, labels, log_loss
+from tests.brute_force import Logit, auroc, is_training, key_buckets, labels, log_loss
 from tests.comparing import assert_same_rows, duck
 from wardcast.jobs.modelling import TRIALS
 from wardcast.plans import features, modelling, streams
 from wardcast.plans.catalogue import named_queries
+from wardcast.plans.features_sql import AGE_ANOVA_TEST_SQL, CHISQ_FEATURE_SELECTION_SQL
 from wardcast.plans.history_sql import CURRENT_CASES_UPSERT_SQL
 from wardcast.plans.ingest_sql import CSV_CASE_INGEST_SQL
 from wardcast.plans.inputs_sql import IS_COMPLETE, IS_POSITIVE
@@ -118,6 +119,42 @@ def test_covariate_ablation(spark, data_dir):
     assert_same_rows(modelling.covariate_ablation(spark, data_dir), expected, CLOSE)
 
 
+def test_risk_calibration(spark, data_dir):
+    rows = fetch(data_dir)
+    train, test = rows[is_training(rows)], rows[~is_training(rows)]
+    weighted, share, label = Logit(train).risk(test), labels(train).mean(), labels(test)
+    calibrated = weighted * share / (weighted * share + (1 - weighted) * (1 - share))
+    expected = []
+    for name, risk in {"weighted": weighted, "calibrated": calibrated}.items():
+        bands = (10 * risk).astype(int)
+        for band in set(bands.tolist()):
+            score, seen = risk[bands == band], label[bands == band]
+            measures = (score.mean(), seen.mean(), np.mean((score - seen) ** 2))
+            expected.append((name, band, len(seen), int(seen.sum()), *measures))
+    assert_same_rows(modelling.risk_calibration(spark, data_dir), expected, CLOSE)
+
+
+def test_cross_validation_holds_each_fold_out_once(spark, awkward_dir):
+    rows = fetch(awkward_dir)
+    folds, expected = key_buckets(rows) // 200 + 1, []
+    for fold in range(1, 6):
+        test = rows[folds == fold]
+        risk, label = Logit(rows[folds != fold]).risk(test).round(12), labels(test)
+        expected.append((fold, len(test), auroc(label, risk), log_loss(label, risk), ((risk > 0.5) == label).mean()))
+    assert_same_rows(modelling.cross_validated_metrics(spark, awkward_dir), expected, CLOSE)
+
+
+def test_anova_selection_changes_only_the_test_of_age(spark, data_dir):
+    *indicators, age = features.anova_feature_selection(spark, data_dir).orderBy("slot").collect()
+    with duck(data_dir) as connection:
+        by_chi_square = connection.sql(CHISQ_FEATURE_SELECTION_SQL).order("slot").fetchall()
+        [(*_, f_statistic, p_value, selected)] = connection.sql(AGE_ANOVA_TEST_SQL).fetchall()
+    shared = [(row.feature, row.slot, row.statistic, row.dof, row.selected, row.new_slot) for row in indicators]
+    assert_same_rows(shared, by_chi_square[:-1])
+    assert (age.feature, age.test, age.dof, age.selected) == ("edad", "anova", 1, selected)
+    assert [age.statistic, age.p_value] == pytest.approx([f_statistic, p_value], abs=1e-6)
+
+
 def test_per_state_models(spark, data_dir):
     names = ["edad", "sexo=HOMBRE", "diabetes=SI", "hipertension=SI", "obesidad=SI"]
     expected = []
@@ -131,14 +168,15 @@ def test_per_state_models(spark, data_dir):
     assert_same_rows(modelling.per_state_models(spark, data_dir), expected, CLOSE)
 
 
-def test_subjects_are_scored_alike_in_batch_and_stream(spark, data_dir):
+def test_subjects_are_scored_alike_in_batch_export_and_stream(spark, data_dir):
     subjects = fetch(data_dir, "test_subjects", "true")
     subjects["p1"] = Logit(fetch(data_dir)).risk(subjects)
     incomplete = subjects[list(HOSPITALISATION.covariates)].isna().any(axis=1)
     subjects["status"] = np.select([incomplete, subjects["p1"].isna()], ["incomplete", "unseen"], "scored").tolist()
     risks = or_none(subjects["p1"].to_numpy())
-    expected = zip(subjects["subject_id"].tolist(), subjects["status"], risks, predicted(risks))
+    expected = list(zip(subjects["subject_id"].tolist(), subjects["status"], risks, predicted(risks)))
     assert_same_rows(modelling.persist_and_score_job(spark, data_dir), expected, CLOSE)
+    assert_same_rows(modelling.exported_model_scores(spark, data_dir), expected, CLOSE)
 
     days = subjects.groupby([subjects["requested_at"].dt.date, "status"])["p1"]
     daily = [(day, status, len(p1), p1.mean() if status == "scored" else None) for (day, status), p1 in days]

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_same(spark: SparkSession, location: str, other: str) -> bool:
+    """Whether two addresses name one place, with or without a scheme or a trailing slash."""
+    (system, path), (other_system, other_path) = _open(spark, location), _open(spark, other)
+    return system.makeQualified(path) == other_system.makeQualified(other_path)
+
+
 def children(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _open(spark, location)

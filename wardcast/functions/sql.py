@@ -6,16 +6,29 @@ than to assemble call by call.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .=-]*")
+
 
 def name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def as_text(column: str) -> str:
+    """A column's value as text, which is how categories of any type are compared."""
+    return f"string({name(column)})"
+
+
 def text(value: str) -> str:
-    """A string constant. Hexadecimal needs no escaping, whatever the value holds."""
-    return f"string(X'{value.encode().hex()}')"
+    """A string constant. Anything but plain text goes in hexadecimal, which no parser setting can misread."""
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+
+
+def all_filled(columns: Iterable[str]) -> str:
+    """A condition: none of the columns is null."""
+    return " AND ".join(f"{name(column)} IS NOT NULL" for column in columns) or "true"
 
 
 def number(value: float) -> str:
@@ -38,3 +51,8 @@ def mapping(entries: Mapping[str, float], number_type: str = "double") -> str:
     """A constant map from texts to numbers."""
     keys, values = array(map(text, entries), "string"), numbers(entries.values())
     return f"map_from_arrays({keys}, cast({values} AS array<{number_type}>))"
+
+
+def look_up(entries: str, column: str) -> str:
+    """What a map from texts holds for a column's value; null for a value it lacks, and for null."""
+    return f"try_element_at({entries}, {as_text(column)})"

@@ -13,6 +13,7 @@ from wardcast.operators.joins import first_per_key
 from wardcast.schema import CASE_ID, CASE_SCHEMA, PUBLISHED_ON, UPDATE_ID, UPDATE_SCHEMA
 from wardcast.sinks.history import PARTITION, HistoryTable
 from wardcast.sinks.keyed import KeyedTable
+from wardcast.sources import api
 
 OVERWRITE, APPEND = "overwrite", "append"
 LOADED_ON = "loaded_on"
@@ -30,8 +31,13 @@ def by_publication_day(updates: DataFrame) -> DataFrame:
     return updates.withColumn(PARTITION, F.col(PUBLISHED_ON))
 
 
-def _stamped(rows: DataFrame, run_date: date | None) -> DataFrame:
-    return rows.withColumn(LOADED_ON, F.lit(run_date).cast("date"))
+def by_fetch_day(pages: DataFrame) -> DataFrame:
+    """The typed records of the usable pages, each under the day on which it was fetched."""
+    return api.flatten_cases(pages).withColumn(PARTITION, api.fetch_day())
+
+
+def _stamped(rows: DataFrame, run_date: date) -> DataFrame:
+    return rows.withColumn(LOADED_ON, F.lit(run_date))
 
 
 def daily_load(rows: DataFrame, history: HistoryTable, run_date: date, mode: str) -> None:
@@ -70,6 +76,8 @@ def seed_current_cases(cases: DataFrame, table: KeyedTable) -> None:
 
 def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
     """Upsert the updates that outrank the stored version, so a late or repeated one changes nothing."""
-    stored = table.read().dropna(subset=[UPDATE_ID]).select(CASE_ID, versions.version().alias("stored"))
-    outranks = F.col("stored").isNull() | (versions.version() > F.col("stored"))
-    table.upsert(versions.newest_versions(updates).join(stored, CASE_ID, "left").where(outranks))
+    # A case's stored versions only ever rise, so outranking all of them is outranking the current one.
+    revised = table.read_unresolved().dropna(subset=[UPDATE_ID])
+    stored = revised.select(F.col(CASE_ID).alias("stored_id"), versions.version().alias("stored_version"))
+    is_stale = (F.col(CASE_ID) == F.col("stored_id")) & (versions.version() <= F.col("stored_version"))
+    table.upsert(versions.newest_versions(updates).join(stored.hint("merge"), is_stale, "left_anti"))

@@ -13,11 +13,12 @@ from wardcast.models.inference import BinomialModel
 from wardcast.models.patterns import holdout_patterns, on_side
 from wardcast.models.risk import log_odds_by_model
 from wardcast.models.training import Recipe
+from wardcast.models.validation import FOLDS, Holdout, cross_validate
 from wardcast.operators.association import SIGNIFICANCE
 from wardcast.operators.cohort import positives, select_cohort, through_view
 from wardcast.operators.confusion import prediction
 from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_training, with_side
-from wardcast.runtime import materialise_as_table
+from wardcast.runtime import materialise_as_table, small_frame
 from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
 from wardcast.sinks.report import Report, write_report
 from wardcast.spec import HOSPITALISATION, HOSPITALISATION_FORMULA, StudySpec
@@ -97,20 +98,26 @@ def run_trials(
 ) -> Report:
     """Try several covariate sets on positives, and mark the ``winner`` in the table ``trials``.
 
-    It is the one with the highest test AUROC among those that use no barred covariate. All trials share
-    one scan and one split; each drops only the rows that lack one of its own covariates.
+    It is the one with the highest test AUROC among those that use no barred covariate; ``barred_for``
+    names the covariates that rule a trial out. All trials share one scan and one split; each drops only
+    the rows that lack one of its own covariates.
     """
     widest = StudySpec.union(trials.values())
     patterns = holdout_patterns(positives(cases).dropna(subset=[widest.outcome]), widest, random_training(seed))
     recipes = {name: Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True) for name, spec in trials.items()}
     tables = Experiment.run(patterns, recipes).tables()
 
-    eligible = [name for name, spec in trials.items() if set(barred).isdisjoint(spec.covariates)]
+    objections = small_frame(
+        cases.sparkSession,
+        [(name, [column for column in spec.covariates if column in barred]) for name, spec in trials.items()],
+        "model string, barred_for array<string>",
+    )
     best_first = Window.orderBy(F.desc("eligible"), F.desc_nulls_last("auroc_test"), "trial")
     verdict = (
         tables.pop("models")
+        .join(objections, "model")
         .withColumnRenamed("model", "trial")
-        .withColumn("eligible", F.col("trial").isin(eligible))
+        .withColumn("eligible", F.size("barred_for") == 0)
         .withColumn("winner", F.col("eligible") & (F.row_number().over(best_first) == 1))
     )
     return write_report({"trials": verdict, **tables}, output)
@@ -122,3 +129,20 @@ def report_inference(
     """Cross-check the risk model on all cases: the significance of its ``terms`` and its ``fit``."""
     model = BinomialModel(cases, formula, event)
     return write_report({"terms": model.terms(), "fit": model.summary()}, output)
+
+
+def validate_model(cases: DataFrame, output: str, spec: StudySpec = HOSPITALISATION, folds: int = FOLDS) -> Report:
+    """Check the weighted model of positives on unseen cases, before it is published.
+
+    The tables say what the class weights change, which covariates are needed, whether the probabilities
+    can be read as risks, and how much all of this varies from one split to another.
+    """
+    cohort = select_cohort(cases, spec)
+    holdout = Holdout(cohort, spec)
+    tables = {
+        "weighting_effect": holdout.weighting_effect(),
+        "ablation": holdout.ablation(),
+        "calibration": holdout.calibration(),
+        "folds": cross_validate(cohort, Recipe(spec), folds),
+    }
+    return write_report(tables, output)

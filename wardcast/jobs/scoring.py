@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.models import sparkml
 from wardcast.models.patterns import count_patterns
 from wardcast.models.store import ModelStore
-from wardcast.models.training import train, train_on_rows
+from wardcast.models.training import STANDARD, Recipe, train, train_on_rows
 from wardcast.operators import versions
 from wardcast.operators.cohort import select_cohort
 from wardcast.operators.joins import first_per_key
@@ -18,9 +19,18 @@ from wardcast.schema import CASE_ID, SUBJECT_SCHEMA, UPDATE_ID, conform
 from wardcast.spec import HOSPITALISATION
 
 
-def publish_model(cases: DataFrame, store: ModelStore) -> int:
-    """Fit the class-weighted model on the whole cohort, and save it as the store's next version."""
-    return store.save(train_on_rows(select_cohort(cases)).model)
+def publish_model(cases: DataFrame, store: ModelStore, recipe: Recipe = STANDARD, calibrated: bool = False) -> int:
+    """Fit a recipe on the whole cohort, and save the model as the store's next version.
+
+    Class weights inflate the probabilities; a ``calibrated`` model is corrected for that.
+    """
+    fit = train_on_rows(select_cohort(cases, recipe.spec), recipe)
+    return store.save(fit.calibrated_model if calibrated else fit.model)
+
+
+def export_model(store: ModelStore, output: str, version: int | None = None) -> None:
+    """Write a saved model to a new folder in Spark ML's own format, for ``PipelineModel.load``."""
+    sparkml.scorer(store.load(version)).save(output)
 
 
 def publish_before_and_after(cases: DataFrame, updates: DataFrame, store: ModelStore) -> dict[str, int]:
@@ -29,7 +39,7 @@ def publish_before_and_after(cases: DataFrame, updates: DataFrame, store: ModelS
     Most cases are the same in both sets, so one pass counts the patterns of both.
     """
     revised = updates.select(CASE_ID, F.lit(True).alias("revised")).distinct()
-    filed = first_per_key(select_cohort(cases), [CASE_ID]).join(revised, CASE_ID, "left")
+    filed = first_per_key(select_cohort(cases), [CASE_ID]).join(revised.hint("merge"), CASE_ID, "left")
     rows = filed.unionByName(select_cohort(versions.newest_versions(updates)), allowMissingColumns=True)
     sides = {"before": F.col(UPDATE_ID).isNull(), "after": F.col("revised").isNull()}
     patterns = count_patterns(rows, HOSPITALISATION, sides)

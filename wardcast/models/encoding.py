@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Literal, NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +29,13 @@ class Feature(NamedTuple):
     column: str
     value: str | None = None
 
+    @property
+    def is_numeric(self) -> bool:
+        return self.value is None
+
     @property
     def name(self) -> str:
-        return self.column if self.value is None else f"{self.column}={self.value}"
+        return self.column if self.is_numeric else f"{self.column}={self.value}"
 
 
 def category_index(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,6 +97,10 @@ class Encoding:
     def columns(self) -> tuple[str, ...]:
         return (*self.levels, *self.ranges)
 
+    @property
+    def indicators(self) -> list[Feature]:
+        return [feature for feature in self.features if not feature.is_numeric]
+
     def keeping(self, features: Iterable[Feature]) -> Encoding:
         """The same encoding with only these features, in their original order."""
         kept = set(features)
@@ -118,9 +125,9 @@ class Encoding:
 
     def value_sql(self, feature: Feature) -> str:
         """SQL for one feature. Scaling maps the learned range to [0, 1] and never clips."""
+        if not feature.is_numeric:
+            return f"double({sql.as_text(feature.column)} <=> {sql.text(feature.value)})"
         column = sql.name(feature.column)
-        if feature.value is not None:
-            return f"double({column} <=> {sql.text(feature.value)})"
         if not self.scaled:
             return f"double({column})"
         if (learned := self.ranges[feature.column]) is None:
@@ -134,10 +141,6 @@ class Encoding:
         """All features as an array of doubles."""
         return F.expr(sql.array(map(self.value_sql, self.features), "double"))
 
-    def vector(self) -> Column:
-        """All features as the vector that ``pyspark.ml`` estimators take."""
-        return array_to_vector(self.dense())
-
     def sparse(self) -> list[Column]:
         """The vector's length ``n_features``, the ``slots`` that are not zero, and their ``entries``."""
         slots, entries, offset = [], [], 0
@@ -167,4 +170,4 @@ def _ordered(counts: Mapping[str, int], baseline: str) -> tuple[str, ...]:
 def _code_sql(column: str, values: Iterable[str], first: int = 0) -> str:
     """SQL: the number of a column's value among these values; null for any other value and for null."""
     codes = {value: code for code, value in enumerate(values, first)}
-    return f"try_element_at({sql.mapping(codes, 'int')}, {sql.name(column)})"
+    return sql.look_up(sql.mapping(codes, "int"), column)

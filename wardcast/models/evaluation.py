@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import logistic, softplus
-from wardcast.models.encoding import Encoding
-from wardcast.models.fitting import fit_logistic
-from wardcast.models.patterns import on_side
 from wardcast.models.risk import RiskModel, log_odds_by_model
 from wardcast.operators import confusion, curves
-from wardcast.operators.sampling import TEST, TRAIN
-from wardcast.runtime import map_concurrently, small_frame
-from wardcast.spec import StudySpec
+from wardcast.runtime import small_frame
 
 MODEL_AND_SIDE = ("model", "side")
 
@@ -37,12 +32,13 @@ def operating_points(patterns: DataFrame, models: Mapping[str, RiskModel]) -> Da
 
     Patterns are ranked by log-odds, which stay apart where probabilities have saturated at 0 or 1.
     """
-    points = curves.threshold_counts(log_odds_by_model(patterns, models), MODEL_AND_SIDE)
+    scored = log_odds_by_model(patterns, models)
+    points = curves.threshold_counts(scored, MODEL_AND_SIDE, curves.band_edges(scored, patterns.count()))
     return points.withColumns({"log_odds": F.col("threshold"), "threshold": logistic(F.col("threshold"))})
 
 
-def scorecard(points: DataFrame, models: Sequence[str], sides: Sequence[str]) -> DataFrame:
-    """One row per model and side, even an empty one: confusion cells, mean risk, log-loss and AUROC."""
+def scorecard(points: DataFrame, wanted: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per wanted model and side, even an empty one: confusion cells, mean risk, log-loss and AUROC."""
     n, events, log_odds = F.col("n"), F.col("events"), F.col("log_odds")
     measures = points.groupBy(*MODEL_AND_SIDE).agg(
         F.sum(n),
@@ -53,35 +49,5 @@ def scorecard(points: DataFrame, models: Sequence[str], sides: Sequence[str]) ->
     )
     found = {(model, side): values for model, side, *values in measures.collect()}
     nothing = (0, 0, 0, 0, 0, None, None, None)
-    rows = [(model, side, *found.get((model, side), nothing)) for model in models for side in sides]
+    rows = [(model, side, *found.get((model, side), nothing)) for model, side in wanted]
     return small_frame(points.sparkSession, rows, _SCORECARD).select("*", confusion.accuracy())
-
-
-def _holdout_scorecard(patterns: DataFrame, encoding: Encoding, models: Mapping[str, RiskModel]) -> DataFrame:
-    """Measure the models on the same test rows: those whose values all occurred in training."""
-    test = on_side(patterns, TEST).where(encoding.is_known())
-    return scorecard(operating_points(test, models), list(models), [TEST]).withColumnRenamed("n", "n_test")
-
-
-def weighting_effect(patterns: DataFrame, spec: StudySpec) -> DataFrame:
-    """The same model with and without class weights, measured on the same hold-out."""
-    training = on_side(patterns, TRAIN)
-    encoding = Encoding.learn(training, spec, scaled=True)
-    plain, weighted = map_concurrently(
-        patterns.sparkSession, lambda weights: fit_logistic(training, encoding, weights).model, (False, True)
-    )
-    return _holdout_scorecard(patterns, encoding, {"plain": plain, "weighted": weighted}).selectExpr(
-        "model = 'weighted' AS weighted", "n_test", "mean_p1", "auroc", "accuracy", "try_divide(tp, tp + fn) AS recall"
-    )
-
-
-def ablation(patterns: DataFrame, spec: StudySpec) -> DataFrame:
-    """The weighted model refitted without each covariate in turn, measured on the same hold-out."""
-    training = on_side(patterns, TRAIN)
-    full = Encoding.learn(training, spec, scaled=True)
-    encodings = {"none": full} | {column: full.without(column) for column in spec.covariates}
-    models = map_concurrently(
-        patterns.sparkSession, lambda encoding: fit_logistic(training, encoding).model, encodings.values()
-    )
-    measured = _holdout_scorecard(patterns, full, dict(zip(encodings, models, strict=True)))
-    return measured.selectExpr("model AS dropped", "n_test", "auroc", "log_loss")

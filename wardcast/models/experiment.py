@@ -31,7 +31,7 @@ class Experiment:
         trained = map_concurrently(patterns.sparkSession, lambda recipe: train(patterns, recipe), recipes.values())
         fits = dict(zip(recipes, trained, strict=True))
         points = materialise(operating_points(patterns, {name: fit.model for name, fit in fits.items()}))
-        return cls(fits, points, scorecard(points, list(fits), (TRAIN, TEST)))
+        return cls(fits, points, scorecard(points, [(name, side) for name in fits for side in (TRAIN, TEST)]))
 
     @property
     def models(self) -> dict[str, RiskModel]:
@@ -52,11 +52,12 @@ class Experiment:
 
     def overview(self) -> DataFrame:
         """One row per model: its size, its balancing ratio, and its accuracy and AUROC on each side."""
-        facts = small_frame(
-            self.points.sparkSession,
-            [(name, len(fit.model.coefficients), fit.balancing_ratio, fit.iterations) for name, fit in self.fits.items()],
-            "model string, n_features int, balancing_ratio double, iterations int",
-        )
+        rows = [
+            (name, len(fit.model.coefficients), fit.balancing_ratio, fit.iterations, fit.converged)
+            for name, fit in self.fits.items()
+        ]
+        schema = "model string, n_features int, balancing_ratio double, iterations int, converged boolean"
+        facts = small_frame(self.points.sparkSession, rows, schema)
         measures = self._side_by_side("n", "accuracy", "auroc")
         return facts.join(measures, "model").withColumn("n_rows", F.col("n_train") + F.col("n_test"))
 

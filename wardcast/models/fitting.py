@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,16 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.models.encoding import Encoding
+from wardcast.functions import sql
+from wardcast.models.encoding import Encoding, Feature
 from wardcast.models.risk import RiskModel
+from wardcast.models.sparkml import with_features
 
 # Reweighted least squares needs only a handful of passes, but memory quadratic in the features.
 MAX_IRLS_FEATURES = 500
-MAX_IRLS_ITERATIONS = 15
 MAX_LBFGS_ITERATIONS = 200
 
+_SETTLING_ITERATIONS = 8
 _EQUATION_TOLERANCE = 1e-6
 
 log = logging.getLogger(__name__)
@@ -32,13 +35,16 @@ log = logging.getLogger(__name__)
 class Fit:
     """A model, the cases it was fitted on, and how the solver fared.
 
-    ``std_errors`` follow the order of the model's terms; they exist only at a unique finite optimum.
+    ``std_errors`` follow the order of the model's terms. They are known only at a unique finite optimum,
+    and only if each column's first level is its baseline.
     """
 
     model: RiskModel
     n: int
     events: int
+    weighted: bool
     iterations: int
+    converged: bool
     std_errors: tuple[float, ...] | None
 
     @property
@@ -46,29 +52,72 @@ class Fit:
         """The share of label 0 among the training cases, which is the class weight of label 1."""
         return (self.n - self.events) / self.n if self.n else None
 
+    @property
+    def calibrated_model(self) -> RiskModel:
+        """The model with probabilities that can be read as risks; it ranks people as before.
+
+        Class weights make both labels look equally common. Adding the true log-odds of the labels to
+        the intercept undoes that (King and Zeng, "Logistic regression in rare events data", 2001).
+        """
+        if not self.weighted or self.events in (0, self.n):
+            return self.model
+        return replace(self.model, intercept=self.model.intercept + math.log(self.events / (self.n - self.events)))
+
 
 class _Solution(NamedTuple):
     intercept: float
     coefficients: tuple[float, ...]
     iterations: int = 0
+    converged: bool = False
     std_errors: tuple[float, ...] | None = None
 
 
 def fit_logistic(patterns: DataFrame, encoding: Encoding, weighted: bool = True) -> Fit:
-    """Maximise the likelihood of a tally; if ``weighted``, each case weighs the other label's share."""
+    """Maximise the likelihood of a tally; if ``weighted``, each case weighs the other label's share.
+
+    A baseline of a few stray cases among billions makes its column's indicators all but collinear with
+    the intercept. The solver therefore works with the commonest level as the baseline, and its answer is
+    converted to the encoding's own terms.
+    """
+    commonest = [feature for feature in encoding.indicators if feature.value == encoding.levels[feature.column][0]]
     width = len(encoding.features)
-    design = patterns.select(encoding.vector().alias("features"), "n", "events").persist()
+    design = with_features(_swap_with_baseline(patterns, encoding, commonest), encoding)
+    design = design.select("features", "n", "events").persist()
     try:
         n, events = (total or 0 for total in design.agg(F.sum("n"), F.sum("events")).first())
         if events in (0, n):
             log.warning("the training rows lack a label, so the model gives everyone the same risk")
             solution = _Solution(math.log((events + 0.5) / (n - events + 0.5)), (0.0,) * width)
         else:
-            solution = _solve(design, width, events, n - events, weighted)
+            solution = _swap_back(_solve(design, width, events, n - events, weighted), encoding.features, commonest)
     finally:
         design.unpersist()
     model = RiskModel(encoding, solution.intercept, solution.coefficients)
-    return Fit(model, n, events, solution.iterations, solution.std_errors)
+    return Fit(model, n, events, weighted, solution.iterations, solution.converged, solution.std_errors)
+
+
+def _swap_with_baseline(patterns: DataFrame, encoding: Encoding, swapped: Collection[Feature]) -> DataFrame:
+    """Let the baseline's cases set these indicators, and the indicators' own cases set none."""
+
+    def swap(level: Feature) -> str:
+        column, value = sql.as_text(level.column), sql.text(level.value)
+        encoded = ", ".join(sql.text(other.value) for other in encoding.indicators if other.column == level.column)
+        return f"CASE WHEN {column} NOT IN ({encoded}) THEN {value} WHEN {column} != {value} THEN {column} END"
+
+    return patterns.withColumns({level.column: F.expr(swap(level)) for level in swapped})
+
+
+def _swap_back(solution: _Solution, features: Sequence[Feature], swapped: Collection[Feature]) -> _Solution:
+    """The same log-odds for every case, with each baseline's effect moved back into the intercept."""
+    if not swapped:
+        return solution
+    slopes = dict(zip(features, solution.coefficients, strict=True))
+    baselines = {level.column: slopes.pop(level) for level in swapped}
+    return solution._replace(
+        intercept=solution.intercept + sum(baselines.values()),
+        coefficients=tuple(slopes.get(feature, 0.0) - baselines.get(feature.column, 0.0) for feature in features),
+        std_errors=None,
+    )
 
 
 def _solve(design: DataFrame, width: int, events: int, others: int, weighted: bool) -> _Solution:
@@ -76,7 +125,8 @@ def _solve(design: DataFrame, width: int, events: int, others: int, weighted: bo
     event_weight, other_weight = (others / n, events / n) if weighted else (1.0, 1.0)
     event_mass, other_mass = event_weight * events, other_weight * others
     if width == 0:
-        return _Solution(math.log(event_mass / other_mass), (), 0, (math.sqrt(1 / event_mass + 1 / other_mass),))
+        std_error = math.sqrt(1 / event_mass + 1 / other_mass)
+        return _Solution(math.log(event_mass / other_mass), (), converged=True, std_errors=(std_error,))
 
     # The solver starts from each row's own smoothed log-odds. Weights that sum to 1 keep that start
     # near zero, from where it converges, however many cases one pattern holds.
@@ -86,22 +136,24 @@ def _solve(design: DataFrame, width: int, events: int, others: int, weighted: bo
         (F.col("events") * (event_weight / mass)).alias("event_share"),
         ((F.col("n") - F.col("events")) * (other_weight / mass)).alias("other_share"),
     )
-    solution = _reweighted_least_squares(shares, mass) if width <= MAX_IRLS_FEATURES else None
+    # Far from the optimum a Newton step moves the log-odds by about 1, and one event in n lies ln(n) away.
+    max_steps = math.ceil(math.log(n)) + _SETTLING_ITERATIONS
+    solution = _reweighted_least_squares(shares, mass, max_steps) if width <= MAX_IRLS_FEATURES else None
     return solution or _line_search(shares)
 
 
-def _reweighted_least_squares(shares: DataFrame, mass: float) -> _Solution | None:
+def _reweighted_least_squares(shares: DataFrame, mass: float, max_steps: int) -> _Solution | None:
     """Newton's method; None if it went astray."""
     proportions = shares.selectExpr(
         "features",
         "event_share + other_share AS weight",
         "event_share / (event_share + other_share) AS label",
     )
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=MAX_IRLS_ITERATIONS)
-    fitted = solver.fit(proportions)
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=max_steps).fit(proportions)
     summary = fitted.summary
-    solution = _Solution(fitted.intercept, tuple(map(float, fitted.coefficients)), summary.numIterations)
-    if solution.iterations >= MAX_IRLS_ITERATIONS:
+    steps = summary.numIterations
+    solution = _Solution(fitted.intercept, tuple(map(float, fitted.coefficients)), steps, steps < max_steps)
+    if not solution.converged:
         # A value that occurs with one label only has a coefficient that grows for ever, while the
         # probabilities have long settled. Such a model is as good as any other.
         log.warning("the coefficients do not settle; a value may occur with one label only")
@@ -127,5 +179,5 @@ def _line_search(shares: DataFrame) -> _Solution:
     labelled = shares.selectExpr("features", "stack(2, 1, event_share, 0, other_share) AS (label, weight)")
     solver = LogisticRegression(weightCol="weight", maxIter=MAX_LBFGS_ITERATIONS, tol=1e-9)
     fitted = solver.fit(labelled.where("weight > 0"))
-    coefficients = tuple(map(float, fitted.coefficients.toArray()))
-    return _Solution(fitted.intercept, coefficients, fitted.summary.totalIterations)
+    coefficients, steps = tuple(map(float, fitted.coefficients.toArray())), fitted.summary.totalIterations
+    return _Solution(fitted.intercept, coefficients, steps, steps < MAX_LBFGS_ITERATIONS)

@@ -27,7 +27,8 @@ RISK_FACTORS = {
     "obesidad": ("obesidad", YES),
 }
 
-_MAX_NEWTON_STEPS = 50
+_MAX_NEWTON_STEPS = 200
+_NEGLIGIBLE_GAIN = 1e-16
 
 # Tasks then receive the fitting code itself, and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,8 +66,12 @@ def _balanced_slopes(features: np.ndarray, events: np.ndarray, others: np.ndarra
     for _ in range(_MAX_NEWTON_STEPS):
         risk = (1 + np.tanh(design @ solution / 2)) / 2
         information = (design.T * (weight * risk * (1 - risk))) @ design
-        step = np.linalg.lstsq(information, design.T @ (event_weight - weight * risk))[0]
-        solution += step
-        if np.abs(step).max() < 1e-10:
+        gradient = design.T @ (event_weight - weight * risk)
+        step = np.linalg.lstsq(information, gradient)[0]
+        # A full step can overshoot. Shortened like this it never does, and near the optimum it is whole
+        # (Bach, "Self-concordant analysis for logistic regression", 2010).
+        if reach := np.abs(design @ step).max():
+            solution += step * np.log1p(reach) / reach
+        if gradient @ step < _NEGLIGIBLE_GAIN:
             break
     return solution[1:] / spread

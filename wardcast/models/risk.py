@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.functions import sql
 from wardcast.functions.arithmetic import logistic
 from wardcast.models.encoding import Encoding, Feature
-from wardcast.operators.cohort import is_complete
-from wardcast.operators.confusion import prediction
+from wardcast.operators.confusion import CUT_OFF
 
 INTERCEPT = "intercept"
 INCOMPLETE, UNSEEN, SCORED = "incomplete", "unseen", "scored"
@@ -40,8 +39,7 @@ class RiskModel:
 
         The model declines to guess: the result is null if a covariate is null or unseen in training.
         """
-        effects = (f"try_element_at({self.effects_sql(column)}, {sql.name(column)})" for column in self.encoding.levels)
-        return F.expr(" + ".join((self.numeric_part_sql(), *effects)))
+        return F.expr(self._log_odds_sql())
 
     def probability(self) -> Column:
         """The probability of label 1; null where the log-odds are."""
@@ -49,9 +47,20 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the probability ``p1``, the ``prediction``, and the ``status`` that says why they may be null."""
-        p1 = F.col("p1")
-        status = F.when(p1.isNotNull(), SCORED).when(is_complete(self.encoding.columns), UNSEEN).otherwise(INCOMPLETE)
-        return rows.withColumn("p1", self.probability()).withColumns({"status": status, "prediction": prediction(p1)})
+        return rows.drop("p1", "status", "prediction").selectExpr("*", *self.score_sql())
+
+    def score_sql(self) -> list[str]:
+        """SQL: the columns that :meth:`score` adds."""
+        is_complete = sql.all_filled(self.encoding.columns)
+        return [
+            f"1 / (1 + exp(-({self._log_odds_sql()}))) AS p1",
+            f"if(p1 IS NOT NULL, '{SCORED}', if({is_complete}, '{UNSEEN}', '{INCOMPLETE}')) AS status",
+            f"int(p1 > {CUT_OFF}) AS prediction",
+        ]
+
+    def _log_odds_sql(self) -> str:
+        effects = (sql.look_up(self.effects_sql(column), column) for column in self.encoding.levels)
+        return " + ".join((self.numeric_part_sql(), *effects))
 
     def numeric_part_sql(self) -> str:
         """SQL: the intercept plus what the numeric columns add to the log-odds."""
@@ -81,7 +90,7 @@ def log_odds_by_model(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataF
         for name, model in models.items()
     )
     lacks = (f"({sql.name(column)} IS NULL AND array_contains(_needs, {sql.text(column)}))" for column in covariates)
-    effects = (f"nvl(try_element_at(_effects[{at}], {sql.name(column)}), 0)" for at, column in enumerate(categorical))
+    effects = (f"coalesce({sql.look_up(f'_effects[{at}]', column)}, 0)" for at, column in enumerate(categorical))
     return (
         rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
         .where(f"NOT ({' OR '.join(('false', *lacks))})")

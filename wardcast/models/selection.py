@@ -1,27 +1,45 @@
-"""Choosing the encoded features that are related to the outcome, by chi-square tests."""
+"""Choosing the encoded features that are related to the outcome."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.distributions import chi_square_tail
 from wardcast.models.encoding import MAX_LEVELS, Encoding, Feature
-from wardcast.operators.association import SIGNIFICANCE, value_statistics
+from wardcast.operators.association import SIGNIFICANCE, anova, value_statistics
 from wardcast.runtime import collect_at_most, small_frame
 
+NumericTest = Literal["chi_square", "anova"]
+CHI_SQUARE: NumericTest = "chi_square"
+ANOVA: NumericTest = "anova"
+
 
 class FeatureTest(NamedTuple):
     feature: Feature
-    statistic: float
+    test: str
+    statistic: float | None
     dof: int
     p_value: float
 
 
-def feature_tests(tally: DataFrame, encoding: Encoding) -> list[FeatureTest]:
-    """Test each feature against the outcome; every distinct value of a numeric one is a category."""
+def feature_tests(tally: DataFrame, encoding: Encoding, numeric_test: NumericTest = CHI_SQUARE) -> list[FeatureTest]:
+    """Test each feature against the outcome, in feature order. Indicators always get a chi-square test.
+
+    For a numeric feature, ``chi_square`` makes every distinct value a category, which in a small cohort
+    can hide a steady trend among its many degrees of freedom; ``anova`` compares the labels' means.
+    """
+    if numeric_test not in (CHI_SQUARE, ANOVA):
+        raise ValueError(f"unknown test {numeric_test!r}")
+    tests = _chi_square_tests(tally, encoding)
+    if numeric_test == CHI_SQUARE:
+        return tests
+    return [_anova_test(tally, test.feature) if test.feature.is_numeric else test for test in tests]
+
+
+def _chi_square_tests(tally: DataFrame, encoding: Encoding) -> list[FeatureTest]:
     is_indicator = F.col("column_name").isin(list(encoding.levels))
     statistics = (
         value_statistics(tally, encoding.columns)
@@ -35,30 +53,47 @@ def feature_tests(tally: DataFrame, encoding: Encoding) -> list[FeatureTest]:
         Feature(column, level): (statistic, dof, chi_square_tail(statistic, dof))
         for column, level, statistic, dof in collect_at_most(statistics, 2 * MAX_LEVELS, "features to test")
     }
-    return [FeatureTest(feature, *found[feature]) for feature in encoding.features if feature in found]
+    return [FeatureTest(feature, CHI_SQUARE, *found[feature]) for feature in encoding.features if feature in found]
+
 
+def _anova_test(tally: DataFrame, feature: Feature) -> FeatureTest:
+    result = anova(tally, feature.column)
+    if result.p_value is None:
+        return FeatureTest(feature, ANOVA, None, 0, 1.0)
+    return FeatureTest(feature, ANOVA, result.f_statistic, 1, result.p_value)
 
-def keep_significant(tally: DataFrame, encoding: Encoding, alpha: float = SIGNIFICANCE) -> Encoding:
-    """Keep the features whose p-value is below the false-positive rate ``alpha``."""
-    return encoding.keeping(test.feature for test in feature_tests(tally, encoding) if test.p_value < alpha)
 
+def select_features(
+    tally: DataFrame,
+    encoding: Encoding,
+    alpha: float | None = None,
+    limit: int | None = None,
+    numeric_test: NumericTest = CHI_SQUARE,
+) -> Encoding:
+    """Keep the features whose p-value is below ``alpha``, and of those the ``limit`` with the smallest.
 
-def keep_best(tally: DataFrame, encoding: Encoding, limit: int) -> Encoding:
-    """Keep the ``limit`` features with the smallest p-values, however large those are."""
-    if len(encoding.features) <= limit:
+    A limit alone removes nothing while there are no more features than it allows, however weak they are.
+    """
+    if alpha is None and (limit is None or len(encoding.features) <= limit):
         return encoding
-    ranking = sorted(feature_tests(tally, encoding), key=lambda test: (test.p_value, -test.statistic))
-    return encoding.keeping(test.feature for test in ranking[:limit])
+    passed = [test for test in feature_tests(tally, encoding, numeric_test) if alpha is None or test.p_value < alpha]
+    passed.sort(key=lambda test: (test.p_value, -(test.statistic or 0)))
+    return encoding.keeping(test.feature for test in passed[:limit])
 
 
-def selection_table(tally: DataFrame, encoding: Encoding, alpha: float = SIGNIFICANCE) -> DataFrame:
+def selection_table(
+    tally: DataFrame, encoding: Encoding, alpha: float = SIGNIFICANCE, numeric_test: NumericTest = CHI_SQUARE
+) -> DataFrame:
     """Every feature's test, with its ``slot`` before the selection and its ``new_slot`` after it."""
-    tests = feature_tests(tally, encoding)
+    tests = feature_tests(tally, encoding, numeric_test)
     selected = [test.feature for test in tests if test.p_value < alpha]
     new_slots = {feature: slot for slot, feature in enumerate(selected)}
     rows = [
-        (test.feature.name, slot, test.statistic, test.dof, test.feature in new_slots, new_slots.get(test.feature))
-        for slot, test in enumerate(tests)
+        (feature.name, slot, *result, feature in new_slots, new_slots.get(feature))
+        for slot, (feature, *result) in enumerate(tests)
     ]
-    schema = "feature string, slot int, statistic double, dof int, selected boolean, new_slot int"
+    schema = (
+        "feature string, slot int, test string, statistic double, dof int, p_value double,"
+        " selected boolean, new_slot int"
+    )
     return small_frame(tally.sparkSession, rows, schema)

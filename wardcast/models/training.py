@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import Fit, fit_logistic
 from wardcast.models.patterns import count_patterns, on_side
-from wardcast.models.selection import keep_best, keep_significant
+from wardcast.models.selection import CHI_SQUARE, NumericTest, select_features
 from wardcast.operators.cohort import is_complete
 from wardcast.operators.sampling import TRAIN
 from wardcast.spec import HOSPITALISATION, StudySpec
@@ -19,9 +19,10 @@ from wardcast.spec import HOSPITALISATION, StudySpec
 class Recipe:
     """The choices that tell one model from another.
 
-    ``alpha`` keeps only features with a chi-square p-value below it, and ``max_features`` only that
-    many of the best. Encoding and selection see the training rows alone unless ``prepare_on_all_rows``
-    is set, which guarantees that no test value is unseen but lets the test rows shape the features.
+    ``alpha`` keeps only features with a p-value below it, and ``max_features`` only that many of the
+    best; ``numeric_test`` says how numeric features get their p-value. Encoding and selection see the
+    training rows alone unless ``prepare_on_all_rows`` is set, which guarantees that no test value is
+    unseen but lets the test rows shape the features.
     """
 
     spec: StudySpec = HOSPITALISATION
@@ -29,6 +30,7 @@ class Recipe:
     scaled: bool = True
     alpha: float | None = None
     max_features: int | None = None
+    numeric_test: NumericTest = CHI_SQUARE
     prepare_on_all_rows: bool = False
 
 
@@ -41,11 +43,8 @@ def train(patterns: DataFrame, recipe: Recipe = STANDARD, side: str = TRAIN) ->
     training = on_side(usable, side)
     seen = usable if recipe.prepare_on_all_rows else training
     encoding = Encoding.learn(seen, recipe.spec, recipe.scaled)
-    if recipe.alpha is not None:
-        encoding = keep_significant(seen, encoding, recipe.alpha)
-    if recipe.max_features is not None:
-        encoding = keep_best(seen, encoding, recipe.max_features)
-    return fit_logistic(training, encoding, recipe.weighted)
+    selected = select_features(seen, encoding, recipe.alpha, recipe.max_features, recipe.numeric_test)
+    return fit_logistic(training, selected, recipe.weighted)
 
 
 def train_on_rows(rows: DataFrame, recipe: Recipe = STANDARD) -> Fit:

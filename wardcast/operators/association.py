@@ -7,8 +7,9 @@ up p-values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.distributions import chi_square_tail, f_tail
@@ -19,6 +20,17 @@ from wardcast.runtime import small_frame
 SIGNIFICANCE = 0.05
 
 
+class Anova(NamedTuple):
+    """Each label's cases and mean, and the F test of their difference if there can be one."""
+
+    n_0: int
+    n_1: int
+    mean_0: float | None
+    mean_1: float | None
+    f_statistic: float | None = None
+    p_value: float | None = None
+
+
 def value_statistics(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's chi-square against the outcome, without continuity correction, per column and value.
 
@@ -68,22 +80,36 @@ def top_indicators(tally: DataFrame, columns: Sequence[str], top: int = 50) -> D
     return keep_top(named, order, top).select("feature", "place", "n_with", "statistic")
 
 
-def anova_test(labelled: DataFrame, column: str, alpha: float = SIGNIFICANCE) -> DataFrame:
+def anova(tally: DataFrame, column: str) -> Anova:
     """One-way analysis of variance: do the two labels differ in their mean of a numeric column?
 
     This keeps the order of the values, which a chi-square test over some hundred ages throws away.
+    There is no test if a label is absent or the column varies within neither.
     """
-    moments = labelled.groupBy("label").agg(F.count(column), F.avg(column), F.var_pop(column))
-    found = {label: rest for label, *rest in moments.collect()}
-    (n_0, mean_0, variance_0), (n_1, mean_1, variance_1) = (found.get(label, (0, None, 0)) for label in (0, 1))
-    verdict = (None, None, False)
-    if n_0 and n_1 and (variance_0 or variance_1):
-        dof = n_0 + n_1 - 2
-        between = n_0 * n_1 / (n_0 + n_1) * (mean_1 - mean_0) ** 2
-        statistic = between / ((n_0 * variance_0 + n_1 * variance_1) / dof)
-        p_value = f_tail(statistic, dof)
-        verdict = (statistic, round(p_value, 6), p_value < alpha)
+    moments = [_moments(column, cases) for cases in (F.col("n") - F.col("events"), F.col("events"))]
+    (n_0, mean_0, squares_0), (n_1, mean_1, squares_1) = tally.dropna(subset=[column]).agg(*moments).first()
+    if not (n_0 and n_1 and squares_0 + squares_1 > 0):
+        return Anova(n_0, n_1, mean_0, mean_1)
+    dof = n_0 + n_1 - 2
+    between = n_0 * n_1 / (n_0 + n_1) * (mean_1 - mean_0) ** 2
+    statistic = between / ((squares_0 + squares_1) / dof)
+    return Anova(n_0, n_1, mean_0, mean_1, statistic, f_tail(statistic, dof))
+
+
+def _moments(column: str, cases: Column) -> Column:
+    """Aggregate: the number of cases, their mean, and their squared deviations from it, exactly 0 if none."""
+    value = F.when(cases > 0, F.col(column).cast("double"))
+    size, total = F.sum(cases), F.sum(cases * value)
+    mean = F.try_divide(total, size)
+    squares = F.when(F.min(value) < F.max(value), F.sum(cases * value * value) - total * mean)
+    return F.struct(F.coalesce(size, F.lit(0)), mean, squares.otherwise(0.0))
+
+
+def anova_table(tally: DataFrame, column: str, alpha: float = SIGNIFICANCE) -> DataFrame:
+    """The result of :func:`anova` as one row, with whether the difference is significant."""
+    test = anova(tally, column)
+    verdict = (None, False) if test.p_value is None else (round(test.p_value, 6), test.p_value < alpha)
     schema = (
         "n_0 bigint, n_1 bigint, mean_0 double, mean_1 double, f_statistic double, p_value double, selected boolean"
     )
-    return small_frame(labelled.sparkSession, [(n_0, n_1, mean_0, mean_1, *verdict)], schema)
+    return small_frame(tally.sparkSession, [(*test[:-1], *verdict)], schema)

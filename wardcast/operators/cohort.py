@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def is_positive() -> Column:
 
 
 def is_complete(columns: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{sql.name(column)} IS NOT NULL" for column in columns) or "true")
+    return F.expr(sql.all_filled(columns))
 
 
 def positives(cases: DataFrame) -> DataFrame:
@@ -49,6 +49,11 @@ def attrition(tally: DataFrame, required: Sequence[str]) -> DataFrame:
     ).withColumn("removed_share", F.expr("try_divide(n_removed, n_removed + n_cohort)"))
 
 
+def with_value_in(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """The rows whose value is one of a few given ones. The test reaches the scan, and null never passes it."""
+    return rows.where(F.col(column).isin(list(values)))
+
+
 def on_lists(rows: DataFrame, column: str, lists: DataFrame, member: str) -> DataFrame:
     """The rows whose value is on a list, once per ``list_name`` however often that list repeats it."""
     members = lists.select("list_name", F.col(member).alias(column)).dropna().distinct()

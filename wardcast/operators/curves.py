@@ -79,13 +79,14 @@ def _label_totals(group: WindowSpec) -> list[Column]:
     return [F.sum("events").over(whole).alias("n_pos"), F.expr("sum(n - events)").over(whole).alias("n_neg")]
 
 
-def band_edges(scored: DataFrame) -> list[float]:
+def band_edges(scored: DataFrame, largest_group: int | None = None) -> list[float]:
     """Descending scores that cut the rows into about equal bands. They shape the work, not the result.
 
     As for a sort, they are read off a sample whose size follows the number of bands, not of rows.
+    ``largest_group`` is a known bound on the rows of one curve; without it, all rows are counted.
     """
     bands = BANDS_PER_TASK * parallelism(scored.sparkSession)
-    rows = scored.count()
+    rows = scored.count() if largest_group is None else largest_group
     if rows <= ONE_BAND_ROWS:
         return []
     sample = scored.select("score").sample(min(1.0, _SAMPLED_ROWS_PER_BAND * bands / rows), seed=0)

@@ -71,6 +71,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT
     return joined(~is_hot, "merge").unionByName(joined(is_hot, "broadcast"))
 
 
+def measured_keys(rows: DataFrame, keys: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The key columns as the right side of a semi or anti join: broadcast if counted few, else shuffled."""
+    return rows.select(*keys).hint("broadcast" if rows.count() <= max_broadcast_keys else "merge")
+
+
 def prune_to_keys(
     table: DataFrame, wanted: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

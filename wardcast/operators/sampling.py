@@ -23,8 +23,18 @@ def random_training(seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> Col
 
 def keyed_training(key: str, share: float = TRAIN_SHARE) -> Column:
     """Whether a row trains the model, decided by its id alone: stable across runs and as data grows."""
-    bucket = F.pmod(F.col(key).cast("long"), F.lit(_KEY_PRIME)) * _KEY_MULTIPLIER % _KEY_BUCKETS
-    return bucket < round(share * _KEY_BUCKETS)
+    return _key_bucket(key) < round(share * _KEY_BUCKETS)
+
+
+def keyed_fold(key: str, folds: int) -> Column:
+    """A row's fold, from 1, decided by its id alone, so that copies of a case are held out together."""
+    if not 2 <= folds <= _KEY_BUCKETS:
+        raise ValueError(f"there must be 2 to {_KEY_BUCKETS} folds, not {folds}")
+    return F.floor(_key_bucket(key) * folds / _KEY_BUCKETS).cast("int") + 1
+
+
+def _key_bucket(key: str) -> Column:
+    return F.pmod(F.col(key).cast("long"), F.lit(_KEY_PRIME)) * _KEY_MULTIPLIER % _KEY_BUCKETS
 
 
 def with_side(rows: DataFrame, is_training: Column) -> DataFrame:

@@ -81,9 +81,9 @@ def top_series(
     )
 
 
-def widen(series: DataFrame, entity: str, top: int, legend: str) -> DataFrame:
+def widen(series: DataFrame, entity: str, top: int, legend: str, measure: str = "cumulative") -> DataFrame:
     """A top series with a row per date: the entities in rank order, and a column ``top_<place>`` each."""
-    places = [F.expr(f"max(if(place = {place}, cumulative, NULL)) AS top_{place}") for place in range(1, top + 1)]
+    places = [F.expr(f"max(if(place = {place}, {measure}, NULL)) AS top_{place}") for place in range(1, top + 1)]
     in_rank_order = F.sort_array(F.collect_list(F.struct("place", entity)))[entity]
     return series.groupBy("fecha").agg(in_rank_order.alias(legend), *places)
 

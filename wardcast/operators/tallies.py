@@ -48,7 +48,7 @@ def per_value(
     Values are compared as text, and null is a value of its own.
     """
     names = sql.array(map(sql.text, columns), "string")
-    values = sql.array((f"string({sql.name(column)})" for column in columns), "string")
+    values = sql.array(map(sql.as_text, columns), "string")
     # A column's position is cheaper to hash than its name, so the name is looked up afterwards.
     return (
         rows.selectExpr("*", f"posexplode({values}) AS (_position, _value)")

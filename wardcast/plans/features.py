@@ -23,6 +23,11 @@ def _read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cohort(spark, data_dir).select(CASE_ID, HOSPITALISATION.label())
 
 
+def _selection(spark: SparkSession, data_dir: str, numeric_test: selection.NumericTest) -> DataFrame:
+    patterns = count_patterns(read_cohort(spark, data_dir), HOSPITALISATION)
+    return selection.selection_table(patterns, Encoding.learn(patterns, HOSPITALISATION), numeric_test=numeric_test)
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary that turns the outcome and each categorical covariate into numeric codes."""
     return encoding.category_index(read_cohort_tally(spark, data_dir), (OUTCOME, *HOSPITALISATION.categorical))
@@ -74,8 +79,12 @@ def chisq_variable_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chisq_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoded features are related to hospitalisation, at a false-positive rate of 0.05."""
-    patterns = count_patterns(read_cohort(spark, data_dir), HOSPITALISATION)
-    return selection.selection_table(patterns, Encoding.learn(patterns, HOSPITALISATION))
+    return _selection(spark, data_dir, selection.CHI_SQUARE).drop("test", "p_value")
+
+
+def anova_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same selection with age tested as a number, so that its hundred values cannot dilute its effect."""
+    return _selection(spark, data_dir, selection.ANOVA)
 
 
 def chisq_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +95,4 @@ def chisq_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_anova_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the hospitalised differ in mean age from the other positives."""
-    return association.anova_test(read_cohort(spark, data_dir).select(HOSPITALISATION.label(), AGE), AGE)
+    return association.anova_table(read_cohort_tally(spark, data_dir), AGE)

@@ -45,7 +45,7 @@ def daily_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the history of fetched records holds per day, after an initial load and the newest day's."""
     pages = read_table(spark, data_dir, "api_pages")
-    records = api.flatten_cases(pages).withColumn(PARTITION, api.fetch_day())
+    records = history.by_fetch_day(pages)
     table = history.open_history(spark, scratch_folder(spark, "api-history"), records.schema)
     if today := pages.agg(F.max(api.fetch_day())).first()[0]:
         history.daily_load(records, table, today - timedelta(days=1), history.OVERWRITE)

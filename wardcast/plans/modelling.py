@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast import files
 from wardcast.jobs import modelling, scoring, study
 from wardcast.models import evaluation
 from wardcast.models.inference import BinomialModel
-from wardcast.models.patterns import count_patterns, holdout_patterns
+from wardcast.models.patterns import count_patterns
 from wardcast.models.regional import regional_odds_ratios
 from wardcast.models.store import ModelStore
 from wardcast.models.training import Recipe, train, train_on_rows
+from wardcast.models.validation import Holdout, cross_validate
 from wardcast.operators.association import SIGNIFICANCE
 from wardcast.operators.curves import percent_curve
 from wardcast.operators.sampling import keyed_training
@@ -26,10 +29,6 @@ def _read_csv_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_csv.accepted(case_csv.check_lines(read_table(spark, data_dir, "case_csv_lines")))
 
 
-def _keyed_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_patterns(read_cohort(spark, data_dir), HOSPITALISATION, keyed_training(CASE_ID))
-
-
 def _coefficients(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     model = train_on_rows(read_cohort(spark, data_dir), recipe).model
     return evaluation.coefficient_table(spark, {"cohort": model}).drop("model")
@@ -111,12 +110,22 @@ def model_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What class weights change: the same model with and without them on one hold-out."""
-    return evaluation.weighting_effect(_keyed_patterns(spark, data_dir), HOSPITALISATION)
+    return Holdout(read_cohort(spark, data_dir)).weighting_effect()
 
 
 def covariate_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which covariates the model needs: its hold-out AUROC and log-loss without each in turn."""
-    return evaluation.ablation(_keyed_patterns(spark, data_dir), HOSPITALISATION)
+    return Holdout(read_cohort(spark, data_dir)).ablation()
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the weighted model overstates risk on the hold-out, and how well its correction works."""
+    return Holdout(read_cohort(spark, data_dir)).calibration()
+
+
+def cross_validated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted model's AUROC, log-loss and accuracy on each of five folds: how much a split matters."""
+    return cross_validate(read_cohort(spark, data_dir))
 
 
 def per_state_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +140,15 @@ def persist_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_subjects(read_table(spark, data_dir, "test_subjects"), store)
 
 
+def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores from the model exported in Spark ML's format, as another team would load it."""
+    folder = scratch_folder(spark, "models")
+    store, exported = ModelStore(spark, files.join(folder, "store")), files.join(folder, "exported")
+    scoring.export_model(store, exported, scoring.publish_model(read_cases(spark, data_dir), store))
+    scored = PipelineModel.load(exported).transform(read_table(spark, data_dir, "test_subjects"))
+    return scored.select("subject_id", "status", "p1", "prediction")
+
+
 def refit_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each subject's risk moves when the model is retrained on the cases as the feed updated them."""
     store = ModelStore(spark, scratch_folder(spark, "models"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators import confusion, curves
+from wardcast.operators import calibration, confusion, curves
 from wardcast.operators.joins import look_up
 from wardcast.operators.tallies import as_tally
 from wardcast.plans.inputs import read_cases
@@ -68,6 +68,11 @@ def metrics_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.label_metrics(confusion.with_and_without_weights(cells, SCORER), [*SCORER, "weighted"])
 
 
+def calibration_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorer's mean score beside the observed rate, in ten bands: can its scores be taken as risks?"""
+    return calibration.reliability(_read_usable(spark, data_dir), SCORER)
+
+
 def evaluation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's accuracy and AUROC per state of residence, to find where it works badly."""
     scores, groups = _read_usable(spark, data_dir), [*SCORER, "entidad"]

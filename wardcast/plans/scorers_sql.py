@@ -85,3 +85,10 @@ located AS (
     LEFT JOIN (SELECT DISTINCT id_registro, entidad_residencia AS entidad FROM case_records) USING (id_registro))
 {_rank_sum_areas("located", "scorer, entidad")}
 """
+
+CALIBRATION_BY_SCORER_SQL = f"""
+WITH {USABLE_SCORES}
+SELECT scorer, least(floor(score * 10), 9)::INT AS band, count(*) AS n, sum(label)::BIGINT AS n_hospitalised,
+    avg(score) AS mean_score, avg(label) AS observed_rate, avg((score - label) ^ 2) AS brier
+FROM usable GROUP BY 1, 2
+"""

@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wardcast-")
+        folder = _new_folder(spark, tempfile.gettempdir(), "wardcast")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,7 +42,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    location = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    location = files.join(parent, f"{purpose}-{uuid.uuid4().hex}")
     files.create_temporary(spark, location)
     return location
 
@@ -92,9 +96,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that small jobs fill the cluster together."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 from dataclasses import dataclass
 from datetime import date
@@ -65,14 +66,19 @@ class HistoryTable:
         writer.mode("append").parquet(self.location)
 
     def register(self, name: str) -> None:
-        """Make the table known to the session's catalog, with all the days it holds by now."""
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
-                f" PARTITIONED BY ({PARTITION}) LOCATION :location",
-                args={"name": name, "location": self.location},
-            )
-        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+        """Make the table known to the catalog as ``table`` or ``database.table``, with all the days it holds."""
+        if database := name.rpartition(".")[0]:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        names = {"name": name, "location": self.location}
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({PARTITION}) LOCATION :location",
+            names,
+        )
+        details = json.loads(self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", names).first()[0])
+        if "location" not in details or not files.is_same(self.spark, details["location"], self.location):
+            raise ValueError(f"the name {name} already belongs to another table")
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small day into a few files and splits a huge one over many tasks. It goes by

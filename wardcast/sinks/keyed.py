@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardcast import files
-from wardcast.operators.joins import first_per_key
+from wardcast.operators.joins import first_per_key, measured_keys
 from wardcast.sinks.versioned import VersionedTable
 
 COMPACT_EVERY = 8
@@ -51,15 +51,24 @@ class KeyedTable:
         if not batches:
             return base
         changes = self._changes.read(batches)
-        unchanged = base.join(changes.select(self._keys), self._keys, "left_anti")
+        unchanged = base.join(measured_keys(changes, self._keys), self._keys, "left_anti")
         newest = first_per_key(changes, self._keys, [F.desc("_batch")])
         return unchanged.select(self._columns).unionByName(newest.select(self._columns))
 
+    def read_unresolved(self) -> DataFrame:
+        """The current rows together with some that they have replaced. Unlike :meth:`read`, a plain scan."""
+        snapshot, batches = self._parts()
+        return self._snapshots.read(snapshot).unionByName(self._changes.read(batches).select(self._columns))
+
     def upserted_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
         holder = self._changes if batch in self._changes.versions() else self._snapshots
         return holder.read([batch]).select(self._columns)
 
+    def replaced_by(self, batch: int) -> DataFrame:
+        """The rows that one batch replaced, as they stood before it."""
+        return self.read(before=batch).join(measured_keys(self.upserted_by(batch), self._keys), self._keys, "left_semi")
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, at most one per key. Repeating a numbered batch does nothing."""
         last = self.last_batch()

@@ -83,9 +83,8 @@ def track_condition_rates(updates: DataFrame, location: str) -> DataFrame:
     published = VersionedTable(spark, files.join(location, "rates"), StructType.fromDDL(_RATES))
 
     def publish(batch: int) -> None:
-        changed = cases.upserted_by(batch)
-        replaced = cases.read(before=batch).join(changed.select(CASE_ID), CASE_ID, "left_semi")
-        change = rates.condition_rates(_counted(changed, +1).unionByName(_counted(replaced, -1)))
+        added, removed = _counted(cases.upserted_by(batch), +1), _counted(cases.replaced_by(batch), -1)
+        change = rates.condition_rates(added.unionByName(removed))
         totals = published.latest(before=batch).unionByName(change).groupBy("flag")
         counts = totals.agg(F.sum("n_with").alias("n_with"), F.sum("n_hospitalised").alias("n_hospitalised"))
         published.write(rates.with_rate(counts), batch)
