@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.invented import case, frame
-from wardcast.models import encoding, fitting
+from wardcast.models import fitting, margins
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import fit_logistic
 from wardcast.models.patterns import holdout_patterns
 from wardcast.models.regional import regional_odds_ratios
-from wardcast.models.selection import select_features
+from wardcast.models.selection import Screening
 from wardcast.models.store import ModelStore
 from wardcast.models.training import Recipe, train, train_on_rows
 from wardcast.operators.tallies import as_tally
@@ -63,18 +63,17 @@ def test_calibration_undoes_the_class_weights(planted):
 
 
 def test_a_limit_alone_keeps_noise_that_a_test_removes(planted):
-    tally = as_tally(planted, PLANTED)
-    learned = Encoding.learn(tally, PLANTED)
-    assert names(select_features(tally, learned, limit=50)) == ["smoker=yes", "coin=heads", "age"]
-    assert names(select_features(tally, learned, limit=2)) == ["smoker=yes", "age"]
-    assert names(select_features(tally, learned, alpha=0.05)) == ["smoker=yes", "age"]
+    screening = Screening.run(as_tally(planted, PLANTED), PLANTED)
+    assert names(screening.select(limit=50)) == ["smoker=yes", "coin=heads", "age"]
+    assert names(screening.select(limit=2)) == ["smoker=yes", "age"]
+    assert names(screening.select(alpha=0.05)) == ["smoker=yes", "age"]
 
 
 def test_anova_finds_a_trend_in_age_that_chi_square_misses(spark):
     tally = small_frame(spark, [(age, 4, 1 + (age >= 50)) for age in range(100)], "age int, n bigint, events bigint")
-    learned = Encoding.learn(tally, StudySpec("ward", "in", numeric=("age",)))
-    assert names(select_features(tally, learned, alpha=0.05)) == []
-    assert names(select_features(tally, learned, alpha=0.05, numeric_test="anova")) == ["age"]
+    spec = StudySpec("ward", "in", numeric=("age",))
+    assert names(Screening.run(tally, spec).select(alpha=0.05)) == []
+    assert names(Screening.run(tally, spec, numeric_test="anova").select(alpha=0.05)) == ["age"]
 
 
 def test_test_rows_shape_the_encoding_only_on_request(planted):
@@ -127,7 +126,7 @@ def test_hundreds_of_levels(spark, levels):
 
 
 def test_too_many_levels_are_refused_and_not_cut(planted, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 50)
+    monkeypatch.setattr(margins, "MAX_LEVELS", 50)
     with pytest.raises(ValueError, match="more than 50 categories"):
         Encoding.learn(as_tally(planted, PLANTED), StudySpec("ward", "in", categorical=("age",)))
 

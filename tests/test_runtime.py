@@ -16,11 +16,10 @@ def test_scratch_space_is_in_the_folder_that_the_cluster_names(spark):
     assert first != second and first.parent == second.parent == shared and first.is_dir()
 
 
-@pytest.mark.parametrize("materialise", [runtime.materialise, runtime.materialise_as_table])
-def test_materialised_rows_lie_in_shared_storage_and_are_not_drawn_again(spark, materialise):
+def test_materialised_rows_lie_in_shared_storage_and_are_not_drawn_again(spark):
     shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
     before = set(shared.rglob("part-*"))
-    stored = materialise(spark.range(5).selectExpr("reflect('java.util.UUID', 'randomUUID') AS draw"))
+    stored = runtime.materialise(spark.range(5).selectExpr("reflect('java.util.UUID', 'randomUUID') AS draw"))
     assert set(shared.rglob("part-*")) > before
     assert sorted(stored.collect()) == sorted(stored.select("draw").collect())
 

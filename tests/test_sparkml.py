@@ -14,7 +14,7 @@ from pyspark.ml.stat import ChiSquareTest
 from tests.comparing import assert_same_rows
 from wardcast.models import sparkml
 from wardcast.models.encoding import Encoding
-from wardcast.models.selection import feature_tests, select_features
+from wardcast.models.selection import Screening
 from wardcast.models.training import Recipe, train_on_rows
 from wardcast.operators import confusion, curves
 from wardcast.operators.sampling import with_class_weights
@@ -51,14 +51,14 @@ def test_scaled_vectors(cohort):
 
 
 def test_chi_square_selection(cohort):
-    learned = Encoding.learn(cohort, HOSPITALISATION)
+    screening = Screening.run(cohort, HOSPITALISATION)
     expected = ChiSquareTest.test(cohort, "features", "label", flatten=True)
-    found = [(slot, test.p_value, test.dof, test.statistic) for slot, test in enumerate(feature_tests(cohort, learned))]
+    found = [(slot, test.p_value, test.dof, test.statistic) for slot, test in enumerate(screening.tests)]
     assert_same_rows(found, expected.collect())
 
     selector = UnivariateFeatureSelector(outputCol="kept", selectionMode="fpr")
     slots = selector.setFeatureType("categorical").setLabelType("categorical").fit(cohort).selectedFeatures
-    assert select_features(cohort, learned, alpha=0.05) == learned.keeping(learned.features[slot] for slot in slots)
+    assert screening.select(alpha=0.05).features == tuple(screening.encoding.features[slot] for slot in sorted(slots))
 
 
 def test_weighted_fit(cohort):

@@ -24,6 +24,11 @@ def softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
+def log_loss(log_odds: Column) -> Column:
+    """The negative log-likelihood of a tally row's ``n`` cases and ``events`` at these log-odds."""
+    return F.col("events") * softplus(-log_odds) + (F.col("n") - F.col("events")) * softplus(log_odds)
+
+
 def count_above(descending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a descending array exceed the value, found by binary search."""
     strides = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast import files
 from wardcast.operators.cohort import attrition, positives, through_view
-from wardcast.runtime import materialise_as_table
+from wardcast.runtime import materialise
 from wardcast.schema import RESULT
 from wardcast.sinks.report import Report, write_report
 from wardcast.sources import api, case_csv
@@ -60,7 +60,7 @@ def build_api_cohort(pages: DataFrame, output: str, fields: Sequence[str] = API_
     malformed and empty responses.
     """
     members = list(dict.fromkeys((*fields, RESULT)))
-    records = materialise_as_table(api.flatten_members(pages, members).drop("fetched_at"))
+    records = materialise(api.flatten_members(pages, members).drop("fetched_at"))
     audit = api.audit_pages(pages).select("page_id", "fetched_at", "status_code", "outcome")
     tables = {
         "cohort": positives(records).select("page_id", "record_no", *fields).dropna(),

@@ -18,7 +18,7 @@ from wardcast.operators.association import SIGNIFICANCE
 from wardcast.operators.cohort import positives, select_cohort, through_view
 from wardcast.operators.confusion import prediction
 from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_training, with_side
-from wardcast.runtime import materialise_as_table, small_frame
+from wardcast.runtime import materialise, small_frame
 from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
 from wardcast.sinks.report import Report, write_report
 from wardcast.spec import HOSPITALISATION, HOSPITALISATION_FORMULA, StudySpec
@@ -51,8 +51,8 @@ def train_and_report(
     """
     rows = through_view(cases.select(*spec.columns).dropna(), MODEL_ROWS_VIEW)
     patterns = holdout_patterns(rows, spec, random_training(seed))
-    experiment = Experiment.run(patterns, {"weighted": Recipe(spec, alpha=alpha, prepare_on_all_rows=True)})
-    summary = experiment.by_label().drop("model")
+    experiment = Experiment(patterns, {"weighted": Recipe(spec, alpha=alpha, prepare_on_all_rows=True)})
+    summary = experiment.by_label("weighted")
     if alpha is not None:
         selected = [feature.name for feature in experiment.models["weighted"].encoding.features]
         summary = summary.withColumn("selected", F.lit(selected).cast("array<string>"))
@@ -65,8 +65,8 @@ def run_baseline_trial(
     """Fit the plain model on positives: encoded from the training rows alone, unweighted and unscaled."""
     patterns = holdout_patterns(select_cohort(cases, spec), spec, random_training(seed))
     recipe = Recipe(spec, weighted=False, scaled=False, max_features=BASELINE_FEATURE_LIMIT)
-    experiment = Experiment.run(patterns, {"baseline": recipe})
-    summary = experiment.by_label().drop("model", "class_weight")
+    experiment = Experiment(patterns, {"baseline": recipe})
+    summary = experiment.by_label("baseline").drop("class_weight")
     return write_report({"summary": summary, **experiment.tables()}, output)
 
 
@@ -76,12 +76,12 @@ def compare_selection(
     """Fit the weighted model on positives with and without chi-square selection, on the same split."""
     # The split is stored, so that the predictions are for exactly the rows that training left out.
     cohort = select_cohort(cases, spec).select(CASE_ID, *spec.columns)
-    split = materialise_as_table(with_side(cohort, random_training(seed)))
+    split = materialise(with_side(cohort, random_training(seed)))
     recipes = {
         "all_features": Recipe(spec, prepare_on_all_rows=True),
         "chisq": Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True),
     }
-    experiment = Experiment.run(holdout_patterns(split, spec, F.col("side") == TRAIN), recipes)
+    experiment = Experiment(holdout_patterns(split, spec, F.col("side") == TRAIN), recipes)
     p1 = logistic(F.col("score"))
     predictions = log_odds_by_model(on_side(split, TEST), experiment.models).select(
         CASE_ID, spec.label(), "model", p1.alias("p1"), prediction(p1).alias("prediction")
@@ -105,7 +105,7 @@ def run_trials(
     widest = StudySpec.union(trials.values())
     patterns = holdout_patterns(positives(cases).dropna(subset=[widest.outcome]), widest, random_training(seed))
     recipes = {name: Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True) for name, spec in trials.items()}
-    tables = Experiment.run(patterns, recipes).tables()
+    tables = Experiment(patterns, recipes).tables()
 
     objections = small_frame(
         cases.sparkSession,

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
+from wardcast.models.margins import Count, Margins
 from wardcast.operators.tallies import per_value
-from wardcast.runtime import collect_at_most
 from wardcast.spec import StudySpec
 
-# The dictionary travels with every task, so its size is checked when it is learned.
-MAX_LEVELS = 20_000
+Baseline = Literal["rarest", "first"]
 
 
 class Feature(NamedTuple):
@@ -58,40 +57,24 @@ class Encoding:
     scaled: bool
 
     @classmethod
-    def learn(
-        cls,
-        tally: DataFrame,
-        spec: StudySpec,
-        scaled: bool = False,
-        baseline: Literal["rarest", "first"] = "rarest",
-    ) -> Encoding:
+    def learn(cls, tally: DataFrame, spec: StudySpec, scaled: bool = False, baseline: Baseline = "rarest") -> Encoding:
         """Find each categorical column's levels and each numeric column's range.
 
         Every level but the baseline gets an indicator; one for each would be collinear with the
         intercept. With the ``rarest`` baseline levels are ordered commonest first, with ``first``
         by code point, as statistical packages do.
         """
-        extremes = [F.struct(F.min(column), F.max(column)).alias(column) for column in spec.numeric]
-        # The constant column yields one row for the whole table, which holds the overall extremes.
-        summary = per_value(tally.withColumn("_all", F.lit("")), ("_all", *spec.categorical), [F.sum("n"), *extremes])
-        found = collect_at_most(summary.where("value IS NOT NULL"), MAX_LEVELS, "categories to encode")
-
-        counts: dict[str, dict[str, int]] = {column: {} for column in spec.categorical}
-        ranges: dict[str, tuple[float, float] | None] = dict.fromkeys(spec.numeric)
-        for column, value, n, *spans in found:
-            if column in counts:
-                counts[column][value] = n
-                continue
-            for name, (low, high) in zip(spec.numeric, spans, strict=True):
-                ranges[name] = None if low is None else (float(low), float(high))
-
-        levels = {column: _ordered(values, baseline) for column, values in counts.items()}
+        return cls.from_margins(Margins.of(tally, spec), scaled, baseline)
+
+    @classmethod
+    def from_margins(cls, margins: Margins, scaled: bool = False, baseline: Baseline = "rarest") -> Encoding:
+        levels = {column: _ordered(margins.counts[column], baseline) for column in margins.spec.categorical}
         indicators = [
             Feature(column, value)
             for column, values in levels.items()
             for value in (values[:-1] if baseline == "rarest" else values[1:])
         ]
-        return cls(levels, ranges, (*indicators, *map(Feature, spec.numeric)), scaled)
+        return cls(levels, margins.ranges, (*indicators, *map(Feature, margins.spec.numeric)), scaled)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -115,12 +98,12 @@ class Encoding:
 
     def count_unknown(self) -> Column:
         """How many categorical values of a row are null or unseen."""
-        unknown = (f"int({_code_sql(column, values)} IS NULL)" for column, values in self.levels.items())
+        unknown = (f"int({code_sql(column, values)} IS NULL)" for column, values in self.levels.items())
         return F.expr(" + ".join(unknown) or "0")
 
     def codes(self) -> Column:
         """The code of each categorical column; null and unseen values get the one after the last level."""
-        codes = (f"coalesce({_code_sql(column, values)}, {len(values)})" for column, values in self.levels.items())
+        codes = (f"coalesce({code_sql(column, values)}, {len(values)})" for column, values in self.levels.items())
         return F.expr(sql.array(codes, "int"))
 
     def value_sql(self, feature: Feature) -> str:
@@ -147,7 +130,7 @@ class Encoding:
         for column, group in groupby(self.features, key=lambda feature: feature.column):
             features = list(group)
             if column in self.levels:
-                slot = _code_sql(column, [feature.value for feature in features], first=offset)
+                slot = code_sql(column, [feature.value for feature in features], first=offset)
                 slots.append(f"coalesce({slot}, -1)")
                 entries.append(f"double({slot} IS NOT NULL)")
             else:
@@ -161,13 +144,13 @@ class Encoding:
         ]
 
 
-def _ordered(counts: Mapping[str, int], baseline: str) -> tuple[str, ...]:
+def _ordered(counts: Mapping[str, Count], baseline: Baseline) -> tuple[str, ...]:
     if baseline == "rarest":
-        return tuple(sorted(counts, key=lambda value: (-counts[value], value)))
+        return tuple(sorted(counts, key=lambda value: (-counts[value].n, value)))
     return tuple(sorted(counts))
 
 
-def _code_sql(column: str, values: Iterable[str], first: int = 0) -> str:
+def code_sql(column: str, values: Iterable[str], first: int = 0) -> str:
     """SQL: the number of a column's value among these values; null for any other value and for null."""
     codes = {value: code for code, value in enumerate(values, first)}
     return sql.look_up(sql.mapping(codes, "int"), column)

@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.arithmetic import logistic, softplus
+from wardcast.functions.arithmetic import log_loss, logistic
 from wardcast.models.risk import RiskModel, log_odds_by_model
 from wardcast.operators import confusion, curves
 from wardcast.runtime import small_frame
 
 MODEL_AND_SIDE = ("model", "side")
 
-_SCORECARD = (
-    "model string, side string, n bigint, tp bigint, fn bigint, fp bigint, tn bigint,"
-    " mean_p1 double, log_loss double, auroc double"
-)
+
+class Measures(NamedTuple):
+    """How one model fares on one side of a split. The defaults describe a side without cases."""
+
+    tp: int = 0
+    fn: int = 0
+    fp: int = 0
+    tn: int = 0
+    mean_p1: float | None = None
+    log_loss: float | None = None
+    auroc: float | None = None
+
+    @property
+    def cells(self) -> tuple[int, int, int, int]:
+        return self.tp, self.fn, self.fp, self.tn
+
+    @property
+    def n(self) -> int:
+        return sum(self.cells)
+
+    @property
+    def accuracy(self) -> float | None:
+        return (self.tp + self.tn) / self.n if self.n else None
+
+    @property
+    def recall(self) -> float | None:
+        return self.tp / (self.tp + self.fn) if self.tp + self.fn else None
+
+    def predictions(self, label: int) -> tuple[int, int]:
+        """How many cases of this label were predicted 0, and how many 1."""
+        return (self.fn, self.tp) if label else (self.tn, self.fp)
 
 
 def coefficient_table(spark: SparkSession, models: Mapping[str, RiskModel]) -> DataFrame:
@@ -37,17 +66,12 @@ def operating_points(patterns: DataFrame, models: Mapping[str, RiskModel]) -> Da
     return points.withColumns({"log_odds": F.col("threshold"), "threshold": logistic(F.col("threshold"))})
 
 
-def scorecard(points: DataFrame, wanted: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per wanted model and side, even an empty one: confusion cells, mean risk, log-loss and AUROC."""
-    n, events, log_odds = F.col("n"), F.col("events"), F.col("log_odds")
-    measures = points.groupBy(*MODEL_AND_SIDE).agg(
-        F.sum(n),
+def scorecard(points: DataFrame) -> Mapping[tuple[str, str], Measures]:
+    """The measures of each model and side, summed up from :func:`operating_points`."""
+    measured = points.groupBy(*MODEL_AND_SIDE).agg(
         *confusion.cells("threshold"),
-        F.sum(n * F.col("threshold")) / F.sum(n),
-        F.sum(events * softplus(-log_odds) + (n - events) * softplus(log_odds)) / F.sum(n),
+        F.expr("sum(n * threshold) / sum(n)"),
+        F.sum(log_loss(F.col("log_odds"))) / F.sum("n"),
         curves.area_under_roc(),
     )
-    found = {(model, side): values for model, side, *values in measures.collect()}
-    nothing = (0, 0, 0, 0, 0, None, None, None)
-    rows = [(model, side, *found.get((model, side), nothing)) for model, side in wanted]
-    return small_frame(points.sparkSession, rows, _SCORECARD).select("*", confusion.accuracy())
+    return defaultdict(Measures, {(model, side): Measures(*values) for model, side, *values in measured.collect()})

@@ -3,93 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.models.evaluation import MODEL_AND_SIDE, coefficient_table, operating_points, scorecard
-from wardcast.models.fitting import Fit
 from wardcast.models.patterns import on_side
-from wardcast.models.risk import RiskModel
 from wardcast.models.training import Recipe, train
 from wardcast.operators import confusion, curves
 from wardcast.operators.sampling import TEST, TRAIN
 from wardcast.runtime import map_concurrently, materialise, small_frame
 
+_CELLS = "tp bigint, fn bigint, fp bigint, tn bigint"
 
-@dataclass(frozen=True)
-class Experiment:
-    """Named fits, with their threshold counts and their scorecard on both sides of the split."""
-
-    fits: Mapping[str, Fit]
-    points: DataFrame
-    scorecard: DataFrame
 
-    @classmethod
-    def run(cls, patterns: DataFrame, recipes: Mapping[str, Recipe]) -> Experiment:
-        trained = map_concurrently(patterns.sparkSession, lambda recipe: train(patterns, recipe), recipes.values())
-        fits = dict(zip(recipes, trained, strict=True))
-        points = materialise(operating_points(patterns, {name: fit.model for name, fit in fits.items()}))
-        return cls(fits, points, scorecard(points, [(name, side) for name in fits for side in (TRAIN, TEST)]))
+class Experiment:
+    """Named recipes, fitted on the training side of the patterns and measured on both sides."""
 
-    @property
-    def models(self) -> dict[str, RiskModel]:
-        return {name: fit.model for name, fit in self.fits.items()}
+    def __init__(self, patterns: DataFrame, recipes: Mapping[str, Recipe]) -> None:
+        self._spark = patterns.sparkSession
+        fits = map_concurrently(self._spark, lambda recipe: train(patterns, recipe), recipes.values())
+        self.fits = dict(zip(recipes, fits, strict=True))
+        self.models = {name: fit.model for name, fit in self.fits.items()}
+        self.points = materialise(operating_points(patterns, self.models))
+        self.measures = scorecard(self.points)
 
     def tables(self) -> dict[str, DataFrame]:
         """The evaluation report. Every table has a ``model`` column; the curves are of the training rows."""
+        rows = [(name, side, *self.measures[name, side].cells) for name in self.models for side in (TRAIN, TEST)]
+        cells = small_frame(self._spark, rows, f"model string, side string, {_CELLS}")
+        both_ways = confusion.with_and_without_weights(cells, MODEL_AND_SIDE)
         training_points = on_side(self.points, TRAIN)
-        both_ways = confusion.with_and_without_weights(self.scorecard, MODEL_AND_SIDE)
         return {
             "models": self.overview(),
-            "coefficients": coefficient_table(self.points.sparkSession, self.models),
-            "confusion": confusion.confusion_table(self.scorecard, MODEL_AND_SIDE),
+            "coefficients": coefficient_table(self._spark, self.models),
+            "confusion": confusion.confusion_table(cells, MODEL_AND_SIDE),
             "metrics_by_label": confusion.label_metrics(both_ways, (*MODEL_AND_SIDE, "weighted")),
             "roc": curves.roc_curve(training_points, ["model"]),
             "precision_recall": curves.precision_recall_curve(training_points, ["model"]),
         }
 
     def overview(self) -> DataFrame:
-        """One row per model: its size, its balancing ratio, and its accuracy and AUROC on each side."""
-        rows = [
-            (name, len(fit.model.coefficients), fit.balancing_ratio, fit.iterations, fit.converged)
-            for name, fit in self.fits.items()
-        ]
-        schema = "model string, n_features int, balancing_ratio double, iterations int, converged boolean"
-        facts = small_frame(self.points.sparkSession, rows, schema)
-        measures = self._side_by_side("n", "accuracy", "auroc")
-        return facts.join(measures, "model").withColumn("n_rows", F.col("n_train") + F.col("n_test"))
-
-    def by_label(self) -> DataFrame:
-        """One row per model and label that occurs: its training metrics and its test rows by prediction."""
-        wide = self._side_by_side("n", "auroc", *confusion.CELLS)
-        training_cells = wide.withColumns({cell: F.col(f"{cell}_train") for cell in confusion.CELLS})
-        return (
-            confusion.label_metrics(training_cells, wide.columns)
-            .withColumnRenamed("n_train", "all_train")
-            .selectExpr(
-                "*",
-                "if(label = 1, tp_train + fn_train, fp_train + tn_train) AS n_train",
-                "if(label = 1, fn_test, tn_test) AS test_pred_0",
-                "if(label = 1, tp_test, fp_test) AS test_pred_1",
-            )
-            .selectExpr(
-                "model",
-                "label",
-                "n_train + test_pred_0 + test_pred_1 AS n_rows",
-                "n_train",
-                "try_divide(all_train - n_train, all_train) AS class_weight",
-                *("precision", "recall", "f1", "fpr", "test_pred_0", "test_pred_1", "auroc_train", "auroc_test"),
-            )
-            .where("n_rows > 0")
+        """One row per model: how it was fitted, and its cases, accuracy and AUROC on each side."""
+        rows = []
+        for name, fit in self.fits.items():
+            seen, held_out = self.measures[name, TRAIN], self.measures[name, TEST]
+            fitted = (len(fit.model.coefficients), fit.balancing_ratio, fit.iterations, fit.converged)
+            sizes = (seen.n + held_out.n, seen.n, held_out.n)
+            rows.append((name, *fitted, *sizes, seen.accuracy, held_out.accuracy, seen.auroc, held_out.auroc))
+        schema = (
+            "model string, n_features int, balancing_ratio double, iterations int, converged boolean,"
+            " n_rows bigint, n_train bigint, n_test bigint,"
+            " accuracy_train double, accuracy_test double, auroc_train double, auroc_test double"
         )
+        return small_frame(self._spark, rows, schema)
 
-    def _side_by_side(self, *measures: str) -> DataFrame:
-        """The scorecard with one row per model, and columns ``<measure>_train`` and ``<measure>_test``."""
-        columns = [
-            F.expr(f"max(if(side = '{side}', {measure}, NULL)) AS {measure}_{side}")
-            for measure in measures
-            for side in (TRAIN, TEST)
-        ]
-        return self.scorecard.groupBy("model").agg(*columns)
+    def by_label(self, model: str) -> DataFrame:
+        """For one model, a row per label that occurs: its training metrics and its test rows by prediction."""
+        seen, held_out = self.measures[model, TRAIN], self.measures[model, TEST]
+        rows = []
+        for label in (0, 1):
+            n_train, tested = sum(seen.predictions(label)), held_out.predictions(label)
+            if n_rows := n_train + sum(tested):
+                class_weight = (seen.n - n_train) / seen.n if seen.n else None
+                # With label 0 as the target, positives and negatives trade places.
+                cells = seen.cells if label else seen.cells[::-1]
+                rows.append((label, n_rows, n_train, class_weight, *cells, *tested, seen.auroc, held_out.auroc))
+        schema = (
+            f"label int, n_rows bigint, n_train bigint, class_weight double, {_CELLS},"
+            " test_pred_0 bigint, test_pred_1 bigint, auroc_train double, auroc_test double"
+        )
+        return small_frame(self._spark, rows, schema).select(
+            *("label", "n_rows", "n_train", "class_weight"),
+            *confusion.target_metrics(),
+            *("test_pred_0", "test_pred_1", "auroc_train", "auroc_test"),
+        )

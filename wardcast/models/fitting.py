@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardcast.functions import sql
 from wardcast.models.encoding import Encoding, Feature
 from wardcast.models.risk import RiskModel
-from wardcast.models.sparkml import with_features
+from wardcast.models.sparkml import vectoriser
 
 # Reweighted least squares needs only a handful of passes, but memory quadratic in the features.
 MAX_IRLS_FEATURES = 500
@@ -81,7 +81,7 @@ def fit_logistic(patterns: DataFrame, encoding: Encoding, weighted: bool = True)
     """
     commonest = [feature for feature in encoding.indicators if feature.value == encoding.levels[feature.column][0]]
     width = len(encoding.features)
-    design = with_features(_swap_with_baseline(patterns, encoding, commonest), encoding)
+    design = vectoriser(encoding).transform(_swap_with_baseline(patterns, encoding, commonest))
     design = design.select("features", "n", "events").persist()
     try:
         n, events = (total or 0 for total in design.agg(F.sum("n"), F.sum("events")).first())

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.arithmetic import softplus, sum_where
+from wardcast.functions.arithmetic import log_loss, sum_where
 from wardcast.functions.distributions import normal_two_sided
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import fit_logistic
@@ -49,14 +49,12 @@ class BinomialModel:
         """One row: the rows used and dropped, deviances, degrees of freedom, AIC and iterations."""
         n, events, n_terms = self.fit.n, self.fit.events, len(self.fit.model.terms)
         null_deviance = 2 * sum(count * math.log(n / count) for count in (events, n - events) if count)
-        log_odds = F.col("log_odds")
-        loss = F.col("events") * softplus(-log_odds) + (F.col("n") - F.col("events")) * softplus(log_odds)
         totals = self._patterns.withColumn("log_odds", self.fit.model.log_odds()).agg(
             sum_where("n", F.col("side") == _USED).alias("n_rows"),
             sum_where("n", F.col("side") == _DROPPED).alias("n_dropped"),
             F.lit(n_terms).alias("n_terms"),
             F.lit(float(null_deviance)).alias("null_deviance"),
-            (2 * F.sum(F.when(F.col("side") == _USED, loss))).alias("residual_deviance"),
+            (2 * F.sum(F.when(F.col("side") == _USED, log_loss(F.col("log_odds"))))).alias("residual_deviance"),
         )
         return totals.selectExpr(
             "*",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions import sql
 from wardcast.functions.arithmetic import logistic
-from wardcast.models.encoding import Encoding, Feature
+from wardcast.models.encoding import Encoding, Feature, code_sql
 from wardcast.operators.confusion import CUT_OFF
 
 INTERCEPT = "intercept"
@@ -58,41 +60,53 @@ class RiskModel:
             f"int(p1 > {CUT_OFF}) AS prediction",
         ]
 
-    def _log_odds_sql(self) -> str:
-        effects = (sql.look_up(self.effects_sql(column), column) for column in self.encoding.levels)
-        return " + ".join((self.numeric_part_sql(), *effects))
-
     def numeric_part_sql(self) -> str:
         """SQL: the intercept plus what the numeric columns add to the log-odds."""
         slopes, numeric = self.slopes, map(Feature, self.encoding.ranges)
         products = (f"{sql.number(slopes.get(feature, 0))} * {self.encoding.value_sql(feature)}" for feature in numeric)
         return " + ".join((sql.number(self.intercept), *products))
 
-    def effects_sql(self, column: str) -> str:
-        """SQL: a map from each level of a categorical column to what it adds to the log-odds."""
-        slopes, values = self.slopes, self.encoding.levels.get(column, ())
-        return sql.mapping({value: slopes.get(Feature(column, value), 0) for value in values})
+    def effects(self, column: str, values: Iterable[str]) -> dict[str, float]:
+        """What each of these values of a categorical column adds to the log-odds."""
+        slopes = self.slopes
+        return {value: slopes.get(Feature(column, value), 0.0) for value in values}
+
+    def _log_odds_sql(self) -> str:
+        levels = self.encoding.levels.items()
+        effects = (sql.look_up(sql.mapping(self.effects(column, values)), column) for column, values in levels)
+        return " + ".join((self.numeric_part_sql(), *effects))
 
 
 def log_odds_by_model(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """Each row once per ``model`` whose covariates it has, with that model's log-odds as ``score``.
 
-    Here a value unseen in training counts as the baseline level, so that no hold-out row is lost. The
-    coefficients are data to one shared expression, which therefore does not grow with the models.
+    Here a value unseen in training counts as the baseline level, so that no hold-out row is lost. A row's
+    values are looked up once, as positions in an array of effects that every model fills in its own way.
     """
-    covariates = dict.fromkeys(column for model in models.values() for column in model.encoding.columns)
-    categorical = dict.fromkeys(column for model in models.values() for column in model.encoding.levels)
-    entries = (
-        f"""struct({sql.text(name)} AS model,
-            {sql.array(map(sql.text, model.encoding.columns), "string")} AS _needs,
-            {sql.array(map(model.effects_sql, categorical), "map<string, double>")} AS _effects,
-            {model.numeric_part_sql()} AS _start)"""
+    levels: dict[str, set[str]] = defaultdict(set)
+    for model in models.values():
+        for column, values in model.encoding.levels.items():
+            levels[column].update(values)
+
+    # The array has three parts per column: the effect of a null, of an unseen value, and of each level.
+    positions, effects, start = [], {name: [] for name in models}, 0
+    for column, known in levels.items():
+        values = sorted(known)
+        level = code_sql(column, values, first=start + 2)
+        positions.append(f"coalesce({level}, if({sql.name(column)} IS NULL, {start}, {start + 1}))")
+        for name, model in models.items():
+            of_null = math.nan if column in model.encoding.levels else 0.0
+            effects[name] += [of_null, 0.0, *model.effects(column, values).values()]
+        start += 2 + len(values)
+
+    entries = ", ".join(
+        f"({sql.text(name)} AS model, {model.numeric_part_sql()} AS _start, {sql.numbers(effects[name])} AS _effects)"
         for name, model in models.items()
     )
-    lacks = (f"({sql.name(column)} IS NULL AND array_contains(_needs, {sql.text(column)}))" for column in covariates)
-    effects = (f"coalesce({sql.look_up(f'_effects[{at}]', column)}, 0)" for at, column in enumerate(categorical))
+    score = " + ".join(("_start", *(f"_effects[_positions[{at}]]" for at in range(len(positions)))))
     return (
-        rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
-        .where(f"NOT ({' OR '.join(('false', *lacks))})")
-        .selectExpr("* EXCEPT (_needs, _effects, _start)", f"{' + '.join(('_start', *effects))} AS score")
+        rows.selectExpr("*", f"{sql.array(positions, 'int')} AS _positions")
+        .selectExpr("*", f"inline(array({entries}))")
+        .selectExpr("* EXCEPT (_positions, _start, _effects)", f"{score} AS score")
+        .where("nanvl(score, NULL) IS NOT NULL")
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions.distributions import chi_square_tail
-from wardcast.models.encoding import MAX_LEVELS, Encoding, Feature
-from wardcast.operators.association import SIGNIFICANCE, anova, value_statistics
-from wardcast.runtime import collect_at_most, small_frame
+from wardcast.models.encoding import Encoding, Feature
+from wardcast.models.margins import Count, Margins
+from wardcast.operators.association import SIGNIFICANCE, anova
+from wardcast.runtime import small_frame
+from wardcast.spec import StudySpec
 
 NumericTest = Literal["chi_square", "anova"]
 CHI_SQUARE: NumericTest = "chi_square"
@@ -20,80 +24,77 @@ ANOVA: NumericTest = "anova"
 class FeatureTest(NamedTuple):
     feature: Feature
     test: str
-    statistic: float | None
+    statistic: float
     dof: int
     p_value: float
 
 
-def feature_tests(tally: DataFrame, encoding: Encoding, numeric_test: NumericTest = CHI_SQUARE) -> list[FeatureTest]:
-    """Test each feature against the outcome, in feature order. Indicators always get a chi-square test.
-
-    For a numeric feature, ``chi_square`` makes every distinct value a category, which in a small cohort
-    can hide a steady trend among its many degrees of freedom; ``anova`` compares the labels' means.
-    """
-    if numeric_test not in (CHI_SQUARE, ANOVA):
-        raise ValueError(f"unknown test {numeric_test!r}")
-    tests = _chi_square_tests(tally, encoding)
-    if numeric_test == CHI_SQUARE:
-        return tests
-    return [_anova_test(tally, test.feature) if test.feature.is_numeric else test for test in tests]
-
-
-def _chi_square_tests(tally: DataFrame, encoding: Encoding) -> list[FeatureTest]:
-    is_indicator = F.col("column_name").isin(list(encoding.levels))
-    statistics = (
-        value_statistics(tally, encoding.columns)
-        .groupBy("column_name", F.when(is_indicator, F.col("value")).alias("level"))
-        .agg(
-            F.sum(F.when(is_indicator, F.col("statistic")).otherwise(F.col("contribution"))),
-            F.when(is_indicator, 1).otherwise(F.count("*") - 1) * (F.max("labels") - 1),
+@dataclass(frozen=True)
+class Screening:
+    """An encoding, with a test of each of its features against the outcome."""
+
+    encoding: Encoding
+    tests: Sequence[FeatureTest]
+
+    @classmethod
+    def run(
+        cls, tally: DataFrame, spec: StudySpec, scaled: bool = False, numeric_test: NumericTest = CHI_SQUARE
+    ) -> Screening:
+        """Learn the encoding and test its features. Indicators always get a chi-square test.
+
+        For a numeric feature, ``chi_square`` makes every distinct value a category, which in a small cohort
+        can hide a steady trend among its many degrees of freedom; ``anova`` compares the labels' means.
+        """
+        if numeric_test not in (CHI_SQUARE, ANOVA):
+            raise ValueError(f"unknown test {numeric_test!r}")
+        margins = Margins.of(tally, spec, count_numeric=numeric_test == CHI_SQUARE)
+        encoding, total = Encoding.from_margins(margins, scaled), margins.total
+
+        def test(feature: Feature) -> FeatureTest:
+            if not feature.is_numeric:
+                own = margins.counts[feature.column][feature.value]
+                return _chi_square_test(feature, (own, Count(total.n - own.n, total.events - own.events)), total)
+            if numeric_test == CHI_SQUARE:
+                return _chi_square_test(feature, margins.counts[feature.column].values(), total)
+            return _anova_test(feature, tally)
+
+        return cls(encoding, [test(feature) for feature in encoding.features] if total.n else [])
+
+    def select(self, alpha: float | None = None, limit: int | None = None) -> Encoding:
+        """Keep the features whose p-value is below ``alpha``, and of those the ``limit`` with the smallest.
+
+        A limit alone removes nothing while there are no more features than it allows, however weak they are.
+        """
+        passed = [test for test in self.tests if alpha is None or test.p_value < alpha]
+        passed.sort(key=lambda test: (test.p_value, -test.statistic))
+        return self.encoding.keeping(test.feature for test in passed[:limit])
+
+    def table(self, spark: SparkSession, alpha: float = SIGNIFICANCE) -> DataFrame:
+        """Every feature's test, with its ``slot`` before the selection and its ``new_slot`` after it."""
+        new_slots = {feature: slot for slot, feature in enumerate(self.select(alpha).features)}
+        rows = [
+            (feature.name, slot, *result, feature in new_slots, new_slots.get(feature))
+            for slot, (feature, *result) in enumerate(self.tests)
+        ]
+        schema = (
+            "feature string, slot int, test string, statistic double, dof int, p_value double,"
+            " selected boolean, new_slot int"
         )
-    )
-    found = {
-        Feature(column, level): (statistic, dof, chi_square_tail(statistic, dof))
-        for column, level, statistic, dof in collect_at_most(statistics, 2 * MAX_LEVELS, "features to test")
-    }
-    return [FeatureTest(feature, CHI_SQUARE, *found[feature]) for feature in encoding.features if feature in found]
+        return small_frame(spark, rows, schema)
 
 
-def _anova_test(tally: DataFrame, feature: Feature) -> FeatureTest:
+def _chi_square_test(feature: Feature, categories: Iterable[Count], total: Count) -> FeatureTest:
+    """Pearson's test, without continuity correction."""
+    occurring, rate = [category for category in categories if category.n], total.events / total.n
+    if len(occurring) < 2 or rate in (0, 1):
+        return FeatureTest(feature, CHI_SQUARE, 0.0, 0, 1.0)
+    statistic = math.fsum((events - n * rate) ** 2 / n for n, events in occurring) / (rate * (1 - rate))
+    dof = len(occurring) - 1
+    return FeatureTest(feature, CHI_SQUARE, statistic, dof, chi_square_tail(statistic, dof))
+
+
+def _anova_test(feature: Feature, tally: DataFrame) -> FeatureTest:
     result = anova(tally, feature.column)
     if result.p_value is None:
-        return FeatureTest(feature, ANOVA, None, 0, 1.0)
+        return FeatureTest(feature, ANOVA, 0.0, 0, 1.0)
     return FeatureTest(feature, ANOVA, result.f_statistic, 1, result.p_value)
-
-
-def select_features(
-    tally: DataFrame,
-    encoding: Encoding,
-    alpha: float | None = None,
-    limit: int | None = None,
-    numeric_test: NumericTest = CHI_SQUARE,
-) -> Encoding:
-    """Keep the features whose p-value is below ``alpha``, and of those the ``limit`` with the smallest.
-
-    A limit alone removes nothing while there are no more features than it allows, however weak they are.
-    """
-    if alpha is None and (limit is None or len(encoding.features) <= limit):
-        return encoding
-    passed = [test for test in feature_tests(tally, encoding, numeric_test) if alpha is None or test.p_value < alpha]
-    passed.sort(key=lambda test: (test.p_value, -(test.statistic or 0)))
-    return encoding.keeping(test.feature for test in passed[:limit])
-
-
-def selection_table(
-    tally: DataFrame, encoding: Encoding, alpha: float = SIGNIFICANCE, numeric_test: NumericTest = CHI_SQUARE
-) -> DataFrame:
-    """Every feature's test, with its ``slot`` before the selection and its ``new_slot`` after it."""
-    tests = feature_tests(tally, encoding, numeric_test)
-    selected = [test.feature for test in tests if test.p_value < alpha]
-    new_slots = {feature: slot for slot, feature in enumerate(selected)}
-    rows = [
-        (feature.name, slot, *result, feature in new_slots, new_slots.get(feature))
-        for slot, (feature, *result) in enumerate(tests)
-    ]
-    schema = (
-        "feature string, slot int, test string, statistic double, dof int, p_value double,"
-        " selected boolean, new_slot int"
-    )
-    return small_frame(tally.sparkSession, rows, schema)

@@ -8,17 +8,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
 
 from wardcast.functions import sql
 from wardcast.models.encoding import Encoding
 from wardcast.models.risk import RiskModel
 
-FEATURES = "features"
-
-# Up to this width, writing out every feature is quicker than building a sparse vector.
-MAX_DENSE_FEATURES = 64
+# Up to this many, testing every indicator is quicker than looking a row's values up.
+MAX_TESTED_INDICATORS = 64
 
 
 def scorer(model: RiskModel) -> PipelineModel:
@@ -27,34 +23,27 @@ def scorer(model: RiskModel) -> PipelineModel:
 
 
 def vectoriser(encoding: Encoding) -> PipelineModel:
-    """Adds the vector ``features``, ready for any ``pyspark.ml`` estimator.
+    """Adds the vector ``features``, sparse where that is smaller, for any ``pyspark.ml`` estimator.
 
-    A row's ``column=value`` names are looked up among the indicators, so the cost and the size of its
-    vector follow the number of columns rather than of levels. Null and unseen values set no indicator,
-    and a null number becomes NaN.
+    Null and unseen values set no indicator, and a null number becomes NaN. With many indicators, a row's
+    ``column=value`` names are looked up among them, so its cost follows the columns rather than the levels.
     """
-    if not encoding.features:
-        raise ValueError("the encoding has no features")
-    indicators = [feature.name for feature in encoding.indicators]
-    numeric = [feature for feature in encoding.features if feature.is_numeric]
-    numbers = {f"_number_{place}": encoding.value_sql(feature) for place, feature in enumerate(numeric)}
-    names = sql.array((f"{sql.text(column + '=')} || {sql.as_text(column)}" for column in encoding.levels), "string")
-
-    helpers = {"_names": f"array_compact({names})", **numbers}
-    stages = [_selecting("*", *(f"{value} AS {helper}" for helper, value in helpers.items()))]
-    parts = list(numbers)
-    if indicators:
-        stages.append(CountVectorizerModel.from_vocabulary(indicators, "_names", "_indicators", binary=True))
+    is_wide = len(encoding.indicators) > MAX_TESTED_INDICATORS
+    computed = [feature for feature in encoding.features if feature.is_numeric or not is_wide]
+    helpers = {f"_feature_{slot}": encoding.value_sql(feature) for slot, feature in enumerate(computed)}
+    parts, look_ups = list(helpers), []
+    if is_wide:
+        names = (f"{sql.text(column + '=')} || {sql.as_text(column)}" for column in encoding.levels)
+        helpers["_names"] = f"array_compact({sql.array(names, 'string')})"
+        vocabulary = [feature.name for feature in encoding.indicators]
+        look_ups.append(CountVectorizerModel.from_vocabulary(vocabulary, "_names", "_indicators", binary=True))
         parts.insert(0, "_indicators")
-    stages.append(VectorAssembler(inputCols=parts, outputCol=FEATURES, handleInvalid="keep"))
-    return PipelineModel([*stages, _selecting(f"* EXCEPT (_names, {', '.join(parts)})")])
-
-
-def with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add the vector ``features`` to rows without nulls: dense if it is short, else sparse."""
-    if len(encoding.features) <= MAX_DENSE_FEATURES:
-        return rows.withColumn(FEATURES, array_to_vector(encoding.dense()))
-    return vectoriser(encoding).transform(rows)
+    assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+    if not helpers:
+        return PipelineModel([assembler])
+    add_helpers = _selecting("*", *(f"{value} AS {helper}" for helper, value in helpers.items()))
+    drop_helpers = _selecting(f"* EXCEPT ({', '.join(sorted({*helpers, *parts}))})")
+    return PipelineModel([add_helpers, *look_ups, assembler, drop_helpers])
 
 
 def _selecting(*columns: str) -> SQLTransformer:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import Fit, fit_logistic
 from wardcast.models.patterns import count_patterns, on_side
-from wardcast.models.selection import CHI_SQUARE, NumericTest, select_features
+from wardcast.models.selection import CHI_SQUARE, NumericTest, Screening
 from wardcast.operators.cohort import is_complete
 from wardcast.operators.sampling import TRAIN
 from wardcast.spec import HOSPITALISATION, StudySpec
@@ -42,9 +42,12 @@ def train(patterns: DataFrame, recipe: Recipe = STANDARD, side: str = TRAIN) ->
     usable = patterns.where(is_complete(recipe.spec.covariates))
     training = on_side(usable, side)
     seen = usable if recipe.prepare_on_all_rows else training
-    encoding = Encoding.learn(seen, recipe.spec, recipe.scaled)
-    selected = select_features(seen, encoding, recipe.alpha, recipe.max_features, recipe.numeric_test)
-    return fit_logistic(training, selected, recipe.weighted)
+    if recipe.alpha is None and recipe.max_features is None:
+        encoding = Encoding.learn(seen, recipe.spec, recipe.scaled)
+    else:
+        screening = Screening.run(seen, recipe.spec, recipe.scaled, recipe.numeric_test)
+        encoding = screening.select(recipe.alpha, recipe.max_features)
+    return fit_logistic(training, encoding, recipe.weighted)
 
 
 def train_on_rows(rows: DataFrame, recipe: Recipe = STANDARD) -> Fit:

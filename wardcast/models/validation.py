@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import logistic
 from wardcast.models.encoding import Encoding
-from wardcast.models.evaluation import operating_points, scorecard
+from wardcast.models.evaluation import Measures, operating_points, scorecard
 from wardcast.models.fitting import fit_logistic
 from wardcast.models.patterns import count_patterns, holdout_patterns, on_side
 from wardcast.models.risk import RiskModel, log_odds_by_model
 from wardcast.models.training import STANDARD, Recipe, train
 from wardcast.operators.calibration import reliability
 from wardcast.operators.sampling import TEST, TRAIN, keyed_fold, keyed_training, with_side
-from wardcast.runtime import map_concurrently
+from wardcast.runtime import map_concurrently, small_frame
 from wardcast.schema import CASE_ID
 from wardcast.spec import HOSPITALISATION, StudySpec
 
@@ -42,14 +42,12 @@ class Holdout:
         plain, weighted = map_concurrently(
             self._spark, lambda weights: fit_logistic(self._training, self._encoding, weights).model, (False, True)
         )
-        return self._measure({"plain": plain, "weighted": weighted}).selectExpr(
-            "model = 'weighted' AS weighted",
-            "n_test",
-            "mean_p1",
-            "auroc",
-            "accuracy",
-            "try_divide(tp, tp + fn) AS recall",
-        )
+        rows = [
+            (name == "weighted", test.n, test.mean_p1, test.auroc, test.accuracy, test.recall)
+            for name, test in self._measure({"plain": plain, "weighted": weighted}).items()
+        ]
+        schema = "weighted boolean, n_test bigint, mean_p1 double, auroc double, accuracy double, recall double"
+        return small_frame(self._spark, rows, schema)
 
     def ablation(self) -> DataFrame:
         """The weighted model refitted without each covariate in turn."""
@@ -59,7 +57,8 @@ class Holdout:
             self._spark, lambda encoding: fit_logistic(self._training, encoding).model, encodings.values()
         )
         measured = self._measure(dict(zip(encodings, models, strict=True)))
-        return measured.selectExpr("model AS dropped", "n_test", "auroc", "log_loss")
+        rows = [(dropped, test.n, test.auroc, test.log_loss) for dropped, test in measured.items()]
+        return small_frame(self._spark, rows, "dropped string, n_test bigint, auroc double, log_loss double")
 
     def calibration(self) -> DataFrame:
         """Predicted beside observed risk, for the ``weighted`` model and for its ``calibrated`` form."""
@@ -67,9 +66,9 @@ class Holdout:
         scored = log_odds_by_model(self._test, {"weighted": fit.model, "calibrated": fit.calibrated_model})
         return reliability(scored.withColumn("score", logistic(F.col("score"))), ["model"])
 
-    def _measure(self, models: Mapping[str, RiskModel]) -> DataFrame:
-        measured = scorecard(operating_points(self._test, models), [(name, TEST) for name in models])
-        return measured.withColumnRenamed("n", "n_test")
+    def _measure(self, models: Mapping[str, RiskModel]) -> dict[str, Measures]:
+        measures = scorecard(operating_points(self._test, models))
+        return {name: measures[name, TEST] for name in models}
 
 
 def cross_validate(cohort: DataFrame, recipe: Recipe = STANDARD, folds: int = FOLDS, key: str = CASE_ID) -> DataFrame:
@@ -86,7 +85,8 @@ def cross_validate(cohort: DataFrame, recipe: Recipe = STANDARD, folds: int = FO
         return train(with_side(patterns, F.col("side") != held_out), recipe).model
 
     models = dict(zip(members, map_concurrently(cohort.sparkSession, train_without, members), strict=True))
-    points = operating_points(patterns, models).where("model = side")
-    return scorecard(points, [(name, name) for name in members]).selectExpr(
-        "int(side) AS fold", "n AS n_test", "auroc", "log_loss", "accuracy"
-    )
+    measures = scorecard(operating_points(patterns, models).where("model = side"))
+    tests = {int(name): measures[name, name] for name in members}
+    rows = [(number, test.n, test.auroc, test.log_loss, test.accuracy) for number, test in tests.items()]
+    schema = "fold int, n_test bigint, auroc double, log_loss double, accuracy double"
+    return small_frame(cohort.sparkSession, rows, schema)

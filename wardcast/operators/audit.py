@@ -11,7 +11,7 @@ from wardcast.functions import sql
 from wardcast.operators.cohort import is_positive
 from wardcast.operators.joins import look_up, prune_to_keys
 from wardcast.operators.tallies import per_column, per_value
-from wardcast.runtime import materialise_as_table
+from wardcast.runtime import materialise
 
 
 def null_counts(cases: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def reconcile(records: DataFrame, case_file: DataFrame, key: str) -> DataFrame:
     """Per column, how fetched records compare with the case file's row of the same key."""
     columns = [column for column in case_file.columns if column != key]
-    records = materialise_as_table(records.select(key, *columns))
+    records = materialise(records.select(key, *columns))
     filed = prune_to_keys(case_file, records, key).selectExpr(
         sql.name(key), f"struct({', '.join(map(sql.name, columns))}) AS _filed"
     )

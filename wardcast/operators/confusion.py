@@ -11,7 +11,6 @@ from wardcast.functions import sql
 from wardcast.schema import OUTCOME
 
 CUT_OFF = 0.5
-CELLS = ("tp", "fn", "fp", "tn")
 
 
 def is_usable_score() -> Column:
@@ -62,21 +61,21 @@ def with_and_without_weights(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def label_metrics(counts: DataFrame, by: Sequence[str], beta: float = 1.0) -> DataFrame:
-    """Precision, recall, F-measure, false-positive rate and accuracy with each label as the target.
+    """The :func:`target_metrics` and the accuracy, with each label in turn as the target."""
+    targeted = counts.select(*by, F.expr("stack(2, 0, tn, fp, fn, tp, 1, tp, fn, fp, tn) AS (label, tp, fn, fp, tn)"))
+    return targeted.select(*by, "label", *target_metrics(beta), F.coalesce(accuracy(), F.lit(0.0)).alias("accuracy"))
 
-    ``beta`` says how many times more the F-measure values recall than precision. A metric whose
-    denominator is zero is 0.
+
+def target_metrics(beta: float = 1.0) -> list[Column]:
+    """Precision, recall, F-measure and false-positive rate of the cells; 0 where a denominator is zero.
+
+    ``beta`` says how many times more the F-measure values recall than precision.
     """
-    targeted = counts.select(
-        *by, F.expr("stack(2, 0, tn, fp, fn, tp, 1, tp, fn, fp, tn) AS (label, tp, fn, fp, tn)")
-    )
     bias = sql.number(beta**2)
     fractions = {
         "precision": ("tp", "tp + fp"),
         "recall": ("tp", "tp + fn"),
         "f1" if beta == 1 else "f_beta": (f"(1 + {bias}) * tp", f"(1 + {bias}) * tp + {bias} * fn + fp"),
         "fpr": ("fp", "fp + tn"),
-        "accuracy": ("tp + tn", "tp + fn + fp + tn"),
     }
-    metrics = (f"coalesce(try_divide({top}, {bottom}), 0) AS {name}" for name, (top, bottom) in fractions.items())
-    return targeted.select(*by, "label", *map(F.expr, metrics))
+    return [F.expr(f"coalesce(try_divide({top}, {bottom}), 0) AS {name}") for name, (top, bottom) in fractions.items()]

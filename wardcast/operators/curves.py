@@ -20,7 +20,7 @@ from wardcast.operators.tallies import collapse
 from wardcast.runtime import parallelism
 
 BANDS_PER_TASK = 4
-ONE_BAND_ROWS = 200_000
+ONE_BAND_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_BAND = 100
 _SKETCH_ACCURACY = 10_000
@@ -35,14 +35,15 @@ def threshold_counts(tally: DataFrame, by: Sequence[str], edges: Sequence[float]
     Pass ``edges`` if the scores are cheaper to reach than the tally, as they are before a join.
     """
     edges = band_edges(tally) if edges is None else edges
-    levels = collapse(tally, *by, "score").withColumn("steps", F.lit(1).cast("long"))
     if edges:
         band = count_above(F.expr(sql.numbers(edges)), F.col("score"), len(edges))
-        levels = _with_openings(levels.withColumn("band", band), by)
+        levels = _with_openings(_levels(tally, by).withColumn("band", band), by)
         order = Window.partitionBy(*by, "band").orderBy(F.desc_nulls_first("score"))
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         label_totals = [F.first(total).over(so_far).alias(total) for total in ("n_pos", "n_neg")]
     else:
+        # The groups are known to be small, so one shuffle can serve both the counts and the window.
+        levels = _levels(tally.repartition(*by) if by else tally, by)
         order = Window.partitionBy(*by).orderBy(F.desc("score"))
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         label_totals = _label_totals(order)
@@ -58,6 +59,11 @@ def threshold_counts(tally: DataFrame, by: Sequence[str], edges: Sequence[float]
     ).where("threshold IS NOT NULL")
 
 
+def _levels(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, each being one of the ``steps`` of its curve."""
+    return collapse(tally, *by, "score").withColumn("steps", F.lit(1).cast("long"))
+
+
 def _with_openings(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a row per band with what the bands above it have counted, and with the group's totals.
 

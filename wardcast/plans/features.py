@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardcast.models import encoding, selection
 from wardcast.models.encoding import Encoding, Feature
-from wardcast.models.patterns import count_patterns
 from wardcast.operators import association, sampling
 from wardcast.operators.cohort import select_cohort
 from wardcast.operators.tallies import as_tally
@@ -24,8 +23,8 @@ def _read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selection(spark: SparkSession, data_dir: str, numeric_test: selection.NumericTest) -> DataFrame:
-    patterns = count_patterns(read_cohort(spark, data_dir), HOSPITALISATION)
-    return selection.selection_table(patterns, Encoding.learn(patterns, HOSPITALISATION), numeric_test=numeric_test)
+    screening = selection.Screening.run(read_cohort_tally(spark, data_dir), HOSPITALISATION, numeric_test=numeric_test)
+    return screening.table(spark)
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

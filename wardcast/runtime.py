@@ -26,27 +26,20 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a local session may fall back on a temporary folder; on a cluster that folder would
+    Only a local session may fall back on the temporary folder; on a cluster that folder would
     differ from machine to machine.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = _new_folder(spark, tempfile.gettempdir(), "wardcast")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return _new_folder(spark, shared_folder(spark), purpose)
-
-
-def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    location = files.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    location = files.join(shared_folder(spark), f"wardcast-{purpose}-{uuid.uuid4().hex}")
     files.create_temporary(spark, location)
     return location
 
@@ -68,13 +61,10 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into shared storage, so that reuse survives the loss of executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into shared storage, so that its reuse survives the loss of executors.
 
-
-def materialise_as_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialise`, for large frames whose readers gain from column pruning."""
+    It is stored as Parquet, which is read several times faster than a checkpoint and only in the columns needed.
+    """
     spark = frame.sparkSession
     location = files.join(scratch_folder(spark, "table"), "rows")
     frame.write.parquet(location)
@@ -90,10 +80,10 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow spares the Python workers."""
+    """A DataFrame of a few Python rows, in one partition. Going through Arrow spares the Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
