@@ -218,6 +218,8 @@ def _awkward_pages(rng: random.Random, cases: list[dict]) -> list[dict]:
         whole.replace('"', "'"),
         *(whole.replace('"nhits": 1', f'"nhits": {nhits}') for nhits in ("0", "9", '"9"', "9.0", "null", "-1")),
     ]
+    strays = [7, "", "text", [], [record(case())], {"fields": ""}, {"fields": [1]}, {"fields": 2, "more": {}}]
+    bodies += [[record(case(1)), stray, record(case(2))] for stray in strays] + [odd]
     for _ in range(30):
         fetched = [rng.choice([row, row, random_case(rng, row["id_registro"])]) for row in rng.choices(cases, k=8)]
         bodies.append([record(row) for row in (*fetched, case(77_777))])

@@ -58,5 +58,7 @@ def test_raw_text_is_parsed_once_and_in_the_jvm(spark, small_dir):
     csv_plan = physical_plan(ingest.csv_rejected_lines(spark, small_dir))
     json_plan = physical_plan(ingest.api_records_flatten(spark, small_dir))
     assert csv_plan.count("regexp_extract_all(") == 1
-    assert json_plan.count("from_json(StructField(pages") == json_plan.count("from_json(StructField(fields") == 1
+    [parsing_step] = [line for line in json_plan.splitlines() if "from_json(" in line]
+    whole_page, then_only_if_odd = ["pages"], ["pages", "fields"]
+    assert re.findall(r"from_json\(StructField\((\w+)", parsing_step) == whole_page + then_only_if_odd
     assert "Python" not in csv_plan + json_plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,8 @@ def iso_date_sql(text: str) -> str:
 def evaluated_once(expensive: Column) -> Column:
     """The same value behind a generator, which stops later filters from each re-parsing the text."""
     return F.explode(F.array(expensive))
+
+
+def with_value(expensive: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expensive)``, computing the value once however often ``use`` refers to it."""
+    return F.transform(F.array(expensive), use)[0]

@@ -60,12 +60,12 @@ def build_api_cohort(pages: DataFrame, output: str, fields: Sequence[str] = API_
     malformed and empty responses.
     """
     members = list(dict.fromkeys((*fields, RESULT)))
-    records = materialise(api.flatten_members(pages, members).drop("fetched_at"))
-    audit = api.audit_pages(pages).select("page_id", "fetched_at", "status_code", "outcome")
+    audited = materialise(api.audited_records(pages, members))
+    records = audited.where("record_no IS NOT NULL")
     tables = {
         "cohort": positives(records).select("page_id", "record_no", *fields).dropna(),
         "attrition": attrition(records.withColumn("n", F.lit(1)), fields),
-        "unusable_pages": audit.where("outcome NOT IN ('complete', 'incomplete')"),
+        "unusable_pages": audited.where("record_no IS NULL").drop("record_no", *members),
     }
     report = write_report(tables, output)
     return report | {"cohort": through_view(report["cohort"], API_COHORT_VIEW)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
@@ -63,14 +63,29 @@ def risk_ratios(tally: DataFrame, strata: Sequence[str], flags: Sequence[str] =
     return rates.withColumn("risk_ratio", F.try_divide("rate_with", "rate_without"))
 
 
+def _bits(flags: Sequence[str]) -> dict[str, int]:
+    return {flag: 1 << place for place, flag in enumerate(sorted(flags))}
+
+
+def condition_set(flags: Sequence[str] = FLAGS) -> Column:
+    """The ``conditions`` that a case has, as one number with a bit per flag."""
+    terms = (f"if({sql.name(flag)} = {sql.text(YES)}, {bit}L, 0L)" for flag, bit in _bits(flags).items())
+    return F.expr(" + ".join(terms)).alias("conditions")
+
+
+def with_flags(rows: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
+    """Turn a :func:`condition_set` back into flag columns; those that are not set are null."""
+    answers = {flag: f"if((conditions & {bit}) != 0, {sql.text(YES)}, NULL)" for flag, bit in _bits(flags).items()}
+    return rows.selectExpr("*", *(f"{answer} AS {sql.name(flag)}" for flag, answer in answers.items()))
+
+
 def pair_rates(tally: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     """The rate of cases that have two conditions at once, for every two flags.
 
     Cases are first collapsed to their set of conditions, held as a bit mask, so that the flag pairs
     are matched against at most ``2 ** len(flags)`` rows rather than against every case.
     """
-    bits = {flag: 1 << place for place, flag in enumerate(sorted(flags))}
-    mask = " + ".join(f"if({sql.name(flag)} = {sql.text(YES)}, {bit}L, 0L)" for flag, bit in bits.items())
+    bits = _bits(flags)
     flag_pairs = ", ".join(
         f"struct({sql.text(a)} AS flag_a, {sql.text(b)} AS flag_b, {bits[a] | bits[b]}L AS wanted)"
         for a, b in combinations(bits, 2)
@@ -78,7 +93,7 @@ def pair_rates(tally: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     nobody = small_frame(tally.sparkSession, [(0, 0, 0)], "conditions bigint, n bigint, events bigint")
     has_both = F.expr("(conditions & wanted) = wanted")
     return (
-        collapse(tally, F.expr(mask).alias("conditions"))
+        collapse(tally, condition_set(flags))
         .unionByName(nobody)
         .selectExpr("*", f"inline(array({flag_pairs}))")
         .groupBy("flag_a", "flag_b")

@@ -1,7 +1,7 @@
 """Landed answers of the open-data service: ``{"nhits": N, "records": [{"fields": {...}}, ...]}``.
 
-Pages are parsed in two steps, first the envelope and then each record on its own, so that an odd
-record costs only its own values and an audit never pays for decoding the records.
+A page is usable if its status is 200 and its body is one complete object with a records array. An odd
+record on a usable page costs only its own values.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType
 
-from wardcast.functions.parsing import evaluated_once, iso_date_sql, strict_cast_sql
+from wardcast.functions.parsing import evaluated_once, iso_date_sql, strict_cast_sql, with_value
 from wardcast.schema import CASE_SCHEMA, FULL_NAMES, SHORT_NAMES, SchemaMismatch
 
 # The members of a record, under the service's names, with the types they are read as.
@@ -23,7 +23,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_FRAMED_PAGE = "pages array<struct<nhits: variant, records: array<string>>>, closed boolean, corrupt string"
 
 
 def read_response_files(spark: SparkSession, location: str) -> DataFrame:
@@ -36,74 +35,81 @@ def read_response_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Add ``nhits`` and ``records`` (each still JSON text); both are null for an unusable page.
-
-    A page is usable if its status is 200 and its body is one complete object with a records array.
-    """
-    # Spark stops reading at the end of the first JSON value. Framing the body makes the parser go
-    # on to the end, which exposes trailing text and second documents.
-    framed = F.concat(F.lit('{"pages":['), F.col("body"), F.lit('],"closed":true}'))
-    parsed = F.from_json(F.when(F.col("status_code") == 200, framed), _FRAMED_PAGE, _STRICT_JSON)
-    page = F.expr("""
-        if(parsed.corrupt IS NULL AND parsed.closed AND size(parsed.pages) = 1
-           AND get(parsed.pages, 0).records IS NOT NULL, get(parsed.pages, 0), NULL)""")
-    nhits = F.expr("if(schema_of_variant(page.nhits) = 'BIGINT', try_cast(page.nhits AS bigint), NULL)")
-    return (
-        pages.withColumn("parsed", parsed)
-        .withColumn("page", evaluated_once(page))
-        .select(*pages.columns, nhits.alias("nhits"), "page.records")
-    )
-
-
 def audit_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``outcome``, its hits, and how many records it holds and lacks."""
-    status, nhits, n_records = F.col("status_code"), F.col("nhits"), F.col("n_records")
-    outcome = (
-        F.when(status.isNull(), "no_connection")
-        .when(status != 200, "http_error")
-        .when(n_records.isNull(), "malformed")
-        .when(n_records == 0, "empty")
-        .when(n_records < nhits, "incomplete")
-        .otherwise("complete")
-    )
-    n_missing = F.when(nhits > n_records, nhits - n_records).when(nhits.isNotNull(), 0)
-    return (
-        open_pages(pages)
-        .withColumn("n_records", F.array_size("records").cast("long"))
-        .withColumns({"outcome": outcome, "n_missing": n_missing})
-        .drop("records")
-    )
+    """Add each page's ``outcome``, its hits, and how many records it holds and lacks. No record is decoded."""
+    return _audited(pages, _usable_page("string")).drop("records")
 
 
-def flatten_members(pages: DataFrame, members: Sequence[str]) -> DataFrame:
-    """One row per record of a usable page: ``page_id``, ``fetched_at``, ``record_no`` and the members.
+def audited_records(pages: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Every record's ``record_no`` and members, beside the ``outcome`` of its page.
 
-    A value that does not fit its type is null. Asking for a member that the schema lacks is refused
-    before anything is read.
+    A page without records has one row, whose ``record_no`` is null. A value that does not fit its type is
+    null. Asking for a member that the schema lacks is refused before anything is read.
     """
     if unknown := [member for member in members if member not in MEMBER_TYPES]:
         raise SchemaMismatch(f"records have no such fields: {unknown}")
-    raw_types = ", ".join(f"{member}: {_raw_type(MEMBER_TYPES[member])}" for member in members)
-    fields = F.from_json("record", f"fields struct<{raw_types}>", _STRICT_JSON)["fields"]
-    typed = [f"{_typed_sql(f'fields.{member}', MEMBER_TYPES[member])} AS {member}" for member in members]
+    typed = [f"{_typed_sql(f'record.fields.{member}', MEMBER_TYPES[member])} AS {member}" for member in members]
+    of_page = ("page_id", "fetched_at", "status_code", "outcome")
     return (
-        open_pages(pages.where(F.col("status_code") == 200))
-        .select("page_id", "fetched_at", F.posexplode("records").alias("position", "record"))
-        .withColumn("fields", evaluated_once(fields))
-        .selectExpr("page_id", "fetched_at", "position + 1 AS record_no", *typed)
+        _audited(pages, _decoded_page(members))
+        .select(*of_page, F.posexplode_outer("records").alias("position", "record"))
+        .selectExpr(*of_page, "position + 1 AS record_no", *typed)
     )
 
 
 def flatten_cases(pages: DataFrame) -> DataFrame:
-    """Every record with all case columns, under the names that the case file uses."""
-    return flatten_members(pages, list(MEMBER_TYPES)).withColumnsRenamed(FULL_NAMES)
+    """Every record of the usable pages with all case columns, under the names that the case file uses."""
+    records = audited_records(pages, list(MEMBER_TYPES)).where("record_no IS NOT NULL")
+    return records.drop("status_code", "outcome").withColumnsRenamed(FULL_NAMES)
 
 
 def fetch_day() -> Column:
     return F.col("fetched_at").cast("date")
 
 
+def _usable_page(record_type: str) -> Column:
+    """The page's ``nhits`` and ``records``; null if it is unusable or a record is not of this type."""
+    # Spark stops reading at the end of the first JSON value. Framing the body makes the parser go
+    # on to the end, which exposes trailing text and second documents.
+    framed = F.expr("""if(status_code = 200, '{"pages":[' || body || '],"closed":true}', NULL)""")
+    schema = f"pages array<struct<nhits: variant, records: array<{record_type}>>>, closed boolean, corrupt string"
+
+    def only_page(parsed: Column) -> Column:
+        page = F.get(parsed["pages"], 0)
+        is_one_document = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["pages"]) == 1)
+        return F.when(is_one_document & page["records"].isNotNull(), page)
+
+    return with_value(F.from_json(framed, schema, _STRICT_JSON), only_page)
+
+
+def _decoded_page(members: Sequence[str]) -> Column:
+    """A usable page with its records decoded: all in one pass or, if one of them is no object, one by one."""
+    raw_types = ", ".join(f"{member}: {_raw_type(MEMBER_TYPES[member])}" for member in members)
+    record_type = f"struct<fields: struct<{raw_types}>>"
+
+    def decode_each(page: Column) -> Column:
+        records = F.transform(page["records"], lambda text: F.from_json(text, record_type, _STRICT_JSON))
+        return page.withField("records", records)
+
+    return F.coalesce(_usable_page(record_type), with_value(_usable_page("string"), decode_each))
+
+
+def _audited(pages: DataFrame, page: Column) -> DataFrame:
+    return pages.withColumn("page", evaluated_once(page)).selectExpr(
+        "* EXCEPT (page)",
+        "page.records",
+        "if(schema_of_variant(page.nhits) = 'BIGINT', try_cast(page.nhits AS bigint), NULL) AS nhits",
+        "bigint(array_size(page.records)) AS n_records",
+        "CASE WHEN nhits > n_records THEN nhits - n_records WHEN nhits IS NOT NULL THEN 0 END AS n_missing",
+        """CASE WHEN status_code IS NULL THEN 'no_connection'
+                WHEN status_code != 200 THEN 'http_error'
+                WHEN n_records IS NULL THEN 'malformed'
+                WHEN n_records = 0 THEN 'empty'
+                WHEN n_records < nhits THEN 'incomplete'
+                ELSE 'complete' END AS outcome""",
+    )
+
+
 def _raw_type(kind: DataType) -> str:
     """Whole numbers are read as variants, which remember whether the JSON held a number or text."""
     return "variant" if isinstance(kind, IntegralType) else "string"

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from wardcast import files
 from wardcast.operators import confusion, rates, series
-from wardcast.operators.cohort import positives, select_cohort
+from wardcast.operators.cohort import is_complete, is_positive, positives
 from wardcast.operators.tallies import as_tally
-from wardcast.schema import CASE_COLUMNS, CASE_ID, MODEL_COLUMNS, OUTCOME, PUBLISHED_ON, RESULT, STATE, UPDATE_ID
+from wardcast.schema import CASE_COLUMNS, CASE_ID, MODEL_COLUMNS, OUTCOME, PUBLISHED_ON, STATE, UPDATE_ID
 from wardcast.sinks.keyed import KeyedTable
 from wardcast.sinks.versioned import VersionedTable
+from wardcast.spec import HOSPITALISATION
 from wardcast.streaming.deliveries import first_deliveries
 from wardcast.streaming.runner import run_until_idle, upserting
 
@@ -75,24 +76,28 @@ def track_condition_rates(updates: DataFrame, location: str) -> DataFrame:
     """Hospitalisation rates per condition over the cases' current versions, published after each batch.
 
     A batch takes the last published counts, removes what its cases contributed before, and adds what
-    they contribute now. Withdrawn and corrected versions thus leave no trace.
+    they contribute now. Withdrawn and corrected versions thus leave no trace. All that is kept of a case
+    is its version, its label and its conditions, of which it has none while it is outside the cohort.
     """
     spark = updates.sparkSession
-    current = updates.groupBy(CASE_ID).agg(_newest((RESULT, *MODEL_COLUMNS))).select(CASE_ID, "newest.*")
+    conditions = F.when(is_positive() & is_complete(MODEL_COLUMNS), rates.condition_set()).otherwise(0)
+    versions = updates.select(CASE_ID, PUBLISHED_ON, UPDATE_ID, conditions.alias("conditions"), HOSPITALISATION.label())
+    current = versions.groupBy(CASE_ID).agg(_newest(["conditions", "label"])).select(CASE_ID, "newest.*")
     cases = KeyedTable(spark, files.join(location, "cases"), current.schema, [CASE_ID])
     published = VersionedTable(spark, files.join(location, "rates"), StructType.fromDDL(_RATES))
 
     def publish(batch: int) -> None:
         added, removed = _counted(cases.upserted_by(batch), +1), _counted(cases.replaced_by(batch), -1)
-        change = rates.condition_rates(added.unionByName(removed))
+        change = rates.condition_rates(rates.with_flags(added.unionByName(removed)))
         totals = published.latest(before=batch).unionByName(change).groupBy("flag")
         counts = totals.agg(F.sum("n_with").alias("n_with"), F.sum("n_hospitalised").alias("n_hospitalised"))
         published.write(rates.with_rate(counts), batch)
 
     run_until_idle(spark, upserting(current, cases, location, publish), large_state=True)
-    return published.latest() if published.versions() else rates.condition_rates(as_tally(cases.read()))
+    if not published.versions():
+        return rates.condition_rates(rates.with_flags(_counted(cases.read(), +1)))
+    return published.latest()
 
 
 def _counted(versions: DataFrame, sign: int) -> DataFrame:
-    tally = as_tally(select_cohort(versions))
-    return tally.withColumns({"n": sign * F.col("n"), "events": sign * F.col("events")})
+    return versions.selectExpr("conditions", f"{sign}L AS n", f"{sign}L * label AS events")
