@@ -265,18 +265,21 @@ def test_trials_never_let_pneumonia_win(spark, data_dir):
     assert [name for name, row in found.items() if row.winner] == [best]
 
 
-def test_full_study_gathers_every_stage(spark, sample_dir):
-    rows, positives = fetch(sample_dir), fetch(sample_dir, where=IS_POSITIVE)
-    findings = {tuple(row[:3]): row.value for row in modelling.full_study_job(spark, sample_dir).collect()}
+def test_full_study_gathers_every_stage(spark, data_dir, sample_dir):
+    rows, positives = fetch(data_dir), fetch(data_dir, where=IS_POSITIVE)
+    findings = {tuple(row[:3]): row.value for row in modelling.full_study_job(spark, data_dir).collect()}
     largest = positives["entidad_residencia"].mode()[0]
     deaths = positives[positives["entidad_residencia"] == largest]["fecha_defuncion"].count()
     assert findings["cleaning", "positives", "n_removed"] == len(positives) - len(rows)
     assert findings["classes", "HOSPITALIZADO", "share"] == pytest.approx(labels(rows).mean())
     assert findings["ages", "all", "mean_edad"] == pytest.approx(rows["edad"].mean())
-    assert findings["conditions", "epoc", "rate"] == pytest.approx(labels(rows[rows["epoc"] == "SI"]).mean())
+    assert findings["conditions", "asma", "rate"] == pytest.approx(labels(rows[rows["asma"] == "SI"]).mean())
     assert findings["states", largest, "deaths"] == deaths
-    for model in ("all_features", "chisq"):
-        assert findings["models", model, "auroc_test"] > 0.7
+    for name, model in {"all_features": Logit(rows), "chisq": Logit(rows, alpha=0.05)}.items():
+        area = findings["models", name, "auroc_test"]
+        assert findings["models", name, "n_features"] == len(model.names)
+        assert area == pytest.approx(auroc(labels(rows), model.risk(rows)), abs=sampling_error(labels(rows)))
+        assert area > 0.7 or data_dir != sample_dir
 
 
 @pytest.mark.parametrize("tables", ["uniform_dir", "empty_dir"])

@@ -95,11 +95,11 @@ def inference(spark: SparkSession, args: Namespace) -> DataFrame:
     return modelling.report_inference(cases, args.output, args.formula, args.event)["terms"].orderBy("term")
 
 
-@command(*CASES, OUTPUT)
+@command(*CASES, OUTPUT, SEED)
 def full_study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the profile, the state series and the model comparison, and gather their findings."""
-    cases = read_cases(spark, args, RESULT, STATE, *MODEL_COLUMNS, *CASE_AND_DEATH_DATES.values())
-    return study.run_study(cases, args.output)["findings"].orderBy("topic", "subject", "measure")
+    report = study.run_study(read_cases(spark, args, *study.STUDY_COLUMNS), args.output, args.seed)
+    return report["findings"].orderBy("topic", "subject", "measure")
 
 
 @command(

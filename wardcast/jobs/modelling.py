@@ -74,9 +74,17 @@ def compare_selection(
     cases: DataFrame, output: str, spec: StudySpec = HOSPITALISATION, seed: int = DEFAULT_SEED
 ) -> Report:
     """Fit the weighted model on positives with and without chi-square selection, on the same split."""
-    # The split is stored, so that the predictions are for exactly the rows that training left out.
     cohort = select_cohort(cases, spec).select(CASE_ID, *spec.columns)
-    split = materialise(with_side(cohort, random_training(seed)))
+    return compare_selection_on(stored_split(cohort, seed), output, spec)
+
+
+def stored_split(cases: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The cases with a random ``side``, stored so that every reader sees the same draw."""
+    return materialise(with_side(cases, random_training(seed)))
+
+
+def compare_selection_on(split: DataFrame, output: str, spec: StudySpec = HOSPITALISATION) -> Report:
+    """The comparison on a cohort's :func:`stored_split`, with ``predictions`` for the rows held out."""
     recipes = {
         "all_features": Recipe(spec, prepare_on_all_rows=True),
         "chisq": Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True),

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import files
 from wardcast.jobs.exploration import chart_state_series, profile_cohort
-from wardcast.jobs.modelling import compare_selection
+from wardcast.jobs.modelling import compare_selection_on, stored_split
+from wardcast.operators.cohort import positives, select_cohort
+from wardcast.operators.sampling import DEFAULT_SEED
 from wardcast.runtime import map_concurrently
+from wardcast.schema import CASE_ID, DEATH_DATE, MODEL_COLUMNS, RESULT, STATE, SYMPTOM_DATE
 from wardcast.sinks.report import Report, write_report
 
-STAGES = {"profile": profile_cohort, "series": chart_state_series, "models": compare_selection}
+STUDY_COLUMNS = (RESULT, *MODEL_COLUMNS, STATE, SYMPTOM_DATE, DEATH_DATE)
 
 _MODEL_MEASURES = ("n_features", "auroc_train", "auroc_test", "accuracy_test")
 
 
-def run_study(cases: DataFrame, output: str) -> Report:
+def run_study(cases: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Report:
     """Run every stage into a folder of its own, and gather the headline figures as ``findings``.
 
     A finding is one ``measure`` of one ``subject`` (a class, a condition, a state, a model) under a
-    ``topic``.
+    ``topic``. The cases are read once; the stages share the stored positives.
     """
-    profile, series, models = map_concurrently(
-        cases.sparkSession, lambda stage: STAGES[stage](cases, files.join(output, stage)), STAGES
-    )
+    studied = stored_split(positives(cases).select(CASE_ID, *STUDY_COLUMNS), seed)
+    stages = [
+        partial(profile_cohort, studied, files.join(output, "profile")),
+        partial(chart_state_series, studied, files.join(output, "series")),
+        partial(compare_selection_on, select_cohort(studied), files.join(output, "models")),
+    ]
+    profile, series, models = map_concurrently(cases.sparkSession, lambda stage: stage(), stages)
     state_totals = series["series"].groupBy("entidad").pivot("series", ["cases", "deaths"]).sum("n")
     findings = [
         _findings("cleaning", profile["null_removal"], F.lit("positives"), ["n_removed", "n_cohort"]),

@@ -46,9 +46,9 @@ def join_dimension(
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The commonest keys that have about ``min_rows`` rows or more, judged from a sample."""
+    """The commonest keys that have about ``min_rows`` rows or more, judged from a sample. Null is one too."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return [row[key] for row in hottest.limit(MAX_HOT_KEYS).collect()]
 
@@ -67,7 +67,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT
     hot = hot_keys(rows, key, hot_key_rows)
     if not hot:
         return joined(F.lit(True), "merge")
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     return joined(~is_hot, "merge").unionByName(joined(is_hot, "broadcast"))
 
 

@@ -42,6 +42,12 @@ def top_states_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.widen(long, "entidad", TOP, legend="states")
 
 
+def top_states_daily_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same wide table of the same states, holding each day's deaths."""
+    long = series.top_series(read_positives(spark, data_dir), "entidad", DEATH_DATE, TOP)
+    return series.widen(long, "entidad", TOP, legend="states", measure="n")
+
+
 def top_death_states_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative deaths of the ten states with most deaths."""
     return series.top_series(read_positives(spark, data_dir), "entidad", DEATH_DATE, TOP, rank_by="dated_rows")

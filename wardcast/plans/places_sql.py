@@ -21,6 +21,14 @@ def _top_series(entity: str, date: str, within: str = "0", among: str = "true")
     LEFT JOIN daily USING (scope, entity, fecha))"""
 
 
+def _top_states_wide(date: str, measure: str) -> str:
+    return f"""
+    WITH {POSITIVES}
+    SELECT fecha, list(entity ORDER BY place) AS states,
+        {", ".join(f"max({measure}) FILTER (place = {place}) AS top_{place}" for place in range(1, 11))}
+    FROM {_top_series("entidad", date)} GROUP BY 1"""
+
+
 STATE_SERIES_JOB_SQL = f"""
 WITH {POSITIVES}
 SELECT 'cases' AS series, entity AS entidad, fecha, n, cumulative FROM {_top_series("entidad", "fecha_sintomas")}
@@ -52,12 +60,9 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, entidad, municipio)::INT AS pl
 FROM positives WHERE entidad IS NOT NULL AND municipio IS NOT NULL GROUP BY entidad, municipio QUALIFY place <= 10
 """
 
-TOP_STATES_WIDE_SERIES_SQL = f"""
-WITH {POSITIVES}
-SELECT fecha, list(entity ORDER BY place) AS states,
-    {", ".join(f"max(cumulative) FILTER (place = {place}) AS top_{place}" for place in range(1, 11))}
-FROM {_top_series("entidad", "fecha_sintomas")} GROUP BY 1
-"""
+TOP_STATES_WIDE_SERIES_SQL = _top_states_wide("fecha_sintomas", "cumulative")
+
+TOP_STATES_DAILY_DEATHS_SQL = _top_states_wide("fecha_defuncion", "n")
 
 TOP_DEATH_STATES_SERIES_SQL = f"""
 WITH {POSITIVES}

@@ -53,8 +53,9 @@ def read_case_csv(spark: SparkSession, location: str, required: Sequence[str] =
     one load must share it. Unknown columns are ignored; absent ones are null unless they are required.
     """
     line = F.col("line")
-    lines = spark.read.text(location).selectExpr("_metadata.file_path AS file", "value AS line")
-    first = lines.select(_header_names(line)).first()
+    text = spark.read.text(location)
+    lines = text.selectExpr("_metadata.file_path AS file", "value AS line")
+    first = text.where("_metadata.file_block_start = 0").select(_header_names(F.col("value"))).first()
     header = first[0] if first else list(CASE_COLUMNS)
     layout = [FULL_NAMES.get(name, name) for name in header]
     if missing := [column for column in required if column not in layout]:
