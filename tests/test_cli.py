@@ -14,7 +14,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from wardcast import cli
 from wardcast.jobs.history import open_current_cases
 from wardcast.models.store import ModelStore
-from wardcast.plans import cohort_sql, history_sql, ingest_sql, profile_sql
+from wardcast.plans import cohort_sql, history_sql, ingest_sql, profile_sql, streams_sql
 from wardcast.schema import SchemaMismatch
 from wardcast.sources.tables import read_table
 
@@ -162,6 +162,11 @@ def test_stream(run, written, awkward_dir):
     assert_matches_sql(written("history").drop("particion"), "SELECT * FROM case_updates", awkward_dir)
 
 
+def test_a_stream_can_leave_a_plain_copy_of_its_result(run, written, awkward_dir):
+    run("stream --job state-series --landing {data}/case_records.* --location {tmp}/stream --output {tmp}/out")
+    assert_matches_sql(written("out/state-series"), streams_sql.STREAM_STATE_SERIES_SQL, awkward_dir)
+
+
 def test_a_named_query_is_written_whole(run, written, awkward_dir):
     run("query --name distinct_values --data-dir {data} --output {tmp}")
     assert_matches_sql(written("distinct_values"), cohort_sql.DISTINCT_VALUES_SQL, awkward_dir)

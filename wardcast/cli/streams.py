@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from wardcast.cli.common import STORE, VERSION, command, option
 from wardcast.models.store import ModelStore
+from wardcast.sinks.report import write_report
 from wardcast.sources.tables import stream_landed
 from wardcast.streaming import ingest, tracking
 
@@ -28,11 +29,17 @@ FOLDERS = (
 )
 
 
-@command(option("--job", "the stream to run", choices=tuple(JOBS)), *FOLDERS)
+@command(
+    option("--job", "the stream to run", choices=tuple(JOBS)),
+    *FOLDERS,
+    option("--output", "a new folder for a plain copy of the stream's tables as they then stand", default=None),
+)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take in the files that have landed since the last run, then stop."""
     table, job = JOBS[args.job]
-    job(stream_landed(spark, args.landing, table), args.location)
+    result = job(stream_landed(spark, args.landing, table), args.location)
+    if args.output:
+        write_report(result if isinstance(result, dict) else {args.job: result}, args.output)
 
 
 @command(*FOLDERS, STORE, VERSION)
