@@ -37,7 +37,7 @@ class RiskModel:
         return [(INTERCEPT, self.intercept), *((feature.name, slope) for feature, slope in self.slopes.items())]
 
     def log_odds(self) -> Column:
-        """The linear predictor, at the cost of one look-up per column however many levels it has.
+        """The linear predictor: one look-up per column, which tries the commonest levels first.
 
         The model declines to guess: the result is null if a covariate is null or unseen in training.
         """
@@ -89,6 +89,7 @@ def log_odds_by_model(rows: DataFrame, models: Mapping[str, RiskModel]) -> DataF
             levels[column].update(values)
 
     # The array has three parts per column: the effect of a null, of an unseen value, and of each level.
+    # A null in a column that a model needs makes its score NaN, which is how such rows are left out.
     positions, effects, start = [], {name: [] for name in models}, 0
     for column, known in levels.items():
         values = sorted(known)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
@@ -78,7 +78,7 @@ def class_bands(tally: DataFrame, column: str, width: int = 10, name: str = "age
     """Both outcome classes over the same fixed-width bands, with the fullest band marked."""
     every_band = Window.partitionBy()
 
-    def share(count: str):
+    def share(count: str) -> Column:
         return F.try_divide(count, F.sum(count).over(every_band))
 
     return (
