@@ -147,6 +147,13 @@ def test_a_region_without_an_optimum_stays_finite_and_alone(spark):
     assert small[1:] == (139, 49, None, None, None, None, None)
 
 
+def test_one_absurd_age_does_not_stall_a_regional_fit(spark):
+    counts = [(30, 100, 20), (31, 100, 50), (2_000_000_000, 1, 1)]
+    tally = small_frame(spark, counts, "edad int, n bigint, events bigint")
+    alike = dict.fromkeys(["state", "sexo", "diabetes", "hipertension", "obesidad"], F.lit("NO"))
+    assert regional_odds_ratios(tally.withColumns(alike), "state").first().or_edad == pytest.approx(4)
+
+
 def test_saved_versions_come_back_bit_for_bit(spark, planted, tmp_path):
     models = [train_on_rows(planted, Recipe(PLANTED, alpha=alpha)).model for alpha in (None, 0.05)]
     assert [ModelStore(spark, str(tmp_path)).save(model) for model in models] == [0, 1]

@@ -27,8 +27,10 @@ RISK_FACTORS = {
     "obesidad": ("obesidad", YES),
 }
 
-_MAX_NEWTON_STEPS = 200
-_NEGLIGIBLE_GAIN = 1e-16
+# Together these two keep an odds ratio finite even where the likelihood has no optimum.
+_MAX_NEWTON_STEPS = 100
+_LONGEST_STEP = 5.0
+_NEGLIGIBLE = 1e-14
 
 # Tasks then receive the fitting code itself, and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,20 +60,25 @@ def regional_odds_ratios(tally: DataFrame, region: str, min_rows: int = MIN_ROWS
 
 def _balanced_slopes(features: np.ndarray, events: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The slopes of a logistic regression in which both labels weigh the same, by Newton's method."""
-    spread = np.maximum(features.std(axis=0), 1.0)
-    design = np.column_stack([np.ones(len(features)), (features - features.mean(axis=0)) / spread])
-    event_weight = events / events.sum()
-    weight = event_weight + others / others.sum()
+    design = np.column_stack([np.ones(len(features)), features - np.median(features, axis=0)])
+    event_weight, other_weight = events / events.sum(), others / others.sum()
+
+    def loss(solution: np.ndarray) -> float:
+        log_odds = design @ solution
+        return event_weight @ np.logaddexp(0, -log_odds) + other_weight @ np.logaddexp(0, log_odds)
+
     solution = np.zeros(design.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
         risk = (1 + np.tanh(design @ solution / 2)) / 2
-        information = (design.T * (weight * risk * (1 - risk))) @ design
-        gradient = design.T @ (event_weight - weight * risk)
-        step = np.linalg.lstsq(information, gradient)[0]
-        # A full step can overshoot. Shortened like this it never does, and near the optimum it is whole
-        # (Bach, "Self-concordant analysis for logistic regression", 2010).
-        if reach := np.abs(design @ step).max():
-            solution += step * np.log1p(reach) / reach
-        if gradient @ step < _NEGLIGIBLE_GAIN:
+        gradient = design.T @ (event_weight * (1 - risk) - other_weight * risk)
+        information = (design.T * ((event_weight + other_weight) * risk * (1 - risk))) @ design
+        # Solving in units of each term's own information keeps one absurd age from hiding the other terms.
+        unit = np.sqrt(np.maximum(information.diagonal(), _NEGLIGIBLE))
+        step = np.linalg.lstsq(information / np.outer(unit, unit), gradient / unit)[0] / unit
+        step /= max(1.0, np.abs(step).max() / _LONGEST_STEP)
+        while loss(solution + step) > loss(solution) + _NEGLIGIBLE:
+            step /= 2
+        solution += step
+        if gradient @ step < _NEGLIGIBLE:
             break
-    return solution[1:] / spread
+    return solution[1:]
