@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,13 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file; it must not exist yet."""
+    system, path = _open(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def create_temporary(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, path = _open(spark, location)
