@@ -40,8 +40,34 @@ def chi_square_p(values: np.ndarray, label: np.ndarray) -> float:
     return chi_square_tail(((observed - expected) ** 2 / expected).sum(), len(observed) - 1)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
+def damped_newton(design: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and covariance. Steps are halved until they help, and the result is checked to be the optimum."""
+    sign = 2 * label - 1
+
+    def loss(solution: np.ndarray) -> float:
+        return weight @ np.logaddexp(0, -sign * (design @ solution))
+
+    solution = np.zeros(design.shape[1])
+    for _ in range(200):
+        wrong = sigmoid(-sign * (design @ solution))
+        gradient = design.T @ (weight * sign * wrong)
+        covariance = np.linalg.inv((design.T * (weight * wrong * (1 - wrong))) @ design)
+        if np.abs(gradient).max() < 1e-8:
+            return solution, covariance
+        step = covariance @ gradient
+        while loss(solution + step) > loss(solution) * (1 + 1e-13):
+            step /= 2
+        solution = solution + step
+    raise AssertionError(f"the row-by-row fit has not converged: its gradient is {gradient}")
+
+
 class Logit:
-    """A logistic regression fitted to the uncollapsed rows by fifty Newton steps."""
+    """A logistic regression fitted to the uncollapsed rows by Newton steps."""
 
     def __init__(
         self,
@@ -62,20 +88,19 @@ class Logit:
 
         design = self._design(rows)
         weight = np.where(label == 1, 1 - label.mean(), label.mean()) if weighted else np.ones(len(label))
-        self.solution = np.zeros(design.shape[1])
-        for _ in range(50):
-            risk = 1 / (1 + np.exp(-design @ self.solution))
-            self.covariance = np.linalg.inv((design.T * (weight * risk * (1 - risk))) @ design)
-            self.solution += self.covariance @ design.T @ (weight * (label - risk))
+        self.solution, self.covariance = damped_newton(design, label, weight)
 
     @property
     def terms(self) -> dict[str, float]:
         return dict(zip(["intercept", *self.names], self.solution.tolist()))
 
+    def log_odds(self, rows: pd.DataFrame) -> np.ndarray:
+        return self._design(rows) @ self.solution
+
     def risk(self, rows: pd.DataFrame) -> np.ndarray:
         """The probability of label 1; NaN for a row with a null or an unseen value."""
         known = np.all([rows[column].isin(list(values)) for column, values in self.levels.items()], axis=0)
-        return np.where(known, 1 / (1 + np.exp(-self._design(rows) @ self.solution)), np.nan)
+        return np.where(known, sigmoid(self.log_odds(rows)), np.nan)
 
     def _all_but_the_rarest(self) -> list[str]:
         return [

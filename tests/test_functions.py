@@ -94,3 +94,11 @@ def test_f_tail_at_tabulated_five_percent_points(dof, critical):
 def test_tails_at_their_limits():
     assert chi_square_tail(0, 3) == chi_square_tail(9.0, 0) == f_tail(0, 3) == normal_two_sided(0) == 1
     assert chi_square_tail(1e12, 120) == f_tail(1e12, 10**6) == normal_two_sided(-1e3) == 0
+
+
+@pytest.mark.parametrize("statistic", [1e-9, 0.3, 4.0, 30.0])
+def test_one_f_tail_is_exact_from_one_degree_of_freedom_to_the_normal_limit(statistic):
+    assert f_tail(statistic, 1) == pytest.approx(2 / math.pi * math.atan(statistic**-0.5), rel=1e-11)
+    assert f_tail(statistic, 2) == pytest.approx(1 - math.sqrt(statistic / (2 + statistic)), rel=1e-11)
+    assert f_tail(statistic, 10**15) == pytest.approx(normal_two_sided(math.sqrt(statistic)), rel=1e-11)
+    assert f_tail(statistic, 10**7) == pytest.approx(f_tail(statistic, 10**7 + 1), rel=1e-11)

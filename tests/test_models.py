@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.invented import case, frame
-from wardcast.models import fitting, margins
+from wardcast.models import newton
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import fit_logistic
-from wardcast.models.patterns import holdout_patterns
+from wardcast.models.inference import BinomialModel
+from wardcast.models.patterns import count_patterns, holdout_patterns, split_patterns
 from wardcast.models.regional import regional_odds_ratios
 from wardcast.models.selection import Screening
 from wardcast.models.store import ModelStore
@@ -118,17 +119,74 @@ def test_collinear_features_still_predict(planted):
         assert risk == pytest.approx(rate, abs=1e-4)
 
 
-@pytest.mark.parametrize("levels", [100, fitting.MAX_IRLS_FEATURES + 100])
+@pytest.mark.parametrize("levels", [100, 600])
 def test_hundreds_of_levels(spark, levels):
     counts = [(f"place {number}", 50 + number, 5 + number % 40) for number in range(levels)]
-    _, risks = fit_counts(spark, counts)
-    assert risks == pytest.approx([events / n for _, n, events in counts], abs=1e-3)
+    fit, risks = fit_counts(spark, counts)
+    assert risks == pytest.approx([events / n for _, n, events in counts], abs=1e-9)
+    base, *others = (1 / events + 1 / (n - events) for _, n, events in counts)
+    assert fit.std_errors == pytest.approx(np.sqrt([base, *(base + own for own in reversed(others))]).tolist())
+
+
+def test_a_stray_value_costs_only_its_own_standard_error(planted):
+    stray = planted.limit(1).withColumns({"smoker": F.lit("yes!"), "ward": F.lit("out")})
+    clean, dirty = (BinomialModel(rows, "ward ~ smoker + age", "in") for rows in (planted, planted.union(stray)))
+    assert clean.fit.converged and dirty.fit.open_terms == ["smoker=yes!"] and not dirty.summary().first().converged
+    assert_same_rows(dirty.terms().where("std_error IS NOT NULL"), clean.terms().collect(), 1e-7)
+
+
+def test_a_stray_base_level_leaves_the_other_columns_their_errors(planted):
+    stray = planted.limit(1).withColumns({"smoker": F.lit(" no"), "ward": F.lit("in")})
+    fit = BinomialModel(planted.union(stray), "ward ~ smoker + coin + age", "in").fit
+    assert fit.open_terms == ["intercept", "smoker=no", "smoker=yes"]
+
+
+def test_only_collinear_terms_are_marked(planted):
+    fit = BinomialModel(planted.withColumn("months", 12 * F.col("age")), "ward ~ smoker + age + months", "in").fit
+    assert fit.open_terms == ["age", "months"]
+
+
+@pytest.mark.parametrize("scaled", [False, True])
+@pytest.mark.parametrize("absurd", [(999_999_999, 1, 1), (-999_999_999, 1, 0)])
+def test_one_absurd_age_does_not_feign_convergence(spark, absurd, scaled):
+    tally = small_frame(spark, [(30, 100, 20), (31, 100, 50), absurd], "age int, n bigint, events bigint")
+    fit = fit_logistic(tally, Encoding.learn(tally, StudySpec("ward", "in", numeric=("age",)), scaled), weighted=False)
+    assert [row.p1 for row in fit.model.score(tally).collect()] == pytest.approx([0.2, 0.5, absurd[2]], abs=1e-6)
+    assert fit.converged
+    assert fit.model.coefficients[0] / fit.std_errors[1] == pytest.approx(math.log(4) / math.sqrt(1 / 16 + 1 / 25))
+
+
+def test_a_fit_that_falls_short_raises(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with pytest.raises(newton.NotConverged, match="after 1 steps"):
+        fit_counts(spark, [("a", 100, 1), ("b", 100, 90)])
+
+
+def test_a_number_may_have_any_count_of_values_in_a_selection(spark):
+    tally = spark.range(100_000).selectExpr("id / 7 AS dose", "2L AS n", "2 * (id % 2) AS events")
+    [test] = Screening.run(tally, StudySpec("ward", "in", numeric=("dose",))).tests
+    assert (test.statistic, test.dof, test.p_value) == (pytest.approx(200_000), 99_999, 0)
+
+
+def test_a_seed_gives_one_split_however_the_rows_are_partitioned(planted):
+    two, eight, reseeded = (
+        split_patterns(count_patterns(planted.repartition(parts), PLANTED).repartition(parts), PLANTED, seed).collect()
+        for parts, seed in [(2, 1), (8, 1), (8, 2)]
+    )
+    assert_same_rows(two, eight)
+    assert sorted(two) != sorted(reseeded)
+
+
+def test_a_flood_of_equal_cases_is_split_in_proportion(spark):
+    flood = small_frame(spark, [("a", 1_000_001, 250_000)], "kind string, n bigint, events bigint")
+    test, training = split_patterns(flood, ONE_COLUMN, seed=1).orderBy("side").collect()
+    assert (test.n + training.n, test.events + training.events) == (1_000_001, 250_000)
+    assert (training.n, training.events) == pytest.approx((700_000, 175_000), abs=1_500)
 
 
-def test_too_many_levels_are_refused_and_not_cut(planted, monkeypatch):
-    monkeypatch.setattr(margins, "MAX_LEVELS", 50)
+def test_too_many_levels_are_refused_and_not_cut(planted):
     with pytest.raises(ValueError, match="more than 50 categories"):
-        Encoding.learn(as_tally(planted, PLANTED), StudySpec("ward", "in", categorical=("age",)))
+        train_on_rows(planted, Recipe(StudySpec("ward", "in", categorical=("age",)), max_levels=50))
 
 
 def test_a_region_without_an_optimum_stays_finite_and_alone(spark):

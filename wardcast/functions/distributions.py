@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-# Beyond this many degrees of freedom the F(1, dof) and normal tails agree to seven decimals.
-_NORMAL_LIMIT_DOF = 10_000_000
-_MAX_FRACTION_TERMS = 10_000
+import numpy as np
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(128)
+# A density that has fallen by this power of e adds nothing to a double.
+_NEGLIGIBLE_DROP = 45
 
 
 def normal_two_sided(z: float) -> float:
@@ -19,36 +21,26 @@ def chi_square_tail(statistic: float, dof: int) -> float:
         return 1.0
     half = statistic / 2
     odd = dof % 2
-    powers = (step + odd / 2 for step in range(dof // 2))
+    # The terms are a bell around ``half``; those further out are below the smallest double.
+    reach = 40 * math.sqrt(half) + 800
+    powers = (step + odd / 2 for step in range(max(0, int(half - reach)), min(dof // 2, int(half + reach))))
     series = math.fsum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
     return min(1.0, series + odd * math.erfc(math.sqrt(half)))
 
 
 def f_tail(statistic: float, dof: int) -> float:
-    """P(F >= statistic) with 1 and ``dof`` degrees of freedom, as in a test of two groups."""
+    """P(F >= statistic) with 1 and ``dof`` degrees of freedom, as in a test of two groups.
+
+    With F = dof * sinh(u)^2, the density of u is proportional to cosh(u)^-dof. That is smooth for any
+    ``dof``, so one fixed quadrature is exact to rounding at every size.
+    """
     if statistic <= 0:
         return 1.0
-    if dof > _NORMAL_LIMIT_DOF:
-        return normal_two_sided(math.sqrt(statistic))
-    return _incomplete_beta(dof / 2, 0.5, dof / (dof + statistic), statistic / (dof + statistic))
-
-
-def _incomplete_beta(a: float, b: float, x: float, one_minus_x: float) -> float:
-    """The regularised incomplete beta function, by its continued fraction (DLMF 8.17.22)."""
-    if x > (a + 1) / (a + b + 2):
-        return 1 - _beta_fraction(b, a, one_minus_x, x)
-    return _beta_fraction(a, b, x, one_minus_x)
-
-
-def _beta_fraction(a: float, b: float, x: float, one_minus_x: float) -> float:
-    fraction, upper, lower = 1.0, 1.0, 0.0
-    for term in range(1, _MAX_FRACTION_TERMS):
-        m = term // 2
-        top = -(a + m) * (a + b + m) if term % 2 else m * (b - m)
-        partial = top * x / ((a + term - 1) * (a + term))
-        upper, lower = 1 + partial / upper, 1 / (1 + partial * lower)
-        fraction *= upper * lower
-        if abs(upper * lower - 1) < 1e-15:
-            break
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log(one_minus_x) - log_beta) / (a * fraction)
+    return 0.0 if math.isinf(statistic) else min(1.0, _area_beyond(statistic / dof, dof) / _area_beyond(0.0, dof))
+
+
+def _area_beyond(sinh_squared: float, dof: int) -> float:
+    growth = math.expm1(2 * _NEGLIGIBLE_DROP / dof)
+    start, end = (math.asinh(math.sqrt(sinh_squared + more)) for more in (0, growth * (1 + sinh_squared)))
+    points = start + (end - start) * (_NODES + 1) / 2
+    return (end - start) * float(_WEIGHTS @ np.exp(-dof / 2 * np.log1p(np.sinh(points) ** 2)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
-from wardcast.models.margins import Count, Margins
+from wardcast.models.margins import MAX_LEVELS, Count, Margins
 from wardcast.operators.tallies import per_value
 from wardcast.spec import StudySpec
 
@@ -57,14 +57,21 @@ class Encoding:
     scaled: bool
 
     @classmethod
-    def learn(cls, tally: DataFrame, spec: StudySpec, scaled: bool = False, baseline: Baseline = "rarest") -> Encoding:
+    def learn(
+        cls,
+        tally: DataFrame,
+        spec: StudySpec,
+        scaled: bool = False,
+        baseline: Baseline = "rarest",
+        max_levels: int = MAX_LEVELS,
+    ) -> Encoding:
         """Find each categorical column's levels and each numeric column's range.
 
         Every level but the baseline gets an indicator; one for each would be collinear with the
         intercept. With the ``rarest`` baseline levels are ordered commonest first, with ``first``
         by code point, as statistical packages do.
         """
-        return cls.from_margins(Margins.of(tally, spec), scaled, baseline)
+        return cls.from_margins(Margins.of(tally, spec, max_levels), scaled, baseline)
 
     @classmethod
     def from_margins(cls, margins: Margins, scaled: bool = False, baseline: Baseline = "rarest") -> Encoding:

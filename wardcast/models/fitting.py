@@ -1,42 +1,37 @@
-"""Unpenalised logistic regression on covariate patterns, with or without class weights."""
+"""Unpenalised logistic regression on covariate patterns, with or without class weights.
+
+Each Newton step is one pass in which the tasks add up the likelihood's gradient and Fisher information.
+Spark ML's solvers cannot do this job: they stop when coefficients barely move, which one extreme value of a
+covariate feigns, and they give no standard errors for many features or once a single term is separated.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
-from wardcast.models.encoding import Encoding, Feature
+from wardcast.models.encoding import Encoding, code_sql
+from wardcast.models.newton import Factor, Sums, maximise
 from wardcast.models.risk import RiskModel
-from wardcast.models.sparkml import vectoriser
-
-# Reweighted least squares needs only a handful of passes, but memory quadratic in the features.
-MAX_IRLS_FEATURES = 500
-MAX_LBFGS_ITERATIONS = 200
-
-_SETTLING_ITERATIONS = 8
-_EQUATION_TOLERANCE = 1e-6
+from wardcast.runtime import ship_library
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, the cases it was fitted on, and how the solver fared.
+    """A model whose probabilities maximise the likelihood, and the cases it was fitted on.
 
-    ``std_errors`` follow the order of the model's terms. They are known only at a unique finite optimum,
-    and only if each column's first level is its baseline.
+    ``std_errors`` follow the order of the model's terms. A term that has no unique finite estimate, because
+    it is collinear with others or separates the labels, has None; the other terms are not affected.
     """
 
     model: RiskModel
@@ -44,8 +39,16 @@ class Fit:
     events: int
     weighted: bool
     iterations: int
-    converged: bool
-    std_errors: tuple[float, ...] | None
+    std_errors: tuple[float | None, ...]
+
+    @property
+    def open_terms(self) -> list[str]:
+        return [term for (term, _), error in zip(self.model.terms, self.std_errors, strict=True) if error is None]
+
+    @property
+    def converged(self) -> bool:
+        """Whether the coefficients too have settled, and not only the probabilities."""
+        return not self.open_terms
 
     @property
     def balancing_ratio(self) -> float | None:
@@ -64,120 +67,113 @@ class Fit:
         return replace(self.model, intercept=self.model.intercept + math.log(self.events / (self.n - self.events)))
 
 
-class _Solution(NamedTuple):
-    intercept: float
-    coefficients: tuple[float, ...]
-    iterations: int = 0
-    converged: bool = False
-    std_errors: tuple[float, ...] | None = None
-
-
 def fit_logistic(patterns: DataFrame, encoding: Encoding, weighted: bool = True) -> Fit:
     """Maximise the likelihood of a tally; if ``weighted``, each case weighs the other label's share.
 
-    A baseline of a few stray cases among billions makes its column's indicators all but collinear with
-    the intercept. The solver therefore works with the commonest level as the baseline, and its answer is
-    converted to the encoding's own terms.
+    Raises ``NotConverged`` rather than return a model that falls short. Memory grows with the square of the
+    number of terms: about 40 MB a matrix for 2,200.
     """
-    commonest = [feature for feature in encoding.indicators if feature.value == encoding.levels[feature.column][0]]
-    width = len(encoding.features)
-    design = vectoriser(encoding).transform(_swap_with_baseline(patterns, encoding, commonest))
-    design = design.select("features", "n", "events").persist()
+    design = _Design(patterns, encoding)
     try:
-        n, events = (total or 0 for total in design.agg(F.sum("n"), F.sum("events")).first())
+        n, events, width = design.n, design.events, len(encoding.features)
         if events in (0, n):
             log.warning("the training rows lack a label, so the model gives everyone the same risk")
-            solution = _Solution(math.log((events + 0.5) / (n - events + 0.5)), (0.0,) * width)
-        else:
-            solution = _swap_back(_solve(design, width, events, n - events, weighted), encoding.features, commonest)
+            model = RiskModel(encoding, math.log((events + 0.5) / (n - events + 0.5)), (0.0,) * width)
+            return Fit(model, n, events, weighted, 0, (None,) * (1 + width))
+        fit = _solve(design, weighted)
     finally:
-        design.unpersist()
-    model = RiskModel(encoding, solution.intercept, solution.coefficients)
-    return Fit(model, n, events, weighted, solution.iterations, solution.converged, solution.std_errors)
-
-
-def _swap_with_baseline(patterns: DataFrame, encoding: Encoding, swapped: Collection[Feature]) -> DataFrame:
-    """Let the baseline's cases set these indicators, and the indicators' own cases set none."""
-
-    def swap(level: Feature) -> str:
-        column, value = sql.as_text(level.column), sql.text(level.value)
-        encoded = ", ".join(sql.text(other.value) for other in encoding.indicators if other.column == level.column)
-        return f"CASE WHEN {column} NOT IN ({encoded}) THEN {value} WHEN {column} != {value} THEN {column} END"
-
-    return patterns.withColumns({level.column: F.expr(swap(level)) for level in swapped})
-
-
-def _swap_back(solution: _Solution, features: Sequence[Feature], swapped: Collection[Feature]) -> _Solution:
-    """The same log-odds for every case, with each baseline's effect moved back into the intercept."""
-    if not swapped:
-        return solution
-    slopes = dict(zip(features, solution.coefficients, strict=True))
-    baselines = {level.column: slopes.pop(level) for level in swapped}
-    return solution._replace(
-        intercept=solution.intercept + sum(baselines.values()),
-        coefficients=tuple(slopes.get(feature, 0.0) - baselines.get(feature.column, 0.0) for feature in features),
-        std_errors=None,
-    )
-
-
-def _solve(design: DataFrame, width: int, events: int, others: int, weighted: bool) -> _Solution:
-    n = events + others
-    event_weight, other_weight = (others / n, events / n) if weighted else (1.0, 1.0)
-    event_mass, other_mass = event_weight * events, other_weight * others
-    if width == 0:
-        std_error = math.sqrt(1 / event_mass + 1 / other_mass)
-        return _Solution(math.log(event_mass / other_mass), (), converged=True, std_errors=(std_error,))
-
-    # The solver starts from each row's own smoothed log-odds. Weights that sum to 1 keep that start
-    # near zero, from where it converges, however many cases one pattern holds.
-    mass = event_mass + other_mass
-    shares = design.select(
-        "features",
-        (F.col("events") * (event_weight / mass)).alias("event_share"),
-        ((F.col("n") - F.col("events")) * (other_weight / mass)).alias("other_share"),
-    )
-    # Far from the optimum a Newton step moves the log-odds by about 1, and one event in n lies ln(n) away.
-    max_steps = math.ceil(math.log(n)) + _SETTLING_ITERATIONS
-    solution = _reweighted_least_squares(shares, mass, max_steps) if width <= MAX_IRLS_FEATURES else None
-    return solution or _line_search(shares)
-
-
-def _reweighted_least_squares(shares: DataFrame, mass: float, max_steps: int) -> _Solution | None:
-    """Newton's method; None if it went astray."""
-    proportions = shares.selectExpr(
-        "features",
-        "event_share + other_share AS weight",
-        "event_share / (event_share + other_share) AS label",
-    )
-    fitted = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=max_steps).fit(proportions)
-    summary = fitted.summary
-    steps = summary.numIterations
-    solution = _Solution(fitted.intercept, tuple(map(float, fitted.coefficients)), steps, steps < max_steps)
-    if not solution.converged:
-        # A value that occurs with one label only has a coefficient that grows for ever, while the
-        # probabilities have long settled. Such a model is as good as any other.
-        log.warning("the coefficients do not settle; a value may occur with one label only")
-        return solution if _explains_the_events(fitted.transform(proportions)) else None
-    try:
-        *slopes, intercept = (error / math.sqrt(mass) for error in summary.coefficientStandardErrors)
-    except UnsupportedOperationException:
-        log.warning("some features are collinear; their coefficients are arbitrary")
-        return solution
-    return solution._replace(std_errors=(intercept, *slopes))
-
-
-def _explains_the_events(predicted: DataFrame) -> bool:
-    """The likelihood equations: expected and observed events agree overall and along every feature."""
-    weights = [F.col("weight") * F.col(events) for events in ("label", "prediction")]
-    sums = [F.struct(F.sum(weight), Summarizer.sum(F.col("features"), weight)) for weight in weights]
-    observed, expected = (np.append(overall, by_feature) for overall, by_feature in predicted.agg(*sums).first())
-    return np.allclose(expected, observed, rtol=_EQUATION_TOLERANCE, atol=_EQUATION_TOLERANCE * observed[0])
-
-
-def _line_search(shares: DataFrame) -> _Solution:
-    """L-BFGS: many more passes, but any number of features, and no step that worsens the fit."""
-    labelled = shares.selectExpr("features", "stack(2, 1, event_share, 0, other_share) AS (label, weight)")
-    solver = LogisticRegression(weightCol="weight", maxIter=MAX_LBFGS_ITERATIONS, tol=1e-9)
-    fitted = solver.fit(labelled.where("weight > 0"))
-    coefficients, steps = tuple(map(float, fitted.coefficients.toArray())), fitted.summary.totalIterations
-    return _Solution(fitted.intercept, coefficients, steps, steps < MAX_LBFGS_ITERATIONS)
+        design.rows.unpersist()
+    if not fit.converged:
+        log.warning("these terms are collinear or separate the labels: %s", ", ".join(fit.open_terms))
+    return fit
+
+
+class _Design:
+    """The patterns in the solver's own terms, which keep it well conditioned whatever the encoding.
+
+    After the intercept, each categorical column has a term per indicator and one for all its other
+    values. Numeric columns follow, centred on their median.
+    """
+
+    def __init__(self, patterns: DataFrame, encoding: Encoding) -> None:
+        self.encoding = encoding
+        self.numeric = [feature.column for feature in encoding.features if feature.is_numeric]
+        self.encoded: dict[str, list[str]] = {}
+        for column, value in encoding.indicators:
+            self.encoded.setdefault(column, []).append(value)
+        self.sizes = [1 + len(values) for values in self.encoded.values()]
+        self.starts = dict(zip(self.encoded, np.cumsum([1, *self.sizes]).tolist()))
+        self.width = 1 + sum(self.sizes) + len(self.numeric)
+
+        codes = (f"coalesce({code_sql(column, values, first=1)}, 0)" for column, values in self.encoded.items())
+        parts = [*codes, *(f"double({sql.name(column)})" for column in self.numeric)]
+        names = [f"x{place}" for place in range(len(parts))]
+        self.rows = patterns.selectExpr("n", "events", *parts).toDF("n", "events", *names).persist()
+        medians = (F.percentile_approx(name, 0.5, 100) for name in names[len(self.sizes) :])
+        totals = self.rows.agg(F.sum("n"), F.sum("events"), *medians).first()
+        self.n, self.events, *self.centres = (total or 0 for total in totals)
+        ship_library(patterns.sparkSession)
+
+    def sums(self, coefficients: np.ndarray, event_weight: float, other_weight: float) -> Sums:
+        sizes, centres = self.sizes, self.centres
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(Sums.packed_size(len(coefficients)))
+            for batch in batches:
+                n, events, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                factors = [
+                    Factor(1, np.zeros(len(n), np.intp)),
+                    *(Factor(size, codes.astype(np.intp)) for size, codes in zip(sizes, columns)),
+                    *(Factor.numeric(values - centre) for centre, values in zip(centres, columns[len(sizes) :])),
+                ]
+                total += Sums.of(factors, events * event_weight, (n - events) * other_weight, coefficients).packed()
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"cell": cells, "amount": total[cells]})
+
+        found = self.rows.mapInArrow(add_up, "cell long, amount double").groupBy("cell").sum("amount").toArrow()
+        cells = np.zeros(Sums.packed_size(self.width))
+        cells[found[0].to_numpy()] = found[1].to_numpy()
+        return Sums.unpacked(cells, self.width)
+
+    def free_terms(self, sums: Sums) -> np.ndarray:
+        """All terms but each column's commonest. A rare baseline would leave the rest all but collinear."""
+        spans = zip(self.starts.values(), self.sizes)
+        return np.delete(np.arange(self.width), [start + sums.mass[start:][:size].argmax() for start, size in spans])
+
+    def contrasts(self) -> np.ndarray:
+        """The matrix that turns the solver's coefficients into the intercept and those of the encoding."""
+        matrix = np.zeros((1 + len(self.encoding.features), self.width))
+        matrix[0, [0, *self.starts.values()]] = 1
+        for row, (column, value) in enumerate(self.encoding.features, start=1):
+            if value is not None:
+                baseline = self.starts[column]
+                matrix[row, [baseline, baseline + 1 + self.encoded[column].index(value)]] = -1, 1
+                continue
+            place = self.numeric.index(column)
+            low, high = self.encoding.ranges[column] if self.encoding.scaled else (0.0, 1.0)
+            matrix[[0, row], place - len(self.numeric)] = low - self.centres[place], high - low or 1.0
+        return matrix
+
+
+def _solve(design: _Design, weighted: bool) -> Fit:
+    n, events, others = design.n, design.events, design.n - design.events
+    # The solver's tolerances count cases, so the lighter label weighs 1 there.
+    lighter = min(events, others) / n if weighted else 1.0
+    weights = (others / n / lighter, events / n / lighter) if weighted else (1.0, 1.0)
+    start = np.zeros(design.width)
+    start[0] = 0.0 if weighted else math.log(events / others)
+    first = design.sums(start, *weights)
+    free = design.free_terms(first)
+
+    def sums_at(point: np.ndarray) -> Sums:
+        coefficients = np.zeros(design.width)
+        coefficients[free] = point
+        return design.sums(coefficients, *weights).only(free)
+
+    optimum = maximise(sums_at, start[free], first.only(free))
+    contrasts = design.contrasts()[:, free]
+    intercept, *slopes = (contrasts @ optimum.coefficients).tolist()
+    variances = np.sum(contrasts @ optimum.covariance * contrasts, axis=1) / lighter
+    moves = np.abs(contrasts @ optimum.open_directions) > 1e-3 * (np.abs(contrasts) @ np.abs(optimum.open_directions))
+    errors = tuple(None if is_open else math.sqrt(variance) for is_open, variance in zip(moves.any(axis=1), variances))
+    return Fit(RiskModel(design.encoding, intercept, tuple(slopes)), n, events, weighted, optimum.steps, errors)

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import log_loss, sum_where
 from wardcast.functions.distributions import normal_two_sided
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import fit_logistic
-from wardcast.models.patterns import count_patterns, on_side
-from wardcast.operators.cohort import is_complete
+from wardcast.models.patterns import INCOMPLETE, USED, count_by_fate, on_side, row_fates
 from wardcast.runtime import small_frame
 from wardcast.schema import HOSPITALISED
 from wardcast.spec import HOSPITALISATION_FORMULA, StudySpec
 
-_USED, _DROPPED = "used", "dropped"
-
 
 class BinomialModel:
     """A maximum-likelihood logit model of all complete rows: no weights, scaling or hold-out.
@@ -26,35 +23,40 @@ class BinomialModel:
     The first value of each categorical term by code point is its base level.
     """
 
-    def __init__(self, rows: DataFrame, formula: str = HOSPITALISATION_FORMULA, event: str = HOSPITALISED) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        formula: str = HOSPITALISATION_FORMULA,
+        event: str = HOSPITALISED,
+        is_rejected: Column | None = None,
+    ) -> None:
         spec = StudySpec.from_formula(formula, rows.schema, event)
-        complete = is_complete(spec.columns)
-        self._patterns = count_patterns(rows, spec, {_USED: complete, _DROPPED: ~complete})
-        used = on_side(self._patterns, _USED)
+        self.patterns = count_by_fate(rows, spec, row_fates(spec, is_rejected))
+        used = on_side(self.patterns, USED)
         self.fit = fit_logistic(used, Encoding.learn(used, spec, baseline="first"), weighted=False)
 
     def terms(self) -> DataFrame:
-        """Each term's estimate, standard error, z and two-sided p-value."""
+        """Each term's estimate, standard error, z and two-sided p-value.
+
+        The last three are null for a term that is collinear with others or separates the labels.
+        """
         rows = []
-        for place, (term, estimate) in enumerate(self.fit.model.terms):
-            if self.fit.std_errors:
-                z = estimate / self.fit.std_errors[place]
-                rows.append((term, estimate, self.fit.std_errors[place], z, normal_two_sided(z)))
-            else:
-                rows.append((term, estimate, None, None, None))
+        for (term, estimate), error in zip(self.fit.model.terms, self.fit.std_errors, strict=True):
+            test = (None, None) if error is None else (estimate / error, normal_two_sided(estimate / error))
+            rows.append((term, estimate, error, *test))
         schema = "term string, estimate double, std_error double, z double, p_value double"
-        return small_frame(self._patterns.sparkSession, rows, schema)
+        return small_frame(self.patterns.sparkSession, rows, schema)
 
     def summary(self) -> DataFrame:
-        """One row: the rows used and dropped, deviances, degrees of freedom, AIC and iterations."""
+        """One row: the rows used and dropped, deviances, degrees of freedom, AIC, and how the fit went."""
         n, events, n_terms = self.fit.n, self.fit.events, len(self.fit.model.terms)
         null_deviance = 2 * sum(count * math.log(n / count) for count in (events, n - events) if count)
-        totals = self._patterns.withColumn("log_odds", self.fit.model.log_odds()).agg(
-            sum_where("n", F.col("side") == _USED).alias("n_rows"),
-            sum_where("n", F.col("side") == _DROPPED).alias("n_dropped"),
+        totals = self.patterns.withColumn("log_odds", self.fit.model.log_odds()).agg(
+            sum_where("n", F.col("side") == USED).alias("n_rows"),
+            sum_where("n", F.col("side") == INCOMPLETE).alias("n_dropped"),
             F.lit(n_terms).alias("n_terms"),
             F.lit(float(null_deviance)).alias("null_deviance"),
-            (2 * F.sum(F.when(F.col("side") == _USED, log_loss(F.col("log_odds"))))).alias("residual_deviance"),
+            (2 * F.sum(F.when(F.col("side") == USED, log_loss(F.col("log_odds"))))).alias("residual_deviance"),
         )
         return totals.selectExpr(
             "*",
@@ -62,4 +64,5 @@ class BinomialModel:
             "n_rows - n_terms AS df_residual",
             "residual_deviance + 2 * n_terms AS aic",
             f"{self.fit.iterations} AS iterations",
+            f"{self.fit.converged} AS converged",
         )

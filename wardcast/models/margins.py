@@ -13,7 +13,7 @@ from wardcast.operators.tallies import per_value, totals
 from wardcast.runtime import collect_at_most
 from wardcast.spec import StudySpec
 
-# A model's dictionary travels with every task, so its size is checked when it is counted.
+# A model's dictionary travels with every task, so its size is checked when it is counted. This is the default.
 MAX_LEVELS = 20_000
 
 
@@ -24,7 +24,7 @@ class Count(NamedTuple):
 
 @dataclass(frozen=True)
 class Margins:
-    """Per column, the ``counts`` at each non-null value as text; per numeric column, its ``ranges``."""
+    """Per categorical column, the ``counts`` at each non-null value; per numeric column, its ``ranges``."""
 
     spec: StudySpec
     total: Count
@@ -32,13 +32,13 @@ class Margins:
     ranges: Mapping[str, tuple[float, float] | None]
 
     @classmethod
-    def of(cls, tally: DataFrame, spec: StudySpec, count_numeric: bool = False) -> Margins:
-        """Summarise a tally in one scan. Numeric columns are counted value by value only on request."""
-        counted = spec.covariates if count_numeric else spec.categorical
+    def of(cls, tally: DataFrame, spec: StudySpec, max_levels: int = MAX_LEVELS) -> Margins:
+        """Summarise a tally in one scan. More than ``max_levels`` categories are refused, never cut."""
+        counted = spec.categorical
         extremes = [F.struct(F.min(column), F.max(column)).alias(column) for column in spec.numeric]
         # The constant column yields one row for the whole table.
         summary = per_value(tally.withColumn("_all", F.lit("")), ("_all", *counted), [*totals(), *extremes])
-        rows = collect_at_most(summary.where("value IS NOT NULL"), MAX_LEVELS, "categories")
+        rows = collect_at_most(summary.where("value IS NOT NULL"), max_levels, "categories")
 
         total, counts, ranges = Count(0, 0), {column: {} for column in counted}, dict.fromkeys(spec.numeric)
         for column, value, n, events, *spans in rows:

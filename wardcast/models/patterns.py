@@ -12,10 +12,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.sampling import TEST, TRAIN, with_side
+from wardcast.functions.arithmetic import sum_where
+from wardcast.operators.cohort import is_complete
+from wardcast.operators.sampling import TEST, TRAIN, TRAIN_SHARE, with_side
+from wardcast.operators.tallies import collapse
 from wardcast.runtime import materialise
 from wardcast.spec import StudySpec
 
+USED, INCOMPLETE, REJECTED = "used", "incomplete", "rejected"
+
+_DRAWS_PER_ROW = 10_000
+
 
 def count_patterns(rows: DataFrame, spec: StudySpec, sides: Mapping[str, Column] | None = None) -> DataFrame:
     """The covariates, ``side``, ``n`` and ``events`` of every pattern.
@@ -32,6 +39,25 @@ def count_patterns(rows: DataFrame, spec: StudySpec, sides: Mapping[str, Column]
     return materialise(patterns.select(*spec.covariates, F.inline("_sides")).where("n > 0"))
 
 
+def row_fates(spec: StudySpec, is_rejected: Column | None = None) -> dict[str, Column]:
+    """The conditions under which a row is used, dropped for a null, or was rejected when it was read."""
+    rejected, complete = F.lit(False) if is_rejected is None else is_rejected, is_complete(spec.columns)
+    return {USED: ~rejected & complete, INCOMPLETE: ~rejected & ~complete, REJECTED: rejected}
+
+
+def count_by_fate(rows: DataFrame, spec: StudySpec, fates: Mapping[str, Column]) -> DataFrame:
+    """The patterns of the used rows and, from the same scan, one blank pattern per side for the others."""
+    used_values = (F.when(fates[USED], F.col(column)).alias(column) for column in spec.columns)
+    marked = rows.select(*used_values, F.coalesce(*(F.when(met, fate) for fate, met in fates.items())).alias("side"))
+    return count_patterns(marked, spec, {fate: F.col("side") == fate for fate in fates})
+
+
+def input_account(counted: DataFrame) -> DataFrame:
+    """One row that accounts for every record behind :func:`count_by_fate`."""
+    fates = (sum_where("n", F.col("side") == fate).alias(f"n_{fate}") for fate in (REJECTED, INCOMPLETE, USED))
+    return counted.agg(sum_where("n", F.lit(True)).alias("n_records"), *fates)
+
+
 def holdout_patterns(rows: DataFrame, spec: StudySpec, is_training: Column) -> DataFrame:
     """The patterns of the training rows and of the test rows.
 
@@ -42,5 +68,27 @@ def holdout_patterns(rows: DataFrame, spec: StudySpec, is_training: Column) -> D
     return count_patterns(with_side(rows, is_training), spec, sides)
 
 
+def split_patterns(patterns: DataFrame, spec: StudySpec, seed: int, share: float = TRAIN_SHARE) -> DataFrame:
+    """Deal the cases of distinct patterns to training and test, each case by a draw of its own.
+
+    A draw is a hash of the seed, the pattern and the case's number in it. The same seed so gives the same
+    split however the input is partitioned, which random numbers drawn per row cannot.
+    """
+    key = F.xxhash64(F.lit(seed).cast("long"), F.to_json(F.struct(*spec.covariates))).alias("_key")
+    firsts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(_DRAWS_PER_ROW))).alias("_first")
+    blocks = patterns.select(*spec.covariates, "n", "events", key, firsts).repartition("_key", "_first")
+    cases = F.sequence("_first", F.least(F.col("_first") + _DRAWS_PER_ROW, "n") - 1)
+    training = F.filter(cases, lambda case: F.pmod(F.xxhash64("_key", case), F.lit(1_000_000)) < share * 1_000_000)
+
+    def n_events(numbers: str) -> str:
+        return f"size(filter({numbers}, number -> number < events))"
+
+    trained = f"'{TRAIN}', size(_training), {n_events('_training')}"
+    tested = f"'{TEST}', size(_cases) - size(_training), {n_events('_cases')} - {n_events('_training')}"
+    drawn = blocks.withColumns({"_cases": cases, "_training": training})
+    sides = drawn.select(*spec.covariates, F.expr(f"stack(2, {trained}, {tested}) AS (side, n, events)"))
+    return materialise(collapse(sides.where("n > 0"), *spec.covariates, "side"))
+
+
 def on_side(patterns: DataFrame, side: str) -> DataFrame:
     return patterns.where(F.col("side") == side)

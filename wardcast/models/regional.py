@@ -6,15 +6,17 @@ region to its patterns, at most sixteen per distinct age, and a task fits them i
 
 from __future__ import annotations
 
-import sys
+from contextlib import suppress
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.models.newton import Factor, NotConverged, Sums, maximise
 from wardcast.operators.tallies import collapse
+from wardcast.runtime import ship_library
 from wardcast.schema import AGE, MALE, SEX, YES
 
 MIN_ROWS_PER_LABEL = 50
@@ -27,19 +29,11 @@ RISK_FACTORS = {
     "obesidad": ("obesidad", YES),
 }
 
-# Together these two keep an odds ratio finite even where the likelihood has no optimum.
-_MAX_NEWTON_STEPS = 100
-_LONGEST_STEP = 5.0
-_NEGLIGIBLE = 1e-14
-
-# Tasks then receive the fitting code itself, and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def regional_odds_ratios(tally: DataFrame, region: str, min_rows: int = MIN_ROWS_PER_LABEL) -> DataFrame:
     """Per region, its size and the odds ratios of a year of age and of each risk factor.
 
-    The ratios are null for regions with fewer than ``min_rows`` cases of either label.
+    The ratios are null for regions with fewer than ``min_rows`` cases of either label, and where the fit fails.
     """
     factors = [AGE, *RISK_FACTORS]
 
@@ -48,37 +42,22 @@ def regional_odds_ratios(tally: DataFrame, region: str, min_rows: int = MIN_ROWS
         others = patterns["n"].to_numpy() - events
         ratios = [None] * len(factors)
         if min(events.sum(), others.sum()) >= max(min_rows, 1):
-            ratios = np.exp(_balanced_slopes(patterns[factors].to_numpy(float), events, others))
+            with suppress(NotConverged):
+                ratios = np.exp(_balanced_slopes(patterns[factors].to_numpy(float), events, others))
         return pd.DataFrame([(*key, events.sum() + others.sum(), events.sum(), *ratios)])
 
     indicators = [(F.col(column) == value).alias(name) for name, (column, value) in RISK_FACTORS.items()]
     ratio_columns = ", ".join(f"or_{factor} double" for factor in factors)
     schema = f"{tally.select(region).schema.toDDL()}, n_rows bigint, n_hospitalised bigint, {ratio_columns}"
     patterns = collapse(tally.dropna(subset=[region]), region, AGE, *indicators)
+    ship_library(tally.sparkSession)
     return patterns.groupBy(region).applyInPandas(fit_region, schema)
 
 
 def _balanced_slopes(features: np.ndarray, events: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The slopes of a logistic regression in which both labels weigh the same, by Newton's method."""
-    design = np.column_stack([np.ones(len(features)), features - np.median(features, axis=0)])
-    event_weight, other_weight = events / events.sum(), others / others.sum()
-
-    def loss(solution: np.ndarray) -> float:
-        log_odds = design @ solution
-        return event_weight @ np.logaddexp(0, -log_odds) + other_weight @ np.logaddexp(0, log_odds)
-
-    solution = np.zeros(design.shape[1])
-    for _ in range(_MAX_NEWTON_STEPS):
-        risk = (1 + np.tanh(design @ solution / 2)) / 2
-        gradient = design.T @ (event_weight * (1 - risk) - other_weight * risk)
-        information = (design.T * ((event_weight + other_weight) * risk * (1 - risk))) @ design
-        # Solving in units of each term's own information keeps one absurd age from hiding the other terms.
-        unit = np.sqrt(np.maximum(information.diagonal(), _NEGLIGIBLE))
-        step = np.linalg.lstsq(information / np.outer(unit, unit), gradient / unit)[0] / unit
-        step /= max(1.0, np.abs(step).max() / _LONGEST_STEP)
-        while loss(solution + step) > loss(solution) + _NEGLIGIBLE:
-            step /= 2
-        solution += step
-        if gradient @ step < _NEGLIGIBLE:
-            break
-    return solution[1:]
+    columns = np.vstack([np.ones(len(features)), (features - np.median(features, axis=0)).T])
+    commoner = max(events.sum(), others.sum())
+    weighted = (cases * (commoner / cases.sum()) for cases in (events, others))
+    sums_at = partial(Sums.of, list(map(Factor.numeric, columns)), *weighted)
+    return maximise(sums_at, np.zeros(len(columns))).coefficients[1:]

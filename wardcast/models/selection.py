@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions.distributions import chi_square_tail
 from wardcast.models.encoding import Encoding, Feature
-from wardcast.models.margins import Count, Margins
-from wardcast.operators.association import SIGNIFICANCE, anova
+from wardcast.models.margins import MAX_LEVELS, Count, Margins
+from wardcast.operators.association import SIGNIFICANCE, anova, column_statistics
 from wardcast.runtime import small_frame
 from wardcast.spec import StudySpec
 
@@ -38,24 +38,32 @@ class Screening:
 
     @classmethod
     def run(
-        cls, tally: DataFrame, spec: StudySpec, scaled: bool = False, numeric_test: NumericTest = CHI_SQUARE
+        cls,
+        tally: DataFrame,
+        spec: StudySpec,
+        scaled: bool = False,
+        numeric_test: NumericTest = CHI_SQUARE,
+        max_levels: int = MAX_LEVELS,
     ) -> Screening:
         """Learn the encoding and test its features. Indicators always get a chi-square test.
 
         For a numeric feature, ``chi_square`` makes every distinct value a category, which in a small cohort
         can hide a steady trend among its many degrees of freedom; ``anova`` compares the labels' means.
+        Either way it may have any number of values.
         """
         if numeric_test not in (CHI_SQUARE, ANOVA):
             raise ValueError(f"unknown test {numeric_test!r}")
-        margins = Margins.of(tally, spec, count_numeric=numeric_test == CHI_SQUARE)
+        margins = Margins.of(tally, spec, max_levels)
         encoding, total = Encoding.from_margins(margins, scaled), margins.total
+        by_value = column_statistics(tally, spec.numeric) if spec.numeric and numeric_test == CHI_SQUARE else {}
 
         def test(feature: Feature) -> FeatureTest:
             if not feature.is_numeric:
                 own = margins.counts[feature.column][feature.value]
                 return _chi_square_test(feature, (own, Count(total.n - own.n, total.events - own.events)), total)
             if numeric_test == CHI_SQUARE:
-                return _chi_square_test(feature, margins.counts[feature.column].values(), total)
+                statistic, dof = by_value[feature.column]
+                return FeatureTest(feature, CHI_SQUARE, statistic, dof, chi_square_tail(statistic, dof))
             return _anova_test(feature, tally)
 
         return cls(encoding, [test(feature) for feature in encoding.features] if total.n else [])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.models.encoding import Encoding
 from wardcast.models.fitting import Fit, fit_logistic
+from wardcast.models.margins import MAX_LEVELS
 from wardcast.models.patterns import count_patterns, on_side
 from wardcast.models.selection import CHI_SQUARE, NumericTest, Screening
 from wardcast.operators.cohort import is_complete
@@ -22,7 +23,7 @@ class Recipe:
     ``alpha`` keeps only features with a p-value below it, and ``max_features`` only that many of the
     best; ``numeric_test`` says how numeric features get their p-value. Encoding and selection see the
     training rows alone unless ``prepare_on_all_rows`` is set, which guarantees that no test value is
-    unseen but lets the test rows shape the features.
+    unseen but lets the test rows shape the features. More than ``max_levels`` categories are refused.
     """
 
     spec: StudySpec = HOSPITALISATION
@@ -32,6 +33,7 @@ class Recipe:
     max_features: int | None = None
     numeric_test: NumericTest = CHI_SQUARE
     prepare_on_all_rows: bool = False
+    max_levels: int = MAX_LEVELS
 
 
 STANDARD = Recipe()
@@ -43,9 +45,9 @@ def train(patterns: DataFrame, recipe: Recipe = STANDARD, side: str = TRAIN) ->
     training = on_side(usable, side)
     seen = usable if recipe.prepare_on_all_rows else training
     if recipe.alpha is None and recipe.max_features is None:
-        encoding = Encoding.learn(seen, recipe.spec, recipe.scaled)
+        encoding = Encoding.learn(seen, recipe.spec, recipe.scaled, max_levels=recipe.max_levels)
     else:
-        screening = Screening.run(seen, recipe.spec, recipe.scaled, recipe.numeric_test)
+        screening = Screening.run(seen, recipe.spec, recipe.scaled, recipe.numeric_test, recipe.max_levels)
         encoding = screening.select(recipe.alpha, recipe.max_features)
     return fit_logistic(training, encoding, recipe.weighted)
 

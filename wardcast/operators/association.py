@@ -57,15 +57,20 @@ def value_statistics(tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def chi_square_tests(tally: DataFrame, columns: Sequence[str], alpha: float = SIGNIFICANCE) -> DataFrame:
-    """Test each column for independence from the outcome, every distinct value being a category."""
+def column_statistics(tally: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, int]]:
+    """Each column's chi-square statistic and degrees of freedom, every distinct value being a category."""
     statistics = (
         value_statistics(tally, columns)
         .groupBy("column_name")
         .agg(F.sum("contribution"), F.expr("(count(*) - 1) * (max(labels) - 1)"))
     )
+    return {column: (statistic, dof) for column, statistic, dof in statistics.collect()}
+
+
+def chi_square_tests(tally: DataFrame, columns: Sequence[str], alpha: float = SIGNIFICANCE) -> DataFrame:
+    """Test each column for independence from the outcome."""
     tests = []
-    for column, statistic, dof in statistics.collect():
+    for column, (statistic, dof) in column_statistics(tally, columns).items():
         p_value = chi_square_tail(statistic, dof)
         tests.append((column, statistic, dof, round(p_value, 6), p_value < alpha))
     schema = "column_name string, statistic double, dof int, p_value double, significant boolean"

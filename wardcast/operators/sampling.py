@@ -17,7 +17,7 @@ _KEY_BUCKETS = 1_000
 
 
 def random_training(seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> Column:
-    """Whether a row trains the model, drawn independently for each row."""
+    """Whether a row trains the model, drawn independently for each row. The draws follow the partitioning."""
     return F.rand(seed) < share
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +23,9 @@ from wardcast import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_ARCHIVE = "wardcast-sources.zip"
+_SHIPPING = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,6 +51,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors once, so that they need not have it installed.
+
+    A library that was itself loaded from an archive came through ``--py-files`` and is there already.
+    """
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if not package.is_dir() or any(sent.endswith(_ARCHIVE) for sent in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        location = files.join(scratch_folder(spark, "library"), _ARCHIVE)
+        files.write_bytes(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(files.glob(spark, location)[0])
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle is spread over."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

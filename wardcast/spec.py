@@ -11,6 +11,17 @@ from pyspark.sql.types import NumericType, StructType
 
 from wardcast.schema import AGE, FLAGS, HOSPITALISED, OUTCOME, SEX
 
+# The columns that tallies and their scores have beside the covariates.
+RESERVED_NAMES = frozenset({"n", "events", "side", "label", "model", "score"})
+
+
+def formula_columns(formula: str) -> list[str]:
+    """The outcome and then the terms of ``outcome ~ a + b + c``."""
+    outcome, tilde, right = formula.partition("~")
+    if not tilde:
+        raise ValueError(f"a formula reads 'outcome ~ a + b', not {formula!r}")
+    return [name.strip() for name in (outcome, *right.split("+"))]
+
 
 @dataclass(frozen=True)
 class StudySpec:
@@ -28,6 +39,8 @@ class StudySpec:
     def __post_init__(self) -> None:
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"a column can play only one role: {self.columns}")
+        if taken := RESERVED_NAMES.intersection(self.covariates):
+            raise ValueError(f"rename these covariates, whose names are reserved: {sorted(taken)}")
 
     @property
     def covariates(self) -> tuple[str, ...]:
@@ -68,10 +81,7 @@ class StudySpec:
     @classmethod
     def from_formula(cls, formula: str, schema: StructType, event: str) -> StudySpec:
         """Read ``outcome ~ a + b + c``; the schema decides which terms are numeric."""
-        outcome, tilde, right = formula.partition("~")
-        outcome, terms = outcome.strip(), [term.strip() for term in right.split("+")]
-        if not tilde:
-            raise ValueError(f"a formula reads 'outcome ~ a + b', not {formula!r}")
+        outcome, *terms = formula_columns(formula)
         if unknown := [name for name in (outcome, *terms) if name not in schema.names]:
             raise ValueError(f"the formula names columns that the table lacks: {unknown}")
         numeric = tuple(name for name in terms if isinstance(schema[name].dataType, NumericType))
