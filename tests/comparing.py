@@ -35,6 +35,22 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and add up the rows that its plan wrote to shuffles."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9) -> None:
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     left, right = (sorted(map(tuple, side), key=_order) for side in (rows, expected))

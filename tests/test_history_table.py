@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.comparing import assert_same_rows, physical_plan, stored_files
-from tests.invented import failing, frame, november, update
+from tests.invented import failing, frame, land, november, update
 from wardcast.jobs import history
 from wardcast.jobs.history import APPEND, OVERWRITE, backfill, daily_load
+from wardcast.sources.tables import stream_landed
+from wardcast.streaming.ingest import ingest_history
 
 FEED = [update(1, 10, day=1), update(2, 11, day=2), update(2, 11, day=2), update(3, 10, day=4), update(4, 12, day=4)]
 
@@ -37,6 +39,33 @@ def test_later_runs_add_their_day_once_and_leave_the_rest_alone(feed, table, tmp
     assert first_files.items() < stored_files(tmp_path).items()
 
 
+def test_a_second_delivery_for_a_day_adds_to_it_counting_copies(spark, feed, table, tmp_path):
+    daily_load(feed, table, november(4), OVERWRITE)
+    before = stored_files(tmp_path)
+    more = history.by_publication_day(frame(spark, "case_updates", [FEED[3]] * 3 + [update(5, 13, day=4, edad=None)]))
+    for _ in range(2):
+        daily_load(more, table, november(4), APPEND)
+        assert stored_ids(table) == [1, 2, 2, 3, 3, 3, 4, 5]
+    assert before.items() < stored_files(tmp_path).items()
+
+
+def test_streamed_and_batch_histories_refuse_each_other(spark, feed, tmp_path):
+    land(tmp_path / "landing", "case_updates", FEED)
+    landed = stream_landed(spark, str(tmp_path / "landing"), "case_updates")
+    streamed, loaded = (history.open_history(spark, str(tmp_path / name / "history")) for name in ("stream", "batch"))
+    ingest_history(landed, str(tmp_path / "stream"))
+    with pytest.raises(ValueError, match="written by a stream"):
+        daily_load(feed, streamed, november(4), APPEND)
+    with pytest.raises(ValueError, match="written by a stream"):
+        history.reload_day(feed, streamed, november(4), november(4))
+    with pytest.raises(ValueError, match="written by a stream"):
+        backfill(feed, streamed, november(4))
+
+    daily_load(feed, loaded, november(4), OVERWRITE)
+    with pytest.raises(ValueError, match="not written by a stream"):
+        ingest_history(landed, str(tmp_path / "batch"))
+
+
 def test_overwrite_starts_afresh(feed, table):
     daily_load(feed, table, november(4), OVERWRITE)
     daily_load(feed, table, november(1), OVERWRITE)

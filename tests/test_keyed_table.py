@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import shutil
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 from tests.invented import case, failing, frame, update
 from wardcast.jobs import history
 from wardcast.runtime import small_frame
+from wardcast.sinks import keyed
 from wardcast.sinks.keyed import KeyedTable
 from wardcast.sinks.versioned import VersionedTable
 
@@ -40,6 +44,39 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     assert_same_rows(table.read(before=2), states[2].items())
     assert len(list((tmp_path / "snapshots").iterdir())) > 1
 
+    assert (superseded := table.superseded_folders())
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_same_rows(table.read(), states[-1].items())
+    assert_same_rows(table.read(before=5), states[5].items())
+
+
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, tmp_path, monkeypatch):
+    table, upserted = history.open_current_cases(spark, str(tmp_path)), []
+    ids = F.expr("explode(sequence(1L, 5000))")
+    many = frame(spark, "case_updates", [update(0, 0, day=2)]).withColumn("id_registro", ids)
+    for version in range(3):
+        history.merge_updates(many.withColumn("update_id", F.col("id_registro") + 5_000 * version), table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "upsert", upserted.append)
+        history.merge_updates(frame(spark, "case_updates", [update(1, 7, day=3), update(2, 8, day=1)]), table)
+    assert 0 < shuffled_rows(upserted[0]) < 20
+
+    table.upsert(upserted[0])
+    replaced = table.replaced_by(table.last_batch()).select("id_registro", "update_id")
+    assert shuffled_rows(replaced) < 20
+    assert_same_rows(replaced, [(7, 10_007)])
+
+
+def test_a_bucketed_snapshot_is_not_shuffled_when_the_changes_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "measured_keys", partial(keyed.measured_keys, max_broadcast_keys=0))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], bucketed=True)
+    for size in (5_000, 10):
+        table.upsert(spark.range(size).withColumn("value", F.lit(str(size))))
+    assert shuffled_rows(table.read()) == 20
+    assert_same_rows(table.read().groupBy("value").count(), [("5000", 4_990), ("10", 10)])
+
 
 def test_a_numbered_batch_is_stored_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])

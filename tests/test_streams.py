@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests import invented
 from tests.comparing import assert_matches_sql, assert_same_rows, stored_files
@@ -15,6 +17,7 @@ from wardcast.models.training import train_on_rows
 from wardcast.plans import ingest_sql, streams_sql
 from wardcast.plans.inputs import read_cohort
 from wardcast.schema import DEATH_DATE, HOSPITALISED, OUTCOME, RESULT, STATE, UPDATE_SCHEMA
+from wardcast.sinks.history import SHARDS_PER_DAY
 from wardcast.sinks.versioned import VersionedTable
 from wardcast.sources.tables import stream_landed
 from wardcast.streaming import ingest, tracking
@@ -53,9 +56,21 @@ def test_history(spark, run_with_crash):
     assert_same_rows(history.select(*UPDATE_SCHEMA.names, "particion"), expected.collect())
 
 
+def test_a_batch_of_many_files_leaves_few_per_day(spark, tmp_path):
+    for number in range(8):
+        land(tmp_path / "landing", "case_updates", [update(number, number, day) for day in (1, 2, 3)])
+    history = ingest.ingest_history(stream_landed(spark, str(tmp_path / "landing"), "case_updates"), str(tmp_path))
+    assert history.count() == 24 and len(history.inputFiles()) <= 3 * SHARDS_PER_DAY
+
+
+def assert_is_stored(account) -> None:
+    assert account.inputFiles() and all("/account/" in name for name in account.inputFiles())
+
+
 def test_csv_lines(run_with_crash, awkward_dir):
     report = run_with_crash("case_csv_lines", ingest.ingest_csv_lines)
     assert_matches_sql(report["account"], streams_sql.STREAM_CSV_INGEST_SQL, awkward_dir)
+    assert_is_stored(report["account"])
     assert_matches_sql(report["cases"].drop("file_id", "line_no"), ingest_sql.CSV_CASE_INGEST_SQL, awkward_dir)
     assert_matches_sql(report["quarantine"], ingest_sql.CSV_REJECTED_LINES_SQL, awkward_dir)
 
@@ -63,6 +78,7 @@ def test_csv_lines(run_with_crash, awkward_dir):
 def test_api_pages(run_with_crash, awkward_dir):
     report = run_with_crash("api_pages", ingest.ingest_api_pages)
     assert_matches_sql(report["account"], streams_sql.STREAM_API_INGEST_SQL, awkward_dir)
+    assert_is_stored(report["account"])
     positives = f"SELECT * FROM ({ingest_sql.API_RECORDS_FLATTEN_SQL}) WHERE resultado = 'Positivo SARS-CoV-2'"
     assert_matches_sql(report["positives"].drop("fetched_at", "particion"), positives, awkward_dir)
     unusable = f"""
@@ -95,6 +111,28 @@ def test_each_subject_is_scored_once(spark, run_with_crash, awkward_dir):
     report = run_with_crash("test_subjects", lambda stream, location: ingest.score_requests(stream, model, location))
     expected = model.score(frame(spark, "test_subjects", TABLES["test_subjects"]))
     assert_same_rows(report["scores"], expected.select(report["scores"].columns).collect())
+    daily = expected.groupBy(F.to_date("requested_at"), "status").agg(F.count("*"), F.avg("p1"))
+    assert_same_rows(report["daily_risk"], daily.collect())
+    assert_is_stored(report["daily_risk"])
+
+
+@pytest.mark.parametrize(
+    ("table", "job", "parses"),
+    [
+        ("case_updates", tracking.track_current_cases, 0),
+        ("triage_scores", tracking.track_daily_confusion, 0),
+        ("api_pages", ingest.ingest_api_pages, 1),
+    ],
+)
+def test_rows_stay_in_the_jvm_and_bodies_are_parsed_once(spark, tmp_path, monkeypatch, table, job, parses):
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: queries.append(start(writer)) or queries[-1])
+    land(tmp_path / "landing", table, TABLES[table])
+    job(stream_landed(spark, str(tmp_path / "landing"), table), str(tmp_path))
+    steps = [step for query in queries for step in query._jsq.explainInternal(False).splitlines()]
+    assert any("FileScan" in step for step in steps)
+    assert not any(word in step for step in steps for word in ("Python", "Arrow", "Pandas"))
+    assert sum("from_json(" in query._jsq.explainInternal(False) for query in queries) == parses
 
 
 def test_rates_follow_corrections_even_if_publishing_them_fails_once(spark, tmp_path, monkeypatch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wardcast.operators import versions
-from wardcast.operators.joins import first_per_key
+from wardcast.operators.joins import first_per_key, prune_to_keys
 from wardcast.schema import CASE_ID, CASE_SCHEMA, PUBLISHED_ON, UPDATE_ID, UPDATE_SCHEMA
 from wardcast.sinks.history import PARTITION, HistoryTable
 from wardcast.sinks.keyed import KeyedTable
@@ -43,13 +43,13 @@ def _stamped(rows: DataFrame, run_date: date) -> DataFrame:
 def daily_load(rows: DataFrame, history: HistoryTable, run_date: date, mode: str) -> None:
     """One run of the daily load of rows that carry their ``particion``.
 
-    ``overwrite`` starts the history afresh with everything up to the run date. ``append`` stores the
-    run date's rows only; started again, it replaces its own work and so adds nothing twice.
+    ``overwrite`` starts the history afresh with everything up to the run date. ``append`` adds those
+    of the run date's rows that are not stored yet, so it removes nothing and adds nothing twice.
     """
     if mode == OVERWRITE:
         history.replace_all(_stamped(rows.where(F.col(PARTITION) <= run_date), run_date))
     elif mode == APPEND:
-        reload_day(rows, history, run_date, run_date)
+        history.top_up(rows, run_date, {LOADED_ON: F.lit(run_date)})
     else:
         raise ValueError(f"mode must be {OVERWRITE!r} or {APPEND!r}, not {mode!r}")
 
@@ -65,7 +65,7 @@ def backfill(deliveries: DataFrame, history: HistoryTable, run_date: date) -> No
 
 
 def open_current_cases(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, CURRENT_CASE_SCHEMA, [CASE_ID])
+    return KeyedTable(spark, location, CURRENT_CASE_SCHEMA, [CASE_ID], bucketed=True)
 
 
 def seed_current_cases(cases: DataFrame, table: KeyedTable) -> None:
@@ -75,9 +75,12 @@ def seed_current_cases(cases: DataFrame, table: KeyedTable) -> None:
 
 
 def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
-    """Upsert the updates that outrank the stored version, so a late or repeated one changes nothing."""
+    """Upsert the updates that outrank the stored version, so a late or repeated one changes nothing.
+
+    The stored versions are first cut down to the batch's cases, so a small batch shuffles few of them.
+    """
     # A case's stored versions only ever rise, so outranking all of them is outranking the current one.
-    revised = table.read_unresolved().dropna(subset=[UPDATE_ID])
+    revised = prune_to_keys(table.read_unresolved().dropna(subset=[UPDATE_ID]), updates, CASE_ID)
     stored = revised.select(F.col(CASE_ID).alias("stored_id"), versions.version().alias("stored_version"))
     is_stale = (F.col(CASE_ID) == F.col("stored_id")) & (versions.version() <= F.col("stored_version"))
     table.upsert(versions.newest_versions(updates).join(stored.hint("merge"), is_stale, "left_anti"))

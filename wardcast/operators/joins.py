@@ -72,14 +72,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT
 
 
 def measured_keys(rows: DataFrame, keys: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The key columns as the right side of a semi or anti join: broadcast if counted few, else shuffled."""
-    return rows.select(*keys).hint("broadcast" if rows.count() <= max_broadcast_keys else "merge")
+    """The key columns as the right side of a semi or anti join: broadcast if measured small, else shuffled."""
+    wanted = rows.select(*keys)
+    return wanted.hint("broadcast" if _is_small(wanted, max_broadcast_keys) else "merge")
 
 
 def prune_to_keys(
     table: DataFrame, wanted: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Drop table rows that a later join cannot match, if the wanted keys are few enough to broadcast."""
-    if wanted.count() > max_broadcast_keys:
+    """Drop table rows that a later join cannot match, if the wanted keys are small enough to broadcast."""
+    if not _is_small(wanted.select(key), max_broadcast_keys):
         return table
     return table.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
+def _is_small(keys: DataFrame, max_rows: int) -> bool:
+    """Whether there are few enough rows, and few enough bytes in the columns that have no fixed width."""
+    lengths = [F.octet_length(name) for name, kind in keys.dtypes if kind in ("string", "binary")]
+    n_rows, *n_bytes = keys.agg(F.count("*"), *map(F.sum, lengths)).first()
+    return n_rows <= max_rows and sum(filter(None, n_bytes)) <= MAX_BROADCAST_BYTES

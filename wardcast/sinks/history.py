@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import secrets
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +18,20 @@ from wardcast.sources.tables import read_or_empty
 
 PARTITION = "particion"
 SHARDS_PER_DAY = 4
+STREAM_LOG = "_spark_metadata"
 
 # What Spark itself puts into the folder of a partitioned table.
 _OWN_NAMES = (f"{PARTITION}=", "_SUCCESS", "_temporary", ".spark-staging-")
+_COPIES_PER_ROW = 10_000
+
+
+def balanced_by_day(rows: DataFrame) -> DataFrame:
+    """Deal rows out so that a small day is written as a few files and a huge one by many tasks.
+
+    Rebalancing goes by compressed bytes, by which a flood of copies looks small, so each day is also cut into shards.
+    """
+    sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS_PER_DAY)
+    return sharded.hint("rebalance", PARTITION, "_shard").drop("_shard")
 
 
 @dataclass(frozen=True)
@@ -57,13 +69,23 @@ class HistoryTable:
         Stored files are not changed, and days that none of the rows belong to are not even read.
         """
         keys = [PARTITION, key]
-        days = rows.agg(F.collect_set(PARTITION)).first()[0]
-        stored = self.read().where(F.col(PARTITION).isin(days)).select(keys).distinct()
-        missing = first_per_key(rows, keys).join(stored.hint("merge"), keys, "left_anti")
-        # An attempt number of its own keeps this write from adopting what a killed one left unfinished.
-        attempt = secrets.randbelow(2**31 - 1) + 1
-        writer = self._writer(missing).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.location)
+        stored = self._same_days(rows).select(keys).distinct()
+        self._append(first_per_key(rows, keys).join(stored.hint("merge"), keys, "left_anti"))
+
+    def top_up(self, rows: DataFrame, day: date, stamps: Mapping[str, Column]) -> None:
+        """Add those of a day's rows that it does not hold yet, counting copies; nothing stored is removed.
+
+        Rows are compared without the ``stamps``, which the added ones get.
+        """
+        rows, stored = rows.where(F.col(PARTITION) == day), self.window(day)
+        if not stored.isEmpty():
+            columns = [name for name in self.schema.names if name not in stamps]
+            signed = rows.select(*columns, F.lit(1).alias("_sign")).union(stored.select(*columns, F.lit(-1)))
+            lacking = signed.groupBy(columns).agg(F.sum("_sign").alias("_copies")).where("_copies > 0")
+            blocks = lacking.selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_ROW})) AS _first")
+            copies = f"explode(sequence(_first, least(_first + {_COPIES_PER_ROW - 1}, _copies))) AS _copy"
+            rows = blocks.hint("rebalance").selectExpr("*", copies)
+        self._append(rows.withColumns(dict(stamps)))
 
     def register(self, name: str) -> None:
         """Make the table known to the catalog as ``table`` or ``database.table``, with all the days it holds."""
@@ -80,9 +102,15 @@ class HistoryTable:
             raise ValueError(f"the name {name} already belongs to another table")
         self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", names)
 
+    def _same_days(self, rows: DataFrame) -> DataFrame:
+        return self.read().where(F.col(PARTITION).isin(rows.agg(F.collect_set(PARTITION)).first()[0]))
+
+    def _append(self, rows: DataFrame) -> None:
+        # An attempt number of its own keeps this write from adopting what a killed one left unfinished.
+        attempt = secrets.randbelow(2**31 - 1) + 1
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.location)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small day into a few files and splits a huge one over many tasks. It goes by
-        # compressed bytes, by which a flood of copies looks small, so each day is also cut into shards.
-        sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS_PER_DAY)
-        balanced = sharded.hint("rebalance", PARTITION, "_shard").select(*self.schema.names)
-        return balanced.write.partitionBy(PARTITION)
+        if files.exists(self.spark, files.join(self.location, STREAM_LOG)):
+            raise ValueError(f"{self.location} is written by a stream, whose log would hide any other rows")
+        return balanced_by_day(rows.select(*self.schema.names)).write.partitionBy(PARTITION)

@@ -22,7 +22,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, not the whole table. Every ``compact_every`` batches they are
     folded into a new snapshot if they have grown to half the old one, so reads stay short while a huge
-    table is not rewritten for a trickle of changes. Keys must not be null.
+    table is not rewritten for a trickle of changes. Keys must not be null. A ``bucketed`` snapshot is
+    never shuffled by a read, however many changes are pending.
     """
 
     def __init__(
@@ -32,9 +33,10 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
+        bucketed: bool = False,
     ) -> None:
         numbered = StructType([*schema, StructField("_batch", LongType())])
-        self._snapshots = VersionedTable(spark, files.join(location, "snapshots"), schema)
+        self._snapshots = VersionedTable(spark, files.join(location, "snapshots"), schema, keys if bucketed else ())
         self._changes = VersionedTable(spark, files.join(location, "changes"), numbered)
         self._columns = schema.names
         self._keys = list(keys)
@@ -42,7 +44,7 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the newest batch stored, -1 for a table that was never written."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=-1)
+        return max(self._snapshots.newest() + self._changes.newest(), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
@@ -62,12 +64,21 @@ class KeyedTable:
 
     def upserted_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
-        holder = self._changes if batch in self._changes.versions() else self._snapshots
+        holder = self._changes if self._changes.versions(batch + 1, batch - 1) else self._snapshots
         return holder.read([batch]).select(self._columns)
 
     def replaced_by(self, batch: int) -> DataFrame:
-        """The rows that one batch replaced, as they stood before it."""
-        return self.read(before=batch).join(measured_keys(self.upserted_by(batch), self._keys), self._keys, "left_semi")
+        """The rows that one batch replaced, as they stood before it. Other keys' rows are dropped at the scan."""
+        snapshot, batches = self._parts(before=batch)
+        stored = self._snapshots.read(snapshot).unionByName(self._changes.read(batches), allowMissingColumns=True)
+        touched = stored.join(measured_keys(self.upserted_by(batch), self._keys), self._keys, "left_semi")
+        return first_per_key(touched, self._keys, [F.desc_nulls_last("_batch")]).select(self._columns)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither reading the table nor replaying its last batch needs, for a retention rule."""
+        [kept] = self._snapshots.newest(before=self.last_batch()) or [-1]
+        old_snapshots, old_changes = self._snapshots.versions(before=kept), self._changes.versions(before=kept + 1)
+        return self._snapshots.folders(old_snapshots) + self._changes.folders(old_changes)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, at most one per key. Repeating a numbered batch does nothing."""
@@ -88,5 +99,5 @@ class KeyedTable:
         return has_grown or len(batches) >= MAX_PENDING_BATCHES
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.versions(before)[-1:]
-        return snapshot, [batch for batch in self._changes.versions(before) if batch > max(snapshot, default=-1)]
+        snapshot = self._snapshots.newest(before)
+        return snapshot, self._changes.versions(before, after=max(snapshot, default=-1))

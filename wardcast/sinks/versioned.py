@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast import files
-from wardcast.runtime import small_frame
+from wardcast.runtime import parallelism, small_frame
+from wardcast.sinks.buckets import bucketed_table
+
+_FOLDER = re.compile(r"(\d+)-(\w+?)(?:-(\d+)-buckets)?")
 
 
 @dataclass(frozen=True)
@@ -18,46 +23,69 @@ class VersionedTable:
     """Write-once versions of a table, for one writer at a time.
 
     Every attempt gets a folder of its own and counts only when Spark has marked it as complete. A
-    stopped write is therefore never seen, and nothing is ever overwritten or removed.
+    stopped write is therefore never seen, and nothing is ever overwritten or removed. With ``bucket_by``
+    each version is bucketed by those columns, so that a join on them does not shuffle it.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
+    bucket_by: Sequence[str] = ()
+
+    def versions(self, before: int | None = None, after: int = -1) -> list[int]:
+        return sorted({version for version, _ in self._complete(before, after)})
 
-    def versions(self, before: int | None = None) -> list[int]:
-        return sorted(number for number in self._folders() if before is None or number < before)
+    def newest(self, before: int | None = None) -> list[int]:
+        """The newest version, or the newest one before a number, if there is one. Older ones are not looked into."""
+        return [version for version, _ in islice(self._complete(before), 1)]
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Store the rows as the next version, or as the given one unless that exists already."""
-        stored = self.versions()
         if version is None:
-            version = max(stored, default=-1) + 1
-        if version not in stored:
-            writer = rows.select(*self.schema.names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-                files.join(self.location, f"{version:06d}-{uuid.uuid4().hex}")
-            )
+            version = max(self.newest(), default=-1) + 1
+        if self.versions(version + 1, version - 1):
+            return version
+        rows, folder = rows.select(*self.schema.names), files.join(self.location, f"{version:06d}-{uuid.uuid4().hex}")
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.bucket_by:
+            buckets = parallelism(self.spark)
+            name = self._catalog_name(f"{folder}-{buckets}-buckets", buckets, marked)
+            rows.repartition(buckets, *self.bucket_by).write.insertInto(name)
+        else:
+            rows.write.options(**marked).parquet(folder)
         return version
 
     def read(self, versions: Iterable[int]) -> DataFrame:
         """The rows of these versions together."""
-        folders = self._folders()
-        paths = [folders[version] for version in versions]
-        if not paths:
+        folders = self.folders(versions)
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        buckets = _FOLDER.fullmatch(folders[0].rpartition("/")[2])[3]
+        if self.bucket_by and buckets and len(folders) == 1:
+            return self.spark.table(self._catalog_name(folders[0], int(buckets), {}))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def size(self, versions: Iterable[int]) -> int:
         """The bytes that these versions take up."""
-        folders = self._folders()
-        return sum(files.size(self.spark, folders[version]) for version in versions)
+        return sum(files.size(self.spark, folder) for folder in self.folders(versions))
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one before a number; no rows if there is none."""
-        return self.read(self.versions(before)[-1:])
+        """The rows of the :meth:`newest` version; none if there is none."""
+        return self.read(self.newest(before))
+
+    def folders(self, versions: Iterable[int]) -> list[str]:
+        versions = list(versions)
+        found = dict(self._complete(max(versions) + 1, min(versions) - 1)) if versions else {}
+        return [found[version] for version in versions]
+
+    def _complete(self, before: int | None, after: int = -1) -> Iterator[tuple[int, str]]:
+        """The versions in a range with their folders, newest first."""
+        names = filter(None, map(_FOLDER.fullmatch, files.children(self.spark, self.location)))
+        for version, name in sorted(((int(match[1]), match[0]) for match in names), reverse=True):
+            folder = files.join(self.location, name)
+            in_range = after < version and (before is None or version < before)
+            if in_range and files.exists(self.spark, files.join(folder, "_SUCCESS")):
+                yield version, folder
 
-    def _folders(self) -> dict[int, str]:
-        markers = files.glob(self.spark, files.join(self.location, "[0-9]*-*", "_SUCCESS"))
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    def _catalog_name(self, folder: str, buckets: int, options: dict[str, str]) -> str:
+        return bucketed_table(self.spark, folder, self.schema.toNullable().toDDL(), self.bucket_by, buckets, options)

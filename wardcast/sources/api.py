@@ -48,12 +48,11 @@ def audited_records(pages: DataFrame, members: Sequence[str]) -> DataFrame:
     """
     if unknown := [member for member in members if member not in MEMBER_TYPES]:
         raise SchemaMismatch(f"records have no such fields: {unknown}")
-    typed = [f"{_typed_sql(f'record.fields.{member}', MEMBER_TYPES[member])} AS {member}" for member in members]
     of_page = ("page_id", "fetched_at", "status_code", "outcome")
     return (
         _audited(pages, _decoded_page(members))
         .select(*of_page, F.posexplode_outer("records").alias("position", "record"))
-        .selectExpr(*of_page, "position + 1 AS record_no", *typed)
+        .selectExpr(*of_page, "position + 1 AS record_no", *_typed_members(members))
     )
 
 
@@ -63,20 +62,40 @@ def flatten_cases(pages: DataFrame) -> DataFrame:
     return records.drop("status_code", "outcome").withColumnsRenamed(FULL_NAMES)
 
 
+def pages_and_cases(pages: DataFrame) -> DataFrame:
+    """From one parse, each page's audit and after it its records as in :func:`flatten_cases`.
+
+    The page's own row has no ``record_no``. It keeps the ``body`` only if that is unusable.
+    """
+    audited = _audited(pages, _decoded_page(list(MEMBER_TYPES)))
+    of_page = ("page_id", "fetched_at", "status_code", "body", "outcome", "n_records")
+    rows = F.posexplode(F.concat(F.array(F.lit(None)), F.coalesce("records", F.array()))).alias("position", "record")
+    return (
+        audited.withColumn("body", F.when(F.col("n_records").isNull(), F.col("body")))
+        .select(*of_page, rows)
+        .selectExpr(*of_page, "nullif(position, 0) AS record_no", *_typed_members(list(MEMBER_TYPES)))
+        .withColumnsRenamed(FULL_NAMES)
+    )
+
+
 def fetch_day() -> Column:
     return F.col("fetched_at").cast("date")
 
 
 def _usable_page(record_type: str) -> Column:
     """The page's ``nhits`` and ``records``; null if it is unusable or a record is not of this type."""
-    # Spark stops reading at the end of the first JSON value. Framing the body makes the parser go
-    # on to the end, which exposes trailing text and second documents.
-    framed = F.expr("""if(status_code = 200, '{"pages":[' || body || '],"closed":true}', NULL)""")
-    schema = f"pages array<struct<nhits: variant, records: array<{record_type}>>>, closed boolean, corrupt string"
+    # Spark stops reading at the end of the first JSON value. Framing the body makes the parser go on to
+    # the end, which exposes trailing text and second documents. A body could close the frame and open
+    # another, but it cannot forge the seals on either side of it, since they are its own hash.
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit('{"pages":[{"_seal":'), seal, F.lit("},"), "body", F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    framed = F.when(F.col("status_code") == 200, sealed)
+    schema = f"pages array<struct<nhits: variant, records: array<{record_type}>, _seal: string>>, corrupt string"
 
     def only_page(parsed: Column) -> Column:
-        page = F.get(parsed["pages"], 0)
-        is_one_document = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["pages"]) == 1)
+        opening, page, closing = (F.get(parsed["pages"], place) for place in range(3))
+        is_sealed = (opening["_seal"] == closing["_seal"]) & (closing["_seal"] == seal.cast("string"))
+        is_one_document = parsed["corrupt"].isNull() & (F.size(parsed["pages"]) == 3) & is_sealed
         return F.when(is_one_document & page["records"].isNotNull(), page)
 
     return with_value(F.from_json(framed, schema, _STRICT_JSON), only_page)
@@ -87,9 +106,13 @@ def _decoded_page(members: Sequence[str]) -> Column:
     raw_types = ", ".join(f"{member}: {_raw_type(MEMBER_TYPES[member])}" for member in members)
     record_type = f"struct<fields: struct<{raw_types}>>"
 
+    def decode(text: Column, element: Column) -> Column:
+        return F.when(~F.schema_of_variant(element).eqNullSafe("STRING"), F.from_json(text, record_type, _STRICT_JSON))
+
     def decode_each(page: Column) -> Column:
-        records = F.transform(page["records"], lambda text: F.from_json(text, record_type, _STRICT_JSON))
-        return page.withField("records", records)
+        # As text, an object looks the same as a string that holds one; as a variant it does not.
+        elements = F.try_variant_get(F.try_parse_json("body"), "$.records", "array<variant>")
+        return page.withField("records", F.zip_with(page["records"], F.coalesce(elements, F.array()), decode))
 
     return F.coalesce(_usable_page(record_type), with_value(_usable_page("string"), decode_each))
 
@@ -115,6 +138,10 @@ def _raw_type(kind: DataType) -> str:
     return "variant" if isinstance(kind, IntegralType) else "string"
 
 
+def _typed_members(members: Sequence[str]) -> list[str]:
+    return [f"{_typed_sql(f'record.fields.{member}', MEMBER_TYPES[member])} AS {member}" for member in members]
+
+
 def _typed_sql(raw: str, kind: DataType) -> str:
     if isinstance(kind, DateType):
         return iso_date_sql(raw)

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row for each value of a numeric key, over all batches. Rows that share the key must be copies.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch that first brings it.
 
-    On a stream, ``dropDuplicates`` shuffles every copy to the one task that owns its key. Each task
-    therefore first thins out the copies among its own rows, so a flood of them is never shuffled.
+    On a stream, ``dropDuplicates`` shuffles every copy to the one task that owns its key, whereas an
+    aggregate combines a flood of copies before the shuffle. A batch has one timestamp, also when it is
+    replayed, so a row is new as long as all its copies have the same.
     """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, first_rows = np.unique(chunk[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield chunk.take(first_rows)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

@@ -1,7 +1,8 @@
 """Streams that only append: landed updates, CSV lines, service responses and scoring requests.
 
 None of them keeps state or sets a watermark, so no row is ever dropped for coming late. Each function
-takes in what has landed and returns its tables as they then stand.
+takes in what has landed and returns its tables as they then stand. Running accounts are stored too: a
+second stream counts the rows that the first has newly written.
 """
 
 from __future__ import annotations
@@ -9,68 +10,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast import files
 from wardcast.models.risk import RiskModel
-from wardcast.operators.cohort import is_complete, positives
-from wardcast.schema import MODEL_COLUMNS, PUBLISHED_ON, SUBJECT_SCHEMA, conform
-from wardcast.sinks.history import PARTITION
+from wardcast.operators.cohort import is_complete, is_positive
+from wardcast.schema import CASE_COLUMNS, MODEL_COLUMNS, PUBLISHED_ON, SUBJECT_SCHEMA, conform
+from wardcast.sinks.history import PARTITION, balanced_by_day
 from wardcast.sinks.report import Report
 from wardcast.sources import api, case_csv
-from wardcast.sources.tables import read_or_empty
-from wardcast.streaming.runner import appending, run_until_idle
+from wardcast.streaming.runner import AppendedTable
 
-
-def _stored(stream: DataFrame, location: str, table: str) -> DataFrame:
-    return read_or_empty(stream.sparkSession, files.join(location, table), stream.schema)
+POSITIVES, USED, SET_ASIDE = "positives", "used", "set_aside"
 
 
 def ingest_history(updates: DataFrame, location: str) -> DataFrame:
     """Add every delivered update to the history, under the day on which it was published."""
-    dated = updates.withColumn(PARTITION, F.col(PUBLISHED_ON))
-    run_until_idle(updates.sparkSession, appending(dated, location, "history", PARTITION))
-    return _stored(dated, location, "history")
+    dated = balanced_by_day(updates.withColumn(PARTITION, F.col(PUBLISHED_ON)))
+    return AppendedTable.catch_up(dated, location, "history", PARTITION).read()
 
 
 def ingest_csv_lines(lines: DataFrame, location: str) -> Report:
     """Check CSV lines as they land: typed ``cases``, a ``quarantine``, and an ``account`` of each file.
 
-    All three are views of one table partitioned by status, so they can never disagree.
+    The first two are partitions of one table and the account is counted from it, so they cannot disagree.
     """
-    checked = case_csv.for_storage(case_csv.check_lines(lines))
-    run_until_idle(lines.sparkSession, appending(checked, location, "lines", "status"))
-    stored = _stored(checked, location, "lines")
-
-    status = F.col("status")
-    account = stored.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(status == name).alias(f"n_{name}") for name in case_csv.STATUSES),
-        F.count_if((status == case_csv.ACCEPTED) & ~is_complete(MODEL_COLUMNS)).alias("n_incomplete"),
-    )
+    table = AppendedTable.catch_up(case_csv.for_storage(case_csv.check_lines(lines)), location, "lines", "status")
+
+    def count(stored: DataFrame) -> DataFrame:
+        status = F.col("status")
+        return stored.groupBy("file_id").agg(
+            F.count("*").alias("n_lines"),
+            *(F.count_if(status == name).alias(f"n_{name}") for name in case_csv.STATUSES),
+            F.count_if((status == case_csv.ACCEPTED) & ~is_complete(MODEL_COLUMNS)).alias("n_incomplete"),
+        )
+
+    account, stored = table.account(count, ["file_id"]), table.read()
     return {"cases": case_csv.accepted(stored), "quarantine": case_csv.rejected(stored), "account": account}
 
 
 def ingest_api_pages(pages: DataFrame, location: str) -> Report:
-    """Store the ``positives`` of landed responses, ``set_aside`` unusable ones, and keep a daily ``account``."""
-    records = positives(api.flatten_cases(pages)).withColumn(PARTITION, api.fetch_day())
-    failed = F.col("n_records").isNull()
-    log = api.audit_pages(pages).withColumns(
-        {"body": F.when(failed, F.col("body")), "shelf": F.when(failed, "set_aside").otherwise("used")}
-    )
-    run_until_idle(
-        pages.sparkSession,
-        appending(records, location, "positives", PARTITION),
-        appending(log, location, "pages", "shelf"),
-    )
-    records, log = _stored(records, location, "positives"), _stored(log, location, "pages")
+    """Store the ``positives`` of landed responses, ``set_aside`` unusable ones, and keep a daily ``account``.
 
-    found = records.groupBy(F.col(PARTITION).alias("fecha")).agg(F.count("*").alias("n_positive"))
-    fetched = log.groupBy(api.fetch_day().alias("fecha")).agg(
-        F.count("*").alias("n_pages"), F.count_if(failed).alias("n_failed"), F.sum("n_records").alias("n_records")
+    Each body is parsed once, into one table that is partitioned by ``shelf`` and by day.
+    """
+    is_page, failed = F.col("record_no").isNull(), F.col("n_records").isNull()
+    shelved = (
+        api.pages_and_cases(pages)
+        .where(is_page | is_positive())
+        .withColumn("shelf", F.when(~is_page, POSITIVES).when(failed, SET_ASIDE).otherwise(USED))
+        .withColumn(PARTITION, api.fetch_day())
     )
+    table = AppendedTable.catch_up(balanced_by_day(shelved), location, "responses", "shelf", PARTITION)
+    shelf = F.col("shelf")
+
+    def count(stored: DataFrame) -> DataFrame:
+        return stored.groupBy(F.col(PARTITION).alias("fecha")).agg(
+            F.count_if(shelf != POSITIVES).alias("n_pages"),
+            F.count_if(shelf == SET_ASIDE).alias("n_failed"),
+            F.sum(F.when(shelf == USED, F.col("n_records")).otherwise(0)).alias("n_records"),
+            F.count_if(shelf == POSITIVES).alias("n_positive"),
+        )
+
+    account, stored = table.account(count, ["fecha"]), table.read()
+    of_record = ("page_id", "fetched_at", "record_no", *CASE_COLUMNS, PARTITION)
     return {
-        "positives": records,
-        "set_aside": log.where("shelf = 'set_aside'").select(*pages.columns, "outcome"),
-        "account": fetched.join(found, "fecha", "left").fillna(0),
+        POSITIVES: stored.where(shelf == POSITIVES).select(*of_record),
+        SET_ASIDE: stored.where(shelf == SET_ASIDE).select(*pages.columns, "outcome"),
+        "account": account,
     }
 
 
@@ -79,9 +83,11 @@ def score_requests(subjects: DataFrame, model: RiskModel, location: str) -> Repo
     scored = model.score(conform(subjects, SUBJECT_SCHEMA)).select(
         "subject_id", "requested_at", "status", "p1", "prediction"
     )
-    run_until_idle(subjects.sparkSession, appending(scored, location, "scores"))
-    scores = _stored(scored, location, "scores")
-    daily_risk = scores.groupBy(F.col("requested_at").cast("date").alias("fecha"), "status").agg(
-        F.count("*").alias("n"), F.avg("p1").alias("mean_p1")
-    )
-    return {"scores": scores, "daily_risk": daily_risk}
+    table = AppendedTable.catch_up(scored, location, "scores")
+
+    def add_up(scores: DataFrame) -> DataFrame:
+        days = scores.groupBy(F.col("requested_at").cast("date").alias("fecha"), "status")
+        return days.agg(F.count("*").alias("n"), F.sum("p1").alias("sum_p1"))
+
+    totals = table.account(add_up, ["fecha", "status"])
+    return {"scores": table.read(), "daily_risk": totals.selectExpr("fecha", "status", "n", "sum_p1 / n AS mean_p1")}

@@ -6,14 +6,19 @@ as first load, as daily increment and as recovery after a failure.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wardcast import files
+from wardcast.sinks.history import STREAM_LOG
 from wardcast.sinks.keyed import KeyedTable
+from wardcast.sinks.totals import RunningTotals
+from wardcast.sources.tables import read_or_empty
 
 # State with an entry per case or per score is kept on disk rather than on the heap, and only its
 # changes are uploaded with each batch.
@@ -25,11 +30,53 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Summary = Callable[[DataFrame], DataFrame]
 
-def appending(stream: DataFrame, location: str, table: str, *partition_by: str) -> DataStreamWriter:
-    """A writer that appends to ``location/table``. The sink's own log makes every row appear once."""
-    writer = stream.writeStream.format("parquet").option("path", files.join(location, table))
-    return _checkpointed(writer, location, table).partitionBy(*partition_by)
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """The table ``location/name`` of a stream that only appends. The sink's own log makes every row appear once."""
+
+    spark: SparkSession
+    location: str
+    name: str
+    schema: StructType
+
+    @classmethod
+    def catch_up(cls, stream: DataFrame, location: str, name: str, *partition_by: str) -> AppendedTable:
+        """Append what has landed. A table that batch jobs wrote is refused, since the log would hide its rows."""
+        spark, folder = stream.sparkSession, files.join(location, name)
+        if (stored := files.children(spark, folder)) and STREAM_LOG not in stored:
+            raise ValueError(f"{folder} was not written by a stream")
+        writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+        run_until_idle(spark, _checkpointed(writer, location, name))
+        return cls(spark, location, name, stream.schema)
+
+    def read(self) -> DataFrame:
+        return read_or_empty(self.spark, files.join(self.location, self.name), self.schema)
+
+    def account(self, summarise: Summary, keys: Sequence[str]) -> DataFrame:
+        """Running totals of the table, stored in ``location/account``. Only its new files are read."""
+        appended = self.spark.readStream.schema(self.schema).parquet(files.join(self.location, self.name))
+        return keep_totals(appended, summarise, keys, self.location, "account")
+
+
+def keep_totals(
+    stream: DataFrame, summarise: Summary, keys: Sequence[str], location: str, name: str, large_state: bool = False
+) -> DataFrame:
+    """Add the summary of each batch's new rows to the totals in ``location/name``, and return those."""
+    spark = stream.sparkSession
+    totals = RunningTotals(spark, files.join(location, name), summarise(stream).schema, keys)
+
+    def add(rows: DataFrame, batch: int) -> None:
+        if batch > totals.last_batch():
+            totals.add(summarise(rows), batch)
+        else:
+            _run_to_the_end(rows)
+
+    writer = _checkpointed(stream.writeStream.outputMode("update").foreachBatch(add), location, name)
+    run_until_idle(spark, writer, large_state=large_state)
+    return totals.read()
 
 
 def upserting(
@@ -41,8 +88,7 @@ def upserting(
         if batch > table.last_batch():
             table.upsert(changed, batch)
         else:
-            # Stored before a failure. The batch must still run to its end for Spark to save its state.
-            changed.write.format("noop").mode("append").save()
+            _run_to_the_end(changed)
         if after_batch:
             after_batch(batch)
 
@@ -65,6 +111,11 @@ def run_until_idle(spark: SparkSession, *writers: DataStreamWriter, large_state:
             query.stop()
 
 
+def _run_to_the_end(replayed: DataFrame) -> None:
+    """A batch that was stored before a failure must still be computed for Spark to save its state."""
+    replayed.write.format("noop").mode("append").save()
+
+
 def _checkpointed(writer: DataStreamWriter, location: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", files.join(location, "checkpoints", name))
 

@@ -21,7 +21,7 @@ from wardcast.sinks.keyed import KeyedTable
 from wardcast.sinks.versioned import VersionedTable
 from wardcast.spec import HOSPITALISATION
 from wardcast.streaming.deliveries import first_deliveries
-from wardcast.streaming.runner import run_until_idle, upserting
+from wardcast.streaming.runner import keep_totals, run_until_idle, upserting
 
 _RATES = "flag string, n_with bigint, n_hospitalised bigint, rate double"
 
@@ -42,11 +42,13 @@ def _newest(columns: Sequence[str]) -> Column:
 
 
 def track_current_cases(updates: DataFrame, location: str, columns: Sequence[str] = CASE_COLUMNS[1:]) -> DataFrame:
-    """Each case's newest version, with the number of different versions that it has had."""
+    """Each case's newest version, with the number of different versions that it has had.
+
+    A case's state is that version and the eight-byte ids of its others. Copies combine before the shuffle.
+    """
     current = (
-        first_deliveries(updates.select(CASE_ID, PUBLISHED_ON, UPDATE_ID, *columns), UPDATE_ID)
-        .groupBy(CASE_ID)
-        .agg(_newest(columns), F.count("*").alias("n_versions"))
+        updates.groupBy(CASE_ID)
+        .agg(_newest(columns), F.size(F.collect_set(UPDATE_ID)).cast("long").alias("n_versions"))
         .select(CASE_ID, "newest.*", "n_versions")
         .select(CASE_ID, UPDATE_ID, PUBLISHED_ON, *columns, "n_versions")
     )
@@ -68,8 +70,12 @@ def track_daily_confusion(scores: DataFrame, location: str) -> DataFrame:
         "score_id", "scorer", F.col("scored_at").cast("date").alias("fecha"), "score", OUTCOME
     )
     keys = ["scorer", "fecha"]
-    cells = confusion.confusion_cells(as_tally(first_deliveries(usable, "score_id")), keys)
-    return _keep_current(cells.select("*", confusion.accuracy()), keys, location, "daily_confusion", large_state=True)
+
+    def count(new_scores: DataFrame) -> DataFrame:
+        return confusion.confusion_cells(as_tally(new_scores), keys)
+
+    cells = keep_totals(first_deliveries(usable), count, keys, location, "daily_confusion", large_state=True)
+    return cells.select("*", confusion.accuracy())
 
 
 def track_condition_rates(updates: DataFrame, location: str) -> DataFrame:
