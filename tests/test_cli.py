@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -18,12 +19,14 @@ from wardcast.plans import cohort_sql, history_sql, ingest_sql, profile_sql, str
 from wardcast.schema import SchemaMismatch
 from wardcast.sources.tables import read_table
 
+BAD_LINES = ["cut,off", invented.csv_line(invented.case(edad="N/D"))]
+
 
 @pytest.fixture(scope="module")
 def case_csv(tmp_path_factory) -> Path:
     path = tmp_path_factory.mktemp("csv") / "cases.csv"
     lines = map(invented.csv_line, invented.awkward_tables()["case_records"])
-    path.write_text("\n".join([invented.HEADER, *lines]), encoding="utf-8")
+    path.write_text("\n".join([invented.HEADER, *lines, *BAD_LINES]), encoding="utf-8")
     return path
 
 
@@ -40,9 +43,8 @@ def written(spark, tmp_path) -> Callable:
 
 def test_ingest_csv(run, written):
     run("ingest-csv --input {csv} --output {tmp}")
-    ids = [row["id_registro"] for row in invented.awkward_tables()["case_records"]]
-    good = sum(0 <= key < 10**18 for key in ids)
-    assert_same_rows(written("lines").groupBy("status").count(), [("accepted", good), ("rejected", len(ids) - good)])
+    expected = [("accepted", len(invented.awkward_tables()["case_records"])), ("rejected", len(BAD_LINES))]
+    assert_same_rows(written("lines").groupBy("status").count(), expected)
 
 
 def test_api_commands(spark, run, written, awkward_dir):
@@ -96,6 +98,10 @@ def test_the_tables_of_a_training_report_agree(run, written, capsys):
     terms = {row.term for row in written("coefficients").collect()}
     assert terms == {"intercept", "diabetes=NO", "diabetes=SI", "edad"}
 
+    cases = invented.awkward_tables()["case_records"]
+    used = sum(None not in (row["tipo_paciente"], row["edad"], row["diabetes"], row["epoc"]) for row in cases)
+    assert_same_rows(written("input"), [(len(cases) + len(BAD_LINES), len(BAD_LINES), len(cases) - used, used)])
+
     summary = written("summary")
     confusion = written("confusion").where("side = 'test'").select("label", "pred_0", "pred_1")
     assert_same_rows(confusion, summary.select("label", "test_pred_0", "test_pred_1").collect())
@@ -153,10 +159,29 @@ def test_from_merged_updates_to_scores(spark, run, written, awkward_dir, tmp_pat
     columns, people = ["subject_id", "status", "p1", "prediction"], read_table(spark, awkward_dir, "test_subjects")
     expected = ModelStore(spark, str(tmp_path / "models")).load().score(people).select(columns).collect()
     exported = PipelineModel.load(str(tmp_path / "exported")).transform(people)
+    exported = exported.withColumn("prediction", exported.prediction.cast("int"))
     for scores in (written("batch/scores"), written("stream/scores"), exported):
         assert_same_rows(scores.select(columns), expected)
 
 
+def test_monitoring_commands(run, written):
+    model = " --input {csv} --multiline --formula tipo_paciente~edad+diabetes"
+    run("backtest --output {tmp}/months" + model)
+    run("compare-admissions --output {tmp}/places" + model)
+    assert written("months/months").isEmpty()
+    for _, observed, expected in written("places/admissions").groupBy("level").sum("observed", "expected").collect():
+        assert observed == pytest.approx(expected)
+
+
+def test_train_classifier(run, written):
+    run("train-classifier --input {csv} --output {tmp} --formula tipo_paciente~edad+diabetes")
+    assert dict(written("lines").collect())["rejected"] == len(BAD_LINES)
+    assert set(dict(written("coefficients").collect())) == {"intercept", "diabetes=NO", "diabetes=SI", "edad"}
+    tested = written("scores").where("status = 'test'").collect()
+    area = auroc(*np.array([(row.label, row.probability[1]) for row in tested]).T)
+    assert written("evaluation").first().auroc_test == pytest.approx(area)
+
+
 def test_stream(run, written, awkward_dir):
     run("stream --job history --landing {data}/case_updates.* --location {tmp}")
     assert_matches_sql(written("history").drop("particion"), "SELECT * FROM case_updates", awkward_dir)

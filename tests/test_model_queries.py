@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tests import invented
 from tests.brute_force import Logit, auroc, is_training, key_buckets, labels, log_loss
 from tests.comparing import assert_same_rows, duck
 from wardcast.jobs.modelling import TRIALS
-from wardcast.plans import features, modelling, streams
+from wardcast.plans import features, modelling, monitoring, streams
 from wardcast.plans.catalogue import named_queries
 from wardcast.plans.features_sql import AGE_ANOVA_TEST_SQL, CHISQ_FEATURE_SELECTION_SQL
 from wardcast.plans.history_sql import CURRENT_CASES_UPSERT_SQL
-from wardcast.plans.ingest_sql import CSV_CASE_INGEST_SQL
+from wardcast.plans.ingest_sql import CHECKED_LINES, CSV_CASE_INGEST_SQL
 from wardcast.plans.inputs_sql import IS_COMPLETE, IS_POSITIVE
 from wardcast.spec import HOSPITALISATION
 
@@ -79,6 +82,65 @@ def test_inference_and_goodness_of_fit(spark, data_dir):
     assert_same_rows(modelling.glm_fit_summary(spark, data_dir), [summary])
 
 
+def test_unscaled_fits_reach_the_optimum_despite_an_absurd_age(spark, tmp_path):
+    tables = invented.awkward_tables()
+    tables["case_records"].append(invented.case(8_888, edad=999_999_999, tipo_paciente="HOSPITALIZADO"))
+    data_dir = invented.write_tables(tmp_path, tables)
+    options = {"weighted": False, "scaled": False}
+    test_coefficients_are_the_optimum(spark, data_dir, modelling.unweighted_logit_coefficients, options)
+    test_inference_and_goodness_of_fit(spark, data_dir)
+    rows = fetch(data_dir)
+    assert_summary_is_plausible(modelling.unweighted_trial_job(spark, data_dir).collect(), rows, Logit(rows, **options))
+
+
+def test_every_line_is_accounted_for_and_scored_by_the_saved_classifier(spark, data_dir):
+    lines = fetch(data_dir, f"(WITH {CHECKED_LINES} SELECT * FROM checked)", "true").set_index("line_id")
+    status = pd.Series("incomplete", lines.index).mask(lines["reason"].notna(), "rejected")
+    status = status.mask(lines["skipped"], "skipped")
+    rows = fetch(data_dir, f"({CSV_CASE_INGEST_SQL})", IS_COMPLETE)
+    expected = [(line_id, fate, None, None, None, None) for line_id, fate in status.drop(rows["line_id"]).items()]
+    model = Logit(rows[is_training(rows)])
+    outcomes = zip(is_training(rows), labels(rows).tolist(), or_none(model.risk(rows)), model.log_odds(rows))
+    for line_id, (trains, label, p1, log_odds) in zip(rows["line_id"].tolist(), outcomes):
+        scores = (None,) * 3 if p1 is None else (p1, log_odds, int(p1 > 0.5))
+        expected.append((line_id, "train" if trains else "unseen" if p1 is None else "test", label, *scores))
+    assert_same_rows(modelling.portable_classifier_job(spark, data_dir), expected, CLOSE)
+
+
+def test_monthly_backtest(spark, tmp_path):
+    cases = invented.awkward_tables()["case_records"]
+    months = [date(2020, 3, 1)] * 3 + [date(2020, 5, 1), date(2021, 1, 1)]
+    cases = [row | {"fecha_ingreso": months[place % 5].replace(day=1 + place % 28)} for place, row in enumerate(cases)]
+    cases += [invented.case(fecha_ingreso=day) for day in (None, date(2019, 1, 31), date(2019, 2, 1))]
+    cases += [invented.case(sexo="OTRO", fecha_ingreso=date(2021, 1, 9))]
+    data_dir = invented.write_tables(tmp_path, {"case_records": cases})
+
+    rows = fetch(data_dir).dropna(subset="fecha_ingreso")
+    month_of, expected = rows["fecha_ingreso"].map(lambda day: day.date().replace(day=1)), []
+    for month in sorted(set(month_of))[1:]:
+        train, arrived = rows[month_of < month], rows[month_of == month]
+        test = arrived[np.all([arrived[name].isin(train[name]) for name in HOSPITALISATION.categorical], axis=0)]
+        measures = (None, None)
+        if labels(train).any():
+            risk = Logit(train).risk(test).round(12)
+            measures = (auroc(labels(test), risk), log_loss(labels(test), risk))
+        expected.append((month, len(train), len(arrived) - len(test), len(test), int(labels(test).sum()), *measures))
+    assert [row[-1] is None for row in expected] == [True, True, False, False] and expected[-1][2] == 1
+    assert_same_rows(monitoring.monthly_backtest_job(spark, data_dir), expected, CLOSE)
+
+
+def test_risk_adjusted_admissions(spark, data_dir):
+    rows, totals = fetch(data_dir), defaultdict(lambda: np.zeros(3))
+    places = rows[["entidad_residencia", "municipio_residencia", "sector"]].astype(object)
+    places = places.where(places.notna(), None).itertuples(index=False)
+    for (state, town, sector), label, risk in zip(places, labels(rows), Logit(rows, weighted=False).risk(rows)):
+        totals["state", state, None, None] += 1, label, risk
+        totals["municipality", state, town, None] += 1, label, risk
+        totals["sector", None, None, sector] += 1, label, risk
+    expected = [(*group, int(n), int(seen), risk, seen / risk) for group, (n, seen, risk) in totals.items()]
+    assert_same_rows(monitoring.risk_adjusted_admissions_job(spark, data_dir), expected, CLOSE)
+
+
 def test_holdout_predictions_come_from_training_rows_alone(spark, data_dir):
     rows = fetch(data_dir)
     test = rows[~is_training(rows)]
@@ -286,6 +348,7 @@ def test_full_study_gathers_every_stage(spark, data_dir, sample_dir):
 @pytest.mark.parametrize(
     "query",
     [query for query in named_queries().values() if query.__module__ == modelling.__name__]
+    + [monitoring.risk_adjusted_admissions_job]
     + [streams.stream_subject_scoring],
 )
 def test_data_without_an_optimum_does_not_fail(spark, request, query, tables):

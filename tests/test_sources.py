@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import math
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,8 +12,9 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_same_rows
 from tests.invented import HEADER, case, csv_line, frame, page, record, subject
 from wardcast.jobs.ingest import API_COHORT_FIELDS, build_api_cohort, load_case_csv
+from wardcast.jobs.modelling import report_inference_on_csv
 from wardcast.schema import CASE_COLUMNS, SUBJECT_SCHEMA, SchemaMismatch, conform
-from wardcast.sources import api, case_csv
+from wardcast.sources import api, case_csv, csv_files
 
 
 def test_a_folder_of_csv_files_is_read_exactly(spark, tmp_path):
@@ -22,14 +24,14 @@ def test_a_folder_of_csv_files_is_read_exactly(spark, tmp_path):
     joined_from_two = "\n".join([HEADER, csv_line(cases[2], csv.QUOTE_ALL), HEADER, csv_line(cases[3])])
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(joined_from_two.encode()))
 
-    checked = case_csv.read_case_csv(spark, tmp_path.as_uri())
+    checked = csv_files.read_case_csv(spark, tmp_path.as_uri())
     assert_same_rows(case_csv.accepted(checked).select(*CASE_COLUMNS), frame(spark, "case_records", cases).collect())
     assert case_csv.rejected(checked).isEmpty()
 
 
 def test_the_header_says_where_each_column_is(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ORIGEN,EDAD,OTRA COM,TIPO PACIENTE\nx,61,SI,HOSPITALIZADO\n")
-    checked = case_csv.read_case_csv(spark, str(tmp_path), required=["edad"])
+    checked = csv_files.read_case_csv(spark, str(tmp_path), required=["edad"])
     found = case_csv.accepted(checked).select("edad", "otra_complicacion", "tipo_paciente", "sexo")
     assert_same_rows(found, [(61, "SI", "HOSPITALIZADO", None)])
 
@@ -37,14 +39,56 @@ def test_the_header_says_where_each_column_is(spark, tmp_path):
 def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("DIABETES", "OTHER"))
     with pytest.raises(SchemaMismatch, match="diabetes"):
-        case_csv.read_case_csv(spark, str(tmp_path))
-
-
-def test_files_with_columns_in_different_orders_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line(case())}")
-    (tmp_path / "b.csv").write_text(f"{HEADER.replace('EPOC,ASMA', 'ASMA,EPOC')}\n{csv_line(case())}")
-    with pytest.raises(PySparkException, match="another order"):
-        case_csv.accepted(case_csv.read_case_csv(spark, str(tmp_path))).collect()
+        csv_files.read_case_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("EDAD,DIABETES,ASMA,ORIGEN\n1,SI,NO,x\n4,SI\n")
+    (tmp_path / "b b.csv").write_text('\n"EDAD",ASMA,DIABETES,FUENTE\n2,NO,SI,y\n', encoding="utf-8-sig")
+    (tmp_path / "c.csv").write_text("STATUS,DIABETES,EDAD\nz,SI,3\nSTATUS,DIABETES,EDAD\nz,SI,5,\n")
+    (tmp_path / "empty.csv").touch()
+    checked = csv_files.read_case_csv(spark, str(tmp_path), ["diabetes"], multiline)
+    found = case_csv.accepted(checked).select("edad", "diabetes", "asma", "origen", "fuente", "status_")
+    expected = [(1, "SI", "NO", "x", None, None), (2, "SI", "NO", None, "y", None), (3, "SI", None, None, None, "z")]
+    assert_same_rows(found, expected)
+    assert_same_rows(case_csv.rejected(checked).select("reason"), [("field_count",)] * 2)
+
+
+def test_the_file_whose_header_is_at_fault_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("EDAD,ASMA")
+    (tmp_path / "b.csv").write_text("EDAD,ASMA,asma")
+    with pytest.raises(SchemaMismatch, match=r"b.csv repeats \['asma'\]"):
+        csv_files.read_case_csv(spark, str(tmp_path), ["edad"])
+
+
+def test_columns_that_change_their_order_within_a_file_are_not_mixed_up(spark, tmp_path):
+    lines = [HEADER, csv_line(case()), HEADER.replace("EPOC,ASMA", "ASMA,EPOC"), csv_line(case())]
+    (tmp_path / "joined.csv").write_text("\n".join(lines))
+    with pytest.raises(PySparkException, match="change their order"):
+        case_csv.accepted(csv_files.read_case_csv(spark, str(tmp_path))).collect()
+
+
+def test_quoted_line_breaks_survive_on_request(spark, tmp_path):
+    places = ["two\nlines", 'a "b",\r\n\nc\rd', " #e\\ ", "\n"]
+    cases = [case(number, municipio_residencia=place) for number, place in enumerate(places)]
+    (tmp_path / "a.csv").write_bytes("\n".join([HEADER, *(csv_line(row, csv.QUOTE_ALL) for row in cases)]).encode())
+    checked = csv_files.read_case_csv(spark, str(tmp_path), multiline=True)
+    assert_same_rows(case_csv.records(checked).select(*CASE_COLUMNS), frame(spark, "case_records", cases).collect())
+
+
+def test_further_columns_get_the_type_of_all_their_values_and_can_be_modelled(spark, tmp_path):
+    doses = [(0, "AMBULATORIO")] * 4 + [(0, "HOSPITALIZADO")] + [(2, "AMBULATORIO"), (2, "HOSPITALIZADO")] * 2
+    (tmp_path / "in").mkdir()
+    lines = [f"{outcome},40,{dose},1,2020-01-01,7" for dose, outcome in doses] + ["AMBULATORIO,N/D,many,,,"]
+    (tmp_path / "in" / "a.csv").write_text("\n".join(["TIPO PACIENTE,EDAD,DOSIS 1,PESO,ALTA,CLAVE", *lines]))
+    (tmp_path / "in" / "b.csv").write_text("CLAVE,PESO,DOSIS 1,TIPO PACIENTE\n7b,1.5E-4,,AMBULATORIO")
+    report = report_inference_on_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), "tipo_paciente ~ dosis_1")
+    types = {"dosis_1": "int", "peso": "double", "alta": "date", "clave": "string"}
+    assert_same_rows(report["column_types"], types.items())
+    assert_same_rows(report["input"], [(11, 1, 1, 9)])
+    terms = [("intercept", math.log(1 / 4), math.sqrt(1 / 4 + 1)), ("dosis_1", math.log(4) / 2, math.sqrt(9 / 4) / 2)]
+    assert_same_rows(report["terms"].select("term", "estimate", "std_error"), terms)
 
 
 def test_bad_lines_are_quarantined_with_their_text_and_first_fault(spark, tmp_path):
@@ -55,7 +99,7 @@ def test_bad_lines_are_quarantined_with_their_text_and_first_fault(spark, tmp_pa
         csv_line(case(fecha_defuncion="9999-99-99")): "fecha_defuncion",
     }
     (tmp_path / "cases.csv").write_text("\n".join([HEADER, *faults, csv_line(case(7))]))
-    report = load_case_csv(case_csv.read_case_csv(spark, str(tmp_path / "cases.csv")), str(tmp_path / "out"))
+    report = load_case_csv(csv_files.read_case_csv(spark, str(tmp_path / "cases.csv")), str(tmp_path / "out"))
     assert_same_rows(report["quarantine"].select("line", "reason"), faults.items())
     assert_same_rows(report["cases"].select("id_registro"), [(7,)])
 
@@ -69,6 +113,19 @@ def test_responses_saved_as_files_are_read_as_pages(spark, tmp_path):
     assert_same_rows(api.flatten_cases(pages).select("id_registro", "entidad_residencia"), [(5, "RÍO")])
 
 
+def test_a_body_cannot_break_out_of_its_frame_or_pass_a_string_for_a_record(spark):
+    broken = [
+        '{"records":[]}],"x":[1',
+        '{"records":[{"fields":{"edad":3}}]}],"closed":true} junk',
+        '{"records":[]}],"pages":[{},{"records":[]}',
+        '{"records":[]},{}]}',
+    ]
+    pages = [page(number, body) for number, body in enumerate([['{"fields":{"edad":3}}', record(case())], *broken])]
+    pages = frame(spark, "api_pages", pages)
+    assert_same_rows(api.audit_pages(pages).select("outcome"), [("complete",)] + [("malformed",)] * 4)
+    assert_same_rows(api.flatten_cases(pages).select("record_no", "edad"), [(1, None), (2, 40)])
+
+
 def test_the_api_cohort_accounts_for_every_page_and_record(spark, tmp_path):
     records = [record(case()), record(case(edad=None)), record(case(resultado="Pendiente")), record(case(sector=None))]
     pages = [page(1, records), page(2, records, 503), page(3, None, None), page(4, "{"), page(5, [])]

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import MinMaxScaler, RFormula, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardcast.models import sparkml
@@ -96,3 +97,18 @@ def test_a_saved_vectoriser_encodes_odd_subjects_as_the_encoding_does(spark, awk
     assert encoded.columns == [*subjects.columns, "features"]
     found, expected = zip(*encoded.select(vector_to_array("features"), learned.dense()).collect())
     np.testing.assert_array_equal(found, np.array(expected, float))
+
+
+def test_the_saved_classifier_is_a_standard_one(spark, cohort, tmp_path):
+    model = train_on_rows(cohort).model
+    sparkml.classifier(spark, model).save(str(tmp_path / "classifier"))
+    saved = PipelineModel.load(str(tmp_path / "classifier"))
+    assert_same_rows(sparkml.terms_of(saved), model.terms, 1e-12)
+
+    points = curves.threshold_counts(cohort.withColumn("score", model.log_odds()), [])
+    area = BinaryClassificationEvaluator().evaluate(saved.transform(cohort))
+    assert area == pytest.approx(points.agg(curves.area_under_roc()).first().auroc, abs=1e-3)
+
+    stale = saved.transform(cohort).withColumns({"p1": F.lit(0.99), "status": F.lit("old")})
+    rescored = saved.transform(stale).select("id_registro", "status", "p1", F.col("prediction").cast("int"))
+    assert_same_rows(rescored, model.score(cohort).select(rescored.columns).collect())

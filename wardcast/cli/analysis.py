@@ -6,16 +6,17 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.cli.common import ALPHA, CASES, FORMULA, OUTPUT, command, option, read_cases, spec_of
-from wardcast.jobs import exploration, modelling, study
+from wardcast.cli.common import ALPHA, CASES, FORMULA, OUTPUT, command, option, read_cases, read_study
+from wardcast.jobs import exploration, modelling, monitoring, study
 from wardcast.models.validation import FOLDS
 from wardcast.operators.cohort import with_value_in
 from wardcast.operators.sampling import DEFAULT_SEED
 from wardcast.operators.series import CASE_AND_DEATH_DATES
 from wardcast.plans.catalogue import named_queries
-from wardcast.schema import CASE_ID, HOSPITALISED, MODEL_COLUMNS, RESULT, STATE
+from wardcast.schema import CASE_ID, HOSPITALISED, MODEL_COLUMNS, MUNICIPALITY, RESULT, SECTOR, STATE, VISIT_DATE
 from wardcast.sinks.report import write_report
-from wardcast.spec import StudySpec
+from wardcast.sources import case_csv
+from wardcast.spec import StudySpec, formula_columns
 
 SEED = option("--seed", "seed of the random 70/30 split", type=int, default=DEFAULT_SEED)
 
@@ -33,6 +34,7 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--top", "how many states to chart (default: %(default)s)", type=int, default=10),
     option("--states", "consider only these states", nargs="+", default=()),
     option("--date-columns", "the dates to chart (default: symptoms and deaths)", nargs="+", default=()),
+    option("--wide", "write tables with a column named after each state", action="store_true", default=False),
 )
 def state_series(spark: SparkSession, args: Namespace) -> None:
     """Write daily and cumulative series for the states with most positives."""
@@ -40,30 +42,29 @@ def state_series(spark: SparkSession, args: Namespace) -> None:
     cases = read_cases(spark, args, RESULT, STATE, *dates.values())
     if args.states:
         cases = with_value_in(cases, STATE, args.states)
-    exploration.chart_state_series(cases, args.output, args.top, dates)
+    chart = exploration.chart_states_by_name if args.wide else exploration.chart_state_series
+    chart(cases, args.output, args.top, dates)
 
 
 @command(*CASES, OUTPUT, FORMULA, ALPHA, SEED)
 def train_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the class-weighted hospitalisation model on all complete cases, and write its evaluation."""
-    spec = spec_of(args.formula)
-    cases = read_cases(spark, args, *spec.columns)
-    return modelling.train_and_report(cases, args.output, spec, args.alpha, args.seed)["summary"]
+    records, spec = read_study(spark, args, with_rejected=True)
+    is_rejected = case_csv.is_rejected() if args.format == "csv" else None
+    return modelling.train_and_report(records, args.output, spec, args.alpha, args.seed, is_rejected)["summary"]
 
 
 @command(*CASES, OUTPUT, FORMULA, SEED)
 def baseline_trial(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and evaluate the model without class weights or scaling."""
-    spec = spec_of(args.formula)
-    cases = read_cases(spark, args, RESULT, *spec.columns)
+    cases, spec = read_study(spark, args, RESULT)
     return modelling.run_baseline_trial(cases, args.output, spec, args.seed)["summary"]
 
 
 @command(*CASES, OUTPUT, FORMULA, SEED)
 def compare_selection(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the model of positives with and without chi-square selection."""
-    spec = spec_of(args.formula)
-    cases = read_cases(spark, args, RESULT, *spec.columns)
+    cases, spec = read_study(spark, args, RESULT)
     return modelling.compare_selection(cases, args.output, spec, args.seed)["models"]
 
 
@@ -75,24 +76,41 @@ def compare_selection(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def trials(spark: SparkSession, args: Namespace) -> DataFrame:
     """Try several covariate sets and name a winner."""
-    specs = {name: spec_of(formula) for name, formula in args.trial} or modelling.TRIALS
-    cases = read_cases(spark, args, RESULT, *StudySpec.union(specs.values()).columns)
-    return modelling.run_trials(cases, args.output, specs, seed=args.seed)["trials"]
+    named = [column for _, formula in args.trial for column in formula_columns(formula)]
+    cases = read_cases(spark, args, RESULT, *(named or StudySpec.union(modelling.TRIALS.values()).columns))
+    specs = {name: StudySpec.from_formula(formula, cases.schema, HOSPITALISED) for name, formula in args.trial}
+    return modelling.run_trials(cases, args.output, specs or modelling.TRIALS, seed=args.seed)["trials"]
 
 
 @command(*CASES, OUTPUT, FORMULA, option("--folds", "how many folds (default: %(default)s)", type=int, default=FOLDS))
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the model on unseen cases: class weights, ablation, calibration and cross-validation."""
-    spec = spec_of(args.formula)
-    cases = read_cases(spark, args, CASE_ID, RESULT, *spec.columns)
+    cases, spec = read_study(spark, args, CASE_ID, RESULT)
     return modelling.validate_model(cases, args.output, spec, args.folds)["folds"].orderBy("fold")
 
 
 @command(*CASES, OUTPUT, FORMULA, option("--event", "the outcome value to model", default=HOSPITALISED))
 def inference(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a binomial model, with standard errors and significance per term."""
-    cases = read_cases(spark, args, *spec_of(args.formula).columns)
-    return modelling.report_inference(cases, args.output, args.formula, args.event)["terms"].orderBy("term")
+    model = (args.output, args.formula, args.event)
+    if args.format == "csv":
+        return modelling.report_inference_on_csv(spark, args.input, *model, args.multiline)["terms"].orderBy("term")
+    return modelling.report_inference(read_cases(spark, args), *model)["terms"].orderBy("term")
+
+
+@command(*CASES, OUTPUT, FORMULA)
+def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit the model for each month on all earlier cases, and measure it on that month's."""
+    cases, spec = read_study(spark, args, RESULT, VISIT_DATE)
+    return monitoring.backtest(cases, args.output, spec)["months"].orderBy("month")
+
+
+@command(*CASES, OUTPUT, FORMULA)
+def compare_admissions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set each place's and sector's hospitalisations against those expected of its patients."""
+    cases, spec = read_study(spark, args, RESULT, STATE, MUNICIPALITY, SECTOR)
+    admissions = monitoring.compare_admissions(cases, args.output, spec)["admissions"]
+    return admissions.where("level = 'state'").orderBy("entidad")
 
 
 @command(*CASES, OUTPUT, SEED)
@@ -122,6 +140,8 @@ COMMANDS = (
     trials,
     validate,
     inference,
+    backtest,
+    compare_admissions,
     full_study,
     query,
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable
 from typing import NamedTuple
@@ -11,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.jobs.history import open_current_cases
 from wardcast.schema import CASE_SCHEMA, HOSPITALISED, conform
-from wardcast.sources import case_csv
+from wardcast.sources import case_csv, csv_files
 from wardcast.sources.tables import TABLE_SCHEMAS
-from wardcast.spec import HOSPITALISATION_FORMULA, StudySpec
+from wardcast.spec import HOSPITALISATION_FORMULA, StudySpec, formula_columns
 
 Action = Callable[[SparkSession, Namespace], DataFrame | None]
 Option = tuple[str, dict]
 
+log = logging.getLogger(__name__)
+
 
 class Command(NamedTuple):
     name: str
@@ -36,15 +39,17 @@ def option(flag: str, help: str, **settings) -> Option:
     return flag, {"help": help, "required": "default" not in settings, **settings}
 
 
+MULTILINE = option("--multiline", "let quoted CSV fields hold line breaks", action="store_true", default=False)
 CASES = (
     option("--input", "the cases: a file, folder or object-store address"),
     option(
         "--format",
-        "csv (the default; lines that ingest-csv would quarantine are left out), parquet,"
+        "csv (the default; lines that ingest-csv would quarantine are counted and left out), parquet,"
         " or current (a table kept by merge-updates)",
         choices=("csv", "parquet", "current"),
         default="csv",
     ),
+    MULTILINE,
 )
 OUTPUT = option("--output", "a new folder for the results")
 FORMULA = option("--formula", "the model, as in 'tipo_paciente ~ sexo + edad'", default=HOSPITALISATION_FORMULA)
@@ -57,17 +62,26 @@ def read_parquet(spark: SparkSession, location: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(location), TABLE_SCHEMAS[table])
 
 
-def read_cases(spark: SparkSession, args: Namespace, *required: str) -> DataFrame:
-    """The cases that the options name. A CSV may lack any column but the required ones."""
+def read_cases(spark: SparkSession, args: Namespace, *required: str, with_rejected: bool = False) -> DataFrame:
+    """The cases that the options name, with any further columns. A CSV may lack any but the required ones."""
     if args.format == "csv":
-        return case_csv.accepted(case_csv.read_case_csv(spark, args.input, required))
+        records = csv_files.read_typed_records(spark, args.input, required, args.multiline)
+        for reason, count in case_csv.rejected(records).groupBy("reason").count().collect():
+            log.warning("%d records are rejected for their %s", count, reason)
+        return records if with_rejected else case_csv.accepted(records)
     if args.format == "parquet":
-        return read_parquet(spark, args.input, "case_records")
+        cases = spark.read.parquet(args.input)
+        conform(cases, CASE_SCHEMA)
+        return cases
     table = open_current_cases(spark, args.input)
     if table.last_batch() < 0:
         raise FileNotFoundError(f"there is no table of current cases at {args.input}")
     return table.read()
 
 
-def spec_of(formula: str) -> StudySpec:
-    return StudySpec.from_formula(formula, CASE_SCHEMA, HOSPITALISED)
+def read_study(
+    spark: SparkSession, args: Namespace, *required: str, with_rejected: bool = False
+) -> tuple[DataFrame, StudySpec]:
+    """The cases, and the roles that the formula gives their columns."""
+    cases = read_cases(spark, args, *required, *formula_columns(args.formula), with_rejected=with_rejected)
+    return cases, StudySpec.from_formula(args.formula, cases.schema, HOSPITALISED)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast import files
-from wardcast.cli.common import OUTPUT, command, option, read_parquet
+from wardcast.cli.common import MULTILINE, OUTPUT, command, option, read_parquet
 from wardcast.jobs import history, ingest
 from wardcast.schema import UPDATE_SCHEMA
 from wardcast.sinks.history import PARTITION, HistoryTable
 from wardcast.sinks.report import write_report
-from wardcast.sources import api, case_csv
+from wardcast.sources import api, csv_files
 
 UPDATES = option("--updates", "the daily feed, as Parquet")
 PAGES = (
@@ -49,10 +49,10 @@ def _changing_history(spark: SparkSession, args: Namespace, rows: StructType = U
     table.register(args.table)
 
 
-@command(option("--input", "the CSV: a file, folder or object-store address"), OUTPUT)
+@command(option("--input", "the CSV: a file, folder or object-store address"), MULTILINE, OUTPUT)
 def ingest_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load case CSV into a typed table, quarantining the lines that break the schema."""
-    report = ingest.load_case_csv(case_csv.read_case_csv(spark, args.input), args.output)
+    report = ingest.load_case_csv(csv_files.read_case_csv(spark, args.input, multiline=args.multiline), args.output)
     return report["quarantine"].groupBy("reason").count()
 
 
@@ -111,6 +111,8 @@ def merge_updates(spark: SparkSession, args: Namespace) -> None:
     if args.cases:
         history.seed_current_cases(read_parquet(spark, args.cases, "case_records"), table)
     history.merge_updates(_read_updates(spark, args), table)
+    for folder in table.superseded_folders():
+        print(f"no longer needed: {folder}")
 
 
 COMMANDS = (ingest_csv, api_cohort, api_load, daily_load, reload_day, backfill, history_window, merge_updates)

@@ -6,13 +6,16 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.cli.common import ALPHA, CASES, FORMULA, OUTPUT, STORE, VERSION, command, option, read_cases, spec_of
+from wardcast.cli.common import ALPHA, CASES, FORMULA, MULTILINE, OUTPUT, STORE, VERSION, command, option, read_study
 from wardcast.jobs import scoring
+from wardcast.jobs.portable import train_portable_classifier
 from wardcast.models.selection import ANOVA, CHI_SQUARE
 from wardcast.models.store import ModelStore
 from wardcast.models.training import Recipe
-from wardcast.schema import RESULT
+from wardcast.schema import CASE_ID, HOSPITALISED, RESULT
 from wardcast.sinks.report import write_report
+from wardcast.sources.csv_files import read_typed_records
+from wardcast.spec import StudySpec, formula_columns
 
 
 @command(
@@ -25,8 +28,8 @@ from wardcast.sinks.report import write_report
 )
 def publish_model(spark: SparkSession, args: Namespace) -> None:
     """Fit the risk model on the whole cohort and save it as a new version."""
-    recipe = Recipe(spec_of(args.formula), alpha=args.alpha, numeric_test=args.numeric_test)
-    cases = read_cases(spark, args, RESULT, *recipe.spec.columns)
+    cases, spec = read_study(spark, args, RESULT)
+    recipe = Recipe(spec, alpha=args.alpha, numeric_test=args.numeric_test)
     version = scoring.publish_model(cases, ModelStore(spark, args.store), recipe, args.calibrated)
     print(f"saved version {version}")
 
@@ -41,7 +44,15 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(STORE, VERSION, OUTPUT)
 def export_model(spark: SparkSession, args: Namespace) -> None:
     """Write a saved model in Spark ML's format, which needs nothing but Spark to load."""
-    scoring.export_model(ModelStore(spark, args.store), args.output, args.version)
+    scoring.export_model(spark, ModelStore(spark, args.store), args.output, args.version)
 
 
-COMMANDS = (publish_model, score, export_model)
+@command(option("--input", "the CSV: a file, folder or object-store address"), MULTILINE, FORMULA, OUTPUT)
+def train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Go from case CSV to a saved Spark ML classifier and its scores, accounting for every record."""
+    records = read_typed_records(spark, args.input, [CASE_ID, *formula_columns(args.formula)], args.multiline)
+    spec = StudySpec.from_formula(args.formula, records.schema, HOSPITALISED)
+    return train_portable_classifier(records, CASE_ID, args.output, spec)["lines"]
+
+
+COMMANDS = (publish_model, score, export_model, train_classifier)

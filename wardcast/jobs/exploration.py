@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.operators import crosstabs, distribution, rates, series
 from wardcast.operators.cohort import attrition, positives, select_cohort
 from wardcast.operators.tallies import as_tally, collapse
-from wardcast.runtime import materialise
+from wardcast.runtime import collect_at_most, materialise
 from wardcast.schema import AGE, CASE_ID, FLAGS, MODEL_COLUMNS, OUTCOME, RESULT, SEX, STATE
 from wardcast.sinks.report import Report, write_report
 
 COHORT_VIEW = "cohort"
+WIDE_MEASURES = {"daily": "n", "cumulative": "cumulative"}
 
 
 def profile_cohort(cases: DataFrame, output: str) -> Report:
@@ -43,3 +45,22 @@ def chart_state_series(
     """Write daily and cumulative ``series`` for the states with most positives, one per named date column."""
     dated = series.dated_series(positives(cases).withColumnRenamed(STATE, "entidad"), dates)
     return write_report({"series": series.top_series(dated, "entidad", "fecha", top, within=["series"])}, output)
+
+
+def chart_states_by_name(
+    cases: DataFrame,
+    output: str,
+    top: int = 10,
+    dates: Mapping[str, str] = series.CASE_AND_DEATH_DATES,
+    place: str = STATE,
+) -> Report:
+    """The same series as wide tables ``<series>_daily`` and ``<series>_cumulative``, with a column per state."""
+    dated = series.dated_series(positives(cases).select(F.col(place).alias("entidad"), *set(dates.values())), dates)
+    long = materialise(series.top_series(dated, "entidad", "fecha", top, within=["series"]))
+    states = sorted(state for (state,) in collect_at_most(long.select("entidad").distinct(), top, "states"))
+    tables = {
+        f"{name}_{measure}": series.widen_by_name(long.where(long.series == name), "entidad", states, column)
+        for name in dates
+        for measure, column in WIDE_MEASURES.items()
+    }
+    return write_report(tables, output)

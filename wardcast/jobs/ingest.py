@@ -46,7 +46,7 @@ def load_case_csv(checked: DataFrame, output: str) -> Report:
     They are the partitions ``status=accepted`` and ``status=rejected`` of ``output/lines``, so one
     pass over the text writes both.
     """
-    kept = case_csv.for_storage(checked).where(F.col("status") != case_csv.SKIPPED)
+    kept = case_csv.for_storage(case_csv.records(checked))
     location = files.join(output, "lines")
     kept.write.partitionBy("status").parquet(location)
     stored = read_or_empty(checked.sparkSession, location, kept.schema)

@@ -4,24 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import logistic
 from wardcast.models.experiment import Experiment
 from wardcast.models.inference import BinomialModel
-from wardcast.models.patterns import holdout_patterns, on_side
+from wardcast.models.patterns import (
+    USED,
+    count_by_fate,
+    holdout_patterns,
+    input_account,
+    on_side,
+    row_fates,
+    split_patterns,
+)
 from wardcast.models.risk import log_odds_by_model
 from wardcast.models.training import Recipe
 from wardcast.models.validation import FOLDS, Holdout, cross_validate
 from wardcast.operators.association import SIGNIFICANCE
-from wardcast.operators.cohort import positives, select_cohort, through_view
+from wardcast.operators.cohort import positives, select_cohort
 from wardcast.operators.confusion import prediction
 from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_training, with_side
+from wardcast.operators.tallies import as_tally, collapse
 from wardcast.runtime import materialise, small_frame
 from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
 from wardcast.sinks.report import Report, write_report
-from wardcast.spec import HOSPITALISATION, HOSPITALISATION_FORMULA, StudySpec
+from wardcast.sources import case_csv, csv_files
+from wardcast.spec import HOSPITALISATION, HOSPITALISATION_FORMULA, StudySpec, formula_columns
 
 MODEL_ROWS_VIEW = "model_rows"
 BASELINE_FEATURE_LIMIT = 50
@@ -37,33 +47,41 @@ TRIALS = {
 CONSEQUENCES = (PNEUMONIA,)
 
 
+def _random_holdout(rows: DataFrame, spec: StudySpec, seed: int) -> DataFrame:
+    return split_patterns(collapse(as_tally(rows, spec), *spec.covariates), spec, seed)
+
+
 def train_and_report(
     cases: DataFrame,
     output: str,
     spec: StudySpec = HOSPITALISATION,
     alpha: float | None = None,
     seed: int = DEFAULT_SEED,
+    is_rejected: Column | None = None,
 ) -> Report:
     """Fit the class-weighted model on every complete case, whatever its test result, and report on it.
 
     With ``alpha``, features are first selected by chi-square tests. The complete rows are offered as
-    the view ``model_rows``, and the table ``summary`` holds the main figures per label.
+    the view ``model_rows``. The table ``summary`` holds the main figures per label, and ``input`` counts
+    the rows that were left out, for a null or because they meet ``is_rejected``.
     """
-    rows = through_view(cases.select(*spec.columns).dropna(), MODEL_ROWS_VIEW)
-    patterns = holdout_patterns(rows, spec, random_training(seed))
+    fates = row_fates(spec, is_rejected)
+    cases.where(fates[USED]).select(*spec.columns).createOrReplaceTempView(MODEL_ROWS_VIEW)
+    counted = count_by_fate(cases, spec, fates)
+    patterns = split_patterns(on_side(counted, USED), spec, seed)
     experiment = Experiment(patterns, {"weighted": Recipe(spec, alpha=alpha, prepare_on_all_rows=True)})
     summary = experiment.by_label("weighted")
     if alpha is not None:
         selected = [feature.name for feature in experiment.models["weighted"].encoding.features]
         summary = summary.withColumn("selected", F.lit(selected).cast("array<string>"))
-    return write_report({"summary": summary, **experiment.tables()}, output)
+    return write_report({"summary": summary, "input": input_account(counted), **experiment.tables()}, output)
 
 
 def run_baseline_trial(
     cases: DataFrame, output: str, spec: StudySpec = HOSPITALISATION, seed: int = DEFAULT_SEED
 ) -> Report:
     """Fit the plain model on positives: encoded from the training rows alone, unweighted and unscaled."""
-    patterns = holdout_patterns(select_cohort(cases, spec), spec, random_training(seed))
+    patterns = _random_holdout(select_cohort(cases, spec), spec, seed)
     recipe = Recipe(spec, weighted=False, scaled=False, max_features=BASELINE_FEATURE_LIMIT)
     experiment = Experiment(patterns, {"baseline": recipe})
     summary = experiment.by_label("baseline").drop("class_weight")
@@ -111,7 +129,7 @@ def run_trials(
     the rows that lack one of its own covariates.
     """
     widest = StudySpec.union(trials.values())
-    patterns = holdout_patterns(positives(cases).dropna(subset=[widest.outcome]), widest, random_training(seed))
+    patterns = _random_holdout(positives(cases).dropna(subset=[widest.outcome]), widest, seed)
     recipes = {name: Recipe(spec, alpha=SIGNIFICANCE, prepare_on_all_rows=True) for name, spec in trials.items()}
     tables = Experiment(patterns, recipes).tables()
 
@@ -139,6 +157,30 @@ def report_inference(
     return write_report({"terms": model.terms(), "fit": model.summary()}, output)
 
 
+def report_inference_on_csv(
+    spark: SparkSession,
+    location: str,
+    output: str,
+    formula: str = HOSPITALISATION_FORMULA,
+    event: str = HOSPITALISED,
+    multiline: bool = False,
+) -> Report:
+    """The same from CSV files, whose further columns may be covariates too.
+
+    ``column_types`` are those inferred for them, and ``input`` counts the records rejected and dropped.
+    """
+    records = csv_files.read_typed_records(spark, location, formula_columns(formula), multiline)
+    model = BinomialModel(records, formula, event, case_csv.is_rejected())
+    types = [(name, kind) for name, kind in records.dtypes if name in csv_files.further_columns(records)]
+    tables = {
+        "terms": model.terms(),
+        "fit": model.summary(),
+        "input": input_account(model.patterns),
+        "column_types": small_frame(spark, types, "column_name string, inferred_type string"),
+    }
+    return write_report(tables, output)
+
+
 def validate_model(cases: DataFrame, output: str, spec: StudySpec = HOSPITALISATION, folds: int = FOLDS) -> Report:
     """Check the weighted model of positives on unseen cases, before it is published.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.models import sparkml
@@ -28,9 +28,9 @@ def publish_model(cases: DataFrame, store: ModelStore, recipe: Recipe = STANDARD
     return store.save(fit.calibrated_model if calibrated else fit.model)
 
 
-def export_model(store: ModelStore, output: str, version: int | None = None) -> None:
+def export_model(spark: SparkSession, store: ModelStore, output: str, version: int | None = None) -> None:
     """Write a saved model to a new folder in Spark ML's own format, for ``PipelineModel.load``."""
-    sparkml.scorer(store.load(version)).save(output)
+    sparkml.classifier(spark, store.load(version)).save(output)
 
 
 def publish_before_and_after(cases: DataFrame, updates: DataFrame, store: ModelStore) -> dict[str, int]:

@@ -6,45 +6,97 @@ Java, on a cluster that has never heard of this library.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.functions import sql
 from wardcast.models.encoding import Encoding
-from wardcast.models.risk import RiskModel
+from wardcast.models.risk import INTERCEPT, SCORED, RiskModel
 
-# Up to this many, testing every indicator is quicker than looking a row's values up.
-MAX_TESTED_INDICATORS = 64
+OUTPUTS = ("features", "p1", "status", "rawPrediction", "probability", "prediction")
 
+_NUMERIC_PREFIX = "_value_"
 
-def scorer(model: RiskModel) -> PipelineModel:
-    """Adds ``p1``, ``status`` and ``prediction`` to rows with the model's covariates, as the model does."""
-    return PipelineModel([_selecting("*", *model.score_sql())])
+
+def classifier(spark: SparkSession, model: RiskModel) -> PipelineModel:
+    """The encoding followed by a ``LogisticRegressionModel``. It adds the ``OUTPUTS``, replacing any of those names.
+
+    Beside the columns that Spark ML's evaluators expect, ``p1`` and ``status`` are as in ``RiskModel.score``.
+    A row that cannot be scored has nulls in place of a guess.
+    """
+    absent = ", ".join(f"NULL AS {name}" for name in OUTPUTS)
+    # The join makes each name occur exactly once, whether or not the input has it, so that it can be left out.
+    without_old = SQLTransformer(
+        statement=f"SELECT * EXCEPT ({', '.join(OUTPUTS)}) FROM __THIS__ NATURAL LEFT JOIN (SELECT {absent} LIMIT 0)"
+    )
+    guesses = {name: f"_{name}" for name in OUTPUTS[-3:]}
+    regression = _logistic_regression(spark, model)
+    regression.setRawPredictionCol("_rawPrediction").setProbabilityCol("_probability").setPredictionCol("_prediction")
+    decline = _selecting(
+        f"* EXCEPT ({', '.join(guesses.values())})",
+        *model.score_sql()[:2],
+        *(f"if(status = '{SCORED}', {guess}, NULL) AS {name}" for name, guess in guesses.items()),
+    )
+    return PipelineModel([without_old, *vectoriser(model.encoding).stages, regression, decline])
+
+
+def terms_of(pipeline: PipelineModel) -> list[tuple[str, float]]:
+    """Each term's name and coefficient, read from the stages of a :func:`classifier` alone."""
+
+    def stages(kind: type[Transformer]) -> list:
+        return [stage for stage in pipeline.stages if isinstance(stage, kind)]
+
+    [assembler], [regression] = stages(VectorAssembler), stages(LogisticRegressionModel)
+    names = [name for indicators in stages(CountVectorizerModel) for name in indicators.vocabulary]
+    numeric = (part for part in assembler.getInputCols() if part.startswith(_NUMERIC_PREFIX))
+    names += [part.removeprefix(_NUMERIC_PREFIX) for part in numeric]
+    return [(INTERCEPT, regression.intercept), *zip(names, regression.coefficients.toArray().tolist())]
 
 
 def vectoriser(encoding: Encoding) -> PipelineModel:
     """Adds the vector ``features``, sparse where that is smaller, for any ``pyspark.ml`` estimator.
 
-    Null and unseen values set no indicator, and a null number becomes NaN. With many indicators, a row's
-    ``column=value`` names are looked up among them, so its cost follows the columns rather than the levels.
+    Null and unseen values set no indicator, and a null number becomes NaN. A row's ``column=value`` names
+    are looked up among the indicators, so its cost follows the columns rather than the levels. Without any
+    features the vector is a single zero.
     """
-    is_wide = len(encoding.indicators) > MAX_TESTED_INDICATORS
-    computed = [feature for feature in encoding.features if feature.is_numeric or not is_wide]
-    helpers = {f"_feature_{slot}": encoding.value_sql(feature) for slot, feature in enumerate(computed)}
+    numeric = (feature for feature in encoding.features if feature.is_numeric)
+    helpers = {_NUMERIC_PREFIX + feature.column: encoding.value_sql(feature) for feature in numeric}
+    if not encoding.features:
+        helpers["_nothing"] = "0D"
     parts, look_ups = list(helpers), []
-    if is_wide:
+    if vocabulary := [feature.name for feature in encoding.indicators]:
         names = (f"{sql.text(column + '=')} || {sql.as_text(column)}" for column in encoding.levels)
         helpers["_names"] = f"array_compact({sql.array(names, 'string')})"
-        vocabulary = [feature.name for feature in encoding.indicators]
         look_ups.append(CountVectorizerModel.from_vocabulary(vocabulary, "_names", "_indicators", binary=True))
         parts.insert(0, "_indicators")
     assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
-    if not helpers:
-        return PipelineModel([assembler])
-    add_helpers = _selecting("*", *(f"{value} AS {helper}" for helper, value in helpers.items()))
-    drop_helpers = _selecting(f"* EXCEPT ({', '.join(sorted({*helpers, *parts}))})")
+    add_helpers = _selecting("*", *(f"{value} AS {sql.name(helper)}" for helper, value in helpers.items()))
+    drop_helpers = _selecting(f"* EXCEPT ({', '.join(map(sql.name, sorted({*helpers, *parts})))})")
     return PipelineModel([add_helpers, *look_ups, assembler, drop_helpers])
 
 
+def _logistic_regression(spark: SparkSession, model: RiskModel) -> LogisticRegressionModel:
+    """Spark ML offers no constructor for a fitted model, but bounds that meet leave its solver no choice."""
+    slopes = model.coefficients or (0.0,)
+    coefficients, intercept = Matrices.dense(1, len(slopes), slopes), Vectors.dense([model.intercept])
+    label = F.col("id").cast("double")
+    two_rows = spark.range(2, numPartitions=1).select(
+        label.alias("label"), array_to_vector(F.array_repeat(label, len(slopes))).alias("features")
+    )
+    return LogisticRegression(
+        maxIter=0,
+        lowerBoundsOnCoefficients=coefficients,
+        upperBoundsOnCoefficients=coefficients,
+        lowerBoundsOnIntercepts=intercept,
+        upperBoundsOnIntercepts=intercept,
+    ).fit(two_rows)
+
+
 def _selecting(*columns: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")

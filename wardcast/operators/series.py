@@ -88,6 +88,23 @@ def widen(series: DataFrame, entity: str, top: int, legend: str, measure: str =
     return series.groupBy("fecha").agg(in_rank_order.alias(legend), *places)
 
 
+def widen_by_name(series: DataFrame, entity: str, entities: Sequence[str], measure: str) -> DataFrame:
+    """A top series with a row per date, in order, and a column named after each of these entities.
+
+    Spark cannot store an empty name or two that differ only in case; such a name gets underscores appended.
+    """
+    taken, cells = {"", "fecha"}, []
+    for value in entities:
+        name = value
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        cells.append(F.max(F.when(F.col(entity) == value, F.col(measure))).alias(name))
+    wide = series.groupBy("fecha").agg(*cells) if cells else series.select("fecha")
+    # The calendar bounds the rows, and one file keeps their order.
+    return wide.repartition(1).sortWithinPartitions("fecha")
+
+
 def daily_cases_and_deaths(cases: DataFrame, entity: str) -> DataFrame:
     """Cases by symptom date and deaths by death date, per entity. Works on streams too."""
     return (

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans import cohort, features, history, ingest, modelling, places, profile, scorers, streams
+from wardcast.plans import cohort, features, history, ingest, modelling, monitoring, places, profile, scorers, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, under its own name."""
     return {
         name: member
-        for module in (ingest, history, cohort, profile, places, features, modelling, scorers, streams)
+        for module in (ingest, history, cohort, profile, places, features, modelling, monitoring, scorers, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

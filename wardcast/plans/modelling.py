@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast import files
 from wardcast.jobs import modelling, scoring, study
+from wardcast.jobs.portable import train_portable_classifier
 from wardcast.models import evaluation
 from wardcast.models.inference import BinomialModel
 from wardcast.models.patterns import count_patterns
@@ -25,8 +28,13 @@ from wardcast.sources.tables import read_table
 from wardcast.spec import HOSPITALISATION
 
 
-def _read_csv_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return case_csv.accepted(case_csv.check_lines(read_table(spark, data_dir, "case_csv_lines")))
+def _read_checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_csv.check_lines(read_table(spark, data_dir, "case_csv_lines"))
+
+
+def _training_summary(spark: SparkSession, data_dir: str, alpha: float | None) -> DataFrame:
+    records, output = case_csv.records(_read_checked_lines(spark, data_dir)), scratch_folder(spark, "report")
+    return modelling.train_and_report(records, output, alpha=alpha, is_rejected=case_csv.is_rejected())["summary"]
 
 
 def _coefficients(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
@@ -36,13 +44,25 @@ def _coefficients(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFra
 
 def train_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw case CSV to the class-weighted model and its report; returns the summary per label."""
-    return modelling.train_and_report(_read_csv_cases(spark, data_dir), scratch_folder(spark, "report"))["summary"]
+    return _training_summary(spark, data_dir, alpha=None)
 
 
 def train_report_chisq_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job with chi-square selection before the fit; the summary lists the selected features."""
-    output = scratch_folder(spark, "report")
-    return modelling.train_and_report(_read_csv_cases(spark, data_dir), output, alpha=SIGNIFICANCE)["summary"]
+    return _training_summary(spark, data_dir, SIGNIFICANCE)
+
+
+def portable_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each CSV line on the way to a standard Spark ML classifier, and its score from the saved copy."""
+    report = train_portable_classifier(_read_checked_lines(spark, data_dir), "line_id", scratch_folder(spark, "model"))
+    p1, raw_score = (vector_to_array(F.col(vector))[1] for vector in ("probability", "rawPrediction"))
+    is_scored = F.col("prediction").isNotNull()
+    return report["scores"].select(
+        *("line_id", "status", "label"),
+        F.when(is_scored, p1).alias("p1"),
+        F.when(is_scored, raw_score).alias("raw_score"),
+        F.col("prediction").cast("int"),
+    )
 
 
 def full_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +97,7 @@ def glm_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glm_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviances, degrees of freedom and AIC of the binomial model of all cases."""
-    return BinomialModel(read_cases(spark, data_dir)).summary().drop("iterations")
+    return BinomialModel(read_cases(spark, data_dir)).summary().drop("iterations", "converged")
 
 
 def weighted_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +164,9 @@ def exported_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores from the model exported in Spark ML's format, as another team would load it."""
     folder = scratch_folder(spark, "models")
     store, exported = ModelStore(spark, files.join(folder, "store")), files.join(folder, "exported")
-    scoring.export_model(store, exported, scoring.publish_model(read_cases(spark, data_dir), store))
+    scoring.export_model(spark, store, exported, scoring.publish_model(read_cases(spark, data_dir), store))
     scored = PipelineModel.load(exported).transform(read_table(spark, data_dir, "test_subjects"))
-    return scored.select("subject_id", "status", "p1", "prediction")
+    return scored.select("subject_id", "status", "p1", F.col("prediction").cast("int"))
 
 
 def refit_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardcast.jobs.exploration import chart_state_series
+from wardcast.jobs.exploration import chart_state_series, chart_states_by_name
 from wardcast.operators import crosstabs, rates, series
 from wardcast.operators.tallies import as_tally
 from wardcast.plans.inputs import read_cases, read_positives
@@ -20,6 +23,24 @@ def state_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report["series"].drop("place")
 
 
+def named_state_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write those series as four wide tables with a column named after each state, and read their rows back."""
+    report = chart_states_by_name(read_cases(spark, data_dir), scratch_folder(spark, "wide-series"), TOP)
+
+    def read_back(name: str) -> DataFrame:
+        (series_name, measure), states = name.split("_"), report[name].columns[1:]
+        cells = [f"cell_{place}" for place in range(len(states))]
+        return report[name].toDF("fecha", *cells).select(
+            F.lit(series_name).alias("series"),
+            F.lit(measure).alias("measure"),
+            "fecha",
+            F.lit(states).cast("array<string>").alias("states"),
+            F.array(*cells).cast("array<bigint>").alias("counts"),
+        )
+
+    return reduce(DataFrame.union, map(read_back, report))
+
+
 def state_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positives, hospitalisations and deaths per state; those without a state are a group too."""
     return series.cases_and_deaths(read_positives(spark, data_dir), ["entidad"])

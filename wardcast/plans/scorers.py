@@ -9,6 +9,7 @@ from wardcast.operators import calibration, confusion, curves
 from wardcast.operators.joins import look_up
 from wardcast.operators.tallies import as_tally
 from wardcast.plans.inputs import read_cases
+from wardcast.runtime import materialise
 from wardcast.schema import CASE_ID, STATE
 from wardcast.sources.tables import read_table
 from wardcast.spec import HOSPITALISATION
@@ -44,7 +45,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def auroc_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's exact AUROC, and how many of its rows could not be evaluated."""
     usable, label = confusion.is_usable_score(), HOSPITALISATION.label()
-    counts = (
+    counts = materialise(
         read_table(spark, data_dir, "triage_scores")
         .groupBy(SCORER)
         .agg(
@@ -53,7 +54,9 @@ def auroc_by_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~usable).alias("n_unusable"),
         )
     )
-    areas = _read_points(spark, data_dir).groupBy(SCORER).agg(curves.area_under_roc())
+    scores, (largest,) = _read_usable(spark, data_dir), counts.agg(F.max(counts.n_pos + counts.n_neg)).first()
+    points = curves.threshold_counts(scores, SCORER, curves.band_edges(scores, largest or 0))
+    areas = points.groupBy(SCORER).agg(curves.area_under_roc())
     return counts.join(areas, SCORER, "left")
 
 

@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions import sql
 from wardcast.functions.parsing import csv_fields, evaluated_once, iso_date_sql, matches_sql, strict_cast_sql
-from wardcast.runtime import spread
-from wardcast.schema import (
-    AGE,
-    CASE_COLUMNS,
-    CASE_ID,
-    CASE_SCHEMA,
-    DEATH_DATE,
-    FULL_NAMES,
-    MODEL_COLUMNS,
-    SYMPTOM_DATE,
-    VISIT_DATE,
-    SchemaMismatch,
-)
+from wardcast.schema import AGE, CASE_COLUMNS, CASE_ID, DEATH_DATE, SYMPTOM_DATE, VISIT_DATE
 
 STATUSES = SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
+Reader = Callable[[str], str]
+
 # How each column that is not text is read, in the order in which failures are reported.
-_READERS = {
+READERS: dict[str, Reader] = {
     CASE_ID: partial(strict_cast_sql, pattern="[0-9]{1,18}", sql_type="bigint"),
     AGE: partial(strict_cast_sql, pattern="-?[0-9]{1,9}", sql_type="int"),
     SYMPTOM_DATE: iso_date_sql,
@@ -34,6 +26,12 @@ _READERS = {
     DEATH_DATE: iso_date_sql,
 }
 _WHOLE_NUMBER = "-?[0-9]+"
+_DECIMAL_NUMBER = _WHOLE_NUMBER + "(?:[.][0-9]+)?"
+_ANY_NUMBER = _DECIMAL_NUMBER + "(?:[eE][-+]?[0-9]+)?"
+FULL_RANGE_READERS = READERS | {
+    CASE_ID: partial(strict_cast_sql, pattern=_WHOLE_NUMBER, sql_type="bigint"),
+    AGE: partial(strict_cast_sql, pattern=_WHOLE_NUMBER, sql_type="int"),
+}
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
@@ -43,32 +41,43 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are skipped. A rejected line has the first check it failed as its reason.
     The case columns can be relied on for accepted lines only.
     """
-    return _check(lines, CASE_COLUMNS, skip=_is_header_or_empty())
+    return check_fields(_split(lines), [CASE_COLUMNS], skip=_is_header_or_empty())
 
 
-def read_case_csv(spark: SparkSession, location: str, required: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """Check the headered UTF-8 files at a file, folder or object-store address, like :func:`check_lines`.
+def check_fields(
+    rows: DataFrame, layouts: Sequence[Sequence[str]], skip: Column, readers: Mapping[str, Reader] = READERS
+) -> DataFrame:
+    """The same checks on split ``fields``. A row's ``layout`` is the number of the list that names its fields."""
 
-    The header says where each column is (``TIPO PACIENTE`` is ``tipo_paciente``), and all files of
-    one load must share it. Unknown columns are ignored; absent ones are null unless they are required.
-    """
-    line = F.col("line")
-    text = spark.read.text(location)
-    lines = text.selectExpr("_metadata.file_path AS file", "value AS line")
-    first = text.where("_metadata.file_block_start = 0").select(_header_names(F.col("value"))).first()
-    header = first[0] if first else list(CASE_COLUMNS)
-    layout = [FULL_NAMES.get(name, name) for name in header]
-    if missing := [column for column in required if column not in layout]:
-        raise SchemaMismatch(f"the header at {location} lacks {missing}")
-
-    reordered = F.raise_error(F.concat(F.lit("columns are in another order in "), F.col("file")))
-    skip = (
-        F.when(line.rlike("[0-9]"), False)
-        .when((line == "") | (_header_names(line) == F.lit(header)), True)
-        .when(F.array_sort(_header_names(line)) == F.lit(sorted(header)), reordered)
-        .otherwise(False)
+    def per_layout(numbers: list[int]) -> str:
+        return str(numbers[0]) if len(set(numbers)) == 1 else f"array({', '.join(map(str, numbers))})[layout]"
+
+    positions = {
+        name: per_layout([layout.index(name) if name in layout else -1 for layout in layouts])
+        for name in dict.fromkeys(chain(CASE_COLUMNS, *layouts))
+    }
+    typed = [f"{read(f'get(fields, {positions[name]})')} AS {name}" for name, read in readers.items()]
+    parsed = F.expr(f"struct({', '.join(['fields', *typed])})")
+    values = {name: f"nullif(get(parsed.fields, {position}), '')" for name, position in positions.items()}
+    values |= {name: f"parsed.{name}" for name in readers}
+    return (
+        rows.select(*rows.drop("fields").columns, skip.alias("skip"), evaluated_once(parsed).alias("parsed"))
+        .withColumn("reason", evaluated_once(_first_failure(positions, per_layout(list(map(len, layouts))))))
+        .selectExpr(
+            "* EXCEPT (skip, parsed)",
+            f"CASE WHEN skip THEN '{SKIPPED}' WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END AS status",
+            *(f"{value} AS {sql.name(name)}" for name, value in values.items()),
+        )
     )
-    return _check(spread(lines), layout, skip)
+
+
+def records(checked: DataFrame) -> DataFrame:
+    """The checked lines that were meant to be cases, accepted or not."""
+    return checked.where(F.col("status") != SKIPPED)
+
+
+def is_rejected() -> Column:
+    return F.col("status") == REJECTED
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -92,7 +101,6 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     Each value yields one bit per type that it fits. The AND of those bits combines on the map side,
     so a huge file is spread over as many tasks as it has blocks.
     """
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()]
     return (
         _split(lines.where(~_is_header_or_empty()))
         .select("file_id", evaluated_once(F.col("fields")).alias("fields"))
@@ -101,57 +109,40 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .select("file_id", (F.col("position") + 1).alias("field_no"), _fitting_types("value").alias("fits"))
         .groupBy("file_id", "field_no")
         .agg(F.count("fits").alias("n_values"), F.bit_and("fits").alias("fits"))
-        .withColumn("inferred_type", F.coalesce(*narrowest, F.lit("string")))
+        .withColumn("inferred_type", _narrowest(F.col("fits")))
         .drop("fits")
     )
 
 
-def _is_header_or_empty() -> Column:
-    return (F.col("line_no") == 1) | (F.col("line") == "")
+def infer_column_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The same for whole columns of text, in one scan. Here a double may have an exponent."""
+    types = [_narrowest(F.bit_and(_fitting_types(f"nvl({sql.name(column)}, '')", _ANY_NUMBER))) for column in columns]
+    return dict(zip(columns, rows.agg(*types).first())) if columns else {}
 
 
-def _header_names(line: Column) -> Column:
-    plain = F.translate(F.lower(line), " .\N{BYTE ORDER MARK}", "__")
-    return csv_fields(plain)
+def _is_header_or_empty() -> Column:
+    return (F.col("line_no") == 1) | (F.col("line") == "")
 
 
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", csv_fields(F.col("line")))
 
 
-def _check(lines: DataFrame, layout: Sequence[str], skip: Column) -> DataFrame:
-    positions = {name: position for position, name in enumerate(layout)}
-    typed = [f"{_READERS[name](f'get(fields, {positions[name]})')} AS {name}" for name in _READERS if name in layout]
-    parsed = F.expr(f"struct({', '.join(['fields', *typed])})")
-    return (
-        _split(lines)
-        .select(*lines.columns, skip.alias("skip"), evaluated_once(parsed).alias("parsed"))
-        .withColumn("reason", evaluated_once(_first_failure(positions, len(layout))))
-        .selectExpr(
-            "* EXCEPT (skip, parsed)",
-            f"CASE WHEN skip THEN '{SKIPPED}' WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END AS status",
-            *(f"{_value_sql(name, positions)} AS {name}" for name in CASE_COLUMNS),
-        )
-    )
-
-
-def _value_sql(column: str, positions: Mapping[str, int]) -> str:
-    if column not in positions:
-        return f"cast(NULL AS {CASE_SCHEMA[column].dataType.simpleString()})"
-    return f"parsed.{column}" if column in _READERS else f"nullif(get(parsed.fields, {positions[column]}), '')"
-
-
-def _first_failure(positions: Mapping[str, int], n_fields: int) -> Column:
+def _first_failure(positions: Mapping[str, str], n_fields: str) -> Column:
     """The name of the first check that a line fails; null if it passes them all or is skipped."""
     branches = ["WHEN skip THEN NULL", f"WHEN size(parsed.fields) != {n_fields} THEN 'field_count'"]
-    for column in _READERS:
-        if column in positions:
-            is_due = "true" if column == CASE_ID else f"get(parsed.fields, {positions[column]}) != ''"
-            branches.append(f"WHEN parsed.{column} IS NULL AND {is_due} THEN '{column}'")
+    for column in READERS:
+        position = positions[column]
+        is_due = f"{position} >= 0" if column == CASE_ID else f"get(parsed.fields, {position}) != ''"
+        branches.append(f"WHEN parsed.{column} IS NULL AND {is_due} THEN '{column}'")
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def _fitting_types(value: str) -> Column:
+def _narrowest(fits: Column) -> Column:
+    return F.coalesce(*(F.when(fits.bitwiseAND(bit) != 0, kind) for kind, bit in _TYPE_BITS.items()), F.lit("string"))
+
+
+def _fitting_types(value: str, double_pattern: str = _DECIMAL_NUMBER) -> Column:
     """The bits of the types that a field's text fits; null for an empty field."""
     int_bit, bigint_bit, double_bit, date_bit = _TYPE_BITS.values()
     whole = strict_cast_sql(value, _WHOLE_NUMBER, "bigint")
@@ -161,6 +152,6 @@ def _fitting_types(value: str) -> Column:
              WHEN {value} >= ':' THEN 0
              WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {int_bit | bigint_bit | double_bit}
              WHEN {whole} IS NOT NULL THEN {bigint_bit | double_bit}
-             WHEN {matches_sql(value, _WHOLE_NUMBER + "(?:[.][0-9]+)?")} THEN {double_bit}
+             WHEN {matches_sql(value, double_pattern)} THEN {double_bit}
              WHEN {iso_date_sql(value)} IS NOT NULL THEN {date_bit}
              ELSE 0 END""")
