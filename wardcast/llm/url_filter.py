@@ -3,8 +3,8 @@
 Reputation is an empirical-Bayes estimate of a host's share of bad pages. The share of all pages is the
 prior mean for each suffix, a suffix's posterior is that for its registered domains, and a domain's for its
 hosts. How strongly each level's beta prior pulls is estimated from how much its groups really differ.
-A host is blocked only if even the lower bound of its posterior is bad, so a few unlucky pages cannot
-condemn it, while an unseen host of a bad domain is blocked at once.
+A host is blocked only if even the lower bound of its posterior is bad. So a few unlucky pages cannot condemn
+it, nor one bad host its neighbours, while an unseen host of a domain with many bad ones is blocked at once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from wardcast.llm import corpus, skew
 from wardcast.runtime import materialise
 
 ALLOW, BLOCK = "allow", "block"
-LEVELS = ("suffix", "domain", "site")
+LEVELS = ("web", "suffix", "domain", "site")
 
 # Labels under which country registries commonly sell names, as in co.uk or gob.mx.
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
@@ -108,21 +109,21 @@ def site_reputations(sites: DataFrame, outcomes: DataFrame, policy: Policy) -> D
     labelled = outcomes.where(F.col("site") != "").select("site", F.col("bad").cast("boolean"))
     counts = labelled.unionByName(sites, allowMissingColumns=True).groupBy("site")
     counts = counts.agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
-    counts = materialise(counts.withColumns(_ancestors(policy.suffixes)))
-
-    n, n_bad = (total or 0 for total in counts.agg(F.sum("n"), F.sum("n_bad")).first())
-    mean = (n_bad + 1) / (n + 2)
-    overall = {"prior_mean": F.lit(mean), "prior_variance": F.lit(mean * (1 - mean) / (n + 3)), "parent_n": F.lit(n)}
-    posteriors = None
-    for depth, level in enumerate(LEVELS):
-        groups = counts.groupBy(*LEVELS[: depth + 1]).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
-        if posteriors is None:
-            groups = groups.withColumns(overall)
-        else:
-            parent = LEVELS[depth - 1]
-            priors = posteriors.selectExpr(parent, "mean prior_mean", "variance prior_variance", "n parent_n")
-            groups = materialise(skew.look_up(groups, priors, [parent], [level]))
-        posteriors = _posteriors(groups, _prior_strength(groups))
+    groups = materialise(counts.withColumns(_ancestors(policy.suffixes)))
+
+    # Upwards, a group's pages count for its parent only as far as they are independent evidence of it.
+    steps = []
+    for level, parent in pairwise(reversed(LEVELS)):
+        totals = (F.sum("n").alias("parent_n"), ((F.sum("n_bad") + 1) / (F.sum("n") + 2)).alias("prior_mean"))
+        strength = _prior_strength(skew.with_group_facts(groups, [parent], [level], *totals))
+        steps.append((level, parent, groups, strength))
+        worth = (F.sum(F.col(name) * (strength + 1) / (F.col("n") + strength)).alias(name) for name in ("n", "n_bad"))
+        groups = materialise(groups.groupBy(*LEVELS[: LEVELS.index(level)]).agg(*worth))
+
+    posteriors = _posteriors(groups.withColumns({"prior_mean": F.lit(0.5), "prior_variance": F.lit(0.0)}), 2.0)
+    for level, parent, groups, strength in reversed(steps):
+        priors = posteriors.selectExpr(parent, "mean AS prior_mean", "variance AS prior_variance")
+        posteriors = _posteriors(skew.look_up(groups, priors, [parent], [level]), strength)
 
     low = F.greatest(F.col("mean") - NormalDist().inv_cdf(policy.confidence) * F.sqrt("variance"), F.lit(0.0))
     return posteriors.select("site", F.col("mean").alias("bad_share"), low.alias("bad_share_low"))
@@ -137,6 +138,7 @@ def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
         return F.regexp_extract("site", rf"(?:^|\.)({pattern})\z", 1)
 
     return {
+        "web": F.lit(0),
         "suffix": F.when(is_address, "[address]").otherwise(tail(suffix)),
         "domain": F.when(is_address, F.concat(F.lit("/"), "site")).otherwise(tail(rf"(?:[^.]*\.)?(?:{suffix})")),
     }
