@@ -44,7 +44,7 @@ LIKELY, PLAUSIBLE, UNLIKELY = 0.3, 1.5, 4.0
 # The model's alphabet is the word break, a to z, and one symbol for all other letters.
 _BREAK, _OTHER_LETTER, _SYMBOLS = 0, 27, 28
 _STATES = _SYMBOLS ** (ORDER - 1)
-_SYMBOL_OF = {" ": _BREAK} | {letter: number for number, letter in enumerate(string.ascii_lowercase, 1)}
+_SYMBOL_OF = {letter: number for number, letter in enumerate(string.ascii_lowercase, 1)}
 _STAND_INS = characters.encode("".join([*LEET, *PUNCTUATION_LEET]))
 _MAX_SPACING = 3
 _MAX_REMEMBERED_WINDOWS = 200_000
@@ -85,13 +85,13 @@ class Deobfuscator:
         return from_binaries(restored, characters.CODE)[0]
 
     def read(self, window: str) -> str:
-        """The cheapest path through a window's lattice, as letters and word breaks."""
+        """The cheapest path through a window's lattice."""
         costs = self.costs
         paths: dict[int, tuple[float, tuple]] = {_BREAK: (0.0, ())}
         for readings in [*lattice(window), [(" ", 0.0)]]:
             reached: dict[int, tuple[float, tuple]] = {}
             for reading, channel_cost in readings:
-                symbol = _SYMBOL_OF.get(reading, _OTHER_LETTER)
+                symbol = _SYMBOL_OF.get(reading, _OTHER_LETTER if reading.isalpha() else _BREAK)
                 for state, (cost, path) in paths.items():
                     cost += channel_cost
                     if reading:
@@ -151,11 +151,12 @@ def _readings(earlier: str, previous: str, character: str, following: str) -> li
     if character.isalpha():
         readings = [(character, 0.0), *((letter, LIKELY) for letter in HOMOGLYPHS.get(character, ""))]
     elif character in LEET:
-        readings = [(" ", UNLIKELY), *((letter, LIKELY) for letter in LEET[character])]
+        readings = [(" " if character.isdigit() else character, UNLIKELY)]
+        readings += [(letter, LIKELY) for letter in LEET[character]]
     else:
         letters = "" if character in (previous, following) else PUNCTUATION_LEET.get(character, "")
         cost = PLAUSIBLE if following.isalnum() else UNLIKELY
-        return [(" ", 0.0), ("", LIKELY), *((letter, cost) for letter in letters)]
+        return [(character, 0.0), ("", LIKELY), *((letter, cost) for letter in letters)]
     if character == previous:
         readings.append(("", LIKELY if character in (earlier, following) else UNLIKELY))
     return readings
