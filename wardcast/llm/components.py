@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import skew
-from wardcast.llm.batches import ship_library
-from wardcast.runtime import materialise, small_frame
+from wardcast.runtime import materialise, ship_library, small_frame
 
 LINKS = "a long, b long"
 LINKS_PER_BLOCK = 1_000_000

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast import files
 from wardcast.runtime import parallelism
+from wardcast.sinks.buckets import bucketed_table
 
 _FOLDER_PREFIX = "buckets-"
 
@@ -27,12 +26,7 @@ class DigestTable:
             raise ValueError(f"{location} has {self.buckets} buckets, not {buckets}")
         folder = files.join(location, f"{_FOLDER_PREFIX}{self.buckets}")
         self._spark = spark
-        self._name = f"wardcast_digests_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} (digest binary, {columns}) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{folder}}",
-            folder=folder,
-        )
+        self._name = bucketed_table(spark, folder, f"digest binary, {columns}", ["digest"], self.buckets)
         spark.catalog.refreshTable(self._name)
 
     def rows(self) -> DataFrame:

@@ -1,5 +1,9 @@
 """DuckDB statements of the corpus queries whose result SQL can state."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from wardcast.llm.queries import URL_RULES
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
@@ -9,3 +13,18 @@ SELECT doc_id,
 FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
+
+URL_RULE_VERDICTS_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, rule, verdict
+FROM parsed LEFT JOIN LATERAL (
+    SELECT rule_host || rule_path AS rule, verdict FROM rules
+    WHERE (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+    ORDER BY length(rule) DESC LIMIT 1) ON true
+"""

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import corpus, skew
-from wardcast.llm.batches import Columns, map_slices, owners, ship_library, slices
+from wardcast.llm.batches import Columns, map_slices, owners, slices
 from wardcast.llm.characters import END_OF_TEXT, Words, mix
 from wardcast.llm.deobfuscation import Deobfuscator
-from wardcast.runtime import materialise
+from wardcast.runtime import materialise, ship_library
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
