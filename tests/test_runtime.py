@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from wardcast import runtime
+from wardcast import files, runtime
 
 
 def test_scratch_space_is_in_the_folder_that_the_cluster_names(spark):
@@ -24,6 +24,16 @@ def test_materialised_rows_lie_in_shared_storage_and_are_not_drawn_again(spark):
     assert sorted(stored.collect()) == sorted(stored.select("draw").collect())
 
 
+def test_a_scratch_table_can_go_early_but_no_other_folder_can(spark, tmp_path):
+    with runtime.ScratchTable(spark.range(5)) as rows:
+        stored = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+        assert stored and all(path.exists() for path in stored)
+    assert not any(path.exists() for path in stored)
+    with pytest.raises(ValueError, match="no temporary folder"):
+        files.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock()

@@ -54,6 +54,14 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def remove_temporary(spark: SparkSession, location: str) -> None:
+    """Remove a folder from :func:`create_temporary` early. Any other folder is refused."""
+    system, path = _open(spark, location)
+    if not system.cancelDeleteOnExit(path):
+        raise ValueError(f"{location} is no temporary folder of this application")
+    system.delete(path, True)
+
+
 def create_temporary(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, path = _open(spark, location)

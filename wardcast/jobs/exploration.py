@@ -18,12 +18,16 @@ COHORT_VIEW = "cohort"
 WIDE_MEASURES = {"daily": "n", "cumulative": "cumulative"}
 
 
+def offer_cohort(cases: DataFrame) -> None:
+    select_cohort(cases).select(CASE_ID, *MODEL_COLUMNS).createOrReplaceTempView(COHORT_VIEW)
+
+
 def profile_cohort(cases: DataFrame, output: str) -> Report:
     """Report on the positives' class balance, ages and conditions, and offer them as the view ``cohort``.
 
     The case file is scanned once; all tables are built from its collapsed counts.
     """
-    select_cohort(cases).select(CASE_ID, *MODEL_COLUMNS).createOrReplaceTempView(COHORT_VIEW)
+    offer_cohort(cases)
     counted = materialise(collapse(as_tally(positives(cases)), RESULT, *MODEL_COLUMNS))
     cohort = select_cohort(counted)
     by_class = distribution.with_patient_groups(cohort)

@@ -27,7 +27,7 @@ from wardcast.operators.cohort import positives, select_cohort
 from wardcast.operators.confusion import prediction
 from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_training, with_side
 from wardcast.operators.tallies import as_tally, collapse
-from wardcast.runtime import materialise, small_frame
+from wardcast.runtime import ScratchTable, small_frame
 from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
 from wardcast.sinks.report import Report, write_report
 from wardcast.sources import case_csv, csv_files
@@ -93,12 +93,13 @@ def compare_selection(
 ) -> Report:
     """Fit the weighted model on positives with and without chi-square selection, on the same split."""
     cohort = select_cohort(cases, spec).select(CASE_ID, *spec.columns)
-    return compare_selection_on(stored_split(cohort, seed), output, spec)
+    with stored_split(cohort, seed) as split:
+        return compare_selection_on(split, output, spec)
 
 
-def stored_split(cases: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def stored_split(cases: DataFrame, seed: int = DEFAULT_SEED) -> ScratchTable:
     """The cases with a random ``side``, stored so that every reader sees the same draw."""
-    return materialise(with_side(cases, random_training(seed)))
+    return ScratchTable(with_side(cases, random_training(seed)))
 
 
 def compare_selection_on(split: DataFrame, output: str, spec: StudySpec = HOSPITALISATION) -> Report:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import files
-from wardcast.jobs.exploration import chart_state_series, profile_cohort
+from wardcast.jobs.exploration import chart_state_series, offer_cohort, profile_cohort
 from wardcast.jobs.modelling import compare_selection_on, stored_split
 from wardcast.operators.cohort import positives, select_cohort
 from wardcast.operators.sampling import DEFAULT_SEED
@@ -28,13 +28,14 @@ def run_study(cases: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Report
     A finding is one ``measure`` of one ``subject`` (a class, a condition, a state, a model) under a
     ``topic``. The cases are read once; the stages share the stored positives.
     """
-    studied = stored_split(positives(cases).select(CASE_ID, *STUDY_COLUMNS), seed)
-    stages = [
-        partial(profile_cohort, studied, files.join(output, "profile")),
-        partial(chart_state_series, studied, files.join(output, "series")),
-        partial(compare_selection_on, select_cohort(studied), files.join(output, "models")),
-    ]
-    profile, series, models = map_concurrently(cases.sparkSession, lambda stage: stage(), stages)
+    with stored_split(positives(cases).select(CASE_ID, *STUDY_COLUMNS), seed) as studied:
+        stages = [
+            partial(profile_cohort, studied, files.join(output, "profile")),
+            partial(chart_state_series, studied, files.join(output, "series")),
+            partial(compare_selection_on, select_cohort(studied), files.join(output, "models")),
+        ]
+        profile, series, models = map_concurrently(cases.sparkSession, lambda stage: stage(), stages)
+    offer_cohort(cases)
     state_totals = series["series"].groupBy("entidad").pivot("series", ["cases", "deaths"]).sum("n")
     findings = [
         _findings("cleaning", profile["null_removal"], F.lit("positives"), ["n_removed", "n_cohort"]),

@@ -8,7 +8,7 @@ was counted and found small is left in one band.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ BANDS_PER_TASK = 4
 ONE_BAND_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_BAND = 100
-_SKETCH_ACCURACY = 10_000
+# A KLL sketch of this size places a score to within about 0.0002 of the rows.
+_SKETCH_SIZE = 16_384
 _AREA_QUANTILES = 2_000
 
 
@@ -100,9 +101,16 @@ def band_edges(scored: DataFrame, largest_group: int | None = None) -> list[floa
     return sorted(set(sample.agg(F.percentile("score", shares)).first()[0] or ()), reverse=True)
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows, unshuffled. One task merges a group's sketches, so their number must not follow the data."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _score_quantiles(rows: DataFrame, by: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Per group, its ``size``, its ``lowest`` score, and the ``scores`` at about these shares of its rows.
+
+    The tasks' sketches are merged in two levels, so that no task has to merge all those of a group.
+    """
+    shards = rows.withColumn("shard", F.spark_partition_id() % parallelism(rows.sparkSession)).groupBy(*by, "shard")
+    sketch = F.kll_sketch_agg_double("score", _SKETCH_SIZE).alias("sketch")
+    sketches = shards.agg(F.count("*").alias("size"), F.min("score").alias("lowest"), sketch)
+    scores = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.expr(sql.numbers(shares)))
+    return sketches.groupBy(*by).agg(F.expr("sum(size) size"), F.expr("min(lowest) lowest"), scores.alias("scores"))
 
 
 def _with_start(points: DataFrame) -> DataFrame:
@@ -168,12 +176,11 @@ def percent_curve(tally: DataFrame) -> DataFrame:
 def thinned_roc_curve(labelled: DataFrame, by: Sequence[str], points: int = 100) -> DataFrame:
     """A ROC curve of ``points`` points per group, about evenly spaced over its rows.
 
-    A sketch picks the thresholds, to within a ten-thousandth of the rows; a second scan counts exactly
-    what each one flags. Neither sorts nor shuffles the scores.
+    A sketch picks the thresholds; a second scan counts exactly what each one flags.
+    Neither sorts nor shuffles the scores.
     """
-    shares = F.expr(sql.numbers(step / points for step in reversed(range(points))))
-    thresholds = F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("thresholds")
-    sketch = _in_few_tasks(labelled).groupBy(*by).agg(thresholds)
+    quantiles = _score_quantiles(labelled, by, (step / points for step in reversed(range(1, points))))
+    sketch = quantiles.select(*by, F.array_append("scores", F.col("lowest")).alias("thresholds"))
     first_flagged_at = count_above(F.col("thresholds"), F.col("score"), points) + 1
     steps = (
         join_dimension(labelled.select(*by, "score", "label"), sketch, list(by))
@@ -200,10 +207,8 @@ def estimated_auroc(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     Each label's scores are replaced by 2,000 evenly spaced quantiles. That moves either distribution
     by less than 0.0005 however the scores bunch or tie, and the area by no more than both together.
     """
-    shares = F.expr(sql.numbers((step + 0.5) / _AREA_QUANTILES for step in range(_AREA_QUANTILES)))
-    sketches = _in_few_tasks(labelled).groupBy(*by, "label").agg(
-        F.count("*").alias("size"), F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("scores")
-    )
+    shares = ((step + 0.5) / _AREA_QUANTILES for step in range(_AREA_QUANTILES))
+    sketches = _score_quantiles(labelled, [*by, "label"], shares)
     descending = Window.partitionBy(*by).orderBy(F.desc("score"))
     tied = descending.rangeBetween(Window.currentRow, Window.currentRow)
     events_ahead = F.sum("label").over(descending) - F.sum("label").over(tied) / 2

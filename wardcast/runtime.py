@@ -85,15 +85,33 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 0 < 2 * splits <= cores else rows
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into shared storage, so that its reuse survives the loss of executors.
+class ScratchTable:
+    """A frame computed once into shared storage, so that the reuse of its ``rows`` survives the loss of executors.
 
-    It is stored as Parquet, which is read several times faster than a checkpoint and only in the columns needed.
+    It is stored as Parquet, which is read several times faster than a checkpoint and only in the columns
+    needed. It lasts as long as the application, unless it is discarded or used in a ``with`` statement.
     """
-    spark = frame.sparkSession
-    location = files.join(scratch_folder(spark, "table"), "rows")
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+
+    def __init__(self, frame: DataFrame) -> None:
+        self._spark = frame.sparkSession
+        self._folder = scratch_folder(self._spark, "table")
+        location = files.join(self._folder, "rows")
+        frame.write.parquet(location)
+        self.rows = self._spark.read.schema(frame.schema).parquet(location)
+
+    def discard(self) -> None:
+        files.remove_temporary(self._spark, self._folder)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """The rows of a :class:`ScratchTable` that lasts as long as the application."""
+    return ScratchTable(frame).rows
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
