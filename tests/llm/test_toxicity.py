@@ -12,7 +12,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.invented import CLASHING_NAMES, ODD_ROWS, documents, prose
-from wardcast.llm import deobfuscation, toxicity
+from wardcast.llm import characters, deobfuscation, toxicity
 from wardcast.llm.toxicity import ToxicityModel
 from wardcast.runtime import materialise, small_frame
 
@@ -54,6 +54,11 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert_same_rows(restored, enumerate(expected.values()))
 
 
+def test_an_accent_stays_where_the_corpus_writes_one(spark):
+    trained = deobfuscation.Deobfuscator.train(documents(spark, [(1, "año ano bada " * 200)]))
+    assert characters.decode(trained.restore(pa.array(["AÑO ano bádà"]))) == "año ano bada\n"
+
+
 @pytest.mark.parametrize("window", ["b1o7", "s n 1", "a$$!", "looo.l", "v*l|"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, window):
     def cost(path: tuple) -> float:

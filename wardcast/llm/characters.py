@@ -20,14 +20,14 @@ _BASE = 0x9E3779B97F4A7C15
 _KEPT_POWERS = 3 << 19
 
 
-def fold(texts: pa.Array) -> np.ndarray:
+def fold(texts: pa.Array, keep_accents: bool = False) -> np.ndarray:
     """The code points of all texts, each text followed by ``END_OF_TEXT``.
 
-    Letters are lower-cased, Latin letters lose accents and styles, all white space becomes a space, and
-    invisible characters go.
+    Letters are lower-cased, Latin ones lose their styles and by default their accents, all white space
+    becomes a space, and invisible characters go.
     """
     strings = texts.to_pylist()
-    codes = _tables()[0].take(encode(" ".join([*strings, ""])))
+    codes = _folding(keep_accents).take(encode(" ".join([*strings, ""])))
     codes[np.cumsum([len(string) + 1 for string in strings], dtype=np.int64) - 1] = END_OF_TEXT
     return codes if codes.all() else codes[codes != 0]
 
@@ -40,9 +40,13 @@ def decode(codes: np.ndarray | bytes) -> str:
     return str(codes, "utf-32-le")
 
 
+def unaccented(codes: np.ndarray | int) -> np.ndarray:
+    return _folding(False).take(codes)
+
+
 def kinds(codes: np.ndarray) -> np.ndarray:
     """``SPACE``, ``LETTER``, ``DIGIT`` or ``SYMBOL`` for each code point."""
-    return _tables()[1].take(codes)
+    return _kinds().take(codes)
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,22 +90,27 @@ def _kept_powers() -> list[np.ndarray]:
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    folded, kind = np.arange(sys.maxunicode + 1, dtype=CODE), np.full(sys.maxunicode + 1, LETTER, np.uint8)
-    characters = list(map(chr, range(_FOLDED_CODES)))
-    folded[:_FOLDED_CODES] = [_folded(character) for character in characters]
-    kind[:_FOLDED_CODES] = [_kind(character) for character in characters]
-    return folded, kind
+def _folding(keep_accents: bool) -> np.ndarray:
+    table = np.arange(sys.maxunicode + 1, dtype=CODE)
+    table[:_FOLDED_CODES] = [_folded(chr(code), keep_accents) for code in range(_FOLDED_CODES)]
+    return table
+
+
+@cache
+def _kinds() -> np.ndarray:
+    table = np.full(sys.maxunicode + 1, LETTER, np.uint8)
+    table[:_FOLDED_CODES] = [_kind(chr(code)) for code in range(_FOLDED_CODES)]
+    return table
 
 
-def _folded(character: str) -> int:
+def _folded(character: str, keep_accents: bool) -> int:
     if character.isspace():
         return ord(" ")
     if ord(character) in _COMBINING_ACCENTS or unicodedata.category(character) == "Cf":
         return 0
     base, *marks = unicodedata.normalize("NFKD", character)
     is_latin = base.isascii() and base.isalnum() and all(map(unicodedata.combining, marks))
-    return ord((base if is_latin else character).lower()[0])
+    return ord((base if is_latin and not (marks and keep_accents) else character).lower()[0])
 
 
 def _kind(character: str) -> int:

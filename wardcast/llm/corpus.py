@@ -45,6 +45,17 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialise(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def sample_ids(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct ids, those with the smallest hashes, and so few enough to broadcast.
+
+    Ids with no chance of being among them are dropped at the scan, before any are shuffled or ranked.
+    """
+    draw = F.xxhash64(doc_id())
+    share = (2 * limit + 100) / (rows.agg(F.approx_count_distinct(draw)).first()[0] or 1)
+    likely = rows.where(draw / 2.0**64 + 0.5 <= share).select(doc_id()).distinct()
+    return F.broadcast(materialise(likely.orderBy(draw).limit(limit)))
+
+
 def private_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -66,7 +66,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crit
     passages = corpus.numbered(_passages(docs, seeds, criteria.seed_words)).withColumnRenamed("row_id", "passage")
 
     hits = passages.select("passage", F.inline(F.arrays_zip("hit", "seed")))
-    pairs = hits.join(seeds, "seed").groupBy("passage", "item").agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+    seeded = skew.look_up(hits, seeds, ["seed"], ["passage"]).where(F.col("item").isNotNull())
+    pairs = seeded.groupBy("passage", "item").agg(F.sort_array(F.collect_set("hit")).alias("hits"))
     pairs = skew.look_up(materialise(pairs), items, ["item"], ["passage"]).join(passages.drop("hit", "seed"), "passage")
     pairs = pairs.withColumn("needed", criteria.needed_score(F.col("item_length")))
 

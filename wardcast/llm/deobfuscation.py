@@ -1,6 +1,6 @@
 """Restoring disguised words through a noisy channel.
 
-A writer who hides a word swaps letters for look-alikes (``1d10t``), spaces it out (``i d i o t``,
+A writer who hides a word swaps letters for look-alikes (``1d1öt``), spaces it out (``i d i o t``,
 ``i.d.i.o.t``) or stretches it (``iiidiooot``). Each such character has several readings, each at a cost,
 which makes the text a lattice. Viterbi decoding finds the path that is cheapest in channel costs plus
 those of a character language model learned from the corpus. Costs are negative natural logarithms.
@@ -47,6 +47,7 @@ _STATES = _SYMBOLS ** (ORDER - 1)
 _SYMBOL_OF = {letter: number for number, letter in enumerate(string.ascii_lowercase, 1)}
 _STAND_INS = characters.encode("".join([*LEET, *PUNCTUATION_LEET]))
 _MAX_SPACING = 3
+_OUT_OF_PLACE = 6.0
 _MAX_REMEMBERED_WINDOWS = 200_000
 _MAX_REMEMBERED_BYTES = 128
 
@@ -67,9 +68,16 @@ class Deobfuscator:
         return cls(counts)
 
     def restore(self, texts: pa.Array) -> np.ndarray:
-        """The texts as ``characters.fold`` gives them, with each doubtful window replaced by its best reading."""
-        codes = characters.fold(texts)
+        """The texts as ``characters.fold`` gives them, with each doubtful window replaced by its best reading.
+
+        Accents tell words apart, so one is doubted only where the language model finds it out of place.
+        """
+        codes = characters.fold(texts, keep_accents=True)
         is_letter, doubtful, _ = _doubts(codes)
+        accented = np.flatnonzero(codes > ord("z"))
+        accented = accented[characters.unaccented(codes[accented]) != codes[accented]]
+        nearby = _grams(codes, is_letter).take(accented + np.arange(ORDER)[:, None], mode="clip")
+        doubtful[accented] |= (np.take(self.costs, nearby) > _OUT_OF_PLACE).any(axis=0)
         for _ in range(ORDER - 1):
             doubtful = doubtful | (_after(doubtful) | _before(doubtful)) & is_letter
         edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False))
@@ -132,7 +140,7 @@ class Deobfuscator:
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
-    """``doc_id`` and the ``restored`` text of each row: in lower case, without accents or disguises."""
+    """``doc_id`` and the ``restored`` text of each row: in lower case, without disguises."""
     shared = docs.sparkSession.sparkContext.broadcast(deobfuscator)
 
     def restore(batch: pa.RecordBatch) -> Columns:
@@ -150,6 +158,8 @@ def lattice(window: str) -> list[list[tuple[str, float]]]:
 def _readings(earlier: str, previous: str, character: str, following: str) -> list[tuple[str, float]]:
     if character.isalpha():
         readings = [(character, 0.0), *((letter, LIKELY) for letter in HOMOGLYPHS.get(character, ""))]
+        if not character.isascii() and (plain := chr(characters.unaccented(ord(character)))) != character:
+            readings.append((plain, PLAUSIBLE))
     elif character in LEET:
         readings = [(" " if character.isdigit() else character, UNLIKELY)]
         readings += [(letter, LIKELY) for letter in LEET[character]]
@@ -205,18 +215,25 @@ def _spacing(codes: np.ndarray, in_word: np.ndarray, is_space: np.ndarray) -> np
     return mask & (codes != characters.END_OF_TEXT)
 
 
-def _count_grams(batch: pa.RecordBatch) -> Columns:
-    """N-grams within words. Those next to a suspect character are left out, lest disguises be learned as words."""
-    codes = characters.fold(batch["text"])
-    is_letter, _, suspect = _doubts(codes)
-    symbols = np.minimum(codes - np.uint32(ord("a") - 1), _OTHER_LETTER) * is_letter
-    grams, context, tainted = symbols.copy(), symbols, suspect
+def _grams(codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+    """The number of the n-gram that ends at each character; none reaches back beyond a word break."""
+    symbols = np.minimum(codes - np.uint32(ord("a") - 1), _OTHER_LETTER).astype(np.uint8) * is_letter
+    grams, context = symbols.astype(np.uint32), symbols
     in_word = np.ones_like(is_letter)
     for distance in range(1, ORDER):
-        context, tainted = np.roll(context, 1), tainted | _before(tainted)
+        context = np.roll(context, 1)
         in_word &= context != _BREAK
         grams += context * in_word * np.uint32(_SYMBOLS**distance)
-    counts = np.bincount(grams * ~tainted)
+    return grams
+
+
+def _count_grams(batch: pa.RecordBatch) -> Columns:
+    """Those that hold a suspect character are left out, lest disguises be learned as words."""
+    codes = characters.fold(batch["text"], keep_accents=True)
+    is_letter, _, tainted = _doubts(codes)
+    for _ in range(ORDER - 1):
+        tainted |= _before(tainted)
+    counts = np.bincount(_grams(codes, is_letter) * ~tainted)
     counts[_BREAK] = 0
     seen = np.flatnonzero(counts)
     return {"gram": seen, "n": counts[seen]}

@@ -99,9 +99,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     Ordinary: the documents' words, and names built from them in the styles of programs and file systems.
     Secret: what the known shapes find there, and digests of the words in the encodings that keys come in.
     """
-    id_key = F.xxhash64("doc_id").alias("id_key")
-    ids = docs.select(id_key).distinct().orderBy("id_key").limit(sample_documents)
-    texts = docs.select(id_key, corpus.text()).join(F.broadcast(ids), "id_key", "left_semi")
+    ids = corpus.sample_ids(docs, sample_documents).toDF("sampled_id")
+    texts = docs.select(corpus.doc_id(), corpus.text()).join(ids, F.expr("doc_id <=> sampled_id"), "left_semi")
 
     def harvest(batch: pa.RecordBatch) -> Columns:
         secrets = [found[-1] for shape in KNOWN_SHAPES for found in shape.find(batch["text"])]

@@ -30,7 +30,7 @@ def with_group_facts(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left join with a table of any size that has one row per key. ``rows`` is read twice."""
+    """Left join with a table of any size that has few rows per key. ``rows`` is read twice."""
     salted = _salted(rows, spread_by)
     needed = salted.groupBy(*keys).agg(_salts_in_use()).join(table.hint("merge"), list(keys))
     return salted.join(_copy_per_salt(needed), [*keys, "_salt"], "left").drop("_salt")

@@ -29,9 +29,9 @@ MAX_CUES = 50_000
 STEM_LENGTH = 4
 
 # The share of toxic texts among those with a cue, and the share of cues among all words.
-_CUE_PRECISION, _CUE_PRIOR = 0.98, 1e-4
+_CUE_PRECISION, _CUE_PRIOR = 0.95, 1e-4
 # A stem's prior counts as so many ordinary words, and is refined so many times.
-_STEM_SMOOTHING, _STEM_PASSES = 4, 2
+_STEM_SMOOTHING, _STEM_PASSES = 4, 3
 _MIN_LOG_ODDS = -4.0
 # What is believed before any example, for the intercept, the cues and the length; and how firmly.
 _PRIOR_WEIGHTS, _PRIOR_PRECISIONS = (-1.0, 2.0, 0.0), (0.1, 0.3, 0.3)
@@ -135,8 +135,9 @@ def _text_word_pairs(words: Words) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct texts, each with ``toxic``."""
     labels = labels.select(corpus.doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    labels = labels.join(docs.select(corpus.doc_id()).distinct(), "doc_id", "left_semi")
-    sample = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = materialise(labels.join(docs.select(corpus.doc_id()).distinct().hint("merge"), "doc_id"))
+    sample = labels.join(corpus.sample_ids(labels, limit), "doc_id")
     texts = docs.select(corpus.doc_id(), corpus.text()).join(F.broadcast(sample), "doc_id")
     examples = corpus.numbered(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
     # An id may have any number of texts.
