@@ -2,16 +2,24 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return the documents that they keep, with the
-columns that they were given.
+columns that they were given, whatever their names. Every stage reads whole texts of any length,
+treats null ids and repeated rows like any others, and gives no rows for none.
 """
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast import files
 from wardcast.llm import corpus, decontamination, line_dedup, packing, queries, simhash, toxicity
-from wardcast.runtime import materialise
+from wardcast.runtime import ScratchTable
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +63,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each result is written to shared storage as Parquet and read back."""
-    docs = corpus.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    """Apply the stages in turn. Each result is written to shared storage as Parquet, where it replaces the last."""
+    docs, previous = corpus.read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        table = ScratchTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = table.rows, table
+        log.info("%s leaves %d rows", name, docs.count())
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills a sequence (default: %(default)s)")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("wardcast corpus pipeline").getOrCreate()
+    # Writing would fail as well, but only after all the work is done.
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} exists; earlier results are never replaced")
+    packing.sequences(run(spark, args.data_dir), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    main()
