@@ -64,6 +64,18 @@ def test_the_run_packs_what_the_stages_kept(spark, data_dir):
     assert np.mean(fills_of(pieces, 4096)) > 0.98 * 4096
 
 
+def test_the_command_writes_sequences_that_are_ready_for_training(spark, small_dir, tmp_path):
+    arguments = ["--data-dir", small_dir, "--output", str(tmp_path / "sequences"), "--pad-id", "70000"]
+    corpus_pipeline.main(arguments)
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert sequences
+    for row in sequences:
+        ids, fill = np.frombuffer(row.ids, "<u4"), sum(row.piece_lengths)
+        assert len(ids) in (4096, fill) and ((ids == 70_000) == (np.arange(len(ids)) >= fill)).all()
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows(spark, no_docs, data_dir, stage):
     assert materialise(stage(spark, materialise(no_docs), data_dir)).collect() == []
