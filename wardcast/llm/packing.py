@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm import corpus
 from wardcast.llm.batches import Columns, as_binaries, bounds_of, map_slices, owners
-from wardcast.llm.tokenizing import ENCODED_SLICE_BYTES, TOKEN, Tokenizer
+from wardcast.llm.tokenizing import TOKEN, Tokenizer
 from wardcast.runtime import collect_at_most, small_frame
 
 CAPACITY = 4096
@@ -77,7 +77,7 @@ def cut(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAPA
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slices(docs.select(corpus.doc_id(), corpus.text()), cut_slice, schema, slice_size=ENCODED_SLICE_BYTES)
+    return map_slices(docs.select(corpus.doc_id(), corpus.text()), cut_slice, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

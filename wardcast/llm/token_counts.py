@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.llm import corpus, skew
 from wardcast.llm.batches import Columns, map_slices
 from wardcast.llm.digest_table import DigestTable
-from wardcast.llm.tokenizing import ENCODED_SLICE_BYTES, Tokenizer
+from wardcast.llm.tokenizing import Tokenizer
 from wardcast.runtime import materialise
 
 
@@ -61,6 +61,5 @@ def _encode(docs: DataFrame, rows: DataFrame, misses: DataFrame, tokenizer: Toke
 
     wanted = by_identity(rows).join(by_identity(misses), "document", "left_semi").select("document.*")
     texts = corpus.one_row_each(docs.select(corpus.doc_id(), corpus.text()), wanted).select("*", corpus.text_key())
-    schema = "doc_id long, text_key long, n_tokens long"
-    counts = map_slices(texts, count_tokens, schema, slice_size=ENCODED_SLICE_BYTES)
+    counts = map_slices(texts, count_tokens, "doc_id long, text_key long, n_tokens long")
     return by_identity(counts, "n_tokens").join(by_identity(misses, "digest"), "document").select("digest", "n_tokens")

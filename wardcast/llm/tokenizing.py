@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 from importlib import metadata
-from itertools import islice, product
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +20,13 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.llm.batches import from_binaries
+from wardcast.llm.batches import as_binaries, bounds_of, from_binaries
 
 TOKEN = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-ENCODED_SLICE_BYTES = 4 << 20
 
-_MAX_REMEMBERED_WORDS = 800_000
-_MAX_REMEMBERED_LENGTH = 32
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 1 << 20, 22, 10
 _WORDS_PER_CALL, _TEXTS_PER_CALL = 1_000, 16
 _BLANKS = " \t\n\v\f\r"
 _PROBE_WORDS = ("word", "It's", "42", "...", "Ünïcode")
@@ -38,8 +36,8 @@ _PROBE_WORDS = ("word", "It's", "42", "...", "Ünïcode")
 class Tokenizer:
     """A ``tokenizers`` or SentencePiece vocabulary. It adds no special tokens and neither truncates nor pads.
 
-    ``word_by_word`` states that white space only separates words and leaves no trace in the ids. Each
-    distinct word is then encoded once and remembered, which gives the same ids several times faster.
+    ``word_by_word`` states that white space only separates words and leaves no trace in the ids. The
+    ids of words are then remembered, which gives the same ids several times faster.
     """
 
     library: str
@@ -72,34 +70,42 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self.word_by_word:
-            encoded = self._encode_each(texts.to_pylist(), _TEXTS_PER_CALL)
-            return from_binaries(pa.array(encoded, pa.large_binary()), TOKEN)
+            return self._encode_each(texts.to_pylist(), _TEXTS_PER_CALL)
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = from_binaries(pa.array(encoded, pa.large_binary()).take(words.indices), TOKEN)
+        ids, word_bounds = from_binaries(self._encode_words(words.dictionary).take(words.indices), TOKEN)
         return ids, word_bounds[split.offsets.to_numpy()]
 
     def __reduce__(self):
         return type(self), (self.library, self.content, self.word_by_word)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self._known_words
-        encoded = list(map(known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown], _WORDS_PER_CALL)):
-            encoded[place] = ids
-            if len(words[place]) <= _MAX_REMEMBERED_LENGTH:
-                known[words[place]] = ids
-        # Common words turn up early, so the latest are the ones to forget.
-        if len(known) > _MAX_REMEMBERED_WORDS:
-            for word in list(islice(reversed(known), len(known) - _MAX_REMEMBERED_WORDS * 3 // 4)):
-                del known[word]
-        return encoded
-
-    def _encode_each(self, texts: list[str], per_call: int) -> list[bytes]:
-        calls = (self._encoder(texts[start : start + per_call]) for start in range(0, len(texts), per_call))
-        return [array("I", ids).tobytes() for call in calls for ids in call]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, as a binary."""
+        raw = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        keys, sizes = raw.astype(f"S{_SLOT_BYTES}"), pc.binary_length(words).to_numpy()
+        places = np.fromiter(map(hash, raw), np.int64, len(raw)) % _SLOTS
+        slots = self._slots.take(places)
+        is_known = (slots["size"] == sizes) & (slots["word"] == keys)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = slots["ids"][np.arange(_SLOT_IDS) < (slots["n"] * is_known)[:, None]]
+        ids, bounds = self._encode_each([word.decode() for word in raw[unknown]], _WORDS_PER_CALL)
+
+        fits = (sizes[unknown] <= _SLOT_BYTES) & (np.diff(bounds) <= _SLOT_IDS)
+        learned = slots.take(new := unknown[fits])
+        learned["word"], learned["size"], learned["n"] = keys[new], sizes[new], np.diff(bounds)[fits]
+        learned["ids"] = np.pad(ids, (0, _SLOT_IDS))[bounds[:-1][fits, None] + np.arange(_SLOT_IDS)]
+        self._slots.put(places[new], learned)
+
+        both = pa.concat_arrays([as_binaries(remembered, bounds_of(slots["n"][known])), as_binaries(ids, bounds)])
+        return both.take(np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1)
+
+    def _encode_each(self, texts: list[str], per_call: int) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), []
+        for start in range(0, len(texts), per_call):
+            for own in self._encoder(texts[start : start + per_call]):
+                ids.fromlist(own)
+                counts.append(len(own))
+        return np.array(ids, TOKEN), bounds_of(counts)
 
     def _ignores_white_space(self) -> bool:
         alone = dict(zip(_PROBE_WORDS, self._encoder(list(_PROBE_WORDS))))
@@ -108,8 +114,9 @@ class Tokenizer:
         return together == [alone[first] + alone[second] for first, _, second in probes]
 
     @cached_property
-    def _known_words(self) -> dict[str, bytes]:
-        return {}
+    def _slots(self) -> np.ndarray:
+        """64 MB of remembered words. A word has one slot, by its hash, and takes it over from any other."""
+        return np.zeros(_SLOTS, [("word", f"S{_SLOT_BYTES}"), ("size", "u1"), ("n", "u1"), ("ids", TOKEN, _SLOT_IDS)])
 
     @cached_property
     def _encoder(self) -> Callable[[list[str]], list[list[int]]]:
