@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tests.llm import brute_force
 from wardcast.llm import batches, characters, skew
 from wardcast.llm.components import LINKS, connected_components
 from wardcast.llm.sketch import MaxSketch
-from wardcast.runtime import small_frame
+from wardcast.runtime import materialise, small_frame
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,14 @@ def test_group_facts_are_those_of_a_window(lopsided):
     assert_same_rows(found, expected.collect())
 
 
+def test_a_hot_key_ends_up_in_many_tasks(spark, lopsided):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = materialise(session.createDataFrame(lopsided.toArrow()))
+    found = skew.with_group_facts(rows, ["key"], ["id"], F.count("*")).select(F.spark_partition_id())
+    assert max(Counter(found.collect()).values()) < 600
+
+
 def test_a_look_up_is_a_left_join_by_key_and_salt(spark, lopsided):
     table = spark.range(1_000).selectExpr("id AS key", "-id AS detail")
     found = skew.look_up(lopsided, table, ["key"], ["id"])

@@ -50,4 +50,5 @@ def _copy_per_salt(groups: DataFrame) -> DataFrame:
         "if(_salts > 0 AND bit_count(_salts) = 1, array(int(round(log2(_salts)))),"
         f" filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1))"
     )
-    return groups.withColumn("_salt", F.explode_outer(salts)).drop("_salts")
+    # Left to itself, Spark may broadcast the rows instead, which would gather each key in one task again.
+    return groups.withColumn("_salt", F.explode_outer(salts)).drop("_salts").hint("merge")
