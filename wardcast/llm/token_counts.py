@@ -38,7 +38,8 @@ class TokenCountCache:
                 _digest(tokenizer).alias("digest"),
             )
         )
-        examples = rows.groupBy("digest").agg(F.min(F.struct(*corpus.IDENTITY)).alias("example"))
+        # Stored first, or Spark would join a small cache before it has combined the copies of a text.
+        examples = materialise(rows.groupBy("digest").agg(F.min(F.struct(*corpus.IDENTITY)).alias("example")))
         misses = materialise(self.table.missing(examples).select("digest", "example.*"))
         if not misses.isEmpty():
             self.table.append(_encode(docs, rows, misses, tokenizer))
