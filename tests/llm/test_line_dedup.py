@@ -48,6 +48,17 @@ def test_the_first_document_can_keep_its_lines(pages):
     assert_same_rows(cleaned.select("doc_id", "dropped"), [(number, 3 * (number > 0)) for number in range(36)])
 
 
+@pytest.mark.parametrize(("n_variables", "dropped"), [(7, 12), (8, 0)])
+def test_a_long_template_is_found_with_its_variables_spread_all_over_it(spark, n_variables, dropped):
+    def filled_in(number: int) -> str:
+        tokens = prose(1, 42).split()
+        for place in range(3, 3 + 5 * n_variables, 5):
+            tokens[place] = prose(100 * number + place, 3).replace(" ", "")
+        return " ".join(tokens)
+
+    assert recurring_lines(documents(spark, [(number, filled_in(number)) for number in range(12)])).count() == dropped
+
+
 def test_it_takes_enough_different_texts(spark):
     rows = [(number, f"{prose(number)}\nin three different texts") for number in range(3)]
     stay = [(number, f"{prose(number)}\nonly in two texts") for number in (3, 4)]

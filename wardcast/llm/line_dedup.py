@@ -4,6 +4,10 @@ As in the log parser of He et al. 2017 ("Drain"), tokens with a digit are variab
 line is routed to a leaf by its number of tokens and its leading tokens. That parser then merges lines one
 by one. Here a leaf's lines vote instead, so that the result does not depend on their order: a token is
 constant if many lines of the leaf have it in the same place, and a variable otherwise.
+
+Most lines are prose and must not cost a vote. A line with at most k variables, cut into k + 1 parts, has
+a part without any. Only lines that share such a part with enough others of their leaf can have a recurring
+template, and that is decided on hashes before a single token moves.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.parsing import evaluated_once
 from wardcast.llm import corpus, skew
-from wardcast.operators.joins import measured_keys
+from wardcast.operators.joins import MAX_BROADCAST_KEYS
 from wardcast.runtime import materialise
 
 VARIABLE = "<*>"
@@ -27,18 +32,29 @@ class TemplateTree:
     ``min_documents``: the different texts that must hold a template. Exact copies of a text count once.
     ``leading_tokens``: the tokens that route a line. Unless they hold a digit they are never variables.
     ``similarity``: the share of the other tokens that must be constant for a line to be generalised.
+    ``max_variables``: the variables that a template may have, beside the tokens with a digit.
     ``min_tokens``: shorter lines recur by chance and always stay.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     similarity: float = 0.6
+    max_variables: int = 7
     min_tokens: int = 3
 
     def __post_init__(self):
         if self.min_documents < 2 or not 0 <= self.leading_tokens < self.min_tokens or not 0 < self.similarity <= 1:
             raise ValueError("need min_documents >= 2, leading_tokens < min_tokens and a similarity in (0, 1]")
 
+    def n_free(self, tokens: str) -> Column:
+        """How many of a line's tokens follow the leading ones."""
+        return F.size(tokens) - self.leading_tokens
+
+    def n_constant(self, tokens: str) -> Column:
+        """How many of those must be constant."""
+        n_free = self.n_free(tokens)
+        return F.greatest(F.ceil(n_free * self.similarity).cast("int"), n_free - self.max_variables)
+
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each line whose template recurs across documents.
@@ -46,16 +62,18 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     Returns the document's ``IDENTITY``, ``line_no`` from 0, ``template``, ``n_documents`` (the different
     texts that hold the template) and ``first_id``, the smallest id among them.
     """
-    lines = _lines(docs, tree)
     n_documents = F.count_distinct("text_key").alias("n_documents")
     recurs = F.col("n_documents") >= tree.min_documents
+    lines = docs.select(corpus.doc_id(), corpus.text_key(), corpus.text())
+    lines = lines.select(*corpus.IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("line_key", F.xxhash64("line"))
 
-    # A template cannot recur more often than its leaf, which rules out most prose before any token moves.
-    leaves = materialise(lines.groupBy("leaf").agg(n_documents).where(recurs))
-    lines = materialise(lines.join(measured_keys(leaves, ["leaf"]), "leaf", "left_semi"))
-    templates = materialise(_templates(lines, tree))
+    places = materialise(_candidates(lines, tree))
+    weights = materialise(places.groupBy("line_key").agg(F.count_distinct("text_key").alias("weight")))
+    weights = weights.hint("broadcast" if weights.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
+    voters = materialise(lines.select("line_key", "line").join(weights, "line_key").distinct())
+    templates = materialise(_templates(voters, tree))
 
-    places = lines.select(*corpus.IDENTITY, "line_no", "line_key")
     places = skew.look_up(places, templates.select("line_key", "template_key"), ["line_key"], corpus.IDENTITY)
     places = materialise(places)
     counts = places.groupBy("template_key").agg(n_documents, F.min("doc_id").alias("first_id")).where(recurs)
@@ -92,47 +110,47 @@ def drop_recurring_lines(
     return cleaned.drop(facts, lines)
 
 
-def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that are long enough, with single spaces and masked digits, each with its ``leaf``."""
-    lines = docs.select(corpus.doc_id(), corpus.text_key(), corpus.text()).select(
-        *corpus.IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+def _routed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that are long enough, each with its ``tokens``, of which those with digits are masked, and ``leaf``."""
     line = F.col("line")
     rewritten = F.regexp_replace(F.regexp_replace(line, r"\s+", " "), r"(?<![^ ])[^ \d]*+\d[^ ]*+", VARIABLE)
     masked = F.trim(F.when(line.contains("  ") | line.rlike(r"[\t-\r0-9]"), rewritten).otherwise(line))
-    lines = lines.select(*corpus.IDENTITY, "line_no", _once(F.split(masked, " ")).alias("tokens"))
-    lines = lines.where(F.size("tokens") >= tree.min_tokens).select(
-        *corpus.IDENTITY,
-        "line_no",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.array_join("tokens", " ").alias("line"),
-    )
-    return lines.withColumn("line_key", F.xxhash64("line"))
-
-
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``template_key`` of each distinct line."""
-    weights = lines.groupBy("line_key").agg(F.count_distinct("text_key").alias("weight"))
-    distinct = lines.select("line_key", "leaf", "line").distinct().join(weights, "line_key")
-    tokens = materialise(distinct).select(
-        "line_key", "leaf", "weight", F.posexplode(F.split("line", " ")).alias("place", "token")
-    )
+    lines = lines.withColumn("tokens", evaluated_once(F.split(masked, " "))).where(F.size("tokens") >= tree.min_tokens)
+    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
+
+
+def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The places and keys of the lines whose leaf recurs, and one of whose parts does too."""
+    place, n_free = (*corpus.IDENTITY, "line_no"), tree.n_free("tokens")
+    n_parts = n_free - tree.n_constant("tokens") + 1
+
+    def part(number: Column) -> Column:
+        start, end = ((n_free * edge / n_parts).cast("int") for edge in (number - 1, number))
+        return F.hash(number, F.slice("tokens", tree.leading_tokens + 1 + start, end - start))
+
+    def recurring(rows: DataFrame, *keys: str) -> DataFrame:
+        often = F.col("n") >= tree.min_documents
+        return skew.with_group_facts(rows, keys, place, F.count("*").alias("n"), having=often)
+
+    parts = F.transform(F.sequence(F.lit(1), n_parts), part).alias("parts")
+    hashed = materialise(_routed(lines, tree).select(*place, "line_key", "leaf", parts))
+    shared = materialise(recurring(hashed, "leaf")).select(*place, "line_key", "leaf", F.explode("parts").alias("part"))
+    return recurring(shared, "leaf", "part").select(*place, "line_key").distinct()
+
+
+def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` and ``template_key`` of each distinct line, which votes with the ``weight`` of its texts."""
+    tokens = _routed(voters, tree).select("line_key", "leaf", "weight", F.posexplode("tokens").alias("place", "token"))
     tokens = skew.with_group_facts(tokens, ["leaf", "place", "token"], ["line_key"], F.sum("weight").alias("support"))
     votes = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
     voted = tokens.groupBy("line_key").agg(votes.alias("votes"))
 
-    # The support that the required share of a line's tokens reach estimates the size of its template's
-    # family. Constants have about that much, and the values of a variable share it out among themselves.
-    n_free = F.size("votes") - tree.leading_tokens
-    supports = F.sort_array(F.slice("votes.support", F.lit(tree.leading_tokens + 1), n_free), asc=False)
-    voted = voted.withColumn("family", F.element_at(supports, F.ceil(n_free * tree.similarity).cast("int")))
-    needed = F.when(F.col("family") >= tree.min_documents, F.greatest(F.lit(tree.min_documents), F.col("family") / 2))
-    voted = voted.select("line_key", "votes", _once(F.coalesce(needed, F.lit(0))).alias("needed"))
+    # The support that enough of a line's tokens reach estimates the size of its template's family.
+    # Constants have about that much, and the values of a variable share it out among themselves.
+    supports = F.sort_array(F.slice("votes.support", F.lit(tree.leading_tokens + 1), tree.n_free("votes")), asc=False)
+    family = F.element_at(supports, tree.n_constant("votes"))
+    needed = F.when(family >= tree.min_documents, F.greatest(F.lit(tree.min_documents), family / 2)).otherwise(0)
+    voted = voted.withColumn("needed", evaluated_once(needed))
     tokens = F.transform("votes", lambda vote: F.when(vote.support >= voted.needed, vote.token).otherwise(VARIABLE))
     templates = voted.select("line_key", F.array_join(tokens, " ").alias("template"))
     return templates.withColumn("template_key", F.xxhash64("template"))
-
-
-def _once(value: Column) -> Column:
-    """Pass a costly value through a generator, so that the optimiser cannot copy it into each of its uses."""
-    return F.explode(F.array(value))
