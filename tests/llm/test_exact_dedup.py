@@ -28,6 +28,12 @@ def test_the_largest_id_of_the_first_delivery_stays_and_replays_change_nothing(s
         assert DigestIndex(spark, str(tmp_path)).table.rows().count() == 4
 
 
+def test_filtering_returns_one_row_of_each_new_text(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path))
+    assert_same_rows(index.add_and_filter(documents(spark, MONDAY * 2), "monday"), MONDAY[1:])
+    assert_same_rows(index.add_and_filter(documents(spark, TUESDAY), "tuesday"), [(8, "b")])
+
+
 def test_the_index_is_opened_from_its_files_alone(spark, tmp_path):
     DigestIndex(spark, str(tmp_path), buckets=3).add(documents(spark, MONDAY), "monday")
     for table in spark.catalog.listTables(pattern="wardcast_buckets_*"):

@@ -30,7 +30,17 @@ class DigestIndex:
         Returns one row per input row (none for none; other columns are ignored): ``doc_id``,
         ``keep_id``, ``group_size`` (this delivery's rows with the text), ``kept`` and ``digest``.
         """
-        rows = corpus.numbered(docs.select(corpus.doc_id(), F.unhex(F.sha2(corpus.text(), 256)).alias("digest")))
+        kept = F.col("row_id").eqNullSafe(F.col("kept_row")).alias("kept")
+        return self._record(docs, delivery).select("doc_id", "keep_id", "group_size", kept, "digest")
+
+    def add_and_filter(self, docs: DataFrame, delivery: str) -> DataFrame:
+        """Record a delivery as :meth:`add` does, and return the rows that stay, with all their columns."""
+        staying = self._record(docs, delivery).where("kept_row IS NOT NULL AND doc_id <=> keep_id")
+        return corpus.one_row_each(docs, staying)
+
+    def _record(self, docs: DataFrame, delivery: str) -> DataFrame:
+        digest = F.unhex(F.sha2(corpus.text(), 256)).alias("digest")
+        rows = corpus.numbered(docs.select(corpus.doc_id(), corpus.text_key(), digest))
         groups = materialise(
             rows.groupBy("digest").agg(
                 F.max(F.struct("doc_id", "row_id")).alias("best"), F.count("*").alias("group_size")
@@ -43,6 +53,4 @@ class DigestIndex:
         decided = groups.join(self.table.rows().hint("merge"), "digest").select(
             "digest", "keep_id", "group_size", F.when(is_first, F.col("best.row_id")).alias("kept_row")
         )
-        return skew.look_up(rows, decided, ["digest"], ["row_id"]).select(
-            "doc_id", "keep_id", "group_size", F.col("row_id").eqNullSafe(F.col("kept_row")).alias("kept"), "digest"
-        )
+        return skew.look_up(rows, decided, ["digest"], ["row_id"])
