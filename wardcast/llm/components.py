@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,7 +46,8 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
     geometrically (Bögeholz et al. 2020, "In-database connected component analysis").
     """
     levels = []
-    while not (links := materialise(_thinned(links, links_per_block))).isEmpty():
+    while n_links := (links := materialise(links)).count():
+        links = materialise(_thinned(links.coalesce(math.ceil(n_links / links_per_block)), links_per_block))
         ends = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(links.b.alias("a"), links.a.alias("b")))))
         name = F.xxhash64(F.min(F.least("a", "b"))).alias("name")
         named = materialise(skew.with_group_facts(ends, ["a"], ["b"], name))
@@ -87,4 +89,4 @@ def _thinned(links: DataFrame, links_per_block: int) -> DataFrame:
             yield stars(block)
 
     ship_library(links.sparkSession)
-    return links.hint("rebalance", "a").mapInArrow(thin, LINKS)
+    return links.mapInArrow(thin, LINKS)
