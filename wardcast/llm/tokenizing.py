@@ -27,7 +27,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 _SLOTS, _SLOT_BYTES, _SLOT_IDS = 1 << 20, 22, 10
-_WORDS_PER_CALL, _TEXTS_PER_CALL = 1_000, 16
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 200, 16
+_SEPARATOR = "\x01"
 _BLANKS = " \t\n\v\f\r"
 _PROBE_WORDS = ("word", "It's", "42", "...", "Ünïcode")
 
@@ -70,7 +71,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self.word_by_word:
-            return self._encode_each(texts.to_pylist(), _TEXTS_PER_CALL)
+            return self._encode_each(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         ids, word_bounds = from_binaries(self._encode_words(words.dictionary).take(words.indices), TOKEN)
@@ -88,7 +89,7 @@ class Tokenizer:
         is_known = (slots["size"] == sizes) & (slots["word"] == keys)
         known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         remembered = slots["ids"][np.arange(_SLOT_IDS) < (slots["n"] * is_known)[:, None]]
-        ids, bounds = self._encode_each([word.decode() for word in raw[unknown]], _WORDS_PER_CALL)
+        ids, bounds = self._encode_together([word.decode() for word in raw[unknown]])
 
         fits = (sizes[unknown] <= _SLOT_BYTES) & (np.diff(bounds) <= _SLOT_IDS)
         learned = slots.take(new := unknown[fits])
@@ -99,10 +100,20 @@ class Tokenizer:
         both = pa.concat_arrays([as_binaries(remembered, bounds_of(slots["n"][known])), as_binaries(ids, bounds)])
         return both.take(np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1)
 
-    def _encode_each(self, texts: list[str], per_call: int) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A text costs the library more than a word, so words share texts unless their ends would be in doubt."""
+        groups = (words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT))
+        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*group, ""]) for group in groups])
+        [separator] = self._encoder([_SEPARATOR])
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))])
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = array("I"), []
-        for start in range(0, len(texts), per_call):
-            for own in self._encoder(texts[start : start + per_call]):
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            for own in self._encoder(texts[start : start + _TEXTS_PER_CALL]):
                 ids.fromlist(own)
                 counts.append(len(own))
         return np.array(ids, TOKEN), bounds_of(counts)
