@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import brute_force
-from wardcast.llm import batches, characters, skew
+from tests.llm.invented import documents
+from wardcast.llm import batches, characters, corpus, skew
 from wardcast.llm.components import LINKS, connected_components
 from wardcast.llm.sketch import MaxSketch
 from wardcast.runtime import materialise, small_frame
@@ -56,6 +57,16 @@ def test_components_of_a_chain_a_star_and_random_links(spark, links_per_block):
     assert sorted(sorted(row.nodes) for row in groups) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_documents_are_picked_alike_with_and_without_a_broadcast(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    listed, others = [(1, "a"), (1, "a"), (None, "a"), (2, None)], [(key, "b") for key in (None, *range(40))]
+    docs, keys = documents(spark, listed + others), documents(spark, listed).select("doc_id", corpus.text_key())
+    for picked, expected in [(corpus.without(docs, keys), others), (corpus.one_row_each(docs, keys), listed[1:])]:
+        assert ("Broadcast" in physical_plan(picked)) == (max_broadcast_rows > 0)
+        assert_same_rows(picked, expected)
+
+
 def test_a_sketch_misses_no_key_and_never_understates(spark):
     rows = spark.range(20_000).selectExpr("xxhash64(id) AS key", "1 + id % 255 AS value", "id < 10000 AS stored")
     table = rows.toArrow()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.invented import CLASHING_NAMES, ODD_ROWS, documents, prose, with_clashing_columns
+from wardcast.llm import corpus
 from wardcast.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_lines
 
 FOOTER = "All rights are reserved."
@@ -30,7 +31,9 @@ def pages(spark):
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def test_variable_fields_are_generalised(pages):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_variable_fields_are_generalised(pages, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     templates = recurring_lines(pages).groupBy("template", "line_no", "n_documents", "first_id").count()
     expected = {"Posted by <*> on <*> in the general forum": 0, "Page <*> of <*>": 6, FOOTER: 7}
     assert_same_rows(templates, [(template, line_no, 36, 0, 36) for template, line_no in expected.items()])

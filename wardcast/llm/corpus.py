@@ -16,7 +16,7 @@ from wardcast.operators.joins import first_per_key
 from wardcast.runtime import materialise, spread
 
 IDENTITY = ("doc_id", "text_key")
-MAX_BROADCAST_DOCUMENTS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -75,7 +75,7 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left", few:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of all documents but those whose ``IDENTITY`` is listed."""
     unwanted = materialise(unwanted.select(*IDENTITY).distinct())
-    return attach(docs, unwanted, private_name(), "left_anti", few=unwanted.count() <= MAX_BROADCAST_DOCUMENTS)
+    return attach(docs, unwanted, private_name(), "left_anti", few=unwanted.count() <= MAX_BROADCAST_ROWS)
 
 
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     rows are sorted.
     """
     wanted = materialise(wanted.groupBy(*IDENTITY).count())
-    limit = min(MAX_BROADCAST_DOCUMENTS, docs.count() // 10)
+    limit = min(MAX_BROADCAST_ROWS, docs.count() // 10)
     name = private_name()
 
     def rows_of(selection: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.parsing import evaluated_once
 from wardcast.llm import corpus, skew
-from wardcast.operators.joins import MAX_BROADCAST_KEYS
 from wardcast.runtime import materialise
 
 VARIABLE = "<*>"
@@ -69,10 +68,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     lines = lines.withColumn("line_key", F.xxhash64("line"))
 
     places = materialise(_candidates(lines, tree))
-    weights = materialise(places.groupBy("line_key").agg(F.count_distinct("text_key").alias("weight")))
-    weights = weights.hint("broadcast" if weights.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
-    voters = materialise(lines.select("line_key", "line").join(weights, "line_key").distinct())
-    templates = materialise(_templates(voters, tree))
+    templates = materialise(_templates(materialise(_voters(lines, places)), tree))
 
     places = skew.look_up(places, templates.select("line_key", "template_key"), ["line_key"], corpus.IDENTITY)
     places = materialise(places)
@@ -138,8 +134,20 @@ def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return recurring(shared, "leaf", "part").select(*place, "line_key").distinct()
 
 
+def _voters(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Each distinct candidate ``line``, with the number of its texts as its ``weight``.
+
+    Its text is fetched from one of its places, so that the copies of a hot line never meet in a task.
+    """
+    source = F.xxhash64(*corpus.IDENTITY, "line_no", "line_key").alias("source")
+    weight = F.count_distinct("text_key").alias("weight")
+    weights = materialise(places.groupBy("line_key").agg(weight, F.min(source).alias("source")))
+    weights = weights.hint("broadcast" if weights.count() <= corpus.MAX_BROADCAST_ROWS else "shuffle_hash")
+    return lines.select("line_key", source, "line").join(weights, ["line_key", "source"]).drop("source").distinct()
+
+
 def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``template_key`` of each distinct line, which votes with the ``weight`` of its texts."""
+    """The ``template`` and ``template_key`` of each distinct line."""
     tokens = _routed(voters, tree).select("line_key", "leaf", "weight", F.posexplode("tokens").alias("place", "token"))
     tokens = skew.with_group_facts(tokens, ["leaf", "place", "token"], ["line_key"], F.sum("weight").alias("support"))
     votes = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
