@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import smith_waterman
 from tests.llm.invented import CLASHING_NAMES, LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
+from wardcast.llm import decontamination
 from wardcast.llm.alignment import align
-from wardcast.llm.decontamination import contamination_report, drop_contaminated
+from wardcast.llm.decontamination import Criteria, contamination_report, drop_contaminated, find_copies
 from wardcast.runtime import small_frame
 
 ITEM = prose(1, 40).split()
@@ -67,6 +68,19 @@ def test_an_item_that_most_documents_hold_is_still_found(report):
     assert {report[f"leak {number}"].item_id for number in range(60)} == {3}
 
 
+def test_a_document_with_a_whole_benchmark_is_aligned_in_short_passages(spark):
+    lengths = [(10, 25, 60)[number % 3] for number in range(600)]
+    texts = [prose(5_000 + number, length) for number, length in enumerate(lengths)]
+    docs, benchmark = documents(spark, [(1, "\n".join(texts))]), items(spark, list(enumerate(texts)))
+    ends = np.cumsum(lengths).tolist()
+    expected = [(number, 1.0, end - length, end) for number, (length, end) in enumerate(zip(lengths, ends))]
+    assert_same_rows(find_copies(docs, benchmark).select("item_id", "similarity", "first_word", "end_word"), expected)
+
+    seeds = decontamination._seeds(docs, decontamination._items(benchmark), Criteria())
+    passages = decontamination._passages(docs, seeds, Criteria().seed_words).collect()
+    assert max(len(np.frombuffer(passage.words, "<u4")) for passage in passages) < sum(lengths) / 10
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     ending = " ".join(LONG_TEXT.split()[-30:])
     odd_items = [(7, prose(4)), (7, prose(4)), (8, prose(4)), (None, ending), (1, None), (2, ""), (3, "one")]

@@ -27,6 +27,8 @@ from wardcast.runtime import materialise
 _WORD = np.dtype("<u4")
 # An alignment spans at most so many times the item's length; beyond, gaps cost more than all matches earn.
 _STRETCH = 1 + MATCH // -GAP
+# The seeds of one passage lie within so many times their reach of each other.
+_REACHES_PER_PASSAGE = 4
 # Smoothing: so many words are assumed to exist, which keeps frequencies low in a tiny corpus.
 _ASSUMED_VOCABULARY = 50_000
 
@@ -184,6 +186,9 @@ def _word_counts(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
 def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """The stretches of the documents that lie within reach of a seed.
 
+    A passage is copied to each of its items, so it is kept to a few times their length. A document that holds
+    a whole benchmark is so cut into many overlapping passages, and costs no more than the items would apart.
+
     Returns the document's ``IDENTITY``, the passage's ``words``, their ``offset`` in the document, and the
     arrays ``seed`` and ``hit``, the seeds' positions in the passage.
     """
@@ -194,10 +199,12 @@ def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
         grams = _grams(words, seed_words)
         hits, reach_bits = sketch.find(grams)
         document = np.searchsorted(bounds, hits, "right") - 1
-        inside = hits + seed_words <= bounds[document + 1]
+        inside = np.flatnonzero(hits + seed_words <= bounds[document + 1])
+        inside = inside[np.argsort(reach_bits[inside], kind="stable")]
         hits, document, reach = hits[inside], document[inside], 1 << reach_bits[inside].astype(np.int64)
+        block = (hits - bounds[document]) // (_REACHES_PER_PASSAGE * reach)
         starts, ends, hit_bounds = _merged(
-            np.maximum(hits - reach, bounds[document]), np.minimum(hits + reach, bounds[document + 1])
+            np.maximum(hits - reach, bounds[document]), np.minimum(hits + reach, bounds[document + 1]), reach, block
         )
         document = document[hit_bounds[:-1]]
         return {
@@ -212,10 +219,12 @@ def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     return map_slices(docs.select(corpus.doc_id(), corpus.text_key(), corpus.text()), cut_out, schema)
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge overlapping windows around ascending hits: the starts, the ends, and the bounds of each one's hits."""
-    starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)
-    firsts = np.flatnonzero(starts >= np.concatenate([[0], ends])[:-1])
+def _merged(starts: np.ndarray, ends: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge ascending windows that overlap and agree in all keys: starts, ends, and the bounds of each one's hits."""
+    is_first = starts >= np.concatenate([[0], ends])[:-1]
+    for key in keys:
+        is_first[1:] |= key[1:] != key[:-1]
+    firsts = np.flatnonzero(is_first)
     bounds = np.append(firsts, len(starts))
     return starts[firsts], ends[bounds[1:] - 1], bounds
 
