@@ -54,6 +54,23 @@ def test_the_index_is_bucketed_and_sorted_and_is_not_shuffled(spark, tmp_path):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, buckets):
+    old, new = tmp_path / "old", tmp_path / "new"
+    index = DigestIndex(spark, str(old), buckets=2)
+    for first in (0, 100):
+        index.add(documents(spark, [(number, str(number)) for number in range(first, first + 100)]), f"from {first}")
+    index.table.compact_into(str(new), buckets)
+
+    stored = [pq.read_table(path)["digest"].to_pylist() for path in new.rglob("*.parquet")]
+    assert len(stored) == (buckets or 2) and all(digests == sorted(digests) for digests in stored)
+    assert sum(map(len, stored)) == index.table.rows().count() == 200
+    later = [(500, "7"), (501, "107"), (502, "new")]
+    assert_same_rows(add(spark, new, later, "later"), [(500, 7, 1, False), (501, 107, 1, False), (502, 502, 1, True)])
+    with pytest.raises(ValueError, match="holds digests"):
+        index.table.compact_into(str(new), buckets)
+
+
 def test_odd_rows(spark, odd_docs, tmp_path):
     alone = [(doc_id, doc_id, 1, True) for doc_id in (3, 5, None, -(2**63), 2**63 - 1, 9)]
     empty = [(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False)]
@@ -63,3 +80,8 @@ def test_odd_rows(spark, odd_docs, tmp_path):
 
 def test_no_rows(spark, no_docs, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(no_docs, "nothing").collect() == []
+
+
+def test_an_unused_index_can_be_compacted(spark, tmp_path):
+    DigestIndex(spark, str(tmp_path / "old")).table.compact_into(str(tmp_path / "new"))
+    assert DigestIndex(spark, str(tmp_path / "new")).table.rows().isEmpty()

@@ -24,9 +24,9 @@ class DigestTable:
         self.buckets = int(stored[0].removeprefix(_FOLDER_PREFIX)) if stored else buckets or parallelism(spark)
         if buckets not in (None, self.buckets):
             raise ValueError(f"{location} has {self.buckets} buckets, not {buckets}")
-        folder = files.join(location, f"{_FOLDER_PREFIX}{self.buckets}")
-        self._spark = spark
-        self._name = bucketed_table(spark, folder, f"digest binary, {columns}", ["digest"], self.buckets)
+        self._spark, self._columns = spark, columns
+        self._folder = files.join(location, f"{_FOLDER_PREFIX}{self.buckets}")
+        self._name = bucketed_table(spark, self._folder, f"digest binary, {columns}", ["digest"], self.buckets)
         spark.catalog.refreshTable(self._name)
 
     def rows(self) -> DataFrame:
@@ -39,3 +39,15 @@ class DigestTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows with the table's columns, in order, as at most one sorted file per bucket."""
         rows.repartition(self.buckets, "digest").write.insertInto(self._name)
+
+    def compact_into(self, location: str, buckets: int | None = None) -> None:
+        """Copy the table to a location without rows, as one sorted file per bucket, and leave it as it is.
+
+        Every append adds a file to each bucket, and a table may outgrow its number of ``buckets``. This mends both.
+        """
+        target = DigestTable(self._spark, location, self._columns, buckets or self.buckets)
+        if not target.rows().isEmpty():
+            raise ValueError(f"{location} holds digests already")
+        # Read as plain files, or Spark would skip the shuffle and then split the buckets among its tasks after all.
+        if not self.rows().isEmpty():
+            target.append(self._spark.read.schema(self.rows().schema).parquet(self._folder))
