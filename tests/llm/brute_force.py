@@ -66,7 +66,7 @@ def smith_waterman(item: Sequence, passage: Sequence) -> int:
     return best
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
     searches = [
         ("assign", assignment, (text or "").translate(ASCII_LOWER), 2, 6),
@@ -74,7 +74,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", text or "", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, searched, group, least in searches
         for match in re.finditer(pattern, searched)
         if len(match[group]) >= least

@@ -100,7 +100,7 @@ def test_held_out_labels_never_reach_the_model(spark, small_dir):
 def test_secret_findings(spark, sample_dir, texts):
     expected = []
     for doc_id, text in texts.items():
-        spans = brute_force.known_secrets(text)
+        spans = brute_force.known_secrets(text, whole_matches=True)
         kinds, listed = Counter(kind for kind, *_ in spans), ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed, 0))

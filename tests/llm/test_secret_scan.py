@@ -7,10 +7,11 @@ import string
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.brute_force import known_secrets
-from tests.llm.invented import LONG_TEXT, ODD_ROWS, documents, prose
-from wardcast.llm.secret_scan import MIN_LOG_RATIO, RANDOM, RandomnessModel, labelled_samples, scan
+from tests.llm.invented import CLASHING_NAMES, LONG_TEXT, ODD_ROWS, documents, prose
+from wardcast.llm.queries import secret_findings
+from wardcast.llm.secret_scan import MIN_LOG_RATIO, RANDOM, RandomnessModel, labelled_samples, redact, scan
 from wardcast.runtime import small_frame
 
 HEX_KEY = "0123456789abcdef" * 2
@@ -82,3 +83,28 @@ def test_without_samples_only_known_shapes_are_found(spark, no_docs):
     untrained = RandomnessModel.train(labelled_samples(no_docs))
     assert scan(no_docs, untrained).collect() == []
     assert spans_of(spark, untrained, [f"{HEX_KEY} {RANDOM_KEY}"]) == [[("hex", 0, 32)]]
+
+
+def test_findings_list_whole_matches_by_their_start(spark, tmp_path):
+    rows = [(1, f"{HEX_KEY} token = {HEX_KEY}"), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "spans")
+    assert_same_rows(found, [(1, "hex:0:32,assign:33:73,hex:41:73"), (2, "")])
+
+
+def test_redaction_masks_each_secret_once_and_keeps_its_name(spark, model):
+    expected = {
+        f'\U0001f3e5 Token = "{HEX_KEY}" ok': '\U0001f3e5 Token = "<secret>" ok',
+        f"{ACCESS_KEY} and {RANDOM_KEY}": "<secret> and <secret>",
+        f"api_key:{ACCESS_KEY}.tail end": "api_key:<secret> end",
+        f"{LONG_TEXT} {HEX_KEY}": f"{LONG_TEXT} <secret>",
+        "password=short": "password=short",
+    }
+    redacted = redact(small_frame(spark, [(text, len(text)) for text in expected], "text string, n_chars int"), model)
+    assert_same_rows(redacted, [(text, len(text)) for text in expected.values()])
+    assert "Exchange" not in physical_plan(redacted)
+
+
+def test_redaction_leaves_odd_rows_as_they_are(odd_docs, no_docs, model):
+    assert_same_rows(redact(odd_docs, model), [(*row, *CLASHING_NAMES) for row in ODD_ROWS])
+    assert redact(no_docs, model).collect() == []

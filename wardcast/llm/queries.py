@@ -87,15 +87,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the matches of each known shape, a digest of their spans, and all spans as text."""
+    """Per document: the matches of each known shape, a digest of their spans, and all spans as text.
+
+    A span is listed as its whole match, so that of an assignment starts at the name.
+    """
     docs = read_documents(spark, data_dir)
     found = secret_scan.scan(docs, secret_scan.RandomnessModel.train(secret_scan.labelled_samples(docs)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.match_start, span.end).alias("text")
+        return F.struct(span.match_start, F.array_position(F.lit(list(secret_scan.KINDS)), span.kind), text)
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     known = F.filter("spans", lambda span: span.kind != secret_scan.RANDOM)
     return found.select(

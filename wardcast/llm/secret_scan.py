@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm import corpus
-from wardcast.llm.batches import Columns, bounds_of, map_slices, owners
+from wardcast.llm.batches import Columns, bounds_of, map_slices, owners, slices
+from wardcast.runtime import ship_library
 
 MIN_TOKEN_LENGTH = 16
 MIN_LOG_RATIO = 10.0
 SAMPLE_DOCUMENTS = 2_000
+MASK = "<secret>"
+
+
+class Span(NamedTuple):
+    """A secret, from ``start`` to the exclusive ``end`` in code points.
+
+    ``match_start`` lies before ``start`` where a name, such as ``password =``, gave the secret away.
+    """
+
+    kind: str
+    start: int
+    end: int
+    match_start: int
+    log_ratio: float
 
 
 @dataclass(frozen=True)
@@ -33,14 +49,14 @@ class Shape:
     pattern: str
     min_length: int = 1
 
-    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str]]:
-        """The leftmost matches that do not overlap: number of the text, start, end and the secret."""
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, str]]:
+        """The leftmost matches that do not overlap: number of the text, places as in a ``Span``, and the secret."""
         pattern = re.compile(self.pattern, re.ASCII)
         # Arrow's automaton rules out most texts many times faster than Python finds the positions.
         for number in np.flatnonzero(pc.match_substring_regex(texts, self.pattern)).tolist():
             for match in pattern.finditer(texts[number].as_py()):
                 if len(secret := match[pattern.groups]) >= self.min_length:
-                    yield number, *match.span(pattern.groups), secret
+                    yield number, *match.span(pattern.groups), match.start(), secret
 
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal keys.
@@ -148,31 +164,69 @@ def scan(
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of the secrets in each whole text, by start and then in the order of ``KINDS``.
 
-    A span has its ``kind``, ``start`` and exclusive ``end`` in code points, and the model's ``log_ratio``.
-    Matches of the known shapes are always reported. The model adds tokens of the kind ``random``, except
-    plain numbers and those that a known shape covers whole.
+    Each has the fields of a ``Span``. Matches of the known shapes are always reported. The model adds tokens
+    of the kind ``random``, except plain numbers and those that a known shape covers whole.
 
     Null and empty texts have no spans. Each row is scanned, whatever its id; no rows give none, and other
     columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    shapes = (*KNOWN_SHAPES, Shape(RANDOM, f"{_TOKEN_CHARACTER}{{{min_token_length},}}"))
 
     def find_spans(batch: pa.RecordBatch) -> Columns:
-        found = [(*match, rank) for rank, shape in enumerate(shapes) for match in shape.find(batch["text"])]
-        found.sort(key=lambda match: (match[0], match[1], match[4]))
-        ratios = shared.value.log_ratio([match[3] for match in found]).tolist()
-        spans, covered_to = [[] for _ in range(len(batch))], [0] * len(batch)
-        for (text, start, end, token, rank), ratio in zip(found, ratios):
-            if KINDS[rank] != RANDOM:
-                covered_to[text] = max(covered_to[text], end)
-            elif ratio < min_log_ratio or end <= covered_to[text] or not any(map(str.isalpha, token)):
-                continue
-            spans[text].append((KINDS[rank], start, end, ratio))
-        return {"spans": spans}
-
-    schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, log_ratio: double>>"
-    return map_slices(docs.select(corpus.doc_id(), corpus.text()), find_spans, schema)
+        return {"spans": _spans(batch["text"], shared.value, min_log_ratio, min_token_length)}
+
+    span = "struct<kind: string, start: long, end: long, match_start: long, log_ratio: double>"
+    return map_slices(docs.select(corpus.doc_id(), corpus.text()), find_spans, f"doc_id long, spans array<{span}>")
+
+
+def redact(
+    docs: DataFrame,
+    model: RandomnessModel,
+    mask: str = MASK,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    min_token_length: int = MIN_TOKEN_LENGTH,
+) -> DataFrame:
+    """The documents with ``mask`` for each secret that ``scan`` finds; overlapping secrets share one.
+
+    Every row comes back, whatever its id, with all its columns and without a shuffle; ``n_chars`` is updated if
+    there is one. Texts without secrets stay as they are, null and empty ones too. No rows give none.
+    """
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        changed = []
+        for part in slices(texts):
+            found = _spans(texts[part], shared.value, min_log_ratio, min_token_length)
+            changed += [_masked(text.as_py(), own, mask) if own else None for text, own in zip(texts[part], found)]
+        return pa.array(changed, pa.string())
+
+    return corpus.with_text(docs, redacted(corpus.text()))
+
+
+def _spans(texts: pa.Array, model: RandomnessModel, min_log_ratio: float, min_token_length: int) -> list[list[Span]]:
+    shapes = (*KNOWN_SHAPES, Shape(RANDOM, f"{_TOKEN_CHARACTER}{{{min_token_length},}}"))
+    found = [(*match, shape.kind) for shape in shapes for match in shape.find(texts)]
+    found.sort(key=lambda match: match[:2])
+    ratios = model.log_ratio([token for *_, token, _ in found]).tolist()
+    spans, covered_to = [[] for _ in range(len(texts))], [0] * len(texts)
+    for (text, start, end, match_start, token, kind), ratio in zip(found, ratios):
+        if kind != RANDOM:
+            covered_to[text] = max(covered_to[text], end)
+        elif ratio < min_log_ratio or end <= covered_to[text] or not any(map(str.isalpha, token)):
+            continue
+        spans[text].append(Span(kind, start, end, match_start, ratio))
+    return spans
+
+
+def _masked(text: str, spans: list[Span], mask: str) -> str:
+    kept, covered_to = [], 0
+    for span in spans:
+        if span.start >= covered_to:
+            kept.append(text[covered_to : span.start])
+        covered_to = max(covered_to, span.end)
+    return mask.join([*kept, text[covered_to:]])
 
 
 def _steps(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
