@@ -81,6 +81,13 @@ def test_a_document_with_a_whole_benchmark_is_aligned_in_short_passages(spark):
     assert max(len(np.frombuffer(passage.words, "<u4")) for passage in passages) < sum(lengths) / 10
 
 
+def test_copies_of_an_item_are_counted_but_aligned_once(spark):
+    benchmark = items(spark, [(number, f"{prose(1, 30)}{'?' * number}") for number in range(5, 305)])
+    docs = documents(spark, [(number, f"{prose(100 + number)} {prose(1, 30)}") for number in range(20)])
+    found = find_copies(docs, benchmark).select("doc_id", "item_id", "n_items", "similarity")
+    assert_same_rows(found, [(number, 5, 300, 1.0) for number in range(20)])
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     ending = " ".join(LONG_TEXT.split()[-30:])
     odd_items = [(7, prose(4)), (7, prose(4)), (8, prose(4)), (None, ending), (1, None), (2, ""), (3, "one")]

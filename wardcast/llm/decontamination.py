@@ -59,9 +59,10 @@ class Criteria:
 def find_copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The best copy of each benchmark item (``item_id``, ``text``) in each document that has one.
 
-    Returns the document's ``IDENTITY``, ``item_id``, the alignment's ``score``, ``similarity`` (1 for a
-    verbatim copy of the whole item), and ``first_word`` and ``end_word`` in the document. The benchmark may
-    be of any size: only sketches of a fixed size are broadcast.
+    Items with the same words are aligned once and share a row, with their smallest ``item_id`` and ``n_items``,
+    the number of their ids. It also has the document's ``IDENTITY``, the alignment's ``score``, ``similarity``
+    (1 for a verbatim copy of the whole item), and ``first_word`` and ``end_word`` in the document. The benchmark
+    may be of any size: only sketches of a fixed size are broadcast.
     """
     items = _items(benchmark)
     seeds = materialise(_seeds(docs, items, criteria))
@@ -73,14 +74,16 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crit
     pairs = skew.look_up(materialise(pairs), items, ["item"], ["passage"]).join(passages.drop("hit", "seed"), "passage")
     pairs = pairs.withColumn("needed", criteria.needed_score(F.col("item_length")))
 
-    schema = "doc_id long, text_key long, item_id long, item_length int, needed long, score long, start long, end long"
+    schema = (
+        "doc_id long, text_key long, item long, item_id long, n_items long, item_length int,"
+        " needed long, score long, start long, end long"
+    )
     aligned = map_slices(pairs, _align_pairs, schema, sized_by="words").where("score >= needed")
     similarity = (F.col("score") / (MATCH * F.col("item_length"))).alias("similarity")
     best = F.max(F.struct(similarity, "score", (-F.col("start")).alias("earliness"), "end")).alias("best")
-    copies = aligned.groupBy(*corpus.IDENTITY, "item_id").agg(best)
-    return copies.selectExpr(
-        *corpus.IDENTITY, "item_id", "best.score", "best.similarity", "-best.earliness first_word", "best.end end_word"
-    )
+    pair = (*corpus.IDENTITY, "item_id", "n_items")
+    copies = aligned.groupBy(*pair, "item").agg(best)
+    return copies.selectExpr(*pair, "best.score", "best.similarity", "-best.earliness first_word", "best.end end_word")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -93,7 +96,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, criteria: Criter
     copy = F.struct("item_id", "score", "similarity", "first_word", "end_word")
     closest = F.min(F.struct(-F.col("similarity"), copy.alias("copy")))["copy"]
     found = find_copies(docs, benchmark, criteria).groupBy(*corpus.IDENTITY)
-    found = found.agg(F.count("*").alias("n_items"), closest.alias("copy"))
+    found = found.agg(F.sum("n_items").alias("n_items"), closest.alias("copy"))
 
     rows = docs.select(F.struct(corpus.doc_id(), corpus.text_key()).alias("document"))
     found = found.select(F.struct(*corpus.IDENTITY).alias("document"), "n_items", "copy")
@@ -125,13 +128,17 @@ def _grams(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's distinct sequences of words, each numbered as an ``item``."""
+
     def split(batch: pa.RecordBatch) -> Columns:
         words, bounds = _words(batch["text"])
         return {"item_words": as_binaries(words, bounds), "item_length": np.diff(bounds)}
 
-    texts = benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct()
-    items = corpus.numbered(map_slices(texts, split, "item_id long, item_words binary, item_length int"))
-    return items.withColumnRenamed("row_id", "item")
+    texts = benchmark.select(F.col("item_id").cast("long"), corpus.text())
+    items = map_slices(texts, split, "item_id long, item_words binary, item_length int").distinct()
+    items = items.groupBy("item_words", "item_length")
+    items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    return corpus.numbered(items).withColumnRenamed("row_id", "item")
 
 
 def _seeds(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
