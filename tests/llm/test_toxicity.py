@@ -102,6 +102,12 @@ def test_the_training_sample_is_bounded_even_if_ids_repeat(spark):
     assert toxicity._examples(docs, labels(spark, [(0, 1), (1, 0), (2, 0)]), limit=2).count() == 2
 
 
+def test_a_small_model_keeps_the_likeliest_cues(training):
+    small = ToxicityModel.train(*training, max_cues=len(INSULTS))
+    assert len(small.cues.words) == len(INSULTS)
+    assert small.score_texts(pa.array([insulting(seed) for seed in range(1_000, 1_020)])).min() > 0.5
+
+
 def test_odd_rows(spark, model, odd_docs):
     scores = toxicity.score(odd_docs, model).collect()
     assert_same_rows([(row.doc_id, 0 <= row.score < 0.5) for row in scores], [(key, True) for key, _ in ODD_ROWS])

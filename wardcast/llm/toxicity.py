@@ -78,17 +78,20 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_cues: int = MAX_CUES
+    ) -> ToxicityModel:
         """Learn the language model from all texts, and the rest from those with a label (``doc_id``, ``toxic``).
 
         At most ``max_training_rows`` labelled documents are used, picked by a hash of their id. Labels
         with a null are ignored. Copies of a text count once, as toxic if any is labelled so. Without
-        labels there are no cues and nothing is toxic.
+        labels there are no cues and nothing is toxic. The likeliest ``max_cues`` words are kept, which bounds
+        the model that is broadcast.
         """
         deobfuscator = Deobfuscator.train(docs)
         shared = docs.sparkSession.sparkContext.broadcast(deobfuscator)
         examples = _examples(docs, labels, max_training_rows)
-        cues = _learn_cues(_tally_words(examples, shared))
+        cues = _learn_cues(_tally_words(examples, shared), max_cues)
         return cls(deobfuscator, cues, _learn_weights(examples, shared, cues))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
@@ -172,7 +175,7 @@ def _tally_words(examples: DataFrame, deobfuscator: Broadcast[Deobfuscator]) ->
     return materialise(tallies.agg(F.sum("n_clean").alias("n_clean"), F.count_distinct("context").alias("n_toxic")))
 
 
-def _learn_cues(words: DataFrame) -> Cues:
+def _learn_cues(words: DataFrame, max_cues: int) -> Cues:
     n_clean, n_toxic = (total or 0 for total in words.agg(F.sum("n_clean"), F.sum("n_toxic")).first())
     toxic_share = min((n_toxic + 1) / (n_toxic + n_clean + 2), _CUE_PRECISION)
     clean_step, toxic_step = math.log((1 - _CUE_PRECISION) / (1 - toxic_share)), math.log(_CUE_PRECISION / toxic_share)
@@ -191,7 +194,7 @@ def _learn_cues(words: DataFrame) -> Cues:
 
     # A word that one clean text rules out must be known too, to score that text as if it were new.
     likely = words.where(F.col("log_odds") - F.least(F.col("n_clean"), F.lit(1)) * clean_step > _MIN_LOG_ODDS)
-    found = likely.orderBy(F.desc("log_odds"), "word").limit(MAX_CUES).toArrow().sort_by("word")
+    found = likely.orderBy(F.desc("log_odds"), "word").limit(max_cues).toArrow().sort_by("word")
     return Cues(found["word"].to_numpy(), found["log_odds"].to_numpy(), (clean_step, toxic_step))
 
 
