@@ -34,6 +34,18 @@ def test_a_scratch_table_can_go_early_but_no_other_folder_can(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_step_leaves_only_its_result_and_a_failed_one_nothing(spark):
+    shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    earlier = runtime.materialise(spark.range(5))
+    before = set(shared.iterdir())
+    with pytest.raises(AttributeError):
+        runtime.stored_step(lambda: runtime.materialise(earlier).no_such_column)
+    assert set(shared.iterdir()) == before
+    result = runtime.stored_step(lambda: runtime.materialise(runtime.materialise(earlier).where("id > 1")))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert (result.rows.count(), earlier.count()) == (3, 5)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock()

@@ -9,6 +9,8 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 
@@ -25,6 +27,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _ARCHIVE = "wardcast-sources.zip"
 _SHIPPING = threading.Lock()
+_STEP: ContextVar[ExitStack | None] = ContextVar("step", default=None)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -110,8 +113,16 @@ class ScratchTable:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """The rows of a :class:`ScratchTable` that lasts as long as the application."""
-    return ScratchTable(frame).rows
+    """The rows of a :class:`ScratchTable` that lasts for the current :func:`stored_step`, or else the application."""
+    table, step = ScratchTable(frame), _STEP.get()
+    return step.enter_context(table) if step else table.rows
+
+
+def stored_step(compute: Callable[[], DataFrame]) -> ScratchTable:
+    """Store a step's result, and discard what it materialised in this thread on the way, even if it fails."""
+    with ExitStack() as step:
+        step.callback(_STEP.reset, _STEP.set(step))
+        return ScratchTable(compute())
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
