@@ -11,13 +11,14 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast import files
 from wardcast.llm import corpus, decontamination, line_dedup, packing, queries, simhash, toxicity
-from wardcast.runtime import ScratchTable
+from wardcast.runtime import stored_step
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each result is written to shared storage as Parquet, where it replaces the last."""
+    """Apply the stages in turn. Each result is written to shared storage as Parquet, and all earlier tables go."""
     docs, previous = corpus.read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        table = ScratchTable(stage(spark, docs, sf_dir))
+        table = stored_step(partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = table.rows, table
