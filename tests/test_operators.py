@@ -88,3 +88,14 @@ def test_folds_are_even_and_need_at_least_two(spark):
     assert_same_rows(sizes, [(fold, 1_000) for fold in (1, 2, 3, 4)])
     with pytest.raises(ValueError, match="folds"):
         sampling.keyed_fold("id", 1)
+
+
+def test_a_seed_gives_each_row_one_side_on_any_cluster_and_copies_are_drawn_apart(spark):
+    rows = spark.range(75_000).selectExpr("if(id % 3 = 0, NULL, id) AS case_id", "'same' AS kind")
+    two, eight, reseeded = (
+        sampling.with_seeded_side(rows.repartition(parts), seed) for parts, seed in [(2, 1), (8, 1), (8, 2)]
+    )
+    assert two.exceptAll(eight).isEmpty() and not two.exceptAll(reseeded).isEmpty()
+    assert two.count() == 75_000 and two.drop("side").exceptAll(rows).isEmpty()
+    training = dict(two.where("side = 'train'").groupBy(two.case_id.isNull()).count().collect())
+    assert training == pytest.approx({True: 17_500, False: 35_000}, abs=400)

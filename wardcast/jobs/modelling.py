@@ -25,7 +25,7 @@ from wardcast.models.validation import FOLDS, Holdout, cross_validate
 from wardcast.operators.association import SIGNIFICANCE
 from wardcast.operators.cohort import positives, select_cohort
 from wardcast.operators.confusion import prediction
-from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, random_training, with_side
+from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, with_seeded_side
 from wardcast.operators.tallies import as_tally, collapse
 from wardcast.runtime import ScratchTable, small_frame
 from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
@@ -98,8 +98,8 @@ def compare_selection(
 
 
 def stored_split(cases: DataFrame, seed: int = DEFAULT_SEED) -> ScratchTable:
-    """The cases with a random ``side``, stored so that every reader sees the same draw."""
-    return ScratchTable(with_side(cases, random_training(seed)))
+    """The cases with a random ``side``, the same on any cluster, stored so that it is drawn only once."""
+    return ScratchTable(with_seeded_side(cases, seed))
 
 
 def compare_selection_on(split: DataFrame, output: str, spec: StudySpec = HOSPITALISATION) -> Report:

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arithmetic import sum_where
 from wardcast.operators.cohort import is_complete
-from wardcast.operators.sampling import TEST, TRAIN, TRAIN_SHARE, with_side
+from wardcast.operators.sampling import TEST, TRAIN, TRAIN_SHARE, case_numbers, draw_blocks, drawn_training, with_side
 from wardcast.operators.tallies import collapse
 from wardcast.runtime import materialise
 from wardcast.spec import StudySpec
 
 USED, INCOMPLETE, REJECTED = "used", "incomplete", "rejected"
 
-_DRAWS_PER_ROW = 10_000
-
 
 def count_patterns(rows: DataFrame, spec: StudySpec, sides: Mapping[str, Column] | None = None) -> DataFrame:
     """The covariates, ``side``, ``n`` and ``events`` of every pattern.
@@ -74,11 +72,10 @@ def split_patterns(patterns: DataFrame, spec: StudySpec, seed: int, share: float
     A draw is a hash of the seed, the pattern and the case's number in it. The same seed so gives the same
     split however the input is partitioned, which random numbers drawn per row cannot.
     """
-    key = F.xxhash64(F.lit(seed).cast("long"), F.to_json(F.struct(*spec.covariates))).alias("_key")
-    firsts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(_DRAWS_PER_ROW))).alias("_first")
-    blocks = patterns.select(*spec.covariates, "n", "events", key, firsts).repartition("_key", "_first")
-    cases = F.sequence("_first", F.least(F.col("_first") + _DRAWS_PER_ROW, "n") - 1)
-    training = F.filter(cases, lambda case: F.pmod(F.xxhash64("_key", case), F.lit(1_000_000)) < share * 1_000_000)
+    tallies = patterns.select(*spec.covariates, "n", "events")
+    blocks = draw_blocks(tallies, spec.covariates, "n", seed).repartition("_key", "_first")
+    cases = case_numbers("n")
+    training = F.filter(cases, lambda case: drawn_training("_key", case, share))
 
     def n_events(numbers: str) -> str:
         return f"size(filter({numbers}, number -> number < events))"

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.runtime import parallelism
+
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
 DEFAULT_SEED = 2020
@@ -15,12 +19,32 @@ _KEY_PRIME = 1_000_003
 _KEY_MULTIPLIER = 2_654_435_761
 _KEY_BUCKETS = 1_000
 
+_DRAWS_PER_BLOCK = 10_000
+_DRAW_BUCKETS = 1_000_000
+
 
 def random_training(seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> Column:
     """Whether a row trains the model, drawn independently for each row. The draws follow the partitioning."""
     return F.rand(seed) < share
 
 
+def drawn_training(key: str, number: Column | str, share: float = TRAIN_SHARE) -> Column:
+    """Whether the case with this number, among those that share a seeded key, trains the model."""
+    return F.pmod(F.xxhash64(key, number), F.lit(_DRAW_BUCKETS)) < share * _DRAW_BUCKETS
+
+
+def draw_blocks(counted: DataFrame, columns: Sequence[str], count: str, seed: int) -> DataFrame:
+    """Cut each row's cases into blocks, with the seeded ``_key`` of the columns and the ``_first`` case's number."""
+    key = F.xxhash64(F.lit(seed).cast("long"), F.to_json(F.struct(*columns)))
+    firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(_DRAWS_PER_BLOCK))
+    return counted.select("*", key.alias("_key"), F.explode(firsts).alias("_first"))
+
+
+def case_numbers(count: str) -> Column:
+    """The numbers of the cases in one of the :func:`draw_blocks`."""
+    return F.sequence("_first", F.least(F.col("_first") + _DRAWS_PER_BLOCK, count) - 1)
+
+
 def keyed_training(key: str, share: float = TRAIN_SHARE) -> Column:
     """Whether a row trains the model, decided by its id alone: stable across runs and as data grows."""
     return _key_bucket(key) < round(share * _KEY_BUCKETS)
@@ -42,6 +66,19 @@ def with_side(rows: DataFrame, is_training: Column) -> DataFrame:
     return rows.withColumn("side", F.when(is_training, TRAIN).otherwise(TEST))
 
 
+def with_seeded_side(rows: DataFrame, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> DataFrame:
+    """Draw a ``side`` for each row, such that one seed gives one split however the rows are partitioned.
+
+    Copies are counted and each gets a draw of its own, which costs one shuffle. Only the blocks of a row
+    with very many copies move again, so that no single task has to write them all.
+    """
+    tasks = parallelism(rows.sparkSession)
+    blocks = draw_blocks(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")), rows.columns, "_copies", seed)
+    blocks = blocks.where("_first = 0").union(blocks.where("_first > 0").repartition(tasks, "_key", "_first"))
+    copies = blocks.withColumn("_number", F.explode(case_numbers("_copies")))
+    return with_side(copies, drawn_training("_key", "_number", share)).drop("_copies", "_key", "_first", "_number")
+
+
 def with_class_weights(labelled: DataFrame) -> DataFrame:
     """Weigh each row by the other label's share, so that both labels carry the same total weight."""
     balancing_ratio = labelled.agg(F.avg(1 - F.col("label"))).scalar()
