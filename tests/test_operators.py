@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.invented import case, frame, november, update
 from wardcast.operators import crosstabs, curves, distribution, rates, sampling, series, versions
 from wardcast.operators.cohort import with_value_in
@@ -96,6 +96,7 @@ def test_a_seed_gives_each_row_one_side_on_any_cluster_and_copies_are_drawn_apar
         sampling.with_seeded_side(rows.repartition(parts), seed) for parts, seed in [(2, 1), (8, 1), (8, 2)]
     )
     assert two.exceptAll(eight).isEmpty() and not two.exceptAll(reseeded).isEmpty()
-    assert two.count() == 75_000 and two.drop("side").exceptAll(rows).isEmpty()
+    assert len(two.collect()) == 75_000 and two.drop("side").exceptAll(rows).isEmpty()
+    assert "ReusedExchange" in physical_plan(two)
     training = dict(two.where("side = 'train'").groupBy(two.case_id.isNull()).count().collect())
     assert training == pytest.approx({True: 17_500, False: 35_000}, abs=400)
