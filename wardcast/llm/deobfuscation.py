@@ -12,9 +12,10 @@ decoded, and each distinct window once.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,7 @@ class Deobfuscator:
         """The cheapest path through a window's lattice."""
         costs = self.costs
         paths: dict[int, tuple[float, tuple]] = {_BREAK: (0.0, ())}
-        for readings in [*lattice(window), [(" ", 0.0)]]:
+        for readings in chain(lattice(window), [[(" ", 0.0)]]):
             reached: dict[int, tuple[float, tuple]] = {}
             for reading, channel_cost in readings:
                 symbol = _SYMBOL_OF.get(reading, _OTHER_LETTER if reading.isalpha() else _BREAK)
@@ -149,10 +150,10 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     return map_slices(docs.select(corpus.doc_id(), corpus.text()), restore, "doc_id long, restored string")
 
 
-def lattice(window: str) -> list[list[tuple[str, float]]]:
+def lattice(window: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, its readings with their channel costs: a letter, a word break, or nothing."""
     padded = f"\n\n{window}\n"
-    return [_readings(*padded[place : place + 4]) for place in range(len(window))]
+    return (_readings(*padded[place : place + 4]) for place in range(len(window)))
 
 
 def _readings(earlier: str, previous: str, character: str, following: str) -> list[tuple[str, float]]:
