@@ -70,6 +70,12 @@ def test_it_takes_enough_different_texts(spark):
     assert_same_rows(cleaned, [(number, prose(number)) for number in range(3)] + stay)
 
 
+def test_rows_of_figures_go_only_if_they_recur_exactly(spark):
+    stay = [(at, f"{prose(at)}\n{at} {at * 3}.5 {at + 40}%\n| {at} | {at * 7} |") for at in range(12)]
+    docs = documents(spark, [(doc_id, f"{text}\n+1 555 0100") for doc_id, text in stay])
+    assert_same_rows(drop_recurring_lines(docs), stay)
+
+
 def test_odd_rows(spark):
     rows = [(doc_id, text and f"{text}\n{FOOTER}") for doc_id, text in ODD_ROWS] + [(20, FOOTER)]
     cleaned = drop_recurring_lines(with_clashing_columns(documents(spark, rows)), TemplateTree(min_documents=3))

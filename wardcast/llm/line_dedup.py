@@ -147,7 +147,11 @@ def _voters(lines: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``template_key`` of each distinct line."""
+    """The ``template`` and ``template_key`` of each distinct line.
+
+    A template without a letter, such as that of a row of figures, says nothing about what its lines mean.
+    Each of those has a key of its own, and so must recur exactly as it is.
+    """
     tokens = _routed(voters, tree).select("line_key", "leaf", "weight", F.posexplode("tokens").alias("place", "token"))
     tokens = skew.with_group_facts(tokens, ["leaf", "place", "token"], ["line_key"], F.sum("weight").alias("support"))
     votes = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
@@ -161,4 +165,5 @@ def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     voted = voted.withColumn("needed", evaluated_once(needed))
     tokens = F.transform("votes", lambda vote: F.when(vote.support >= voted.needed, vote.token).otherwise(VARIABLE))
     templates = voted.select("line_key", F.array_join(tokens, " ").alias("template"))
-    return templates.withColumn("template_key", F.xxhash64("template"))
+    has_letter = F.col("template").rlike(r"\p{L}")
+    return templates.withColumn("template_key", F.when(has_letter, F.xxhash64("template")).otherwise(F.col("line_key")))
