@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -105,6 +106,15 @@ def test_pages_get_the_labels_of_the_documents_that_they_show(spark):
     assert_same_rows(found, [("page 0", False), ("page 1", True)])
 
 
+def test_a_page_full_of_unclosed_tags_does_not_stall_its_task(spark):
+    htmls = ["<article>" * 50_000 + "<body>Rude text</body>", "<body " * 80_000]
+    shown = small_frame(spark, [(f"page {at}", html) for at, html in enumerate(htmls)], "url string, html string")
+    labels = small_frame(spark, [(8, 1, 1)], "doc_id long, quality int, toxic int")
+    started = time.monotonic()
+    assert_same_rows(page_outcomes(shown, documents(spark, [(8, "Rude text")]), labels), [("page 0", True)])
+    assert time.monotonic() - started < 30
+
+
 def test_odd_rows(spark):
     long_host = "a." * 50_000 + "junk.co.uk"
     rows = [(1, "http://shop1.junk.co.uk/")] * 2 + [(None, f"http://{long_host}/{'p' * 10**6}")]

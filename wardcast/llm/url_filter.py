@@ -96,8 +96,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     contents = docs.select(corpus.doc_id(), _content_key(corpus.text())).join(verdicts.hint("merge"), "doc_id")
     contents = contents.groupBy("content").agg(F.max("bad").alias("bad"))
 
-    elements = (F.regexp_extract("html", rf"(?is)<{tag}\b[^>]*>(.*)</{tag}>", 1) for tag in ("article", "body"))
-    article = F.coalesce(*(F.nullif(element, F.lit("")) for element in elements))
+    article = F.coalesce(*(F.nullif(_element(tag), F.lit("")) for tag in ("article", "body")))
     visible = F.regexp_replace(article, r"(?is)<(h1|script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;", "")
     keyed = materialise(pages.select("url", _content_key(F.coalesce(visible, F.lit("")))))
     keyed = keyed.where(F.col("content") != _content_key(F.lit("")))
@@ -188,5 +187,10 @@ def _rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _element(tag: str) -> Column:
+    """From a page's first opening tag to its last closing one. Trying later ones too would take quadratic time."""
+    return F.regexp_extract("html", rf"(?is)\A(?>.*?<{tag}\b)[^>]*+>(.*)</{tag}>", 1)
+
+
 def _content_key(text: Column) -> Column:
     return F.xxhash64(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")).alias("content")
