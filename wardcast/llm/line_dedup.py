@@ -165,5 +165,5 @@ def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     voted = voted.withColumn("needed", evaluated_once(needed))
     tokens = F.transform("votes", lambda vote: F.when(vote.support >= voted.needed, vote.token).otherwise(VARIABLE))
     templates = voted.select("line_key", F.array_join(tokens, " ").alias("template"))
-    has_letter = F.col("template").rlike(r"\p{L}")
-    return templates.withColumn("template_key", F.when(has_letter, F.xxhash64("template")).otherwise(F.col("line_key")))
+    key = F.when(F.col("template").rlike(r"\p{L}"), F.xxhash64("template")).otherwise(F.col("line_key"))
+    return templates.withColumn("template_key", key)
