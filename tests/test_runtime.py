@@ -46,6 +46,21 @@ def test_a_step_leaves_only_its_result_and_a_failed_one_nothing(spark):
     assert (result.rows.count(), earlier.count()) == (3, 5)
 
 
+def test_a_resumable_step_is_computed_once_for_the_same_inputs(spark, tmp_path):
+    compute = Mock(side_effect=lambda: spark.range(3))
+    first, again, other = (runtime.resumable_step(spark, compute, str(tmp_path), inputs) for inputs in "aab")
+    assert first == again != other and compute.call_count == 2 and spark.read.parquet(first).count() == 3
+
+
+def test_the_version_of_a_folder_follows_its_files(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "rows").write_text("one")
+    before = files.version(spark, str(tmp_path))
+    assert files.version(spark, str(tmp_path)) == before
+    (tmp_path / "day=1" / "rows").write_text("one more")
+    assert files.version(spark, str(tmp_path)) != before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock()

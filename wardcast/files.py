@@ -47,6 +47,12 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def version(spark: SparkSession, location: str) -> str:
+    """A value that changes with the name, size or time of any file at or below a location. None of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file; it must not exist yet."""
     system, path = _open(spark, location)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
@@ -26,6 +27,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _ARCHIVE = "wardcast-sources.zip"
+_FINISHED = "_FINISHED"
 _SHIPPING = threading.Lock()
 _STEP: ContextVar[ExitStack | None] = ContextVar("step", default=None)
 
@@ -113,16 +115,39 @@ class ScratchTable:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """The rows of a :class:`ScratchTable` that lasts for the current :func:`stored_step`, or else the application."""
+    """The rows of a :class:`ScratchTable` that lasts for the current step, or else the application."""
     table, step = ScratchTable(frame), _STEP.get()
     return step.enter_context(table) if step else table.rows
 
 
 def stored_step(compute: Callable[[], DataFrame]) -> ScratchTable:
     """Store a step's result, and discard what it materialised in this thread on the way, even if it fails."""
+    with _step():
+        return ScratchTable(compute())
+
+
+def resumable_step(spark: SparkSession, compute: Callable[[], DataFrame], folder: str, inputs: str) -> str:
+    """Like :func:`stored_step`, but the result outlasts the application. Returns its location within ``folder``.
+
+    ``inputs`` names all that the result depends on; if an earlier attempt on the same was finished, nothing is
+    computed. Each attempt writes to a place of its own, so what a failed one left is neither read nor removed.
+    """
+    key = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+    for name in files.children(spark, folder):
+        if name.startswith(key) and files.exists(spark, files.join(folder, name, _FINISHED)):
+            return files.join(folder, name)
+    location = files.join(folder, f"{key}-{uuid.uuid4().hex}")
+    with _step():
+        compute().write.parquet(location)
+    files.write_bytes(spark, files.join(location, _FINISHED), b"")
+    return location
+
+
+@contextmanager
+def _step() -> Iterator[None]:
     with ExitStack() as step:
         step.callback(_STEP.reset, _STEP.set(step))
-        return ScratchTable(compute())
+        yield
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
