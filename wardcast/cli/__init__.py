@@ -2,36 +2,13 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from wardcast import files
 from wardcast.cli import analysis, loading, serving, streams
+from wardcast.cli.common import build_parser, execute
 
 COMMANDS = (*loading.COMMANDS, *analysis.COMMANDS, *serving.COMMANDS, *streams.COMMANDS)
-SHOWN_ROWS = 100
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="wardcast", description=__doc__)
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        subparser = subparsers.add_parser(command.name, help=command.help, description=command.help)
-        subparser.set_defaults(run=command.run)
-        for flag, settings in command.options:
-            subparser.add_argument(flag, **settings)
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master and all Spark settings come from ``spark-submit`` or Spark's defaults."""
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"wardcast {args.command}").getOrCreate()
-    # Writing would fail as well, but only after all the work is done.
-    if getattr(args, "output", None) and files.children(spark, args.output):
-        parser.error(f"{args.output} is not empty; earlier results are never replaced")
-    if (shown := args.run(spark, args)) is not None:
-        shown.show(SHOWN_ROWS, truncate=False)
+    execute(build_parser("wardcast", __doc__, COMMANDS), argv)

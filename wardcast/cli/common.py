@@ -1,21 +1,24 @@
-"""How commands are declared, and the options that several of them share."""
+"""How commands are declared and run, and the options that several of them share."""
 
 from __future__ import annotations
 
 import inspect
 import logging
-from argparse import Namespace
-from collections.abc import Callable
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast import files
 from wardcast.jobs.history import open_current_cases
 from wardcast.schema import CASE_SCHEMA, HOSPITALISED, conform
 from wardcast.sources import case_csv, csv_files
 from wardcast.sources.tables import TABLE_SCHEMAS
 from wardcast.spec import HOSPITALISATION_FORMULA, StudySpec, formula_columns
 
+SHOWN_ROWS = 100
+
 Action = Callable[[SparkSession, Namespace], DataFrame | None]
 Option = tuple[str, dict]
 
@@ -39,6 +42,28 @@ def option(flag: str, help: str, **settings) -> Option:
     return flag, {"help": help, "required": "default" not in settings, **settings}
 
 
+def build_parser(program: str, description: str, commands: Sequence[Command]) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=description)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for each in commands:
+        subparser = subparsers.add_parser(each.name, help=each.help, description=each.help)
+        subparser.set_defaults(run=each.run)
+        for flag, settings in each.options:
+            subparser.add_argument(flag, **settings)
+    return parser
+
+
+def execute(parser: ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run one command. The master and all Spark settings come from ``spark-submit`` or Spark's defaults."""
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"{parser.prog} {args.command}").getOrCreate()
+    # Writing would fail as well, but only after all the work is done.
+    if getattr(args, "output", None) and files.children(spark, args.output):
+        parser.error(f"{args.output} is not empty; earlier results are never replaced")
+    if (shown := args.run(spark, args)) is not None:
+        shown.show(SHOWN_ROWS, truncate=False)
+
+
 MULTILINE = option("--multiline", "let quoted CSV fields hold line breaks", action="store_true", default=False)
 CASES = (
     option("--input", "the cases: a file, folder or object-store address"),
