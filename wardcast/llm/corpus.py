@@ -19,9 +19,13 @@ IDENTITY = ("doc_id", "text_key")
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def table_location(data_dir: str, table: str) -> str:
     """``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(files.join(data_dir, f"{table}.parquet"))
+    return files.join(data_dir, f"{table}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(table_location(data_dir, table))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
