@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from wardcast import files
 from wardcast.llm import corpus, decontamination, line_dedup, packing, queries, simhash, toxicity
-from wardcast.runtime import stored_step
+from wardcast.runtime import resumable_step, stored_step
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 log = logging.getLogger(__name__)
 
@@ -75,17 +77,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in ``work_dir``, where a later call finds it and goes on.
+
+    If any input file has changed since, all stages run again. After a change to the code, take a new folder.
+    """
+    docs = corpus.read_documents(spark, sf_dir)
+    source = " ".join(files.version(spark, corpus.table_location(sf_dir, table)) for table in INPUT_TABLES)
+    for name, stage in STAGES:
+        source = resumable_step(spark, partial(stage, spark, docs, sf_dir), files.join(work_dir, name), source)
+        docs = spark.read.parquet(source)
+        log.info("%s leaves %d rows in %s", name, docs.count(), source)
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
     parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder for the sequences")
     parser.add_argument("--pad-id", type=int, default=0, help="the id that fills a sequence (default: %(default)s)")
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result, so that a stopped run can go on")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("wardcast corpus pipeline").getOrCreate()
     # Writing would fail as well, but only after all the work is done.
     if files.exists(spark, args.output):
         parser.error(f"{args.output} exists; earlier results are never replaced")
-    packing.sequences(run(spark, args.data_dir), args.pad_id).write.parquet(args.output)
+    pieces = resume(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+    packing.sequences(pieces, args.pad_id).write.parquet(args.output)
 
 
 if __name__ == "__main__":
