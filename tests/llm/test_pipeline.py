@@ -64,6 +64,31 @@ def test_the_run_packs_what_the_stages_kept(spark, data_dir):
     assert np.mean(fills_of(pieces, 4096)) > 0.98 * 4096
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def deliver(table: str, *doc_ids: int) -> None:
+        rows = documents(spark, [(doc_id, prose(doc_id)) for doc_id in doc_ids])
+        rows.write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def dropping(doc_id: int):
+        return lambda spark, docs, sf_dir: started.append(doc_id) or docs.where(F.col("doc_id") != doc_id)
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("lost on purpose").cast("string"))
+
+    def resume_with(second_stage) -> list[int]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", second_stage)])
+        return sorted(row.doc_id for row in corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work").collect())
+
+    started = []
+    for table in corpus_pipeline.INPUT_TABLES:
+        deliver(table, 1, 2, 3)
+    with pytest.raises(Exception, match="lost on purpose"):
+        resume_with(failing)
+    assert resume_with(dropping(2)) == resume_with(dropping(2)) == [3] and started == [1, 2]
+    deliver("documents", 4)
+    assert resume_with(dropping(2)) == [3, 4] and started == [1, 2, 1, 2]
+
+
 def test_the_command_writes_sequences_that_are_ready_for_training(spark, small_dir, tmp_path):
     arguments = ["--data-dir", small_dir, "--output", str(tmp_path / "sequences"), "--pad-id", "70000"]
     corpus_pipeline.main(arguments)
