@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 
@@ -54,6 +55,39 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [row[1:5] for row in judged.orderBy("page_id").collect()] == list(expected.values())
 
 
+def rule_list(spark, rules: list[tuple]):
+    return small_frame(spark, rules, "verdict string, host string, path string")
+
+
+def test_a_list_of_rules_decides_as_trying_every_rule_does(spark):
+    rng = random.Random(5)
+
+    def address() -> tuple[str, str]:
+        labels = rng.choices(["a", "b", "ab", "c", "d", "e", "org", "com"], k=rng.randint(2, 4))
+        return ".".join(labels), "".join(f"/{part}" for part in rng.choices(["x", "xy", "de", ""], k=rng.randint(0, 3)))
+
+    listed = [Rule(rng.choice([ALLOW, BLOCK]), *address()) for _ in range(600)]
+    addresses = [address() for _ in range(1_000)]
+
+    def decision(host: str, path: str) -> tuple:
+        rules = [rule for rule in (*listed, *URL_RULES) if f".{host}".endswith(f".{rule.host}")]
+        rules = [rule for rule in rules if path.startswith(rule.path)]
+        rules.sort(key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name))
+        return (rules[0].name, rules[0].verdict) if rules else (None, ALLOW)
+
+    rows = [(verdict, host.upper(), path or None) for verdict, host, path in listed]
+    table = with_clashing_columns(rule_list(spark, [*rows, (BLOCK, None, None), (BLOCK, "", None)]))
+    urls = [*(f"https://{host}{path}" for host, path in addresses), None]
+    judged = judge(pages(spark, urls), outcomes(spark, {}), Policy(URL_RULES), table).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in judged] == [*(decision(*each) for each in addresses), (None, ALLOW)]
+
+
+@pytest.mark.parametrize("verdict", ["deny", None])
+def test_a_listed_rule_with_an_unknown_verdict_is_refused(spark, verdict):
+    with pytest.raises(ValueError, match="allow or block"):
+        judge(pages(spark, []), outcomes(spark, {}), rule_list=rule_list(spark, [(verdict, "junk.test", "/")]))
+
+
 def test_reputation_is_shrunk_from_host_to_domain_to_suffix(spark):
     expected = {
         "https://www.site3.test/": ALLOW,

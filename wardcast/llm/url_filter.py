@@ -30,6 +30,7 @@ LEVELS = ("web", "suffix", "domain", "site")
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
 
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1_000.0
+_RANKED_RULE = "struct<shortness: int, allows: boolean, name: string, verdict: string>"
 
 
 class Rule(NamedTuple):
@@ -48,8 +49,8 @@ class Rule(NamedTuple):
 class Policy:
     """A host is blocked if its share of bad pages exceeds ``max_bad_share`` with the given ``confidence``.
 
-    ``rules`` come before reputation. The longest that fits wins, and blocking wins a tie. ``suffixes`` adds
-    public suffixes, such as those of hosting services, to top-level domains and ``REGISTRY_LABELS``.
+    ``rules``, a few written by hand, come before reputation. The longest that fits wins, and blocking wins a tie.
+    ``suffixes`` adds public suffixes, such as those of hosting services, to top-level domains and ``REGISTRY_LABELS``.
     """
 
     rules: Sequence[Rule] = ()
@@ -58,7 +59,9 @@ class Policy:
     suffixes: Sequence[str] = ()
 
 
-def judge(pages: DataFrame, outcomes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def judge(
+    pages: DataFrame, outcomes: DataFrame, policy: Policy = Policy(), rule_list: DataFrame | None = None
+) -> DataFrame:
     """A verdict on the ``url`` of each page, from the labelled ``outcomes`` (``url``, ``bad``) of any pages.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path
@@ -66,12 +69,20 @@ def judge(pages: DataFrame, outcomes: DataFrame, policy: Policy = Policy()) -> D
     reputation of the web at large. Outcomes with a null are ignored and repeated ones all count; without
     any, only rules block. Each row is judged, whatever its id; no rows give none; other columns are ignored.
 
+    ``rule_list`` (``verdict``, ``host``, ``path``) adds any number of rules to the policy's, such as a published
+    block list. There a null path fits all paths, rows without a host are ignored, and an unknown verdict is refused.
+
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, and the posterior's
     mean ``bad_share`` and its lower bound ``bad_share_low``, by the normal approximation.
     """
     parsed = materialise(_parsed(pages.select("page_id", "url")).drop("url"))
     reputations = site_reputations(parsed.select("site"), _parsed(outcomes.select("url", "bad")), policy)
-    judged = skew.look_up(parsed, reputations, ["site"], ["page_id", "path"]).withColumn("rule", _rule(policy.rules))
+    fitting = [_if_fitting(rule) for rule in policy.rules]
+    if rule_list is not None:
+        parsed = materialise(skew.look_up(parsed, _listed_rules(parsed, rule_list), ["host", "path"], ["page_id"]))
+        fitting.append(F.col("listed"))
+    judged = skew.look_up(parsed, reputations, ["site"], ["page_id", "path"])
+    judged = judged.withColumn("rule", F.array_min(F.array(*fitting).cast(f"array<{_RANKED_RULE}>")))
     by_reputation = F.when(F.col("bad_share_low") > policy.max_bad_share, BLOCK).otherwise(ALLOW)
     return judged.select(
         "page_id",
@@ -171,20 +182,48 @@ def _posteriors(groups: DataFrame, strength: float) -> DataFrame:
 
 def _parsed(rows: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    rows = rows.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    rows = rows.withColumns({"host": _lower(host), "path": path})
     return rows.withColumn("site", F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", ""))
 
 
-def _rule(rules: Sequence[Rule]) -> Column:
-    """``name`` and ``verdict`` of the rule that decides; null if none fits."""
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+def _lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _ranked(name: Column, verdict: Column) -> Column:
+    """A rule in such a form that the least of those that fit is the one that decides."""
+    return F.struct(-F.length(name), verdict != BLOCK, name, verdict).cast(_RANKED_RULE)
+
+
+def _if_fitting(rule: Rule) -> Column:
+    fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+    return F.when(fits, _ranked(F.lit(rule.name), F.lit(rule.verdict)))
+
+
+def _listed_rules(pages: DataFrame, rule_list: DataFrame) -> DataFrame:
+    """For each ``host`` and ``path`` that some rule of the list fits, the ``listed`` one that decides.
+
+    Pages meet rules by equality alone. A host is cut to its parent domains, and a path to the lengths that
+    their rules' paths have, so a page costs no more if its host has a million rules.
+    """
+    if unknown := rule_list.where(~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))).first():
+        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {unknown['verdict']!r}")
+    rules = rule_list.where(F.col("host") != "")
+    rules = rules.groupBy(_lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+    rules = materialise(rules.agg(F.min_by("verdict", F.col("verdict") != BLOCK).alias("verdict")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    max_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    domains = f"array_distinct(transform(sequence(1, {max_labels}), n -> substring_index(host, '.', -n)))"
+    hosts = materialise(pages.select("host").distinct().select("host", F.explode(F.expr(domains)).alias("domain")))
+    hosts = skew.look_up(hosts, lengths, ["domain"], ["host"]).where(F.col("lengths").isNotNull())
+
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    candidates = skew.look_up(materialise(pages.select("host", "path").distinct()), hosts, ["host"], ["path"])
+    candidates = materialise(candidates.select("host", "path", "domain", F.explode(prefixes).alias("prefix")))
+    fitting = skew.look_up(candidates, rules, ["domain", "prefix"], ["host", "path"]).dropna(subset=["verdict"])
+    ranked = _ranked(F.concat("domain", "prefix"), F.col("verdict"))
+    return fitting.groupBy("host", "path").agg(F.min(ranked).alias("listed"))
 
 
 def _element(tag: str) -> Column:
