@@ -85,6 +85,13 @@ def test_unseen_texts_are_told_apart_even_in_disguise(model):
     assert model.score_texts(pa.array([prose(seed, seed % 300) for seed in range(2_000, 2_300)])).max() < 0.5
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    texts = pa.array([insulting(1), prose(1), "bl0r71sh w a s t r i x", ""])
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    np.testing.assert_array_equal(loaded.score_texts(texts), model.score_texts(texts))
+
+
 def test_the_end_of_a_long_text_counts(model):
     assert model.score_texts(pa.array([f"{prose(1, 20_000)} {' '.join(INSULTS)}"]))[0] > 0.5
 

@@ -8,6 +8,7 @@ cannot drown out a few insults as they would in a model of averages.
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast import files
 from wardcast.llm import corpus, skew
 from wardcast.llm.batches import Columns, map_slices, owners, slices
 from wardcast.llm.characters import END_OF_TEXT, Words, mix
@@ -39,6 +41,7 @@ _PRIOR_WEIGHTS, _PRIOR_PRECISIONS = (-1.0, 2.0, 0.0), (0.1, 0.3, 0.3)
 _WORD_BITS = 40
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _SIEVE_MASK = (1 << 20) - 1
+_MODEL_FILE = "toxicity.npz"
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,20 @@ class ToxicityModel:
         cues = _learn_cues(_tally_words(examples, shared), max_cues)
         return cls(deobfuscator, cues, _learn_weights(examples, shared, cues))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model into a folder as plain NumPy arrays. A model that is there already is never replaced."""
+        content = io.BytesIO()
+        np.savez_compressed(content, counts=self.deobfuscator.counts, weights=self.weights, **vars(self.cues))
+        files.write_bytes(spark, files.join(location, _MODEL_FILE), content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> ToxicityModel:
+        """The model that :meth:`save` wrote, so that later deliveries are all judged alike."""
+        content = spark.read.format("binaryFile").load(files.join(location, _MODEL_FILE)).first()["content"]
+        with np.load(io.BytesIO(content)) as saved:
+            cues = Cues(saved["words"], saved["log_odds"], tuple(saved["steps"].tolist()))
+            return cls(Deobfuscator(saved["counts"]), cues, saved["weights"])
+
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         """No text scores much above its expected number of cues, so shortness alone never condemns one."""
         features = self.cues.features(_restored_words(texts, self.deobfuscator))
