@@ -35,20 +35,20 @@ def pages(spark):
 def test_variable_fields_are_generalised(pages, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     templates = recurring_lines(pages).groupBy("template", "line_no", "n_documents", "first_id").count()
-    expected = {"Posted by <*> on <*> in the general forum": 0, "Page <*> of <*>": 6, FOOTER: 7}
+    expected = {"Posted by <*> on <*> in the general forum": 0, "Yes indeed": 4, "Page <*> of <*>": 6, FOOTER: 7}
     assert_same_rows(templates, [(template, line_no, 36, 0, 36) for template, line_no in expected.items()])
 
 
 def test_only_recurring_templates_go_and_no_python_runs(pages):
     cleaned = drop_recurring_lines(pages, count_as="dropped")
     assert not re.search("Python|Pandas|Arrow", physical_plan(cleaned))
-    texts = ["\n".join(body(number)) for number in range(36)]
-    assert_same_rows(cleaned, [(number, text, len(text), 3) for number, text in enumerate(texts)])
+    texts = ["\n".join(line for line in body(number) if line != "Yes indeed") for number in range(36)]
+    assert_same_rows(cleaned, [(number, text, len(text), 4) for number, text in enumerate(texts)])
 
 
 def test_the_first_document_can_keep_its_lines(pages):
     cleaned = drop_recurring_lines(pages, keep_first=True, count_as="dropped")
-    assert_same_rows(cleaned.select("doc_id", "dropped"), [(number, 3 * (number > 0)) for number in range(36)])
+    assert_same_rows(cleaned.select("doc_id", "dropped"), [(number, 4 * (number > 0)) for number in range(36)])
 
 
 @pytest.mark.parametrize(("n_variables", "dropped"), [(7, 12), (8, 0)])
@@ -76,6 +76,15 @@ def test_rows_of_figures_go_only_if_they_recur_exactly(spark):
     assert_same_rows(drop_recurring_lines(docs), stay)
 
 
+def test_short_lines_go_if_they_recur_exactly_and_blank_ones_stay(spark):
+    # The footers and the address are made up for the test.
+    footers = "Advertisement\nRead more\nPage 3\nhttps://news.example/about\n版权所有，不得转载。"
+    stay = [(at, f"{prose(at)}\n\n \t\r\n\u3000\nChapter {at}" + "\nNine times" * (at < 9)) for at in range(10)]
+    copies = [(at, "One text\nOne text") for at in range(20, 32)]
+    docs = documents(spark, [(doc_id, f"{text}\n{footers}") for doc_id, text in stay] + copies)
+    assert_same_rows(drop_recurring_lines(docs), stay + copies)
+
+
 def test_odd_rows(spark):
     rows = [(doc_id, text and f"{text}\n{FOOTER}") for doc_id, text in ODD_ROWS] + [(20, FOOTER)]
     cleaned = drop_recurring_lines(with_clashing_columns(documents(spark, rows)), TemplateTree(min_documents=3))

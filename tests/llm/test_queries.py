@@ -115,7 +115,7 @@ def test_token_counts(spark, sample_dir, texts):
 
 def test_texts_without_boilerplate(spark, sample_dir, texts):
     holders = Counter(line for text in set(texts.values()) for line in set(text.split("\n")))
-    recurring = [line.split() for line, count in holders.items() if count >= 10 and len(line.split()) >= 3]
+    recurring = [line.split() for line, count in holders.items() if count >= 10 and line.split()]
 
     def resembles(tokens: list[str], common: list[str]) -> bool:
         return len(tokens) == len(common) and np.mean(np.array(tokens) == np.array(common)) >= 0.6

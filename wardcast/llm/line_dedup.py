@@ -32,7 +32,7 @@ class TemplateTree:
     ``leading_tokens``: the tokens that route a line. Unless they hold a digit they are never variables.
     ``similarity``: the share of the other tokens that must be constant for a line to be generalised.
     ``max_variables``: the variables that a template may have, beside the tokens with a digit.
-    ``min_tokens``: shorter lines recur by chance and always stay.
+    ``min_tokens``: shorter lines are never generalised, and so must recur exactly. Blank lines always stay.
     """
 
     min_documents: int = 10
@@ -45,6 +45,10 @@ class TemplateTree:
         if self.min_documents < 2 or not 0 <= self.leading_tokens < self.min_tokens or not 0 < self.similarity <= 1:
             raise ValueError("need min_documents >= 2, leading_tokens < min_tokens and a similarity in (0, 1]")
 
+    def is_short(self, tokens: str) -> Column:
+        """Whether a line has too few tokens to be generalised."""
+        return F.size(tokens) < self.min_tokens
+
     def n_free(self, tokens: str) -> Column:
         """How many of a line's tokens follow the leading ones."""
         return F.size(tokens) - self.leading_tokens
@@ -107,12 +111,16 @@ def drop_recurring_lines(
 
 
 def _routed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that are long enough, each with its ``tokens``, of which those with digits are masked, and ``leaf``."""
+    """The lines that are not blank, each with its ``tokens``, of which those with digits are masked, and ``leaf``.
+
+    A short line shares its leaf with its exact copies only.
+    """
     line = F.col("line")
     rewritten = F.regexp_replace(F.regexp_replace(line, r"\s+", " "), r"(?<![^ ])[^ \d]*+\d[^ ]*+", VARIABLE)
     masked = F.trim(F.when(line.contains("  ") | line.rlike(r"[\t-\r0-9]"), rewritten).otherwise(line))
-    lines = lines.withColumn("tokens", evaluated_once(F.split(masked, " "))).where(F.size("tokens") >= tree.min_tokens)
-    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)))
+    lines = lines.where(line.rlike(r"(?U)\S")).withColumn("tokens", evaluated_once(F.split(masked, " ")))
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    return lines.withColumn("leaf", F.when(tree.is_short("tokens"), F.col("line_key")).otherwise(leaf))
 
 
 def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -128,7 +136,8 @@ def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         often = F.col("n") >= tree.min_documents
         return skew.with_group_facts(rows, keys, place, F.count("*").alias("n"), having=often)
 
-    parts = F.transform(F.sequence(F.lit(1), n_parts), part).alias("parts")
+    parts = F.transform(F.sequence(F.lit(1), n_parts), part)
+    parts = F.when(tree.is_short("tokens"), F.array(F.lit(0))).otherwise(parts).alias("parts")
     hashed = materialise(_routed(lines, tree).select(*place, "line_key", "leaf", parts))
     shared = materialise(recurring(hashed, "leaf")).select(*place, "line_key", "leaf", F.explode("parts").alias("part"))
     return recurring(shared, "leaf", "part").select(*place, "line_key").distinct()
@@ -150,9 +159,12 @@ def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` and ``template_key`` of each distinct line.
 
     A template without a letter, such as that of a row of figures, says nothing about what its lines mean.
-    Each of those has a key of its own, and so must recur exactly as it is.
+    Each of those has a key of its own, and so must recur exactly as it is. A short line is its own template.
     """
-    tokens = _routed(voters, tree).select("line_key", "leaf", "weight", F.posexplode("tokens").alias("place", "token"))
+    routed, is_short = _routed(voters, tree), tree.is_short("tokens")
+    exact = routed.where(is_short).selectExpr("line_key", "line AS template", "line_key AS template_key")
+    tokens = routed.where(~is_short)
+    tokens = tokens.select("line_key", "leaf", "weight", F.posexplode("tokens").alias("place", "token"))
     tokens = skew.with_group_facts(tokens, ["leaf", "place", "token"], ["line_key"], F.sum("weight").alias("support"))
     votes = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
     voted = tokens.groupBy("line_key").agg(votes.alias("votes"))
@@ -166,4 +178,4 @@ def _templates(voters: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.transform("votes", lambda vote: F.when(vote.support >= voted.needed, vote.token).otherwise(VARIABLE))
     templates = voted.select("line_key", F.array_join(tokens, " ").alias("template"))
     key = F.when(F.col("template").rlike(r"\p{L}"), F.xxhash64("template")).otherwise(F.col("line_key"))
-    return templates.withColumn("template_key", key)
+    return templates.withColumn("template_key", key).unionByName(exact)
