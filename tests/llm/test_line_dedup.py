@@ -51,7 +51,7 @@ def test_the_first_document_can_keep_its_lines(pages):
     assert_same_rows(cleaned.select("doc_id", "dropped"), [(number, 4 * (number > 0)) for number in range(36)])
 
 
-@pytest.mark.parametrize(("n_variables", "dropped"), [(7, 12), (8, 0)])
+@pytest.mark.parametrize(("n_variables", "dropped"), [(7, 12), (8, 12)])
 def test_a_long_template_is_found_with_its_variables_spread_all_over_it(spark, n_variables, dropped):
     def filled_in(number: int) -> str:
         tokens = prose(1, 42).split()
@@ -62,6 +62,22 @@ def test_a_long_template_is_found_with_its_variables_spread_all_over_it(spark, n
     assert recurring_lines(documents(spark, [(number, filled_in(number)) for number in range(12)])).count() == dropped
 
 
+@pytest.mark.parametrize(("n_variables", "dropped"), [(40, 12), (41, 0)])
+def test_the_similarity_alone_bounds_the_variables(spark, n_variables, dropped):
+    def filled_in(number: int) -> str:
+        tokens = prose(1, 102).split()
+        for place in (2 + 100 * variable // n_variables for variable in range(n_variables)):
+            tokens[place] = prose(1_000 * number + place, 3).replace(" ", "")
+        return " ".join(tokens)
+
+    assert recurring_lines(documents(spark, [(number, filled_in(number)) for number in range(12)])).count() == dropped
+
+
+def test_a_huge_line_is_cut_into_parts_without_overflow(spark):
+    rows = [(number, f"{prose(number)}\n{prose(9, 80_000)}") for number in range(2)]
+    assert recurring_lines(documents(spark, rows), TemplateTree(min_documents=2)).count() == 2
+
+
 def test_it_takes_enough_different_texts(spark):
     rows = [(number, f"{prose(number)}\nin three different texts") for number in range(3)]
     stay = [(number, f"{prose(number)}\nonly in two texts") for number in (3, 4)]

@@ -31,14 +31,12 @@ class TemplateTree:
     ``min_documents``: the different texts that must hold a template. Exact copies of a text count once.
     ``leading_tokens``: the tokens that route a line. Unless they hold a digit they are never variables.
     ``similarity``: the share of the other tokens that must be constant for a line to be generalised.
-    ``max_variables``: the variables that a template may have, beside the tokens with a digit.
     ``min_tokens``: shorter lines are never generalised, and so must recur exactly. Blank lines always stay.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     similarity: float = 0.6
-    max_variables: int = 7
     min_tokens: int = 3
 
     def __post_init__(self):
@@ -55,8 +53,7 @@ class TemplateTree:
 
     def n_constant(self, tokens: str) -> Column:
         """How many of those must be constant."""
-        n_free = self.n_free(tokens)
-        return F.greatest(F.ceil(n_free * self.similarity).cast("int"), n_free - self.max_variables)
+        return F.ceil(self.n_free(tokens) * self.similarity).cast("int")
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -129,8 +126,10 @@ def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     n_parts = n_free - tree.n_constant("tokens") + 1
 
     def part(number: Column) -> Column:
-        start, end = ((n_free * edge / n_parts).cast("int") for edge in (number - 1, number))
-        return F.hash(number, F.slice("tokens", tree.leading_tokens + 1 + start, end - start))
+        start, end = ((n_free.cast("long") * edge / n_parts).cast("int") for edge in (number - 1, number))
+        # A slice would copy all of the line's tokens for each part, which takes quadratic time.
+        tokens = F.transform(F.sequence(start, end - 1), lambda at: F.col("tokens")[tree.leading_tokens + at])
+        return F.hash(number, tokens)
 
     def recurring(rows: DataFrame, *keys: str) -> DataFrame:
         often = F.col("n") >= tree.min_documents
