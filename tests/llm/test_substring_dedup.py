@@ -54,6 +54,27 @@ def test_a_long_enough_repeat_is_found_wherever_it_stands(before, passage, after
     assert all(len(span) >= CHUNKER.min_bytes and span.decode() for span in spans_of(text))
 
 
+def short_words(letters: int) -> str:
+    return " ".join(word[:letters] for word in prose(letters, 51).split())
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3, 4])
+def test_a_passage_of_short_words_is_found_wherever_it_stands(letters):
+    passage = short_words(letters)
+    assert len(passage) < CHUNKER.sure_bytes
+    alone = spans_of(passage)
+    assert len(alone) == len(set(alone))
+    for seed in range(300):
+        assert set(alone) & set(spans_of(f"{prose(seed + 100, seed % 40)} {passage}\n{prose(seed + 500, seed % 7)}"))
+
+
+def test_a_passage_of_short_words_stays_in_its_first_place_only(spark):
+    passage = short_words(1)
+    stay = [(1, passage), (2, passage[2:]), (3, short_words(2))]
+    docs = documents(spark, [*stay, (4, f"{prose(40)} {passage} {prose(41)}")])
+    assert_same_rows(remove_repeats(docs).select("doc_id", "text"), [*stay, (4, f"{prose(40)}  {prose(41)}")])
+
+
 def test_a_shared_passage_stays_in_the_first_document_only(spark):
     rows = [(number, f"é {prose(100 + number, number)} {PASSAGE} {prose(200 + number)}") for number in range(30)]
     rows += [(40, f"{prose(40)} {PASSAGE[:120]} {prose(41)}"), (41, f"{prose(42)} again {prose(42)}")]

@@ -4,6 +4,8 @@ A gear hash rolls over each text, and a chunk starts wherever the hash is the le
 ``max_chunk_bytes``. Cuts so depend on nearby content only: an insertion moves the later chunks without
 changing them. Chunks are too short to prove a copy by themselves, since a large corpus repeats any few
 words by chance. Each is therefore digested together with the chunks that follow it, up to ``min_bytes``.
+
+A passage of many short words may have too few bytes to be sure of such a run of chunks, and is digested whole.
 """
 
 from __future__ import annotations
@@ -29,17 +31,21 @@ _INSIDE_WORD, _INSIDE_CHARACTER = np.uint32(1 << 30), np.uint32(1 << 31)
 
 @dataclass(frozen=True)
 class Chunker:
-    """Nothing shorter than ``min_bytes`` counts as repeated, and any repeat of ``sure_bytes`` is found.
+    """Any repeat of ``sure_bytes`` is found, and any of ``sure_words`` words, which ASCII white space separates.
 
+    Apart from the latter, nothing shorter than ``min_bytes`` counts as repeated.
     Chunks average half of ``max_chunk_bytes``. About one chunk at either end of a repeat goes unnoticed.
     """
 
     min_bytes: int = 128
     max_chunk_bytes: int = 64
+    sure_words: int = 51
 
     def __post_init__(self):
         if not 4 <= self.max_chunk_bytes <= self.min_bytes:
             raise ValueError("max_chunk_bytes must lie between 4 and min_bytes")
+        if self.sure_words < 1:
+            raise ValueError("sure_words must be positive")
 
     @property
     def sure_bytes(self) -> int:
@@ -55,6 +61,21 @@ class Chunker:
         return np.flatnonzero(is_cut)
 
     def spans(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of all that is digested, each span once and in the order of the text."""
+        chunks, passages = self._chunk_runs(text), self._short_passages(text)
+        if not len(passages[0]):
+            return chunks
+        starts, ends = np.concatenate([chunks, passages], axis=1)
+        return np.divmod(np.unique(starts * (len(text) + 1) + ends), len(text) + 1)
+
+    def _short_passages(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Every run of ``sure_words`` words that has fewer than ``sure_bytes``."""
+        starts, ends = runs(np.frombuffer(text, np.uint8) > ord(" "))
+        ends = ends[self.sure_words - 1 :]
+        short = np.flatnonzero(ends - starts[: len(ends)] < self.sure_bytes)
+        return starts[short], ends[short]
+
+    def _chunk_runs(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """From each cut, the fewest chunks that have ``min_bytes``; and from the last such cut, all the rest."""
         if len(text) < self.min_bytes:
             return np.empty(0, np.int64), np.empty(0, np.int64)
