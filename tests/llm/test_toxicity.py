@@ -54,6 +54,29 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert_same_rows(restored, enumerate(expected.values()))
 
 
+@pytest.mark.parametrize("gap", ["....", "     ", " -- ", "_" * 300], ids=["dots", "spaces", "dashes", "very long"])
+def test_spacing_of_any_length_is_undone(model, gap):
+    restored = model.deobfuscator.restore(pa.array([f"bada {gap.join(word)} bada" for word in INSULTS]))
+    assert characters.decode(restored).splitlines() == [f"bada {word} bada" for word in INSULTS]
+
+
+def test_a_word_split_into_longer_parts_is_joined(model):
+    expected = {"blor tish": "blortish", "was     trix": "wastrix", "gr ott le": "grottle", "bl0r 71sh": "blortish"}
+    restored = model.deobfuscator.restore(pa.array(list(expected)))
+    assert characters.decode(restored).splitlines() == list(expected.values())
+    assert model.score_texts(pa.array([f"{prose(7)} blor tish was trix {prose(8)}"]))[0] > 0.5
+
+
+def test_plain_words_numbers_and_neighbouring_texts_are_not_joined(model):
+    texts = [insulting(1_000), "blor", "tish", "", "w....", "a", "wastrix 10 bada", "bada......bada"]
+    assert characters.decode(model.deobfuscator.restore(pa.array(texts))).splitlines() == texts
+
+
+def test_a_spaced_out_word_loses_no_letter_to_its_neighbour(spark):
+    trained = deobfuscation.Deobfuscator.train(documents(spark, [(1, "badas nivelo " * 200 + "bada snivelo " * 20)]))
+    assert characters.decode(trained.restore(pa.array(["bada s.n.i.v.e.l.o"]))) == "bada snivelo\n"
+
+
 def test_an_accent_stays_where_the_corpus_writes_one(spark):
     trained = deobfuscation.Deobfuscator.train(documents(spark, [(1, "año ano bada " * 200)]))
     assert characters.decode(trained.restore(pa.array(["AÑO ano bádà"]))) == "año ano bada\n"

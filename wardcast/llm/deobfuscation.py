@@ -1,7 +1,7 @@
 """Restoring disguised words through a noisy channel.
 
 A writer who hides a word swaps letters for look-alikes (``1d1öt``), spaces it out (``i d i o t``,
-``i.d.i.o.t``) or stretches it (``iiidiooot``). Each such character has several readings, each at a cost,
+``i.d.i.o.t``, ``id iot``) or stretches it (``iiidiooot``). Each such character has several readings, each at a cost,
 which makes the text a lattice. Viterbi decoding finds the path that is cheapest in channel costs plus
 those of a character language model learned from the corpus. Costs are negative natural logarithms.
 
@@ -15,7 +15,7 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,8 @@ _BREAK, _OTHER_LETTER, _SYMBOLS = 0, 27, 28
 _STATES = _SYMBOLS ** (ORDER - 1)
 _SYMBOL_OF = {letter: number for number, letter in enumerate(string.ascii_lowercase, 1)}
 _STAND_INS = characters.encode("".join([*LEET, *PUNCTUATION_LEET]))
-_MAX_SPACING = 3
+_LEET_CODES = characters.encode("".join(sorted(LEET)))
+_LEET_LETTERS = characters.encode("".join(LEET[stand_in][0] for stand_in in sorted(LEET)))
 _OUT_OF_PLACE = 6.0
 _MAX_REMEMBERED_WINDOWS = 200_000
 _MAX_REMEMBERED_BYTES = 128
@@ -72,6 +73,7 @@ class Deobfuscator:
         """The texts as ``characters.fold`` gives them, with each doubtful window replaced by its best reading.
 
         Accents tell words apart, so one is doubted only where the language model finds it out of place.
+        The same goes for white space, unless it stands among lone characters.
         """
         codes = characters.fold(texts, keep_accents=True)
         is_letter, doubtful, _ = _doubts(codes)
@@ -79,6 +81,7 @@ class Deobfuscator:
         accented = accented[characters.unaccented(codes[accented]) != codes[accented]]
         nearby = _grams(codes, is_letter).take(accented + np.arange(ORDER)[:, None], mode="clip")
         doubtful[accented] |= (np.take(self.costs, nearby) > _OUT_OF_PLACE).any(axis=0)
+        doubtful |= self._unlikely_breaks(codes, is_letter, doubtful)
         for _ in range(ORDER - 1):
             doubtful = doubtful | (_after(doubtful) | _before(doubtful)) & is_letter
         edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False))
@@ -131,6 +134,34 @@ class Deobfuscator:
     def __reduce__(self):
         return type(self), (self.counts,)
 
+    def _unlikely_breaks(self, codes: np.ndarray, is_letter: np.ndarray, doubtful: np.ndarray) -> np.ndarray:
+        """The gaps whose two sides are far likelier as one word than as two. Stand-ins count as their first letter."""
+        leet = np.flatnonzero(~is_letter & (codes > ord(" ")))
+        leet = leet[np.isin(codes[leet], _LEET_CODES)]
+        plain, in_word = codes.copy(), is_letter.copy()
+        plain[leet], in_word[leet] = _LEET_LETTERS[np.searchsorted(_LEET_CODES, codes[leet])], True
+        # Gaps already in doubt are closed, lest the end of a spaced-out word pass for a stray part of its neighbour.
+        kept = in_word | ~doubtful
+        plain, in_word, leet = plain[kept], in_word[kept], np.flatnonzero((in_word & ~is_letter)[kept])
+        starts, ends = characters.runs(in_word)
+        gap_starts, gap_ends = ends[:-1], starts[1:]
+
+        costs, grams = np.asarray(self.costs), _grams(plain, in_word)
+        saved, joined, goes_on = costs.take(grams.take(gap_starts)), grams.take(gap_starts - 1), True
+        for offset in range(ORDER - 1):
+            apart = grams.take(gap_ends + offset, mode="clip")
+            symbols = apart % _SYMBOLS
+            joined = joined % _STATES * _SYMBOLS + symbols
+            saved += (costs.take(apart) - costs.take(joined)) * goes_on
+            goes_on &= symbols != _BREAK
+
+        # A number is no part of the word beside it.
+        has_letter = np.bincount(np.searchsorted(ends, leet, "right"), minlength=len(ends)) < ends - starts
+        gaps = (saved > _OUT_OF_PLACE) & has_letter[:-1] & has_letter[1:] & _in_one_text(plain, starts)
+        unlikely = np.zeros_like(kept)
+        unlikely[kept] = _covered(gap_starts[gaps], gap_ends[gaps], len(plain))
+        return unlikely
+
     def _read_codes(self, window: bytes) -> bytes:
         text = characters.decode(window)
         return characters.encode(self.read(text)).tobytes() if any(map(str.isalpha, text)) else window
@@ -151,9 +182,17 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
 
 
 def lattice(window: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, its readings with their channel costs: a letter, a word break, or nothing."""
+    """For each character, its readings with their channel costs: a letter, a word break, or nothing.
+
+    A run of separators is one position, so that it costs the same to drop whatever its length.
+    """
     padded = f"\n\n{window}\n"
-    return (_readings(*padded[place : place + 4]) for place in range(len(window)))
+    positions = (_readings(*padded[place : place + 4]) for place in range(len(window)))
+    for may_be_letter, run in groupby(positions, lambda readings: any(reading.isalpha() for reading, _ in readings)):
+        if may_be_letter:
+            yield from run
+        else:
+            yield [("".join(readings[0][0] for readings in run), 0.0), ("", LIKELY)]
 
 
 def _readings(earlier: str, previous: str, character: str, following: str) -> list[tuple[str, float]]:
@@ -199,21 +238,29 @@ def _doubts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _spacing(codes: np.ndarray, in_word: np.ndarray, is_space: np.ndarray) -> np.ndarray:
-    """The short gaps that may lie inside a word: those without white space, and those among lone characters."""
+    """The gaps that may lie inside a word: those without white space, and those among lone characters."""
     starts, ends = characters.runs(in_word)
     sizes = ends - starts
     pair_sizes, gap_starts, gap_ends = sizes[:-1] + sizes[1:], ends[:-1], starts[1:]
-    lone = pair_sizes == 2
+    in_one_text = _in_one_text(codes, starts)
+    lone = (pair_sizes == 2) & in_one_text
     spaced_out = lone.copy()
     spaced_out[1:] |= lone[:-1] & (pair_sizes[1:] == 3)
     spaced_out[:-1] |= lone[1:] & (pair_sizes[:-1] == 3)
-    gaps = np.flatnonzero(spaced_out | ~is_space[gap_starts] & ~is_space[gap_ends - 1])
-    gaps = gaps[gap_ends[gaps] - gap_starts[gaps] <= _MAX_SPACING]
+    gaps = (spaced_out | ~is_space[gap_starts] & ~is_space[gap_ends - 1]) & in_one_text
+    return _covered(gap_starts[gaps], gap_ends[gaps], len(codes))
+
+
+def _in_one_text(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each word but the last, whether the next one belongs to the same text."""
+    first_words = np.searchsorted(starts, np.flatnonzero(codes == characters.END_OF_TEXT))
+    return np.bincount(first_words, minlength=len(starts) + 1)[1:-1] == 0
+
 
-    mask = np.zeros_like(in_word)
-    for offset in range(_MAX_SPACING):
-        mask[np.minimum(gap_starts[gaps] + offset, gap_ends[gaps] - 1)] = True
-    return mask & (codes != characters.END_OF_TEXT)
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the given stretches, which are in order and do not overlap."""
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def _grams(codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
