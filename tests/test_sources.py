@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.invented import HEADER, case, csv_line, frame, page, record, subject
@@ -77,6 +81,44 @@ def test_quoted_line_breaks_survive_on_request(spark, tmp_path):
     assert_same_rows(case_csv.records(checked).select(*CASE_COLUMNS), frame(spark, "case_records", cases).collect())
 
 
+def with_blocks_of(spark, n_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    return session
+
+
+@pytest.mark.parametrize("place", ["one line", "two\nlines"])
+def test_a_large_multiline_file_is_shared_among_tasks(spark, tmp_path, place):
+    cases = [case(number, municipio_residencia="x" if number % 50 else place) for number in range(2_000)]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(csv_line(row, csv.QUOTE_ALL) for row in cases)]))
+    found = case_csv.accepted(csv_files.read_case_csv(with_blocks_of(spark, 16_000), str(tmp_path), multiline=True))
+    rows = found.select(*CASE_COLUMNS, F.spark_partition_id().alias("task")).collect()
+    assert_same_rows(frame(spark, "case_records", cases), [row[:-1] for row in rows])
+    assert max(Counter(row.task for row in rows).values()) < len(cases) / 2
+
+
+def test_records_are_whole_wherever_the_blocks_of_their_file_end(spark, tmp_path):
+    plain = ["", "a", '5" tall', '""', '" #b\\ "', '"c""d"', '","', '"\uffff"', f'"{"," * 40}"']
+    broken = ['"\n"', '"\r"', '"e,\r\n""f"",\n\n"', '"\n,"', '"""\n"""', '"' + "longer than a block\n" * 30 + '"']
+    draw, expected = random.Random(0), []
+    for name, ending in {"a a.csv": "\n", "b%.csv": "\r\n", "c.csv": "\r", "d.csv": "\r\n"}.items():
+        fields = plain if name == "d.csv" else plain + broken
+        records = [",".join([str(number), *draw.choices(fields, k=2)]) for number in range(40)]
+        content = ending.join(["EDAD,SEXO,SECTOR", *records])
+        (tmp_path / name).write_bytes(content.encode())
+        _, *rows = csv.reader(io.StringIO(content, newline=""))
+        expected += [(int(age), sex or None, sector or None) for age, sex, sector in rows]
+    checked = csv_files.read_case_csv(with_blocks_of(spark, 200), str(tmp_path), ["edad"], multiline=True)
+    assert_same_rows(case_csv.records(checked).select("edad", "sexo", "sector"), expected)
+
+
+def test_rejected_multiline_records_keep_their_text(spark, tmp_path):
+    faults = {'"N/D","a\r\nb"': "edad", '"3,unclosed\n4,d': "field_count"}
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(["EDAD,SEXO", "1,c", *faults]).encode()))
+    checked = csv_files.read_case_csv(spark, str(tmp_path), ["edad"], multiline=True)
+    assert_same_rows(case_csv.records(checked).select("line", "reason"), [("1,c", None), *faults.items()])
+
+
 def test_further_columns_get_the_type_of_all_their_values_and_can_be_modelled(spark, tmp_path):
     doses = [(0, "AMBULATORIO")] * 4 + [(0, "HOSPITALIZADO")] + [(2, "AMBULATORIO"), (2, "HOSPITALIZADO")] * 2
     (tmp_path / "in").mkdir()

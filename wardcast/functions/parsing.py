@@ -13,6 +13,13 @@ _CSV_FIELD = r',((?:"(?:[^"]++|"")*+)?+[^,]*+)'
 _CSV_QUOTING = r'\A"|"("?)'
 # A line whose quotes only enclose whole fields, none of which holds a comma or a quote itself.
 _NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
+# Any number of finished fields, and then one whose opening quote is not closed.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# The last unpaired quote ends a field, so none is open whatever precedes it. Most lines show that near their end.
+_CLOSED_QUOTE = r'[^",]"(?:,(?:[^"]++|"")*+)?\z'
+_LINE_END_CHARS = 32
+# ``from_csv`` fails beyond so many fields, and takes this character for the end of its input.
+_FROM_CSV_MAX_FIELDS, _FROM_CSV_END = 20_480, "\uffff"
 
 
 def csv_fields(line: Column) -> Column:
@@ -33,6 +40,26 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def csv_record_fields(record: Column, width: int) -> Column:
+    """The fields of a record that should have ``width`` of them and may span lines. Empty ones may be null.
+
+    Once the width is known, ``from_csv`` is the quickest way through a quoted line. Records that it cannot
+    take, or finds misshapen, are left to :func:`csv_fields`.
+    """
+    names = [f"field_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
+    parsed = F.from_csv(record, schema, {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
+    fields = with_value(parsed, lambda row: F.when(row["misshapen"].isNull(), F.array(*(row[name] for name in names))))
+    ends_early = record.contains("\n") | record.contains("\r") | record.contains(_FROM_CSV_END)
+    is_suited = record.contains('"') & ~ends_early & (F.octet_length(record) < _FROM_CSV_MAX_FIELDS)
+    return F.coalesce(F.when(is_suited, fields), csv_fields(record))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a CSV line ends within a quoted field. A quote opens a field only as its first character."""
+    return line.contains('"') & ~F.right(line, F.lit(_LINE_END_CHARS)).rlike(_CLOSED_QUOTE) & line.rlike(_OPEN_QUOTE)
+
+
 def matches_sql(text: str, pattern: str) -> str:
     """SQL: whether the whole text matches the pattern."""
     return rf"{text} RLIKE r'\A{pattern}\z'"

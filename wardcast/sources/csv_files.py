@@ -6,17 +6,16 @@ import csv
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions import sql
-from wardcast.functions.parsing import csv_fields
+from wardcast.functions.parsing import csv_fields, csv_record_fields, leaves_quote_open
 from wardcast.operators.joins import join_dimension
 from wardcast.runtime import collect_at_most, materialise, spread
 from wardcast.schema import CASE_COLUMNS, FULL_NAMES, MODEL_COLUMNS, SchemaMismatch
-from wardcast.sources import case_csv
+from wardcast.sources import case_csv, csv_records
 
 MAX_HEADERS = 1_000
 
@@ -34,12 +33,13 @@ def read_case_csv(
     are kept as text. A column that a file lacks is null there, unless it is required. Ids and ages
     may be any whole number that fits their type, so that every table survives a trip through CSV.
 
-    With ``multiline`` a quoted field may hold line breaks. A file is then read by a single task, and an
-    unclosed quote takes the following lines into its rejected record.
+    With ``multiline`` a quoted field may hold line breaks, and an unclosed quote takes the following lines
+    into its rejected record. Either way, the blocks of a large file are read by separate tasks.
     """
     text = spark.read.text(location)
-    headers = materialise(_headers(text))
-    spellings = sorted(row.header for row in collect_at_most(headers.drop("file").distinct(), MAX_HEADERS, "headers"))
+    headers = materialise(_headers(text, multiline))
+    distinct_headers = collect_at_most(headers.select("header").distinct(), MAX_HEADERS, "headers")
+    spellings = sorted(row.header for row in distinct_headers)
     layouts = [_column_names(spelling) for spelling in spellings]
     for spelling, layout in zip(spellings, layouts):
         missing = [column for column in required if column not in layout]
@@ -54,15 +54,12 @@ def read_case_csv(
         number = F.expr(sql.look_up(sql.mapping({text: at for at, text in enumerate(spellings)}, "int"), "header"))
         return join_dimension(records, headers.select("file", number.alias("layout")), ["file"])
 
-    def of_width(width: int) -> DataFrame:
-        numbers = [number for number, layout in enumerate(layouts) if len(layout) == width]
-        return with_layout(_whole_records(spark, location, width)).where(F.col("layout").isin(numbers))
-
-    if multiline and layouts:
-        records = reduce(DataFrame.union, map(of_width, set(map(len, layouts))))
-    else:
-        lines = with_layout(spread(text.selectExpr("_metadata.file_path AS file", "value AS line")))
-        records = lines.withColumn("fields", csv_fields(F.col("line")))
+    spanning = [row.file for row in headers.where("spans_lines").select("file").collect()] if multiline else []
+    single_lines = text.where(~F.col("_metadata.file_path").isin(spanning))
+    lines = spread(single_lines.selectExpr("_metadata.file_path AS file", "value AS line"))
+    if spanning:
+        lines = lines.union(csv_records.read_records(spark, location, spanning))
+    records = with_layout(lines).withColumn("fields", _fields(layouts, multiline))
     skip = _is_header_or_empty(spellings)
     return case_csv.check_fields(records, layouts or [CASE_COLUMNS], skip, case_csv.FULL_RANGE_READERS).drop("layout")
 
@@ -85,14 +82,20 @@ def read_typed_records(
     return records.withColumns({column: F.col(sql.name(column)).try_cast(kind) for column, kind in types.items()})
 
 
-def _headers(text: DataFrame) -> DataFrame:
-    """Each ``file`` with its first line that is not empty. Only the first block of a file is read."""
-    lines = text.where("_metadata.file_block_start = 0").select(
+def _headers(text: DataFrame, multiline: bool) -> DataFrame:
+    """Each ``file`` with its first line that is not empty, and whether any record of it ``spans_lines``."""
+    lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line"),
-        F.monotonically_increasing_id().alias("order"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("order"),
+        (F.lit(multiline) & leaves_quote_open(F.col("value"))).alias("is_open"),
+    )
+    return (
+        lines.where("line != '' AND (order IS NOT NULL OR is_open)")
+        .groupBy("file")
+        .agg(F.min_by("line", "order").alias("header"), F.bool_or("is_open").alias("spans_lines"))
+        .where("header IS NOT NULL")
     )
-    return lines.where(F.col("line") != "").groupBy("file").agg(F.min_by("line", "order").alias("header"))
 
 
 def _column_names(header: str) -> list[str]:
@@ -101,17 +104,14 @@ def _column_names(header: str) -> list[str]:
     return [f"{name}_" if name in _TAKEN_NAMES else name for name in names]
 
 
-def _whole_records(spark: SparkSession, location: str, width: int) -> DataFrame:
-    """``fields`` of records that may span lines; none for a record that has not ``width`` of them."""
-    names = [f"field_{number}" for number in range(width)]
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
-    records = spark.read.schema(schema).csv(location, multiLine=True, columnNameOfCorruptRecord="misshapen", **options)
-    return records.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.coalesce("misshapen", F.to_csv(F.struct(*names), options)).alias("line"),
-        F.when(F.col("misshapen").isNull(), F.array(*names)).otherwise(F.array()).alias("fields"),
-    )
+def _fields(layouts: Sequence[Sequence[str]], multiline: bool) -> Column:
+    def of_width(width: int) -> Column:
+        numbers = [number for number, layout in enumerate(layouts) if len(layout) == width]
+        return F.when(F.col("layout").isin(numbers), csv_record_fields(F.col("line"), width))
+
+    if multiline and layouts:
+        return F.coalesce(*map(of_width, set(map(len, layouts))))
+    return csv_fields(F.col("line"))
 
 
 def _is_header_or_empty(spellings: Sequence[str]) -> Column:
