@@ -7,8 +7,10 @@ import gzip
 import io
 import math
 import random
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tests.comparing import assert_same_rows
 from tests.invented import HEADER, case, csv_line, frame, page, record, subject
 from wardcast.jobs.ingest import API_COHORT_FIELDS, build_api_cohort, load_case_csv
 from wardcast.jobs.modelling import report_inference_on_csv
+from wardcast.runtime import CHECKPOINT_SETTING
 from wardcast.schema import CASE_COLUMNS, SUBJECT_SCHEMA, SchemaMismatch, conform
 from wardcast.sources import api, case_csv, csv_files
 
@@ -59,6 +62,19 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     assert_same_rows(case_csv.rejected(checked).select("reason"), [("field_count",)] * 2)
 
 
+def test_files_of_differing_headers_are_checked_by_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line(case(1))}\n{csv_line(case(None))}")
+    without_id = (",".join(line.split(",")[:0:-1]) for line in (HEADER, csv_line(case(2))))
+    (tmp_path / "b.csv").write_text("\n".join(without_id))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    records = case_csv.records(csv_files.read_case_csv(session, str(tmp_path), multiline=True))
+    assert_same_rows(records.select("id_registro", "reason"), [(1, None), (None, "id_registro"), (None, None)])
+    records.explain("codegen")
+    largest_compiled_method = 8_000
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < largest_compiled_method
+
+
 def test_the_file_whose_header_is_at_fault_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("EDAD,ASMA")
     (tmp_path / "b.csv").write_text("EDAD,ASMA,asma")
@@ -133,6 +149,20 @@ def test_further_columns_get_the_type_of_all_their_values_and_can_be_modelled(sp
     assert_same_rows(report["terms"].select("term", "estimate", "std_error"), terms)
 
 
+def test_columns_outside_the_formula_are_checked_but_not_stored(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path / "shared"))
+    cases = [case(edad=age, tipo_paciente=outcome) for age in (30, 60) for outcome in ("AMBULATORIO", "HOSPITALIZADO")]
+    lines = [f"{csv_line(row)},7" for row in (*cases, case(fecha_defuncion="9999-99-99"))]
+    (tmp_path / "a.csv").write_text("\n".join([f"{HEADER},DOSIS", *lines]))
+    report = report_inference_on_csv(session, str(tmp_path / "a.csv"), str(tmp_path / "out"), "tipo_paciente ~ edad")
+    assert_same_rows(report["input"], [(5, 1, 0, 4)])
+    assert_same_rows(report["column_types"], [("dosis", "int")])
+    stored = {name for file in (tmp_path / "shared").rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert stored.intersection(CASE_COLUMNS) == {"tipo_paciente", "edad"}
+
+
 def test_bad_lines_are_quarantined_with_their_text_and_first_fault(spark, tmp_path):
     faults = {
         csv_line(case())[:25]: "field_count",

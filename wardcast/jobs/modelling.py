@@ -28,7 +28,7 @@ from wardcast.operators.confusion import prediction
 from wardcast.operators.sampling import DEFAULT_SEED, TEST, TRAIN, with_seeded_side
 from wardcast.operators.tallies import as_tally, collapse
 from wardcast.runtime import ScratchTable, small_frame
-from wardcast.schema import CASE_ID, HOSPITALISED, PNEUMONIA
+from wardcast.schema import CASE_COLUMNS, CASE_ID, HOSPITALISED, PNEUMONIA
 from wardcast.sinks.report import Report, write_report
 from wardcast.sources import case_csv, csv_files
 from wardcast.spec import HOSPITALISATION, HOSPITALISATION_FORMULA, StudySpec, formula_columns
@@ -170,7 +170,9 @@ def report_inference_on_csv(
 
     ``column_types`` are those inferred for them, and ``input`` counts the records rejected and dropped.
     """
-    records = csv_files.read_typed_records(spark, location, formula_columns(formula), multiline)
+    modelled = formula_columns(formula)
+    unneeded = [column for column in ("file", *CASE_COLUMNS) if column not in modelled]
+    records = csv_files.read_typed_records(spark, location, modelled, multiline, unneeded)
     model = BinomialModel(records, formula, event, case_csv.is_rejected())
     types = [(name, kind) for name, kind in records.dtypes if name in csv_files.further_columns(records)]
     tables = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import chain
 
@@ -48,21 +48,20 @@ def check_fields(
     rows: DataFrame, layouts: Sequence[Sequence[str]], skip: Column, readers: Mapping[str, Reader] = READERS
 ) -> DataFrame:
     """The same checks on split ``fields``. A row's ``layout`` is the number of the list that names its fields."""
-
-    def per_layout(numbers: list[int]) -> str:
-        return str(numbers[0]) if len(set(numbers)) == 1 else f"array({', '.join(map(str, numbers))})[layout]"
-
-    positions = {
-        name: per_layout([layout.index(name) if name in layout else -1 for layout in layouts])
-        for name in dict.fromkeys(chain(CASE_COLUMNS, *layouts))
-    }
+    names = list(dict.fromkeys(chain(CASE_COLUMNS, *layouts)))
+    if len(layouts) == 1:
+        order, has_id = layouts[0], str(CASE_ID in layouts[0])
+    else:
+        rows = rows.withColumn("fields", _rearranged(layouts, names))
+        order, has_id = names, _per_layout(str(CASE_ID in layout) for layout in layouts)
+    positions = {name: _position(name, order) for name in names}
     typed = [f"{read(f'get(fields, {positions[name]})')} AS {name}" for name, read in readers.items()]
     parsed = F.expr(f"struct({', '.join(['fields', *typed])})")
     values = {name: f"nullif(get(parsed.fields, {position}), '')" for name, position in positions.items()}
     values |= {name: f"parsed.{name}" for name in readers}
     return (
         rows.select(*rows.drop("fields").columns, skip.alias("skip"), evaluated_once(parsed).alias("parsed"))
-        .withColumn("reason", evaluated_once(_first_failure(positions, per_layout(list(map(len, layouts))))))
+        .withColumn("reason", evaluated_once(_first_failure(positions, len(order), has_id)))
         .selectExpr(
             "* EXCEPT (skip, parsed)",
             f"CASE WHEN skip THEN '{SKIPPED}' WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END AS status",
@@ -128,12 +127,30 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", csv_fields(F.col("line")))
 
 
-def _first_failure(positions: Mapping[str, str], n_fields: str) -> Column:
+def _position(name: str, layout: Sequence[str]) -> int:
+    return layout.index(name) if name in layout else -1
+
+
+def _per_layout(values: Iterable[str]) -> str:
+    return f"get(array({', '.join(values)}), layout)"
+
+
+def _rearranged(layouts: Sequence[Sequence[str]], names: Sequence[str]) -> Column:
+    """The ``fields`` in the order of the names; none if the row has not as many as its layout.
+
+    Choosing each column's position by layout instead would generate a method too large for the JVM to compile.
+    """
+    width = _per_layout(str(len(layout)) for layout in layouts)
+    places = _per_layout(sql.array((str(_position(name, layout)) for name in names), "int") for layout in layouts)
+    return F.expr(f"if(size(fields) = {width}, transform({places}, place -> get(fields, place)), array())")
+
+
+def _first_failure(positions: Mapping[str, int], n_fields: int, has_id: str) -> Column:
     """The name of the first check that a line fails; null if it passes them all or is skipped."""
     branches = ["WHEN skip THEN NULL", f"WHEN size(parsed.fields) != {n_fields} THEN 'field_count'"]
     for column in READERS:
         position = positions[column]
-        is_due = f"{position} >= 0" if column == CASE_ID else f"get(parsed.fields, {position}) != ''"
+        is_due = has_id if column == CASE_ID else f"get(parsed.fields, {position}) != ''"
         branches.append(f"WHEN parsed.{column} IS NULL AND {is_due} THEN '{column}'")
     return F.expr(f"CASE {' '.join(branches)} END")
 

@@ -70,14 +70,19 @@ def further_columns(checked: DataFrame) -> list[str]:
 
 
 def read_typed_records(
-    spark: SparkSession, location: str, required: Sequence[str] = MODEL_COLUMNS, multiline: bool = False
+    spark: SparkSession,
+    location: str,
+    required: Sequence[str] = MODEL_COLUMNS,
+    multiline: bool = False,
+    unneeded: Sequence[str] = (),
 ) -> DataFrame:
     """The accepted and the rejected records, parsed once and stored, with their further columns typed.
 
     Each further column gets the narrowest type that fits all of its values in the accepted records.
+    Columns that are ``unneeded`` are checked like all others, but neither stored nor returned.
     """
     checked = read_case_csv(spark, location, required, multiline)
-    records = materialise(case_csv.for_storage(case_csv.records(checked)))
+    records = materialise(case_csv.for_storage(case_csv.records(checked)).drop(*unneeded))
     types = case_csv.infer_column_types(case_csv.accepted(records), further_columns(records))
     return records.withColumns({column: F.col(sql.name(column)).try_cast(kind) for column, kind in types.items()})
 
@@ -118,6 +123,7 @@ def _is_header_or_empty(spellings: Sequence[str]) -> Column:
     """A header may recur where files were joined. One with the columns in another order stops the load."""
     line = F.col("line")
     own = F.expr(f"get({sql.array(map(sql.text, spellings), 'string')}, layout)")
+    with_digits = [number for number, spelling in enumerate(spellings) if re.search("[0-9]", spelling)]
 
     def titles(header: Column) -> Column:
         return F.split(F.translate(F.lower(header), f' ."{_BYTE_ORDER_MARK}', "__"), ",")
@@ -125,7 +131,7 @@ def _is_header_or_empty(spellings: Sequence[str]) -> Column:
     reordered = F.raise_error(F.concat(F.lit("columns change their order within "), F.col("file")))
     shared_titles = F.size(F.array_intersect(titles(line), F.array_remove(titles(own), "")))
     return (
-        F.when(line.rlike("[0-9]") & ~own.rlike("[0-9]"), False)
+        F.when(line.rlike("[0-9]") & ~F.col("layout").isin(with_digits), False)
         .when(line.isin("", _BYTE_ORDER_MARK) | (titles(line) == titles(own)), True)
         .when(2 * shared_titles > F.size(titles(own)), reordered)
         .otherwise(False)
