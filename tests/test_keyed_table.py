@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tests.comparing import assert_same_rows, shuffled_rows
+from tests.comparing import assert_same_rows, physical_plan, shuffled_rows, stored_files
 from tests.invented import case, failing, frame, update
+from wardcast import runtime
 from wardcast.jobs import history
+from wardcast.operators.joins import HOT_KEY_ROWS
 from wardcast.runtime import small_frame
 from wardcast.sinks import keyed
 from wardcast.sinks.keyed import KeyedTable
@@ -78,6 +80,73 @@ def test_a_bucketed_snapshot_is_not_shuffled_when_the_changes_are_too_many_to_br
     assert_same_rows(table.read().groupBy("value").count(), [("5000", 4_990), ("10", 10)])
 
 
+def test_a_larger_case_file_is_stored_in_more_buckets(spark, tmp_path, monkeypatch):
+    cases = frame(spark, "case_records", [case()]).withColumn("id_registro", F.expr("explode(sequence(1L, 1000))"))
+    buckets = runtime.parallelism(spark) + 1
+    monkeypatch.setattr(runtime, "SORTED_VALUES_PER_TASK", 1_000 * len(cases.columns) // buckets)
+    table = history.open_current_cases(spark, str(tmp_path))
+    history.seed_current_cases(cases, table)
+    assert len(stored_files(tmp_path)) >= buckets
+    assert_same_rows(table.read().select(cases.columns), cases.collect())
+
+
+def test_a_table_that_has_grown_is_compacted_into_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "SORTED_VALUES_PER_TASK", 100 * len(SCHEMA))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_every=1, bucketed=True)
+    buckets = 2 * runtime.parallelism(spark)
+    for size in (1, 100 * buckets - 1):
+        table.upsert(spark.range(size).withColumn("value", F.lit("any")))
+    [snapshot] = (tmp_path / "snapshots").glob("000001-*")
+    assert len(stored_files(snapshot)) == buckets
+    assert table.read().count() == 100 * buckets - 1
+
+
+def test_cases_are_shuffled_once_and_sorted_only_afterwards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "SORTED_VALUES_PER_TASK", 1, raising=False)
+    table, plans, moved = history.open_current_cases(spark, str(tmp_path)), [], []
+
+    def upsert(rows, **options):
+        plans.append(physical_plan(rows))
+        moved.append(shuffled_rows(rows))
+        KeyedTable.upsert(table, rows, **options)
+
+    monkeypatch.setattr(table, "upsert", upsert)
+    history.seed_current_cases(frame(spark, "case_records", CASE_FILE), table)
+    history.merge_updates(frame(spark, "case_updates", FEED), table)
+    assert not any("row_number(), 1, Partial" in plan for plan in [*plans, physical_plan(table.read())])
+    assert moved == [len(CASE_FILE), len(FEED)]
+
+
+def test_a_flood_of_one_case_is_thinned_before_the_shuffle(spark, tmp_path, monkeypatch):
+    table, upserted = history.open_current_cases(spark, str(tmp_path)), []
+    monkeypatch.setattr(table, "upsert", lambda rows, **options: upserted.append(rows))
+    flood = F.expr(f"explode(sequence(1L, if(id_registro = 1, {2 * HOT_KEY_ROWS}, 1)))")
+    cases = frame(spark, "case_records", CASE_FILE[1:])
+    feed = frame(spark, "case_updates", [update(0, 1, day=1), update(0, 2, day=1)])
+    history.seed_current_cases(cases.withColumn("copy", flood).drop("copy"), table)
+    history.merge_updates(feed.withColumn("update_id", flood), table)
+
+    seeded, merged = upserted
+    assert shuffled_rows(seeded) < 10 and shuffled_rows(merged) < 10
+    assert_same_rows(seeded.select("id_registro", "edad"), [(1, 10), (2, 20), (3, 30)])
+    assert_same_rows(merged.select("id_registro", "update_id"), [(1, 2 * HOT_KEY_ROWS), (2, 1)])
+
+
+@pytest.mark.parametrize(
+    ("case_file", "feed", "expected"),
+    [
+        ([], [], []),
+        ([], FEED, [(None, 6, 13), (2, 8, None), (4, 9, 41)]),
+        (CASE_FILE, FEED * 2, [(None, None, 10), (None, 6, 13), *CURRENT[1:]]),
+    ],
+)
+def test_missing_ids_collapse_but_never_match_and_inputs_may_be_empty(spark, tmp_path, case_file, feed, expected):
+    table, lost = history.open_current_cases(spark, str(tmp_path)), {"id_registro": F.expr("nullif(id_registro, 1)")}
+    history.seed_current_cases(frame(spark, "case_records", case_file).withColumns(lost), table)
+    history.merge_updates(frame(spark, "case_updates", feed).withColumns(lost), table)
+    assert_same_rows(table.read().select("id_registro", "update_id", "edad"), expected)
+
+
 def test_a_numbered_batch_is_stored_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     for batch, value in [(0, "first"), (1, "second"), (1, "replayed"), (0, "replayed")]:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wardcast.operators import versions
-from wardcast.operators.joins import first_per_key, prune_to_keys
+from wardcast.operators.joins import first_per_key, prune_to_keys, thin_hot_keys
+from wardcast.runtime import sort_partitions
 from wardcast.schema import CASE_ID, CASE_SCHEMA, PUBLISHED_ON, UPDATE_ID, UPDATE_SCHEMA
 from wardcast.sinks.history import PARTITION, HistoryTable
 from wardcast.sinks.keyed import KeyedTable
@@ -70,8 +72,13 @@ def open_current_cases(spark: SparkSession, location: str) -> KeyedTable:
 
 def seed_current_cases(cases: DataFrame, table: KeyedTable) -> None:
     """Start the table from the case file, one row per case. A table that has been started is left alone."""
+    if table.last_batch() >= 0:
+        return
+    one_copy, buckets = partial(first_per_key, keys=[CASE_ID]), sort_partitions(cases)
+    # Dealt out as the snapshot's buckets will be, the cases need no second shuffle to be stored.
+    dealt = thin_hot_keys(cases, CASE_ID, one_copy).repartition(buckets, CASE_ID)
     no_version = {name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in (UPDATE_ID, PUBLISHED_ON)}
-    table.upsert(first_per_key(cases, [CASE_ID]).withColumns(no_version), batch=0)
+    table.upsert(one_copy(dealt).withColumns(no_version), batch=0, buckets=buckets)
 
 
 def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
@@ -82,5 +89,8 @@ def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
     # A case's stored versions only ever rise, so outranking all of them is outranking the current one.
     revised = prune_to_keys(table.read_unresolved().dropna(subset=[UPDATE_ID]), updates, CASE_ID)
     stored = revised.select(F.col(CASE_ID).alias("stored_id"), versions.version().alias("stored_version"))
+    # Left in the snapshot's buckets, these few columns would make Spark shuffle the whole batch again to match.
+    stored = stored.repartition("stored_id")
     is_stale = (F.col(CASE_ID) == F.col("stored_id")) & (versions.version() <= F.col("stored_version"))
-    table.upsert(versions.newest_versions(updates).join(stored.hint("merge"), is_stale, "left_anti"))
+    dealt = thin_hot_keys(updates, CASE_ID, versions.newest_versions).repartition(CASE_ID)
+    table.upsert(versions.newest_versions(dealt).join(stored.hint("merge"), is_stale, "left_anti"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,20 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in hottest.limit(MAX_HOT_KEYS).collect()]
 
 
+def thin_hot_keys(
+    rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Apply ``thin`` to the rows of hot keys alone, so that a shuffle by key floods no task.
+
+    Thinning all rows before a shuffle makes each task sort its whole split, many times the size of its file.
+    """
+    hot = hot_keys(rows, key, hot_key_rows)
+    if not hot:
+        return rows
+    is_hot = _is_hot(key, hot)
+    return rows.where(~is_hot).unionByName(thin(rows.where(is_hot)))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left join with a large table in which rows of one key are copies; copies never multiply rows.
 
@@ -67,7 +81,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT
     hot = hot_keys(rows, key, hot_key_rows)
     if not hot:
         return joined(F.lit(True), "merge")
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    is_hot = _is_hot(key, hot)
     return joined(~is_hot, "merge").unionByName(joined(is_hot, "broadcast"))
 
 
@@ -86,6 +100,10 @@ def prune_to_keys(
     return table.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
+def _is_hot(key: str, hot: list) -> Column:
+    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+
+
 def _is_small(keys: DataFrame, max_rows: int) -> bool:
     """Whether there are few enough rows, and few enough bytes in the columns that have no fixed width."""
     lengths = [F.octet_length(name) for name, kind in keys.dtypes if kind in ("string", "binary")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -25,6 +26,8 @@ from wardcast import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# A number or short text takes some 16 bytes in a sort, so these come to about 64 MB.
+SORTED_VALUES_PER_TASK = 4_000_000
 
 _ARCHIVE = "wardcast-sources.zip"
 _FINISHED = "_FINISHED"
@@ -79,6 +82,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def sort_partitions(rows: DataFrame) -> int:
+    """How many tasks can sort these rows in memory. They are counted, as compressed sizes say little about that."""
+    needed = math.ceil(rows.count() * len(rows.columns) / SORTED_VALUES_PER_TASK)
+    return max(parallelism(rows.sparkSession), needed)
+
+
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Share out text that is costly to parse, if its files would leave most cores idle.
 

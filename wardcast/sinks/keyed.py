@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wardcast import files
 from wardcast.operators.joins import first_per_key, measured_keys
+from wardcast.runtime import sort_partitions
 from wardcast.sinks.versioned import VersionedTable
 
 COMPACT_EVERY = 8
@@ -54,7 +55,8 @@ class KeyedTable:
             return base
         changes = self._changes.read(batches)
         unchanged = base.join(measured_keys(changes, self._keys), self._keys, "left_anti")
-        newest = first_per_key(changes, self._keys, [F.desc("_batch")])
+        # A batch holds a key only once, so a sort before the shuffle would find little to drop.
+        newest = first_per_key(changes.repartition(*self._keys), self._keys, [F.desc("_batch")])
         return unchanged.select(self._columns).unionByName(newest.select(self._columns))
 
     def read_unresolved(self) -> DataFrame:
@@ -80,16 +82,20 @@ class KeyedTable:
         old_snapshots, old_changes = self._snapshots.versions(before=kept), self._changes.versions(before=kept + 1)
         return self._snapshots.folders(old_snapshots) + self._changes.folders(old_changes)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. Repeating a numbered batch does nothing."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, buckets: int | None = None) -> None:
+        """Insert or replace rows, at most one per key. Repeating a numbered batch does nothing.
+
+        ``buckets`` sizes the snapshot that the first batch becomes; later ones are sized by the stored rows.
+        """
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
         if last < 0:
-            self._snapshots.write(rows, batch)
+            self._snapshots.write(rows, batch, buckets)
         elif batch > last:
             self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("long")), batch)
             if self._is_due_for_compaction():
-                self._snapshots.write(self.read(), batch)
+                buckets = sort_partitions(self.read_unresolved()) if self._snapshots.bucket_by else None
+                self._snapshots.write(self.read(), batch, buckets)
 
     def _is_due_for_compaction(self) -> bool:
         snapshot, batches = self._parts()

@@ -39,8 +39,11 @@ class VersionedTable:
         """The newest version, or the newest one before a number, if there is one. Older ones are not looked into."""
         return [version for version, _ in islice(self._complete(before), 1)]
 
-    def write(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store the rows as the next version, or as the given one unless that exists already."""
+    def write(self, rows: DataFrame, version: int | None = None, buckets: int | None = None) -> int:
+        """Store the rows as the next version, or as the given one unless that exists already.
+
+        One task sorts each of the ``buckets`` of a bucketed version, so a large one needs many.
+        """
         if version is None:
             version = max(self.newest(), default=-1) + 1
         if self.versions(version + 1, version - 1):
@@ -48,7 +51,7 @@ class VersionedTable:
         rows, folder = rows.select(*self.schema.names), files.join(self.location, f"{version:06d}-{uuid.uuid4().hex}")
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.bucket_by:
-            buckets = parallelism(self.spark)
+            buckets = buckets or parallelism(self.spark)
             name = self._catalog_name(f"{folder}-{buckets}-buckets", buckets, marked)
             rows.repartition(buckets, *self.bucket_by).write.insertInto(name)
         else:
