@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, physical_plan, stored_files
+from tests.comparing import assert_same_rows, physical_plan, shuffled_rows, stored_files
 from tests.invented import failing, frame, land, november, update
 from wardcast.jobs import history
 from wardcast.jobs.history import APPEND, OVERWRITE, backfill, daily_load
+from wardcast.operators.joins import HOT_KEY_ROWS
 from wardcast.sources.tables import stream_landed
 from wardcast.streaming.ingest import ingest_history
 
@@ -28,6 +33,16 @@ def stored_ids(table) -> list[int]:
     return sorted(row.update_id for row in table.read().collect())
 
 
+def to_be_backfilled(deliveries: DataFrame, table) -> DataFrame:
+    """The rows that a backfill would write, laid out as its tasks would hold them."""
+    written = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, location: written.append(writer._df))
+        backfill(deliveries, table, november(9))
+    [rows] = written
+    return rows
+
+
 def test_later_runs_add_their_day_once_and_leave_the_rest_alone(feed, table, tmp_path):
     daily_load(feed, table, november(2), OVERWRITE)
     first_files = stored_files(tmp_path)
@@ -112,6 +127,47 @@ def test_backfill_adds_only_what_is_missing_and_can_be_repeated(feed, table, tmp
     assert stored_files(tmp_path) == after
 
 
+def test_backfill_shuffles_each_delivery_and_each_stored_id_of_its_days_once(feed, table):
+    backfill(feed.where("update_id IN (1, 3)"), table, november(4))
+    added = to_be_backfilled(feed.where("update_id > 1"), table)
+    assert re.search(r"PartitionFilters: \[.*particion.* IN ", physical_plan(added))
+    assert shuffled_rows(added) == 4 + 1
+    assert_same_rows(added.select("update_id"), [(2,), (4,)])
+
+
+def test_backfill_shares_a_large_day_among_as_many_tasks_as_it_needs(feed, table, monkeypatch):
+    monkeypatch.setattr("wardcast.sinks.history.SORTED_VALUES_PER_TASK", 200 * len(feed.columns), raising=False)
+    ids = F.expr("explode(sequence(10000 * update_id, 10000 * update_id + if(update_id = 3, 3999, 0)))")
+    deliveries = feed.withColumn("update_id", ids)
+    backfill(deliveries.where("update_id % 2 = 1"), table, november(4))
+
+    added = to_be_backfilled(deliveries, table)
+    assert added.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+    assert_same_rows(added.select(feed.columns), deliveries.where("update_id % 2 = 0").distinct().collect())
+
+
+def test_backfill_thins_a_flood_of_copies_before_the_shuffle(feed, table):
+    copies = F.expr(f"explode(sequence(1, if(update_id IN (1, 3), {2 * HOT_KEY_ROWS}, 1)))")
+    flooded = feed.withColumn("copy", copies).drop("copy")
+    daily_load(flooded, table, november(1), OVERWRITE)
+    added = to_be_backfilled(flooded, table)
+    assert shuffled_rows(added) < 20
+    assert_same_rows(added.select("update_id"), [(2,), (3,), (4,)])
+
+
+def test_backfill_takes_no_rows_and_never_finds_a_missing_id_or_day_stored(spark, feed, table):
+    backfill(feed.limit(0), table, november(4))
+    assert table.read().isEmpty()
+
+    rows = [update(1, 10, day=1), update(1, 10, day=2), update(0, 11, day=2), update(2, 12, day=3)]
+    lost = {"update_id": F.nullifzero("update_id"), "fecha_actualizacion": F.nullif("particion", F.lit(november(3)))}
+    deliveries = history.by_publication_day(frame(spark, "case_updates", rows * 2)).withColumns(lost)
+    for day in (5, 6):
+        backfill(deliveries, table, november(day))
+    expected = [(1, november(1)), (1, november(2)), *[(None, november(2)), (2, None)] * 2]
+    assert_same_rows(table.read().select("update_id", "particion"), expected)
+
+
 def test_backfill_does_not_adopt_the_files_of_a_killed_run(feed, table, tmp_path):
     finished_task = tmp_path / "_temporary" / "0" / "task_202011040000_0001_m_000000"
     feed.where("update_id = 1").write.partitionBy("particion").parquet(str(finished_task))

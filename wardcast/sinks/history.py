history_late_backfill: shuffle the deliveries once

Symptom: A backfill shuffles about nine times the bytes of the feed that it reads.
Evidence: On 600,000 updates every whole row moved twice, by id to drop copies and stored ids and then by day to be written (47 and 46 MB in the first load).
Fix: The days are counted and cut into equal shards by a hash of the id, more of them as the data grows, so one shuffle serves all three steps; floods of one id are still thinned before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 291 -> 288 s, shuffle 1.32 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 252 -> 76 MB; at 6 GB of input CPU 878 -> 735 s, shuffle 7.92 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 3.15 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 322 -> 347 s, shuffle 1.31 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.53 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 76 MB.

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import json
+import math
 import secrets
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast import files
-from wardcast.operators.joins import first_per_key
+from wardcast.operators.joins import first_per_key, thin_hot_keys
+from wardcast.runtime import SORTED_VALUES_PER_TASK, parallelism
 from wardcast.sources.tables import read_or_empty
 
 PARTITION = "particion"
@@ -23,17 +28,55 @@ STREAM_LOG = "_spark_metadata"
 # What Spark itself puts into the folder of a partitioned table.
 _OWN_NAMES = (f"{PARTITION}=", "_SUCCESS", "_temporary", ".spark-staging-")
 _COPIES_PER_ROW = 10_000
+_NO_DAY = -(2**31)
+# In a sort, a row's header and pointer take about as much room as this many values.
+_ROW_OVERHEAD = 4
 
 
-def balanced_by_day(rows: DataFrame) -> DataFrame:
+class Shards(NamedTuple):
+    """How many tasks write a load, and the number of each row's task."""
+
+    total: int
+    number: Column
+
+
+def balanced_by_day(rows: DataFrame, shards: Shards | None = None) -> DataFrame:
     """Deal rows out so that a small day is written as a few files and a huge one by many tasks.
 
     Rebalancing goes by compressed bytes, by which a flood of copies looks small, so each day is also cut into shards.
+    Given ``shards`` are followed exactly and kept as ``_shard``; a join or window on that needs no further shuffle.
     """
+    if shards:
+        return rows.withColumn("_shard", shards.number).repartitionById(shards.total, "_shard")
     sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS_PER_DAY)
     return sharded.hint("rebalance", PARTITION, "_shard").drop("_shard")
 
 
+def _day_number() -> Column:
+    return F.coalesce(F.unix_date(PARTITION), F.lit(_NO_DAY))
+
+
+def _day_sizes(rows: DataFrame) -> Counter[int]:
+    """How many values it takes to sort each day's rows."""
+    width = len(rows.columns) + _ROW_OVERHEAD
+    return Counter({day: n * width for day, n in rows.groupBy(_day_number()).count().collect()})
+
+
+def _shards_by_key(spark: SparkSession, day_sizes: Counter[int], key: Column) -> Shards:
+    """Lay the days end to end and cut them into equal shards. A row's place in its day follows from its key."""
+    size, days = day_sizes.total(), sorted(day_sizes)
+    at_least = min(parallelism(spark), SHARDS_PER_DAY * len(days))
+    total = max(1, at_least, math.ceil(size / SORTED_VALUES_PER_TASK))
+    lengths = [total * day_sizes[day] / size for day in days]
+    starts = [0.0, *accumulate(lengths)][:-1]
+
+    def of_day(numbers: list[float]) -> Column:
+        return F.map_from_arrays(F.lit(days).cast("array<int>"), F.lit(numbers).cast("array<double>"))[_day_number()]
+
+    place_in_day = F.xxhash64(key) / 2.0**64 + 0.5
+    return Shards(total, F.floor(of_day(starts) + of_day(lengths) * place_in_day).cast("int"))
+
+
 @dataclass(frozen=True)
 class HistoryTable:
     """A table partitioned by the date column ``particion``. Every write can safely be repeated."""
@@ -67,10 +110,20 @@ class HistoryTable:
         """Add one copy of each row whose key its day does not hold yet.
 
         Stored files are not changed, and days that none of the rows belong to are not even read.
+        The rows are shuffled once: their copies and the stored keys meet in the task that writes them.
         """
-        keys = [PARTITION, key]
-        stored = self._same_days(rows).select(keys).distinct()
-        self._append(first_per_key(rows, keys).join(stored.hint("merge"), keys, "left_anti"))
+        day_sizes = _day_sizes(rows)
+        stored = self._same_days(day_sizes).select(PARTITION, key)
+        # Equal keys hash alike only if they have the same type.
+        typed_key = F.col(key).cast(self.schema[key].dataType)
+        shards = _shards_by_key(self.spark, day_sizes + _day_sizes(stored), typed_key)
+
+        def dealt(side: DataFrame) -> DataFrame:
+            return balanced_by_day(thin_hot_keys(side, key, lambda hot: first_per_key(hot, [PARTITION, key])), shards)
+
+        keys = [PARTITION, "_shard", key]
+        missing = first_per_key(dealt(rows), keys).join(dealt(stored).hint("merge"), keys, "left_anti")
+        self._append(missing, balanced=True)
 
     def top_up(self, rows: DataFrame, day: date, stamps: Mapping[str, Column]) -> None:
         """Add those of a day's rows that it does not hold yet, counting copies; nothing stored is removed.
@@ -102,15 +155,17 @@ class HistoryTable:
             raise ValueError(f"the name {name} already belongs to another table")
         self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", names)
 
-    def _same_days(self, rows: DataFrame) -> DataFrame:
-        return self.read().where(F.col(PARTITION).isin(rows.agg(F.collect_set(PARTITION)).first()[0]))
+    def _same_days(self, day_numbers: Iterable[int]) -> DataFrame:
+        return self.read().where(_day_number().isin(list(day_numbers)))
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, balanced: bool = False) -> None:
         # An attempt number of its own keeps this write from adopting what a killed one left unfinished.
         attempt = secrets.randbelow(2**31 - 1) + 1
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.location)
+        writer = self._writer(rows, balanced).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").parquet(self.location)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
         if files.exists(self.spark, files.join(self.location, STREAM_LOG)):
             raise ValueError(f"{self.location} is written by a stream, whose log would hide any other rows")
-        return balanced_by_day(rows.select(*self.schema.names)).write.partitionBy(PARTITION)
+        rows = rows.select(*self.schema.names)
+        return (rows if balanced else balanced_by_day(rows)).write.partitionBy(PARTITION)
